@@ -1,0 +1,131 @@
+"""Distance joins: pings inside zones, and vehicles near each other. Both are equi-joins on cubes in space."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetwake.functions.geo import chord_between, chord_of, cube_of, cubes_near, is_plausible, space_point
+from fleetwake.functions.times import MINUTE, hour_of, hours_of_day, period_start
+from fleetwake.operators.aggregate import STATS_KEY, plausible_pings, with_time_buckets
+from fleetwake.operators.joins import join_lookup
+from fleetwake.sources.scratch import materialize
+
+# Zones are indexed in cubes whose side is a power of four, from 256 m up.
+_SIDE_BASE = 4.0
+_SMALLEST_SIDE_POWER = 4
+_MAX_CUBES_PER_ZONE = 27
+
+# Covers the rounding of coordinates when cubes are chosen. The distance test itself has no slack.
+_SLACK_M = 0.001
+
+
+def _usable_zones(zones: DataFrame) -> DataFrame:
+    return zones.where(is_plausible() & (F.col("radius_m") >= 0))
+
+
+def pings_in_zones(pings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each plausible ping with the ``zone_id`` of every zone whose centre is within ``radius_m`` of it.
+
+    A zone is listed under the few cubes that it touches, in the smallest grid whose cubes are as large as its
+    radius. A ping looks into one cube of each grid in use, so one vast zone does not slow down the small ones.
+    """
+    reach, side, centre = F.col("reach"), F.col("side"), F.col("centre")
+    power = F.greatest(F.ceil(F.log(_SIDE_BASE, reach + _SLACK_M)), F.lit(_SMALLEST_SIDE_POWER))
+    discs = (
+        _usable_zones(zones)
+        .select("zone_id", space_point().alias("centre"), chord_of(F.col("radius_m")).alias("reach"))
+        .withColumn("side", F.pow(_SIDE_BASE, power).cast("int"))
+    )
+    # There are at most nine sides, because no reach exceeds the Earth's diameter.
+    zones_by_side = dict(discs.groupBy(side).count().collect())
+    index = discs.withColumn("cube", F.explode(cubes_near(centre, reach + _SLACK_M, side)))
+    probes = (
+        plausible_pings(pings)
+        .withColumn("point", space_point())
+        .withColumn("side", F.explode(F.lit(sorted(zones_by_side)).cast("array<int>")))
+        .withColumn("cube", cube_of(F.col("point"), side))
+    )
+    candidates = join_lookup(
+        probes,
+        index,
+        ["side", "cube"],
+        lookup_rows=_MAX_CUBES_PER_ZONE * sum(zones_by_side.values()),
+        spread_by=["vehicle_id", "signal_timestamp"],
+    )
+    return candidates.where(chord_between(F.col("point"), centre) <= reach).select(*pings.columns, "zone_id")
+
+
+def zone_density(pings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pings, vehicles and lines inside each usable zone in all 24 hours of the day, 0 where there are none."""
+    visits = (
+        pings_in_zones(pings, zones)
+        .groupBy("zone_id", hour_of("signal_timestamp").alias("hour_of_day"), "vehicle_id", "line_number")
+        .agg(F.count("*").alias("pings"))
+    )
+    every_hour = _usable_zones(zones).select("zone_id", F.explode(hours_of_day()).alias("hour_of_day"))
+    return (
+        visits.unionByName(every_hour, allowMissingColumns=True)
+        .groupBy("zone_id", "hour_of_day")
+        .agg(
+            F.sum(F.zeroifnull("pings")).alias("pings"),
+            F.count_distinct("vehicle_id").alias("vehicles"),
+            F.count_distinct("line_number").alias("lines"),
+        )
+    )
+
+
+def _sightings(pings: DataFrame) -> DataFrame:
+    """The line and place of each vehicle's latest ping in every clock minute, timed at the minute's start."""
+    return (
+        plausible_pings(pings)
+        .dropna(subset=["vehicle_id", "line_number"])
+        .groupBy(period_start("signal_timestamp", MINUTE).alias("minute"), "vehicle_id")
+        .agg(F.max(F.struct("signal_timestamp", "line_number", "latitude", "longitude")).alias("latest"))
+        .select("minute", "vehicle_id", "latest.line_number", "latest.latitude", "latest.longitude")
+    )
+
+
+def vehicle_bunching(pings: DataFrame, within_m: float = 200.0) -> DataFrame:
+    """Per date, hour and line, the share of sightings with another vehicle of the line within ``within_m``.
+
+    A crowd is never compared pair by pair. Vehicles that share a cube whose diagonal is the distance are
+    bunched at once. Only a vehicle alone in its cube searches its surroundings, and few of those fit into any
+    neighbourhood, so the comparisons grow in step with the sightings.
+    """
+    reach = chord_of(F.lit(float(within_m)))
+    small_side, search_side = reach * 0.999 / math.sqrt(3), 8 * within_m
+    moment, point = ["line_number", "minute"], F.col("point")
+    sightings = materialize(_sightings(pings), "sightings").withColumn("point", space_point())
+
+    cubes = sightings.groupBy(*moment, cube_of(point, small_side).alias("home")).agg(
+        F.count("*").alias("sightings"), F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude")
+    )
+    searches = (
+        cubes.where(F.col("sightings") == 1)
+        .select(*moment, "home", space_point().alias("origin"))
+        .withColumn("cube", F.explode(cubes_near(F.col("origin"), within_m + _SLACK_M, search_side)))
+    )
+    found = (
+        searches.hint("merge")
+        .join(sightings.select(*moment, point, cube_of(point, search_side).alias("cube")), [*moment, "cube"])
+        .where((cube_of(point, small_side) != F.col("home")) & (chord_between(F.col("origin"), point) <= reach))
+        .select(*moment, "home")
+        .distinct()
+    )
+
+    in_crowd = F.when(F.col("sightings") > 1, F.col("sightings")).otherwise(0)
+    tallies = cubes.select(*moment, "sightings", in_crowd.alias("bunched")).unionByName(
+        found.select(*moment, F.lit(0).alias("sightings"), F.lit(1).alias("bunched"))
+    )
+    return (
+        with_time_buckets(tallies.withColumnRenamed("minute", "signal_timestamp"))
+        .groupBy(*STATS_KEY)
+        .agg(
+            F.sum("sightings").alias("sightings"),
+            F.sum("bunched").alias("bunched_sightings"),
+            (F.sum("bunched") / F.sum("sightings")).alias("bunched_share"),
+        )
+    )
