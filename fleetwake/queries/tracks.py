@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.operators import movement, proximity
+from fleetwake.operators import movement, proximity, routes
 from fleetwake.plans.silver import clean_tracks
 from fleetwake.queries import sql
 from fleetwake.queries.dataset import REPORTING_DAY, load, scratch_lake
@@ -125,6 +125,11 @@ SELECT date, hour_of_day, line_number, count(*) AS sightings, count(bunched) AS
 FROM seen LEFT JOIN near USING (vehicle_id, minute) GROUP BY ALL"""
 
 
+def line_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's usual route as ordered waypoints, with its stops marked."""
+    return routes.route_shapes(load(spark, data_dir, "ping_history"))
+
+
 def gps_track_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impossible positions and jumps that were left out when the cleaned tracks were stored."""
     return clean_tracks(load(spark, data_dir, "ping_history"), scratch_lake(spark).clean_tracks)
