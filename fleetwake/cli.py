@@ -16,11 +16,12 @@ from fleetwake import schemas
 from fleetwake.functions.times import UTC, instant
 from fleetwake.ml.tracking import ModelRegistry
 from fleetwake.operators.cleanse import Freshness
-from fleetwake.plans import bronze, compaction, gold, live, runs, silver, training
+from fleetwake.plans import bronze, compaction, gold, live, reports, runs, silver, training
 from fleetwake.session import build_session
+from fleetwake.sources.catalog import register_table
 from fleetwake.sources.feed import MessageLog, read_snapshots
 from fleetwake.sources.lake import Lake
-from fleetwake.sources.tables import Table, read_table, read_table_stream
+from fleetwake.sources.tables import Table, overwrite_table, read_table, read_table_stream
 
 Command = Callable[[SparkSession, Lake, argparse.Namespace], StreamingQuery | None]
 
@@ -70,6 +71,10 @@ _OPTIONS = {
     "since": {"required": True, "type": datetime.fromisoformat, "help": "first landing time that is new"},
     "delivery": {"required": True, "help": "Parquet folder of typed pings"},
     "target": {"required": True, "help": "folder of the table of pings to write"},
+    "name": {"required": True, "choices": sorted(reports.REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
+    "days": {"type": int, "default": 1, "help": "number of days to cover, ending with the reporting day"},
+    "city-zones": {"help": "Parquet folder of city zones"},
+    "output": {"help": "folder whose table the report replaces; without it the first rows are shown"},
     "file-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "target size of a file"},
     "table": {"required": True, "choices": sorted(_LIVE_JOBS), "help": "live table to keep current"},
     "lateness": {"help": "forget hours and windows older than this, such as '98 hours'"},
@@ -110,6 +115,27 @@ def _gold(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
     runs.silver_to_gold(spark, lake, args.day, args.zone, args.database)
 
 
+def _frames(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Export one day's time-lapse, with a folder per hour."""
+    gold.export_frames(read_table(spark, lake.silver), lake.density_frames, args.day)
+
+
+def _report(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Draw one report from the lake."""
+    zones = Table(args.city_zones, schemas.CITY_ZONES) if args.city_zones else None
+    rows = reports.REPORTS[args.name](reports.Period(spark, lake, args.day, args.days, zones, args.zone))
+    if args.output:
+        overwrite_table(rows, Table(args.output, format=lake.format))
+    else:
+        rows.show(truncate=False)
+
+
+def _retrain(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Retrain on the heatmap's history before a day, and keep in service the model that predicts it better."""
+    registry = ModelRegistry(spark, lake.density_models)
+    training.retrain(read_table(spark, lake.heatmap_history), args.day, registry, lake.run_log).show()
+
+
 def _train(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
     """Tune, log and save the density model on the gold heatmap."""
     registry = ModelRegistry(spark, lake.density_models)
@@ -132,6 +158,7 @@ def _refresh(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
     arrivals = pings.where(F.col("ingestion_time") >= instant(args.since))
     gold.refresh_touched_days(pings, arrivals, lake.stats_history, gold.exact_line_stats)
     gold.refresh_touched_days(pings, arrivals, lake.heatmap_history, gold.exact_dated_heatmap)
+    register_table(spark, gold.in_database(gold.HEATMAP_HISTORY_NAME, args.database), lake.heatmap_history)
 
 
 def _replay(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
@@ -179,10 +206,13 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "bronze": (_bronze, (*_LOG_OPTIONS, "clock", "interval")),
     "silver": (_silver, ("clock", "zone", "interval")),
     "gold": (_gold, ("day", "zone", "database")),
+    "frames": (_frames, ("day",)),
+    "report": (_report, ("name", "day", "days", "zone", "city-zones", "output")),
     "train": (_train, ()),
+    "retrain": (_retrain, ("day",)),
     "snapshots-to-gold": (_snapshots_to_gold, ("landing", "day", "clock", "zone", "database")),
     "messages-to-model": (_messages_to_model, (*_LOG_OPTIONS, "day", "clock", "zone")),
-    "refresh": (_refresh, ("since",)),
+    "refresh": (_refresh, ("since", "database")),
     "replay": (_replay, ("target", "zone")),
     "quarantine": (_quarantine, ("clock", "zone")),
     "compact": (_compact, ("target", "file-bytes")),
@@ -201,6 +231,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         subparser.set_defaults(command=command)
         subparser.add_argument("--root", required=True, help="root folder of the lake")
         subparser.add_argument("--format", default="parquet", help="storage format of the lake's tables")
+        subparser.add_argument("--silver", help="table of pings to use instead of the lake's own")
         for option in options:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
     return parser.parse_args(argv)
@@ -208,7 +239,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a parsed command to its end. A stream with an interval runs until it fails or is stopped."""
-    query = args.command(spark, Lake(args.root, args.format), args)
+    query = args.command(spark, Lake(args.root, args.format, args.silver), args)
     if query is not None:
         query.awaitTermination()
 

@@ -13,6 +13,9 @@ KMH_PER_METRE_SECOND = 3.6
 # Three decimals give cells about 110 m tall.
 GRID_DECIMALS = 3
 
+# More than the globe has grid columns at up to five decimals, so that cell numbers never wrap around.
+ROW_STRIDE = 100_000_000
+
 # Up to here a coordinate and its nearest rounding tie are far apart in a double's precision.
 _EXACT_GRID_RANGE = 1_000.0
 
@@ -49,6 +52,17 @@ def grid_degrees(index: Column, decimals: int = GRID_DECIMALS) -> Column:
     return index / 10.0**decimals
 
 
+def cell_number(row: Column, column: Column) -> Column:
+    """One number for a cell. Numbers sort by row and then by column."""
+    return row * ROW_STRIDE + column
+
+
+def cell_centre(number: Column, decimals: int = GRID_DECIMALS) -> tuple[Column, Column]:
+    """The latitude and longitude of a numbered cell."""
+    row = F.floor(number / ROW_STRIDE + 0.5)
+    return grid_degrees(row, decimals), grid_degrees(number - row * ROW_STRIDE, decimals)
+
+
 def snap(degrees: Column | str, decimals: int = GRID_DECIMALS) -> Column:
     """Any double rounded to its grid centre. NaN and infinities stay, and negative zero becomes zero."""
     centre = grid_degrees(grid_index(degrees, decimals), decimals)
@@ -56,12 +70,13 @@ def snap(degrees: Column | str, decimals: int = GRID_DECIMALS) -> Column:
 
 
 def distance_m(lat_a: Column | str, lon_a: Column | str, lat_b: Column | str, lon_b: Column | str) -> Column:
-    """The great-circle distance between two places in metres, by the haversine formula."""
+    """The great-circle distance between two places on the globe in metres, by the haversine formula."""
     north_a, north_b = F.radians(lat_a), F.radians(lat_b)
     rise = F.sin((north_b - north_a) / 2)
     run = F.sin((F.radians(lon_b) - F.radians(lon_a)) / 2)
     half_chord = F.sqrt(rise * rise + F.cos(north_a) * F.cos(north_b) * run * run)
-    return 2 * EARTH_RADIUS_M * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+    # Between antipodes, rounding can take the sine just past 1.
+    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(half_chord), F.lit(math.pi / 2))
 
 
 def space_point(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowSingleQuotes": "false"}
@@ -10,29 +10,39 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
 
+def once(value: Column) -> Column:
+    """Select a costly value so that it is computed once per row.
+
+    Catalyst copies an expression into every later filter on it, but does not push filters through a
+    generator.
+    """
+    return F.explode(F.array(value))
+
+
 def _parse_enveloped(text: Column, data_type: str) -> Column:
     envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     return F.from_json(envelope, f"document {data_type}, complete boolean", _OPTIONS)
 
 
+def _document_in(envelope: Column) -> Column:
+    return F.when(envelope["complete"], envelope["document"])
+
+
 def parse_document(text: Column, data_type: str) -> Column:
     """Parse text as a struct or map type; null unless the whole text is one JSON object.
 
     ``from_json`` alone ignores whatever follows the first value, and gives the same struct of nulls for
     broken text as for an object with none of the wanted fields. So the text is parsed inside an envelope
     whose last field is only reached after a complete value. A field of the wrong type is null by itself.
-    """
-    parsed = F.array(_parse_enveloped(text, data_type))
-    return F.transform(parsed, lambda envelope: F.when(envelope["complete"], envelope["document"]))[0]
 
+    This expression reads the text twice, which suits a rare branch. For every row, use ``with_document``.
+    """
+    return _document_in(_parse_enveloped(text, data_type))
 
-def once(value: Column) -> Column:
-    """Select a costly value so that it is computed once per row.
 
-    Catalyst copies an expression into every later filter on it, but does not push filters through a
-    generator.
-    """
-    return F.explode(F.array(value))
+def with_document(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+    """Add the result of ``parse_document`` as a column, reading each text once."""
+    return rows.withColumn(name, once(_parse_enveloped(text, data_type))).withColumn(name, _document_in(F.col(name)))
 
 
 def mark_strings(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.counting import distinct_count
-from fleetwake.functions.geo import GRID_DECIMALS, grid_index, is_plausible, snap
+from fleetwake.functions.geo import GRID_DECIMALS, cell_number, grid_index, is_plausible, snap
 from fleetwake.functions.times import UTC, date_of, hour_of, start_of
 
 HOUR_KEY = ("date", "hour_of_day")
@@ -62,20 +62,22 @@ def with_grid_cell(pings: DataFrame, decimals: int = GRID_DECIMALS) -> DataFrame
 
 
 def with_cell_index(pings: DataFrame, decimals: int = GRID_DECIMALS) -> DataFrame:
-    """The plausible pings with ``row`` and ``column``, the whole numbers by which cells find neighbours."""
-    return plausible_pings(pings).withColumns(
-        {"row": grid_index("latitude", decimals), "column": grid_index("longitude", decimals)}
-    )
+    """The plausible pings with ``row``, ``column`` and ``cell``, the whole numbers by which cells find neighbours."""
+    row, column = grid_index("latitude", decimals), grid_index("longitude", decimals)
+    return plausible_pings(pings).withColumns({"row": row, "column": column, "cell": cell_number(row, column)})
 
 
-def line_hour_stats(pings: DataFrame, exact: bool = False, zone: str = UTC) -> DataFrame:
-    """Pings and distinct vehicles per date, hour and line. A null line is a group of its own."""
+def line_hour_stats(
+    pings: DataFrame, exact: bool = False, zone: str = UTC, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Pings, distinct vehicles and any ``extra`` aggregates per date, hour and line. A null line is a group."""
     return (
         with_time_buckets(pings, zone)
         .groupBy(*STATS_KEY)
         .agg(
             F.count("*").alias("total_signals_count"),
             distinct_count("vehicle_id", exact).alias("active_vehicles_count"),
+            *extra,
         )
     )
 

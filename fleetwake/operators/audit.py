@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.counting import quantile_columns, quantiles
-from fleetwake.functions.json_text import json_type, mark_strings, once, parse_document, unmark
-from fleetwake.functions.times import HOUR, UTC, date_of, period_start
+from fleetwake.functions.json_text import json_type, mark_strings, parse_document, unmark, with_document
+from fleetwake.functions.times import HOUR, MINUTE, UTC, date_of, period_of, period_start, seconds_between
 from fleetwake.operators.cleanse import Freshness, parse_payload, screen_bronze, with_ping_fields
 from fleetwake.operators.ingest import with_elements
 from fleetwake.operators.median import exact_median
@@ -81,15 +81,34 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def outages(bronze: DataFrame, longer_than: int = 15 * MINUTE) -> DataFrame:
+    """The times at which the whole feed stood still: nothing reached the ``broker``, or no ``landing`` ran.
+
+    No such pause fits within a period of ``longer_than`` seconds, so only each period's first and last message
+    matter. Whatever the size of the feed, that leaves a fixed number of rows per day to put in order.
+    """
+    periods = (
+        bronze.select(F.col("event_timestamp").alias("broker"), F.col("ingestion_time").alias("landing"))
+        .unpivot([], ["broker", "landing"], "stage", "time")
+        .groupBy("stage", period_of("time", longer_than))
+        .agg(F.min("time").alias("resumed_at"), F.max("time").alias("last"))
+    )
+    seconds = seconds_between("silent_from", "resumed_at")
+    return (
+        periods.withColumn("silent_from", F.lag("last").over(Window.partitionBy("stage").orderBy("resumed_at")))
+        .where(seconds > longer_than)
+        .select("stage", "silent_from", "resumed_at", F.floor(seconds).alias("silent_seconds"))
+    )
+
+
 def schema_drift(bronze: DataFrame, declared: Mapping[str, str] = PAYLOAD_FIELDS) -> DataFrame:
     """Every top-level field name and JSON type that the feed sends, and whether the schema expects it.
 
     Payloads are counted by their list of names and types, of which a feed has few, before any is taken apart.
     A name repeated within one object counts once, with its last value.
     """
-    fields = parse_document(mark_strings(F.col("json_body")), "map<string, string>")
     shapes = (
-        bronze.select("event_timestamp", once(fields).alias("fields"))
+        with_document(bronze, "fields", mark_strings(F.col("json_body")), "map<string, string>")
         .groupBy(F.map_keys("fields").alias("names"), F.transform(F.map_values("fields"), json_type).alias("types"))
         .agg(
             F.count("*").alias("payloads"),

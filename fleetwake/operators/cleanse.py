@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.json_text import once, parse_document
+from fleetwake.functions.json_text import once, with_document
 from fleetwake.functions.times import UTC, Clock, date_of, instant, parse_time, start_of
 from fleetwake.schemas import PAYLOAD, PAYLOAD_TIME_FORMAT, PING_COLUMNS, PING_KEY
 from fleetwake.streaming.distinct import thin_repeats
@@ -48,7 +48,7 @@ class Freshness:
 
 def parse_payload(bronze: DataFrame, schema: str = PAYLOAD) -> DataFrame:
     """Add the struct ``data``, which is null where ``json_body`` is not a complete JSON object."""
-    return bronze.withColumn("data", once(parse_document(F.col("json_body"), f"struct<{schema}>")))
+    return with_document(bronze, "data", F.col("json_body"), f"struct<{schema}>")
 
 
 def _coordinate(field: str) -> Column:

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.operators.joins import join_totals
 from fleetwake.sources.scratch import materialize
 
 
@@ -59,4 +60,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labelled = materialize(_follow(labelled, "label", final), "labels")
 
     components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return labelled.join(components, "label").drop("label")
+    return join_totals(labelled, components, "label").drop("label")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.json_text import json_type, mark_strings, marked, once, parse_document, quote
+from fleetwake.functions.json_text import json_type, mark_strings, marked, once, parse_document, quote, with_document
 from fleetwake.functions.times import Clock, instant
 
 
-def _array_field(body: Column, field: str) -> Column:
-    return parse_document(body, f"struct<`{field}`: array<string>>")[field]
+def _holder_of(field: str) -> str:
+    return f"struct<`{field}`: array<string>>"
 
 
 def with_elements(snapshots: DataFrame, field: str = "result") -> DataFrame:
@@ -29,10 +29,10 @@ def with_elements(snapshots: DataFrame, field: str = "result") -> DataFrame:
     )
     requoted = F.zip_with(
         elements,
-        _array_field(mark_strings(body), marked(field)),
+        parse_document(mark_strings(body), _holder_of(marked(field)))[marked(field)],
         lambda element, twin: F.when(json_type(twin) == "string", quote(element)).otherwise(element),
     )
-    parsed = snapshots.withColumn("elements", once(_array_field(body, field)))
+    parsed = with_document(snapshots, "elements", body, _holder_of(field)).withColumn("elements", elements[field])
     return parsed.withColumn("elements", once(F.when(may_hold_strings, requoted).otherwise(elements)))
 
 

@@ -29,6 +29,15 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Inner-join rows, among which a key may be hot, to an aggregate that has one row per key.
+
+    Adaptive execution broadcasts the aggregate if it measures small, and otherwise splits the hot keys. It
+    cannot split a join that reuses the aggregate's own shuffle, so the aggregate is dealt out anew first.
+    """
+    return rows.join(totals.hint("rebalance"), key)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from fleetwake.functions.times import MICROS_PER_SECOND
 from fleetwake.operators import jump_scan
 from fleetwake.operators.aggregate import plausible_pings
 from fleetwake.operators.movement import MAX_KMH, MAX_SILENCE_SECONDS, POSITION, metres_from_previous
-from fleetwake.operators.timeline import SLICE_KEY, SLICE_SECONDS, link_previous, sliced
+from fleetwake.operators.timeline import SLICE_KEY, SLICE_SECONDS, linked_slices
 from fleetwake.schemas import PING_KEY
 from fleetwake.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(jump_scan)
 
 def _doubtful_slices(pings: DataFrame, max_kmh: float, memory: int) -> DataFrame:
     """One row per slice with an undrivable step, holding its pings in time order as ``track``."""
-    steps = link_previous(sliced(pings.select(*PING_KEY, *POSITION), memory), POSITION, memory)
+    steps = linked_slices(pings.select(*PING_KEY, *POSITION), POSITION, memory)
     too_fast = metres_from_previous() * KMH_PER_METRE_SECOND > max_kmh * F.col("seconds")
     point = F.struct(F.unix_micros("signal_timestamp").alias("micros"), *POSITION, "borrowed")
     return (

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import KMH_PER_METRE_SECOND, distance_m
@@ -32,6 +33,9 @@ MAX_SILENCE_SECONDS = 600
 MAX_KMH = 120.0
 STANDING_METRES_PER_SECOND = 0.5
 
+# A shorter step between two pings may be the scatter of a parked vehicle.
+MIN_DRIVEN_M = 30.0
+
 POSITION = ("latitude", "longitude")
 
 
@@ -40,6 +44,10 @@ def metres_from_previous() -> Column:
     return distance_m("previous.latitude", "previous.longitude", *POSITION)
 
 
+def _is_drivable(max_kmh: float) -> Column:
+    return F.col("metres") * KMH_PER_METRE_SECOND <= max_kmh * F.col("seconds")
+
+
 def _day_with_lead_in(pings: DataFrame, day: date, seconds: int) -> DataFrame:
     """The pings of one UTC day and of the last ``seconds`` before it."""
     earliest = F.timestamp_seconds(F.unix_seconds(start_of(F.lit(day))) - seconds)
@@ -60,19 +68,26 @@ def parked_episodes(pings: DataFrame, min_seconds: int = 600, max_gap: int = MAX
     return episodes.withColumnsRenamed({"started": "parked_from", "ended": "parked_until"})
 
 
-def line_legs(pings: DataFrame, max_gap: int = MAX_LEG_SECONDS, max_kmh: float = MAX_KMH) -> DataFrame:
+def line_legs(
+    pings: DataFrame, max_gap: int = MAX_LEG_SECONDS, max_kmh: float = MAX_KMH, carry: Sequence[str] = ()
+) -> DataFrame:
     """The pings that a vehicle can have reached from its previous one on the same named line.
 
-    Each has that ping as ``previous``, and the ``seconds`` and ``metres`` between the two.
+    Each has that ping's position and ``carry`` columns as ``previous``, and the ``seconds`` and ``metres`` between.
     """
     return (
-        with_previous(plausible_pings(pings), ["line_number", *POSITION], max_gap)
+        with_previous(plausible_pings(pings), ["line_number", *POSITION, *carry], max_gap)
         .where(F.col("line_number") == F.col("previous.line_number"))
         .withColumn("metres", metres_from_previous())
-        .where(F.col("metres") * KMH_PER_METRE_SECOND <= max_kmh * F.col("seconds"))
+        .where(_is_drivable(max_kmh))
     )
 
 
+def driven_legs(pings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Those of ``line_legs`` on which the vehicle certainly moved."""
+    return line_legs(pings, carry=carry).where(F.col("metres") >= MIN_DRIVEN_M)
+
+
 def line_hour_speed(pings: DataFrame, max_gap: int = MAX_LEG_SECONDS, max_kmh: float = MAX_KMH) -> DataFrame:
     """Distance, time and mean speed per date, hour and line. A leg counts in the hour in which it ends."""
     kilometres, seconds = F.sum("metres") / 1000, F.sum("seconds")
@@ -88,6 +103,54 @@ def line_hour_speed(pings: DataFrame, max_gap: int = MAX_LEG_SECONDS, max_kmh: f
     )
 
 
+def daily_usage(
+    pings: DataFrame,
+    standing_below: float = STANDING_METRES_PER_SECOND,
+    max_gap: int = MAX_LEG_SECONDS,
+    max_kmh: float = MAX_KMH,
+) -> DataFrame:
+    """Each vehicle's day: its first and last signal, its lines, and how far and how long it moved or stood.
+
+    A leg counts on the date on which it ends, whatever its lines. Standing legs add no distance, so the scatter of
+    a parked vehicle does not wind up its mileage. Silences and undrivable jumps count as neither.
+    """
+    metres, seconds, moving = F.col("metres"), F.col("seconds"), F.col("moving")
+    return (
+        with_time_buckets(with_previous(plausible_pings(pings), POSITION, max_gap))
+        .withColumn("metres", metres_from_previous())
+        .withColumn("moving", F.when(_is_drivable(max_kmh), metres >= standing_below * seconds))
+        .groupBy("date", "vehicle_id")
+        .agg(
+            F.min("signal_timestamp").alias("first_signal"),
+            F.max("signal_timestamp").alias("last_signal"),
+            F.count("*").alias("pings"),
+            F.count_distinct("line_number").alias("lines"),
+            F.zeroifnull(F.sum(F.when(moving, metres)) / 1000).alias("distance_km"),
+            F.zeroifnull(F.sum(F.when(moving, seconds))).alias("moving_seconds"),
+            F.zeroifnull(F.sum(F.when(~moving, seconds))).alias("standing_seconds"),
+        )
+    )
+
+
+def congestion(pings: DataFrame, decimals: int = 2, min_legs: int = 10) -> DataFrame:
+    """The speed driven per coarse cell and hour of the day, against the speed in that cell's fastest hour.
+
+    ``delay_share`` is the part of the driving time that the fastest hour's speed would have saved. Only an hour with
+    ``min_legs`` legs can be the fastest; a cell without one has no ``free_flow_kmh``. A leg counts where it ends.
+    """
+    speed, free_flow = F.col("speed_kmh"), F.col("free_flow_kmh")
+    return (
+        with_grid_cell(with_time_buckets(driven_legs(pings)), decimals)
+        .groupBy(*HEATMAP_KEY)
+        .agg(
+            F.count("*").alias("legs"),
+            (F.sum("metres") / F.sum("seconds") * KMH_PER_METRE_SECOND).alias("speed_kmh"),
+        )
+        .withColumn("free_flow_kmh", F.max(F.when(F.col("legs") >= min_legs, speed)).over(Window.partitionBy(*CELL)))
+        .withColumn("delay_share", 1 - F.least(speed, free_flow) / free_flow)
+    )
+
+
 def moving_density(
     pings: DataFrame,
     day: date,
@@ -118,8 +181,9 @@ def cell_flows(pings: DataFrame, decimals: int = 2, max_gap: int = MAX_LEG_SECON
     steps = with_previous(with_grid_cell(plausible_pings(pings), decimals), CELL, max_gap)
     from_lat, from_lon = F.col("previous.grid_lat"), F.col("previous.grid_lon")
     to_lat, to_lon = F.col("grid_lat"), F.col("grid_lon")
+    moves = steps.where(F.col("seconds").isNotNull() & ((from_lat != to_lat) | (from_lon != to_lon)))
     return (
-        with_time_buckets(steps.where((from_lat != to_lat) | (from_lon != to_lon)))
+        with_time_buckets(moves)
         .groupBy(
             *HOUR_KEY,
             from_lat.alias("from_lat"),

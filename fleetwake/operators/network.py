@@ -6,31 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.counting import bit
-from fleetwake.functions.geo import grid_degrees
+from fleetwake.functions.geo import ROW_STRIDE, cell_centre, cell_number
 from fleetwake.functions.times import HOUR, period_of
 from fleetwake.operators.aggregate import with_cell_index
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.heatmap import DEPOT_DENSITY
+from fleetwake.operators.joins import join_totals
 from fleetwake.sources.scratch import materialize
 
 # A line serves a cell if it has this many pings there; fewer may be GPS scatter.
 MIN_SERVICE_PINGS = 3
 
-# Far more than the globe has grid columns, so that cell numbers sort by row and never wrap around.
-_ROW_STRIDE = 1_000_000
-
 # The lines of one tile are compared in blocks of about this many.
 _BLOCK_LINES = 256
 
 
-def _cell_number() -> Column:
-    return F.col("row") * _ROW_STRIDE + F.col("column")
-
-
-def _cell_centre(number: str, prefix: str) -> tuple[Column, Column]:
-    row = F.floor(F.col(number) / _ROW_STRIDE + 0.5)
-    column = F.col(number) - row * _ROW_STRIDE
-    return grid_degrees(row).alias(f"{prefix}_lat"), grid_degrees(column).alias(f"{prefix}_lon")
+def _centre_columns(number: str, prefix: str) -> tuple[Column, Column]:
+    latitude, longitude = cell_centre(F.col(number))
+    return latitude.alias(f"{prefix}_lat"), longitude.alias(f"{prefix}_lon")
 
 
 def depot_areas(pings: DataFrame, crowded_from: int = DEPOT_DENSITY) -> DataFrame:
@@ -40,23 +33,23 @@ def depot_areas(pings: DataFrame, crowded_from: int = DEPOT_DENSITY) -> DataFram
     """
     crowded = materialize(
         with_cell_index(pings)
-        .groupBy(_cell_number().alias("node"), period_of("signal_timestamp", HOUR))
+        .groupBy(F.col("cell").alias("node"), period_of("signal_timestamp", HOUR))
         .count()
         .where(F.col("count") >= crowded_from)
         .groupBy("node")
         .agg(F.count("*").alias("crowded_hours")),
         "crowded-cells",
     )
-    east_and_north = F.lit([1, _ROW_STRIDE - 1, _ROW_STRIDE, _ROW_STRIDE + 1])
+    east_and_north = F.lit([1, ROW_STRIDE - 1, ROW_STRIDE, ROW_STRIDE + 1])
     touching = (
         crowded.select(F.col("node").alias("a"), F.explode(east_and_north).alias("step"))
         .select("a", (F.col("a") + F.col("step")).alias("b"))
         .join(crowded.select(F.col("node").alias("b")), "b", "left_semi")
     )
     return connected_components(crowded, touching).select(
-        *_cell_centre("node", "grid"),
+        *_centre_columns("node", "grid"),
         "crowded_hours",
-        *_cell_centre("component", "area"),
+        *_centre_columns("component", "area"),
         F.col("component_size").alias("area_cells"),
     )
 
@@ -84,13 +77,13 @@ def corridor_overlap(
     row, column = F.col("row"), F.col("column")
     footprints = materialize(
         served_cells(pings, min_pings)
-        .groupBy("line_number", (F.shiftright(row, 3) * _ROW_STRIDE + F.shiftright(column, 3)).alias("tile"))
+        .groupBy("line_number", cell_number(F.shiftright(row, 3), F.shiftright(column, 3)).alias("tile"))
         .agg(F.bit_or(bit(row.bitwiseAND(7) * 8 + column.bitwiseAND(7))).alias("bits")),
         "footprints",
     )
     shared_tiles = footprints.groupBy("tile").count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / block_lines)
-    dealt = footprints.join(shared_tiles, "tile").select(
+    dealt = join_totals(footprints, shared_tiles, "tile").select(
         "tile",
         "line_number",
         "bits",
@@ -140,19 +133,20 @@ def line_networks(pings: DataFrame, min_pings: int = MIN_SERVICE_PINGS) -> DataF
 
     The lines of a cell are linked to just one of them, which connects them as well as all their pairs would.
     """
-    served = materialize(served_cells(pings, min_pings).select("line_number", _cell_number().alias("cell")), "served")
+    cell = cell_number(F.col("row"), F.col("column")).alias("cell")
+    served = materialize(served_cells(pings, min_pings).select("line_number", cell), "served")
     # The numbers are arbitrary, and storing them keeps them the same for every reader.
     lines = materialize(
         served.select("line_number").distinct().withColumn("node", F.monotonically_increasing_id()), "lines"
     )
     service = served.join(lines, "line_number").select("node", "cell")
     hubs = service.groupBy("cell").agg(F.min("node").alias("b"))
-    links = service.join(hubs, "cell").select(F.col("node").alias("a"), "b")
+    links = join_totals(service, hubs, "cell").select(F.col("node").alias("a"), "b")
 
     members = connected_components(lines, links)
     names = members.groupBy("component").agg(F.min("line_number").alias("network"))
     return (
-        members.join(names, "component")
+        join_totals(members, names, "component")
         .join(_lines_met(service), "node")
         .select("line_number", "network", F.col("component_size").alias("network_lines"), "lines_met")
     )

@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from fleetwake.functions.geo import space_point
 from fleetwake.operators import route_trace
 from fleetwake.operators.aggregate import with_cell_index
-from fleetwake.operators.movement import line_legs
+from fleetwake.operators.joins import join_totals
+from fleetwake.operators.movement import POSITION, driven_legs
 from fleetwake.sources.scratch import materialize
 
 # The tracing travels inside the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(route_trace)
 
-# A shorter step between two pings may be the scatter of a parked vehicle.
-MIN_DRIVEN_M = 30.0
-
 # Cells start about 11 m tall. A line with more than the limit gets coarser ones, by the first of these shifts
 # that is enough; after the last, the whole globe has fewer.
 _CELL_DECIMALS = 4
@@ -40,19 +38,17 @@ _PATHS = "line_number string, branch int, point_order int, x double, y double, z
 
 def _driven_cells(pings: DataFrame) -> DataFrame:
     """Per line and small cell, the ``pings`` at which a vehicle had just driven and the sums of their points."""
-    arrivals = with_cell_index(line_legs(pings).where(F.col("metres") >= MIN_DRIVEN_M), _CELL_DECIMALS)
-    return (
-        arrivals.withColumn("point", space_point())
-        .groupBy("line_number", "row", "column")
-        .agg(F.count("*").alias("pings"), *(F.sum(f"point.{axis}").alias(axis) for axis in "xyz"))
-    )
+    arrivals = with_cell_index(driven_legs(pings), _CELL_DECIMALS)
+    key, point = ("line_number", "row", "column"), space_point()
+    cells = arrivals.groupBy(*key).agg(F.count("*").alias("pings"), *(F.avg(name).alias(name) for name in POSITION))
+    return cells.select(*key, "pings", *((point[axis] * F.col("pings")).alias(axis) for axis in "xyz"))
 
 
 def _usual_cells(cells: DataFrame) -> DataFrame:
     """Drop rarely used cells. A typical cell is a geometric mean over pings, which neither stops nor strays sway."""
     pings = F.col("pings")
     typical = cells.groupBy("line_number").agg(F.exp(F.sum(pings * F.log(pings)) / F.sum(pings)).alias("typical"))
-    return cells.join(typical, "line_number").where(pings >= _USUAL_SHARE * F.col("typical")).drop("typical")
+    return join_totals(cells, typical, "line_number").where(pings >= _USUAL_SHARE * F.col("typical")).drop("typical")
 
 
 def _coarsened(cells: DataFrame, max_cells: int) -> DataFrame:

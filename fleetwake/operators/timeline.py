@@ -1,8 +1,10 @@
 """Working along each vehicle's pings in time order without ever sorting a whole vehicle in one task.
 
-A vehicle's history is cut into slices of one hour. Every rule here looks back only a few minutes, so a slice
+A vehicle's history is cut into slices of one hour. Every rule here looks back only a short time, so a slice
 needs just a copy of the end of the slice before it. A vehicle that holds a third of all pings is therefore
 spread over as many groups as it has hours. Pings must be unique by vehicle and time, as they are in silver.
+
+Other series than a vehicle's can be followed in the same way, by naming their ``key``.
 """
 
 from __future__ import annotations
@@ -14,43 +16,37 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.times import HOUR, period_of, seconds_between
 
+VEHICLE = ("vehicle_id",)
 SLICE_SECONDS = HOUR
-SLICE_KEY = ("vehicle_id", "slice")
+SLICE_KEY = (*VEHICLE, "slice")
 
 
-def along_slice() -> WindowSpec:
-    """One vehicle's pings of one slice in time order."""
-    return Window.partitionBy(*SLICE_KEY).orderBy("signal_timestamp")
+def _along_slice(key: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*key, "slice").orderBy("signal_timestamp")
 
 
-def sliced(pings: DataFrame, look_back: int) -> DataFrame:
-    """The pings that name a vehicle, each with its ``slice``.
+def linked_slices(pings: DataFrame, columns: Sequence[str], within: int, key: Sequence[str] = VEHICLE) -> DataFrame:
+    """The pings that have a key, each with its ``slice`` and a link to the ping before it.
 
-    A ping at most ``look_back`` seconds before a later slice is repeated in it, with ``borrowed`` true.
+    ``previous`` is a struct of that ping's ``columns`` and ``seconds`` the time since. If no ping is at most
+    ``within`` seconds older, ``seconds`` is null and ``previous`` means nothing. A ping as close to a later slice is
+    repeated in it, with ``borrowed`` true.
     """
     own = period_of("signal_timestamp", SLICE_SECONDS)
-    last = F.floor((F.unix_seconds("signal_timestamp") + look_back) / SLICE_SECONDS)
+    last = F.floor((F.unix_seconds("signal_timestamp") + within) / SLICE_SECONDS)
+    seconds = seconds_between("previous.signal_timestamp", "signal_timestamp")
+    for name in key:
+        pings = pings.where(F.col(name).isNotNull())
     return (
-        pings.where(F.col("vehicle_id").isNotNull())
-        .withColumn("slice", F.explode(F.sequence(own, last)))
-        .withColumn("borrowed", F.col("slice") != own)
+        pings.withColumn("slice", F.explode(F.sequence(own, last)))
+        .withColumn("previous", F.lag(F.struct("signal_timestamp", *columns)).over(_along_slice(key)))
+        .withColumns({"seconds": F.when(seconds <= within, seconds), "borrowed": F.col("slice") != own})
     )
 
 
-def link_previous(slices: DataFrame, columns: Sequence[str], within: int) -> DataFrame:
-    """Add to sliced pings the struct ``previous`` of the preceding ping's ``columns``, and ``seconds`` since it.
-
-    Both are null unless that ping is at most ``within`` seconds older.
-    """
-    linked = slices.withColumn("previous", F.lag(F.struct("signal_timestamp", *columns)).over(along_slice()))
-    seconds = seconds_between("previous.signal_timestamp", "signal_timestamp")
-    recent = seconds <= within
-    return linked.withColumns({"previous": F.when(recent, F.col("previous")), "seconds": F.when(recent, seconds)})
-
-
-def with_previous(pings: DataFrame, columns: Sequence[str], within: int) -> DataFrame:
-    """Each ping that names a vehicle, once, with ``previous`` and ``seconds`` as in ``link_previous``."""
-    return link_previous(sliced(pings, within), columns, within).where(~F.col("borrowed")).drop("borrowed")
+def with_previous(pings: DataFrame, columns: Sequence[str], within: int, key: Sequence[str] = VEHICLE) -> DataFrame:
+    """Each ping that has a key, once, with ``previous`` and ``seconds`` as in ``linked_slices``."""
+    return linked_slices(pings, columns, within, key).where(~F.col("borrowed")).drop("borrowed")
 
 
 def spells(
@@ -64,36 +60,38 @@ def spells(
     Each slice is reduced to pieces of spells. Only its first and last piece can continue elsewhere, so only
     those two meet the vehicle's other slices to learn when their spell started.
     """
-    time = F.col("signal_timestamp")
-    starts = F.col("previous").isNull()
+    time, started = F.col("signal_timestamp"), F.col("started")
+    starts = F.col("seconds").isNull()
     for name in same:
         starts |= ~F.col(name).eqNullSafe(F.col("previous")[name])
-    so_far = along_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest_start, along = F.max(F.when(starts, time)), _along_slice(VEHICLE)
+    at_edge = started.isNull() | (started == F.col("last_started"))
     pieces = (
         with_previous(pings, same, max_gap)
         .withColumns(
-            {"started": F.max(F.when(starts, time)).over(so_far), "next": F.lead(time).over(along_slice())}
-        )
-        .groupBy(*SLICE_KEY, "started", *same)
-        .agg(
-            F.max(time).alias("ended"),
-            F.count("*").alias("pings"),
-            F.bool_or(F.col("started").isNull() | F.col("next").isNull()).alias("at_edge"),
-            *([F.collect_set(distinct).alias("values")] if distinct else []),
+            {
+                "started": latest_start.over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                "last_started": latest_start.over(
+                    along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+                ),
+            }
         )
+        .groupBy(*SLICE_KEY, started, at_edge.alias("at_edge"), *same, *([distinct] if distinct else []))
+        .agg(F.max(time).alias("ended"), F.count("*").alias("pings"))
     )
 
-    long_enough = seconds_between("started", "ended") >= min_seconds
-    lane = Window.partitionBy("vehicle_id", "lane").orderBy("ended")
-    stitched = (
-        pieces.where(F.col("at_edge") | long_enough)
-        .withColumn("lane", F.when(~F.col("at_edge"), F.col("slice")))
-        .withColumn("started", F.max("started").over(lane))
-    )
-
+    long_enough = seconds_between(started, "ended") >= min_seconds
     totals = [F.max("ended").alias("ended"), F.sum("pings").alias("pings")]
     if distinct:
-        stitched = stitched.select("*", F.posexplode_outer("values").alias("position", "value"))
-        stitched = stitched.withColumn("pings", F.when(F.col("position") > 0, 0).otherwise(F.col("pings")))
-        totals.append(F.count_distinct("value").alias("distinct_values"))
-    return stitched.groupBy("vehicle_id", "lane", *same, "started").agg(*totals).where(long_enough).drop("lane")
+        totals.append(F.count_distinct(distinct).alias("distinct_values"))
+    else:
+        # An inner piece is then a whole spell, so a short one need not be shuffled.
+        pieces = pieces.where(F.col("at_edge") | long_enough)
+    return (
+        pieces.withColumn("lane", F.when(~F.col("at_edge"), F.col("slice")))
+        .withColumn("started", F.max(started).over(Window.partitionBy(*VEHICLE, "lane").orderBy("ended")))
+        .groupBy(*VEHICLE, "lane", *same, started)
+        .agg(*totals)
+        .where(long_enough)
+        .drop("lane")
+    )

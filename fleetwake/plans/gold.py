@@ -37,11 +37,15 @@ def export_frames(pings: DataFrame, target: Table, day: date, hours: Collection[
     overwrite_table(density_frames(for_day(pings, day), hours), target)
 
 
+def in_database(name: str, database: str | None) -> str:
+    """A table's name in ``database``, or else in the current one."""
+    return f"{database}.{name}" if database else name
+
+
 def register_gold(spark: SparkSession, stats: Table, heatmap: Table, database: str | None = None) -> None:
-    """Point the two gold names at these folders, in ``database`` or else the current one."""
-    prefix = f"{database}." if database else ""
-    register_table(spark, prefix + STATS_NAME, stats)
-    register_table(spark, prefix + HEATMAP_NAME, heatmap)
+    """Point the two gold names at these folders."""
+    register_table(spark, in_database(STATS_NAME, database), stats)
+    register_table(spark, in_database(HEATMAP_NAME, database), heatmap)
 
 
 def exact_line_stats(pings: DataFrame) -> DataFrame:

@@ -40,6 +40,23 @@ SELECT msg_partition, lag(msg_offset) OVER log + 1 AS first_missing, msg_offset
 FROM feed_messages WINDOW log AS (PARTITION BY msg_partition ORDER BY msg_offset) QUALIFY lost_messages > 0"""
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pauses of over a quarter of an hour in what reached the broker and in what was landed."""
+    return audit.outages(load(spark, data_dir, "bronze_pings"))
+
+
+FEED_OUTAGES_SQL = f"""
+WITH moments AS (
+    SELECT 'broker' AS stage, event_timestamp AS resumed_at FROM bronze_pings
+    UNION
+    SELECT 'landing', ingestion_time FROM bronze_pings
+), pauses AS (
+    SELECT stage, lag(resumed_at) OVER (PARTITION BY stage ORDER BY resumed_at) AS silent_from, resumed_at FROM moments
+)
+SELECT *, CAST(floor({sql.seconds("silent_from", "resumed_at")}) AS BIGINT) AS silent_seconds
+FROM pauses WHERE {sql.seconds("silent_from", "resumed_at")} > 900"""
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the feed really sends, against those that it should."""
     return audit.schema_drift(load(spark, data_dir, "bronze_pings"))

@@ -26,7 +26,7 @@ TABLES = {
     "ping_history": schemas.PING,
     "ping_backfill": schemas.PING,
     "density_labels": "grid_lat double, grid_lon double, hour_of_day int, traffic_density bigint",
-    "city_zones": "zone_id bigint, zone_name string, latitude double, longitude double, radius_m int",
+    "city_zones": schemas.CITY_ZONES,
 }
 
 _SCRATCH_DATABASE = "fleetwake_scratch"

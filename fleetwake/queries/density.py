@@ -9,17 +9,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.ml import training_set
+from fleetwake.ml import drift, training_set
 from fleetwake.ml.forecast import forecast_zones
 from fleetwake.ml.forest import feature_importances, fit_density_model, predict_density
 from fleetwake.ml.tracking import ModelRegistry, load_model, save_model, summary_frame
 from fleetwake.ml.training_set import FEATURES
 from fleetwake.ml.tuning import best_parameters, cross_validate, out_of_fold_predictions
-from fleetwake.operators.aggregate import cell_hour_counts
+from fleetwake.operators.aggregate import cell_hour_counts, for_day
 from fleetwake.operators.heatmap import DEPOT_DENSITY
 from fleetwake.plans import training
 from fleetwake.plans.live import score_stream
 from fleetwake.plans.runs import messages_to_model
+from fleetwake.queries import sql
 from fleetwake.queries.dataset import CLOCK, REPORTING_DAY, load, recorded_log, scratch_lake, streamable
 from fleetwake.sources.scratch import materialize
 from fleetwake.sources.tables import read_table, read_table_stream
@@ -160,7 +161,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite cell-hour scored by the default forest, both as loaded from storage and as fitted."""
     model = fit_density_model(training_rows(spark, data_dir))
     rows = training_set.training_rows(load(spark, data_dir, "density_labels"))
-    scored = predict_density(model, rows.withColumn("trained_on", F.col("label") < DEPOT_DENSITY), "original_prediction")
+    flagged = rows.withColumn("trained_on", F.col("label") < DEPOT_DENSITY)
+    scored = predict_density(model, flagged, "original_prediction")
     return predict_density(_reloaded(spark, model), scored).select(
         *rows.columns, "trained_on", "prediction", "original_prediction"
     )
@@ -198,6 +200,34 @@ def density_unseen_area_validation(spark: SparkSession, data_dir: str) -> DataFr
     return predictions.select(*FEATURES, "fold", "label", "prediction", "baseline")
 
 
+def density_drift(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
+    """In which hours a day's densities no longer resemble the training labels, so that retraining is due."""
+    observed = cell_hour_counts(for_day(load(spark, data_dir, "ping_history"), day))
+    return drift.density_drift(load(spark, data_dir, "density_labels"), observed)
+
+
+DENSITY_DRIFT_SQL = f"""
+WITH densities AS (
+    SELECT hour_of_day, label, false AS is_new FROM ({TRAINING_ROWS_SQL})
+    UNION ALL
+    SELECT hour_of_day, traffic_density, true FROM {sql.DATED_HEATMAP}
+    WHERE date = {sql.DAY} AND traffic_density < 50 AND isfinite(grid_lat) AND isfinite(grid_lon)
+), shares AS (
+    SELECT hour_of_day,
+        (count(*) FILTER (NOT is_new AND own_class = class) + 0.5) / (count(*) FILTER (NOT is_new) + 3) AS earlier,
+        (count(*) FILTER (is_new AND own_class = class) + 0.5) / (count(*) FILTER (is_new) + 3) AS later
+    FROM (SELECT *, floor(log2(greatest(label, 1))) AS own_class, unnest(range(6)) AS class FROM densities)
+    GROUP BY hour_of_day, class HAVING count(DISTINCT is_new) = 2
+), hours AS (
+    SELECT hour_of_day, count(*) FILTER (NOT is_new) AS training_rows, count(*) FILTER (is_new) AS observed_rows,
+        avg(label) FILTER (NOT is_new) AS training_mean, avg(label) FILTER (is_new) AS observed_mean
+    FROM densities GROUP BY ALL
+), indexes AS (
+    SELECT hour_of_day, sum((later - earlier) * ln(later / earlier)) AS stability_index FROM shares GROUP BY ALL
+)
+SELECT *, stability_index > 0.25 AS drifted FROM hours LEFT JOIN indexes USING (hour_of_day)"""
+
+
 def _dated_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(cell_hour_counts(load(spark, data_dir, "ping_history")), "cell-hours")
 

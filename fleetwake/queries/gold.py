@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,8 @@ def stats_ordered(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY)
     return aggregate.order_stats(gold.exact_line_stats(day_filter(spark, data_dir, day)))
 
 
-STATS_ORDERED_SQL = f"SELECT * FROM {sql.LINE_STATS} WHERE date = {sql.DAY} ORDER BY hour_of_day, line_number NULLS FIRST"
+STATS_ORDERED_SQL = f"""
+SELECT * FROM {sql.LINE_STATS} WHERE date = {sql.DAY} ORDER BY hour_of_day, line_number NULLS FIRST"""
 
 
 def gold_operational_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,20 +179,15 @@ def gold_late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row also tells whether its day was refreshed, and how many of its pings the first delivery had.
     """
-    pings, history = load(spark, data_dir, "ping_history"), scratch_lake(spark).stats_history
+    pings = load(spark, data_dir, "ping_history")
+    history = scratch_lake(spark).stats_history.with_columns("previous_signals_count bigint")
     came_first = F.col("ingestion_time") < FIRST_DELIVERY_ENDS
-    gold.build_history(pings.where(came_first), history, gold.exact_line_stats)
-    days = gold.refresh_touched_days(pings, pings.where(~came_first), history, gold.exact_line_stats)
+    previous = F.count_if(came_first).alias("previous_signals_count")
+    summary = partial(aggregate.line_hour_stats, exact=True, extra=[previous])
 
-    group, refreshed = F.struct(*aggregate.STATS_KEY).alias("group"), F.col("date").isin(days)
-    earlier = aggregate.with_time_buckets(aggregate.for_days(pings.where(came_first), days)).groupBy(group).count()
-    stats = read_table(spark, history)
-    previous = F.when(refreshed, F.zeroifnull("count")).otherwise(F.col("total_signals_count"))
-    return (
-        stats.select("*", group)
-        .join(earlier, "group", "left")
-        .select(*stats.columns, previous.alias("previous_signals_count"), refreshed.alias("day_refreshed"))
-    )
+    gold.build_history(pings.where(came_first), history, summary)
+    days = gold.refresh_touched_days(pings, pings.where(~came_first), history, summary)
+    return read_table(spark, history).withColumn("day_refreshed", F.col("date").isin(days))
 
 
 REFRESHED_STATS_SQL = f"""

@@ -107,8 +107,8 @@ def silver_scheduled_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = lake.silver.with_columns("run_number int")
     replay = Replay(load(spark, data_dir, "bronze_pings"), "ingestion_time", RESTART_CLOCKS)
     for run_number, clock in zip(replay, RESTART_CLOCKS):
-        bronze = read_table_stream(spark, replay.inbox)
-        stream_silver(bronze, silver, lake.checkpoint("silver"), cleanse.Freshness(clock), tags={"run_number": run_number})
+        bronze, freshness = read_table_stream(spark, replay.inbox), cleanse.Freshness(clock)
+        stream_silver(bronze, silver, lake.checkpoint("silver"), freshness, tags={"run_number": run_number})
     return read_table(spark, silver).select(*PING_KEY, "run_number")
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.operators import movement, proximity, routes
+from fleetwake.operators import headways, movement, proximity, routes
 from fleetwake.plans.silver import clean_tracks
 from fleetwake.queries import sql
 from fleetwake.queries.dataset import REPORTING_DAY, load, scratch_lake
@@ -21,6 +21,7 @@ _STEPS = f"""(
             lag(latitude) OVER track AS last_lat, lag(longitude) OVER track AS last_lon
         FROM {_TRACKED} {_TRACK})
     WHERE gap <= 300)"""
+_DRIVEN = f"(SELECT * FROM {_STEPS} WHERE line_number = last_line AND 3.6 * metres / gap <= 120 AND metres >= 30)"
 
 
 def _spells(source: str, same: str) -> str:
@@ -63,8 +64,8 @@ MOVING_DENSITY_SQL = f"""
 SELECT grid_lat, grid_lon, hour_of_day, count(*) FILTER (speed >= 0.5) AS moving_pings,
     count(*) FILTER (speed < 0.5) AS standing_pings, count(*) FILTER (speed IS NULL) AS unknown_pings,
     count(*) AS traffic_density
-FROM {_TRACKED}
-LEFT JOIN (SELECT vehicle_id, signal_timestamp, metres / gap AS speed FROM {_STEPS}) USING (vehicle_id, signal_timestamp)
+FROM {_TRACKED} LEFT JOIN (SELECT vehicle_id, signal_timestamp, metres / gap AS speed FROM {_STEPS})
+    USING (vehicle_id, signal_timestamp)
 WHERE date = {sql.DAY} GROUP BY ALL"""
 
 
@@ -79,6 +80,59 @@ SELECT date, hour_of_day, line_number, count(*) AS legs, sum(metres) / 1000 AS d
 FROM {_STEPS} WHERE line_number = last_line AND 3.6 * metres / gap <= 120 GROUP BY ALL"""
 
 
+def vehicle_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how long each vehicle drove and stood on each day, for planning its maintenance."""
+    return movement.daily_usage(load(spark, data_dir, "ping_history"))
+
+
+VEHICLE_DAILY_USAGE_SQL = f"""
+WITH legs AS (SELECT vehicle_id, signal_timestamp, metres, gap FROM {_STEPS} WHERE 3.6 * metres / gap <= 120)
+SELECT date, vehicle_id, min(signal_timestamp) AS first_signal, max(signal_timestamp) AS last_signal,
+    count(*) AS pings, count(DISTINCT line_number) AS lines,
+    coalesce(sum(metres) FILTER (metres / gap >= 0.5), 0) / 1000 AS distance_km,
+    coalesce(sum(gap) FILTER (metres / gap >= 0.5), 0) AS moving_seconds,
+    coalesce(sum(gap) FILTER (metres / gap < 0.5), 0) AS standing_seconds
+FROM {_TRACKED} LEFT JOIN legs USING (vehicle_id, signal_timestamp) GROUP BY ALL"""
+
+
+def congestion_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and at what hour vehicles lose time, compared with the same place at its fastest."""
+    return movement.congestion(load(spark, data_dir, "ping_history"))
+
+
+CONGESTION_MAP_SQL = f"""
+WITH speeds AS (
+    SELECT {sql.snap("latitude", 2)} AS grid_lat, {sql.snap("longitude", 2)} AS grid_lon, hour_of_day,
+        count(*) AS legs, 3.6 * sum(metres) / sum(gap) AS speed_kmh
+    FROM {_DRIVEN} GROUP BY 1, 2, 3
+), fastest AS (
+    SELECT grid_lat, grid_lon, max(speed_kmh) AS free_flow_kmh FROM speeds WHERE legs >= 10 GROUP BY ALL
+)
+SELECT *, CASE WHEN speed_kmh > free_flow_kmh THEN 0 ELSE 1 - speed_kmh / free_flow_kmh END AS delay_share
+FROM speeds LEFT JOIN fastest USING (grid_lat, grid_lon)"""
+
+
+def line_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long passengers of each line wait in each dated hour, and how much of that uneven spacing causes."""
+    return headways.line_headways(load(spark, data_dir, "ping_history"))
+
+
+LINE_HEADWAYS_SQL = f"""
+WITH passages AS (
+    SELECT DISTINCT date, hour_of_day, line_number, floor(epoch(signal_timestamp)) AS second,
+        [{sql.snap("last_lat", 2)}, {sql.snap("last_lon", 2)}] AS origin,
+        [{sql.snap("latitude", 2)}, {sql.snap("longitude", 2)}] AS destination
+    FROM {_DRIVEN} WHERE origin <> destination
+), spaced AS (
+    SELECT *, second - lag(second) OVER (PARTITION BY line_number, origin, destination ORDER BY second) AS headway
+    FROM passages QUALIFY headway <= 3600
+)
+SELECT date, hour_of_day, line_number, count(*) AS headways, avg(headway) AS mean_headway_seconds,
+    max(headway) AS max_headway_seconds, sum(headway * headway) / 2 / sum(headway) AS expected_wait_seconds,
+    var_pop(headway) / 2 / avg(headway) AS excess_wait_seconds
+FROM spaced GROUP BY ALL"""
+
+
 def cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movements between coarse map cells per dated hour."""
     return movement.cell_flows(load(spark, data_dir, "ping_history"))

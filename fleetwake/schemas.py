@@ -25,6 +25,8 @@ PING_KEY = ("vehicle_id", "signal_timestamp")
 # Stored pings are partitioned by the UTC date of their signal.
 SILVER = f"{PING}, date date"
 
+CITY_ZONES = "zone_id bigint, zone_name string, latitude double, longitude double, radius_m int"
+
 LINE_STATS = (
     "date date, hour_of_day int, line_number string, total_signals_count bigint, active_vehicles_count bigint"
 )

@@ -15,16 +15,19 @@ def _table(folder: str, schema: str | None = None, partition_by: str | None = No
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables of one fleet. Each attribute below is a ``Table`` in the lake's ``format``."""
+    """The tables of one fleet. Each attribute below is a ``Table`` in the lake's ``format``.
+
+    ``silver_path`` points every job at another table of pings than the lake's own, such as a compacted copy.
+    """
 
     root: str
     format: str = "parquet"
+    silver_path: str | None = None
 
     bronze = _table("bronze", schemas.BRONZE)
     accepted = _table("screened/accepted", schemas.BRONZE)
     quarantine = _table("screened/quarantine", schemas.QUARANTINE)
 
-    silver = _table("silver", schemas.SILVER, "date")
     silver_archive = _table("silver_archive", schemas.SILVER, "date")
     clean_tracks = _table("clean_tracks", schemas.SILVER, "date")
 
@@ -57,6 +60,11 @@ class Lake:
         """The folder in which one stream keeps its progress and state."""
         return self.path(f"checkpoints/{stream}")
 
+    @property
+    def silver(self) -> Table:
+        """The table of clean pings, partitioned by their UTC signal date."""
+        return Table(self.silver_path or self.path("silver"), schemas.SILVER, "date", self.format)
+
     @property
     def message_log(self) -> MessageLog:
         """The log of files that stands between responses and bronze where there is no broker."""

@@ -32,7 +32,8 @@ def line_window_stats(
     """
     if length % slide:
         raise ValueError("A window's length must be a multiple of its slide")
-    coarse = pings.select(period_start("signal_timestamp", slide).alias("signal_timestamp"), "line_number", "vehicle_id")
+    step = period_start("signal_timestamp", slide).alias("signal_timestamp")
+    coarse = pings.select(step, "line_number", "vehicle_id")
     named = thin_repeats(coarse.where(F.col("vehicle_id").isNotNull()), coarse.columns)
     arrivals = _windowed(named, length, slide, lateness).dropDuplicates()
     signals = _windowed(coarse.drop("vehicle_id"), length, slide, lateness)

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import instant
+from fleetwake.session import WRITE_DEFAULTS, session_defaults
 from fleetwake.sources import files
 from fleetwake.sources.scratch import scratch_folder
-from fleetwake.sources.tables import Table, append_table
+from fleetwake.sources.tables import Table
 
 
 class Replay:
@@ -30,7 +31,8 @@ class Replay:
 
         due = (F.when(F.col(arrival) <= instant(cutoff), n) for n, cutoff in enumerate(cutoffs, start=1))
         numbered = rows.withColumn("delivery", F.coalesce(*due)).where(F.col("delivery").isNotNull())
-        append_table(numbered, Table(f"{self._folder}/waiting", partition_by="delivery"))
+        with session_defaults(self._spark, WRITE_DEFAULTS):
+            numbered.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
         files.make_folder(self._spark, f"{self._folder}/inbox")
 
     @classmethod

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetwake.session import WRITE_DEFAULTS, session_defaults
+from fleetwake.sources import files
 from fleetwake.sources.tables import Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -19,6 +20,13 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# On a local disk, Spark's default way of committing a checkpoint file starts several shell processes.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def append_stream(rows: DataFrame, table: Table) -> DataStreamWriter:
     """The writer that appends a stream to a table exactly once."""
@@ -40,8 +48,10 @@ def run_incremental(
     if not checkpoint:
         raise ValueError("Missing setting: the stream's checkpoint folder")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with session_defaults(spark, _STREAM_DEFAULTS | partitions):
+    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if files.qualified(spark, checkpoint).startswith("file:"):
+        defaults |= _LOCAL_DISK_DEFAULTS
+    with session_defaults(spark, defaults):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if not interval:
         query.awaitTermination()
