@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.queries.dataset import TABLES
 
@@ -58,7 +61,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
 def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
@@ -67,3 +70,26 @@ def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, statement: s
     expected = run_sql(data_dir, statement)
     assert _columns(found) == _columns(expected), f"found {_columns(found)}, expected {_columns(expected)}"
     assert_rows(found, expected)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text, in its final form if the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Override session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
