@@ -60,6 +60,7 @@ def require_batch_table(spark: SparkSession, table: Table) -> None:
 
 
 def _write(rows: DataFrame, table: Table, mode: str, **options: str) -> None:
+    require_batch_table(rows.sparkSession, table)
     if table.partition_by:
         # Rebalancing gathers each partition's rows into few files, but splits a large one over many tasks.
         writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
@@ -76,7 +77,6 @@ def overwrite_table(rows: DataFrame, table: Table) -> None:
 
 def append_table(rows: DataFrame, table: Table) -> None:
     """Add rows to a table, creating it if need be."""
-    require_batch_table(rows.sparkSession, table)
     _write(rows, table, "append")
 
 
@@ -84,12 +84,12 @@ def overwrite_partitions(rows: DataFrame, table: Table) -> None:
     """Replace the partitions for which there are rows, and leave the others unwritten."""
     if not table.partition_by:
         raise ValueError(f"{table.path} is not partitioned")
-    require_batch_table(rows.sparkSession, table)
     _write(rows, table, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def empty_partition(spark: SparkSession, table: Table, value: object) -> None:
     """Overwrite one date or number partition with no rows, which ``overwrite_partitions`` cannot express."""
+    require_batch_table(spark, table)
     nothing = read_table_or_empty(spark, table).limit(0)
     if table.format not in FILE_FORMATS:
         _write(nothing, table, "overwrite", replaceWhere=f"{table.partition_by} = '{value}'")
