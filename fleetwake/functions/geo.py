@@ -19,6 +19,9 @@ ROW_STRIDE = 100_000_000
 # Up to here a coordinate and its nearest rounding tie are far apart in a double's precision.
 _EXACT_GRID_RANGE = 1_000.0
 
+# Covers the rounding of coordinates when cubes are chosen. Distances themselves are tested without slack.
+_SLACK_M = 0.001
+
 
 def is_finite(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
     """True if neither coordinate is NaN or infinite. Spark orders NaN above infinity."""
@@ -74,9 +77,7 @@ def distance_m(lat_a: Column | str, lon_a: Column | str, lat_b: Column | str, lo
     north_a, north_b = F.radians(lat_a), F.radians(lat_b)
     rise = F.sin((north_b - north_a) / 2)
     run = F.sin((F.radians(lon_b) - F.radians(lon_a)) / 2)
-    half_chord = F.sqrt(rise * rise + F.cos(north_a) * F.cos(north_b) * run * run)
-    # Between antipodes, rounding can take the sine just past 1.
-    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(half_chord), F.lit(math.pi / 2))
+    return arc_of(2 * EARTH_RADIUS_M * F.sqrt(rise * rise + F.cos(north_a) * F.cos(north_b) * run * run))
 
 
 def space_point(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
@@ -105,13 +106,21 @@ def chord_of(arc_m: Column) -> Column:
     return F.when(arc_m < math.pi * EARTH_RADIUS_M, diameter * F.sin(arc_m / diameter)).otherwise(diameter + 1)
 
 
+def arc_of(chord_m: Column) -> Column:
+    """The great-circle distance that a straight distance spans."""
+    diameter = 2 * EARTH_RADIUS_M
+    # Between antipodes, rounding can take the sine just past 1.
+    return diameter * F.nanvl(F.asin(chord_m / diameter), F.lit(math.pi / 2))
+
+
 def cube_of(point: Column, side: Column | float) -> Column:
     """The cube of a grid with the given side that holds a space point."""
     return F.struct(*(F.floor(point[axis] / side).alias(axis) for axis in "xyz"))
 
 
 def cubes_near(point: Column, reach: Column | float, side: Column | float) -> Column:
-    """The array of all cubes that may hold a point within ``reach``: at most 27 if ``side >= reach``."""
+    """The array of all cubes that may hold a point within ``reach``: at most 27 if ``side > reach``."""
+    reach = reach + _SLACK_M
     xs, ys, zs = (
         F.sequence(F.floor((point[axis] - reach) / side), F.floor((point[axis] + reach) / side))
         for axis in "xyz"

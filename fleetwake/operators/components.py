@@ -1,15 +1,27 @@
-"""Connected components of a graph given as a DataFrame of edges."""
+"""Connected components of a graph given as a DataFrame of edges.
+
+This is randomised contraction (Bögeholz, Brand and Todor, 2020). In every pass each node merges into a connected
+node of lower hash, which shrinks the graph by a constant factor whatever its shape, so even a long chain takes a
+logarithmic number of passes. A task also follows the chains among the edges that it happens to hold, which saves
+the many last passes over a graph that has become small.
+"""
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.operators.joins import join_totals
 from fleetwake.sources.scratch import materialize
 
+# A task holds this many Arrow batches of edges at a time: a million edges by Spark's default.
+_BATCHES_AT_A_TIME = 100
+
 
 def _proper(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes once."""
@@ -18,13 +30,22 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that has the lowest hash."""
-    winner = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
-        .groupBy("node")
-        .agg(F.min_by("winner", F.xxhash64("winner", F.lit(seed))).alias("leader"))
-    )
+    """For each node, the ``leader``: the one of lowest hash among those that any task found it connected to."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in batched(batches, _BATCHES_AT_A_TIME):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+            _, firsts, ends = np.unique(np.r_[hash_a, hash_b], return_index=True, return_inverse=True)
+            nodes, ends, root = np.r_[a, b][firsts], ends.reshape(2, -1), np.arange(len(firsts))
+            while not np.array_equal(*(roots := root[ends])):
+                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+                while not np.array_equal(higher := root[root], root):
+                    root = higher
+            yield pa.record_batch({"node": nodes, "leader": nodes[root]})
+
+    hashed = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"hash_{end}") for end in "ab"))
+    proposals = hashed.mapInArrow(propose, "node bigint, leader bigint")
+    return proposals.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -33,14 +54,11 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("next", column)).select(rows.columns)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to ``nodes`` the smallest ``node`` of their ``component``, and its ``component_size``.
-
-    ``nodes`` has one row per ``node``; ``edges`` links nodes in its columns ``a`` and ``b``.
+def connected_components(nodes: DataFrame, edges: DataFrame, named_by: str = "node") -> DataFrame:
+    """Add to ``nodes`` their ``component``, which is its smallest value of ``named_by``, and its ``component_size``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into its neighbour of
-    lowest hash, which shrinks the graph by a constant factor whatever its shape, so even a long chain takes a
-    logarithmic number of passes. Each pass is stored, so a lost executor costs one pass at most.
+    ``nodes`` has one row per ``node``, a long; ``edges`` links nodes in its columns ``a`` and ``b``. Each pass is
+    stored, so a lost executor costs one pass at most.
     """
     merges = []
     for seed in count():
@@ -59,5 +77,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             final = _follow(merges.pop(), "leader", final)
         labelled = materialize(_follow(labelled, "label", final), "labels")
 
-    components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    components = labelled.groupBy("label").agg(F.min(named_by).alias("component"), F.count("*").alias("component_size"))
     return join_totals(labelled, components, "label").drop("label")

@@ -14,28 +14,30 @@ BROADCAST_ROWS = 500_000
 _SALTS = 32
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
+def join_null_safe(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on keys in which null equals null. The result has the key columns of ``rows`` only."""
+    renamed = {key: f"other_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(others.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. Null equals null."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
+    return join_null_safe(rows, others.select(*keys), keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. Null equals null."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
+    return join_null_safe(rows, others.select(*keys), keys, "left_anti")
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+def join_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
     """Inner-join rows, among which a key may be hot, to an aggregate that has one row per key.
 
     Adaptive execution broadcasts the aggregate if it measures small, and otherwise splits the hot keys. It
     cannot split a join that reuses the aggregate's own shuffle, so the aggregate is dealt out anew first.
     """
-    return rows.join(totals.hint("rebalance"), key)
+    return rows.join(totals.hint("rebalance"), list(keys))
 
 
 def join_lookup(
@@ -51,3 +53,12 @@ def join_lookup(
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(repeated.hint("merge"), [*keys, "salt"]).drop("salt")
+
+
+def join_multiplying(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two tables whose result may be far larger than they are.
+
+    Adaptive execution sizes tasks by their input, and would give all the work of small inputs to one task.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, *keys).hint("merge").join(right.repartition(tasks, *keys), list(keys))

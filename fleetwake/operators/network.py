@@ -11,13 +11,13 @@ from fleetwake.functions.times import HOUR, period_of
 from fleetwake.operators.aggregate import with_cell_index
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.heatmap import DEPOT_DENSITY
-from fleetwake.operators.joins import join_totals
+from fleetwake.operators.joins import join_multiplying, join_totals
 from fleetwake.sources.scratch import materialize
 
 # A line serves a cell if it has this many pings there; fewer may be GPS scatter.
 MIN_SERVICE_PINGS = 3
 
-# The lines of one tile are compared in blocks of about this many.
+# The lines of one place are compared in blocks of about this many.
 _BLOCK_LINES = 256
 
 
@@ -65,14 +65,31 @@ def served_cells(pings: DataFrame, min_pings: int = MIN_SERVICE_PINGS) -> DataFr
     )
 
 
+def _dealt_into_blocks(rows: DataFrame, place: str, block_lines: int) -> DataFrame:
+    """The rows, one per line and place, of the places that several lines share.
+
+    Each gets its line's ``block`` and the number of ``blocks`` of its place. A busy place has many, so that
+    the work of a hub that every line passes can be shared out.
+    """
+    shared = rows.groupBy(place).count().where(F.col("count") > 1)
+    blocks = F.ceil(F.col("count") / block_lines)
+    return join_totals(rows, shared, place).select(
+        *rows.columns, F.pmod(F.xxhash64("line_number"), blocks).alias("block"), blocks.alias("blocks")
+    )
+
+
+def _every_block() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+
+
 def corridor_overlap(
     pings: DataFrame, min_pings: int = MIN_SERVICE_PINGS, block_lines: int = _BLOCK_LINES
 ) -> DataFrame:
     """The pairs of lines that serve a common cell, with the Jaccard ``overlap`` of their cells.
 
     Such pairs are the result, so they cannot be avoided, but they are not formed cell by cell. A line's cells
-    in a tile of 8 by 8 are one bit set, and one AND intersects them. The lines of a busy tile are dealt into
-    blocks, and each pair of blocks is a join key of its own, so a hub that every line passes is shared out.
+    in a tile of 8 by 8 are one bit set, and one AND intersects them. Each pair of a tile's blocks is a join key of
+    its own.
     """
     row, column = F.col("row"), F.col("column")
     footprints = materialize(
@@ -81,20 +98,16 @@ def corridor_overlap(
         .agg(F.bit_or(bit(row.bitwiseAND(7) * 8 + column.bitwiseAND(7))).alias("bits")),
         "footprints",
     )
-    shared_tiles = footprints.groupBy("tile").count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / block_lines)
-    dealt = join_totals(footprints, shared_tiles, "tile").select(
-        "tile",
-        "line_number",
-        "bits",
-        F.pmod(F.xxhash64("line_number"), blocks).alias("own_block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
+    dealt = _dealt_into_blocks(footprints, "tile", block_lines).select(
+        "tile", "line_number", "bits", "block", _every_block()
     )
     common = F.col("bits_a").bitwiseAND(F.col("bits_b"))
     pairs = (
-        dealt.toDF("tile", "line_a", "bits_a", "block_a", "block_b")
-        .hint("merge")
-        .join(dealt.toDF("tile", "line_b", "bits_b", "block_b", "block_a"), ["tile", "block_a", "block_b"])
+        join_multiplying(
+            dealt.toDF("tile", "line_a", "bits_a", "block_a", "block_b"),
+            dealt.toDF("tile", "line_b", "bits_b", "block_b", "block_a"),
+            ["tile", "block_a", "block_b"],
+        )
         .where((F.col("line_a") < F.col("line_b")) & (common != 0))
         .groupBy("line_a", "line_b")
         .agg(F.sum(F.bit_count(common)).alias("shared_cells"))
@@ -110,17 +123,21 @@ def corridor_overlap(
     )
 
 
-def _lines_met(service: DataFrame) -> DataFrame:
-    """The number of other lines that share a ``cell`` with each numbered line, without listing any pair.
+def _lines_met(service: DataFrame, block_lines: int) -> DataFrame:
+    """The number of other lines that share a ``cell`` with each numbered line that meets any.
 
-    The lines of a cell are a bit set in words of 64, and a line meets the union of the sets of its cells.
+    No pair is listed. The lines of a cell are a bit set in words of 64, and a line meets the union of the sets of
+    its cells.
     """
     node = F.col("node")
-    words = service.groupBy("cell", F.shiftright(node, 6).alias("word")).agg(
-        F.bit_or(bit(node.bitwiseAND(63))).alias("lines")
+    dealt = _dealt_into_blocks(service, "cell", block_lines)
+    words = (
+        dealt.groupBy("cell", "blocks", F.shiftright(node, 6).alias("word"))
+        .agg(F.bit_or(bit(node.bitwiseAND(63))).alias("lines"))
+        .withColumn("block", _every_block())
     )
     return (
-        service.join(words, "cell")
+        join_multiplying(dealt, words, ["cell", "block"])
         .groupBy(node, "word")
         .agg(F.bit_count(F.bit_or("lines")).alias("met"))
         .groupBy(node)
@@ -128,7 +145,7 @@ def _lines_met(service: DataFrame) -> DataFrame:
     )
 
 
-def line_networks(pings: DataFrame, min_pings: int = MIN_SERVICE_PINGS) -> DataFrame:
+def line_networks(pings: DataFrame, min_pings: int = MIN_SERVICE_PINGS, block_lines: int = _BLOCK_LINES) -> DataFrame:
     """Each line with its ``network``: the first of all lines that chains of shared cells connect it to.
 
     The lines of a cell are linked to just one of them, which connects them as well as all their pairs would.
@@ -139,14 +156,16 @@ def line_networks(pings: DataFrame, min_pings: int = MIN_SERVICE_PINGS) -> DataF
     lines = materialize(
         served.select("line_number").distinct().withColumn("node", F.monotonically_increasing_id()), "lines"
     )
-    service = served.join(lines, "line_number").select("node", "cell")
+    service = served.join(lines, "line_number")
     hubs = service.groupBy("cell").agg(F.min("node").alias("b"))
     links = join_totals(service, hubs, "cell").select(F.col("node").alias("a"), "b")
-
-    members = connected_components(lines, links)
-    names = members.groupBy("component").agg(F.min("line_number").alias("network"))
     return (
-        join_totals(members, names, "component")
-        .join(_lines_met(service), "node")
-        .select("line_number", "network", F.col("component_size").alias("network_lines"), "lines_met")
+        connected_components(lines, links, named_by="line_number")
+        .join(_lines_met(service, block_lines), "node", "left")
+        .select(
+            "line_number",
+            F.col("component").alias("network"),
+            F.col("component_size").alias("network_lines"),
+            F.zeroifnull("lines_met").alias("lines_met"),
+        )
     )

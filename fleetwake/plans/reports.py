@@ -14,10 +14,11 @@ from fleetwake.ml.drift import density_drift
 from fleetwake.ml.forecast import forecast_zones
 from fleetwake.ml.profiles import cell_profiles, cluster_profiles
 from fleetwake.ml.tracking import ModelRegistry
-from fleetwake.operators import audit, fleet, headways, heatmap, movement, network, proximity, routes
+from fleetwake.operators import audit, bunching, fleet, headways, heatmap, movement, network, routes
 from fleetwake.operators.aggregate import between_days, cell_hour_counts, plausible_pings
 from fleetwake.operators.cleanse import Freshness
 from fleetwake.operators.jumps import position_errors
+from fleetwake.operators.zones import zone_density
 from fleetwake.plans.gold import exact_dated_heatmap, exact_line_stats
 from fleetwake.sources.lake import Lake
 from fleetwake.sources.tables import Table, read_table
@@ -86,7 +87,7 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "service_change": lambda period: fleet.line_service_change(period.history(), period.day),
     "line_speed": lambda period: movement.line_hour_speed(period.pings()),
     "headways": lambda period: headways.line_headways(period.pings()),
-    "bunching": lambda period: proximity.vehicle_bunching(period.pings()),
+    "bunching": lambda period: bunching.vehicle_bunching(period.pings()),
     "vehicle_runs": lambda period: movement.vehicle_runs(period.pings()),
     "vehicle_usage": lambda period: movement.daily_usage(period.pings()),
     "parked_episodes": lambda period: movement.parked_episodes(period.pings()),
@@ -104,7 +105,7 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "corridor_overlap": lambda period: network.corridor_overlap(period.pings()),
     "line_networks": lambda period: network.line_networks(period.pings()),
     "route_shapes": lambda period: routes.route_shapes(period.pings()),
-    "zone_density": lambda period: proximity.zone_density(period.pings(), period.city_zones()),
+    "zone_density": lambda period: zone_density(period.pings(), period.city_zones()),
     "zone_forecast": _zone_forecast,
     "density_drift": _drift_from_gold,
     "outages": lambda period: audit.outages(period.bronze()),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.counting import distinct_count
 from fleetwake.operators import aggregate
 from fleetwake.operators.cleanse import clean_pings
+from fleetwake.operators.joins import join_null_safe
 from fleetwake.plans import gold
 from fleetwake.plans.runs import snapshots_to_gold
 from fleetwake.queries import sql
@@ -27,6 +27,7 @@ from fleetwake.queries.silver import CLEAN_PINGS_SQL
 from fleetwake.schemas import PING_KEY
 from fleetwake.sources.catalog import register_table
 from fleetwake.sources.feed import land_snapshots
+from fleetwake.sources.scratch import materialize
 from fleetwake.sources.tables import read_table
 
 FIRST_DELIVERY_ENDS = datetime(2025, 11, 20, 12, 0, tzinfo=timezone.utc)
@@ -177,17 +178,20 @@ HEATMAP_HISTORY_SQL = f"SELECT * FROM {sql.DATED_HEATMAP}"
 def gold_late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored line statistics after a second delivery refreshed the days that it touched.
 
-    Each row also tells whether its day was refreshed, and how many of its pings the first delivery had.
+    Each row also tells how many pings it had before, and whether its day was refreshed.
     """
-    pings = load(spark, data_dir, "ping_history")
-    history = scratch_lake(spark).stats_history.with_columns("previous_signals_count bigint")
+    pings, history = load(spark, data_dir, "ping_history"), scratch_lake(spark).stats_history
     came_first = F.col("ingestion_time") < FIRST_DELIVERY_ENDS
-    previous = F.count_if(came_first).alias("previous_signals_count")
-    summary = partial(aggregate.line_hour_stats, exact=True, extra=[previous])
+    gold.build_history(pings.where(came_first), history, gold.exact_line_stats)
+    counted = F.col("total_signals_count").alias("previous_signals_count")
+    before = materialize(read_table(spark, history).select(*aggregate.STATS_KEY, counted), "earlier-stats")
 
-    gold.build_history(pings.where(came_first), history, summary)
-    days = gold.refresh_touched_days(pings, pings.where(~came_first), history, summary)
-    return read_table(spark, history).withColumn("day_refreshed", F.col("date").isin(days))
+    days = gold.refresh_touched_days(pings, pings.where(~came_first), history, gold.exact_line_stats)
+    return (
+        join_null_safe(read_table(spark, history), before, aggregate.STATS_KEY, "left")
+        .fillna({"previous_signals_count": 0})
+        .withColumn("day_refreshed", F.col("date").isin(days))
+    )
 
 
 REFRESHED_STATS_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake.ml.profiles import cell_profiles, cluster_profiles
 from fleetwake.operators import heatmap, network
 from fleetwake.operators.aggregate import CELL, cell_hour_counts, for_day, plausible_pings
-from fleetwake.operators.proximity import zone_density
+from fleetwake.operators.zones import zone_density
 from fleetwake.plans.gold import exact_dated_heatmap, export_frames
 from fleetwake.queries import sql
 from fleetwake.queries.dataset import REPORTING_DAY, load, scratch_lake

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.operators import headways, movement, proximity, routes
+from fleetwake.operators import bunching, headways, movement, routes
 from fleetwake.plans.silver import clean_tracks
 from fleetwake.queries import sql
 from fleetwake.queries.dataset import REPORTING_DAY, load, scratch_lake
@@ -163,7 +163,7 @@ WHERE {sql.seconds("signal_timestamp", "frame_time")} <= 120"""
 
 def vehicle_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the vehicles of a line were within 200 m of each other, per dated hour."""
-    return proximity.vehicle_bunching(load(spark, data_dir, "ping_history"))
+    return bunching.vehicle_bunching(load(spark, data_dir, "ping_history"))
 
 
 VEHICLE_BUNCHING_SQL = f"""
