@@ -73,6 +73,7 @@ _OPTIONS = {
     "target": {"required": True, "help": "folder of the table of pings to write"},
     "name": {"required": True, "choices": sorted(reports.REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
     "days": {"type": int, "default": 1, "help": "number of days to cover, ending with the reporting day"},
+    "line": {"action": "append", "dest": "lines", "help": "report on this line only; may be repeated"},
     "city-zones": {"help": "Parquet folder of city zones"},
     "output": {"help": "folder whose table the report replaces; without it the first rows are shown"},
     "file-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "target size of a file"},
@@ -123,7 +124,7 @@ def _frames(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
     """Draw one report from the lake."""
     zones = Table(args.city_zones, schemas.CITY_ZONES) if args.city_zones else None
-    rows = reports.REPORTS[args.name](reports.Period(spark, lake, args.day, args.days, zones, args.zone))
+    rows = reports.REPORTS[args.name](reports.Period(spark, lake, args.day, args.days, zones, args.zone, args.lines))
     if args.output:
         overwrite_table(rows, Table(args.output, format=lake.format))
     else:
@@ -142,6 +143,16 @@ def _train(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
     training.train_tuned_model(read_table(spark, lake.spatial_heatmap), registry, lake.run_log)
 
 
+def _baselines(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Log the errors of the simple predictors that a model of the gold heatmap has to beat."""
+    training.log_baselines(read_table(spark, lake.spatial_heatmap), lake.run_log)
+
+
+def _backtest(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Forecast one day from the heatmap's history before it, and log the error."""
+    training.run_backtest(read_table(spark, lake.heatmap_history), args.day, lake.run_log)
+
+
 def _snapshots_to_gold(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
     """Run every stage from landed responses to registered gold."""
     runs.snapshots_to_gold(spark, args.landing, lake, args.day, args.clock, args.zone, args.database)
@@ -173,6 +184,11 @@ def _quarantine(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> No
     silver.quarantine_bronze(read_table(spark, lake.bronze), lake.accepted, lake.quarantine, freshness)
 
 
+def _clean_tracks(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Copy silver without impossible positions and jumps."""
+    silver.clean_tracks(read_table(spark, lake.silver), lake.clean_tracks)
+
+
 def _compact(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
     """Copy silver into a new table with few files per day."""
     compaction.compact_pings(spark, lake.silver, _target(lake, args), args.file_bytes)
@@ -207,14 +223,17 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "silver": (_silver, ("clock", "zone", "interval")),
     "gold": (_gold, ("day", "zone", "database")),
     "frames": (_frames, ("day",)),
-    "report": (_report, ("name", "day", "days", "zone", "city-zones", "output")),
+    "report": (_report, ("name", "day", "days", "line", "zone", "city-zones", "output")),
     "train": (_train, ()),
     "retrain": (_retrain, ("day",)),
+    "baselines": (_baselines, ()),
+    "backtest": (_backtest, ("day",)),
     "snapshots-to-gold": (_snapshots_to_gold, ("landing", "day", "clock", "zone", "database")),
     "messages-to-model": (_messages_to_model, (*_LOG_OPTIONS, "day", "clock", "zone")),
     "refresh": (_refresh, ("since", "database")),
     "replay": (_replay, ("target", "zone")),
     "quarantine": (_quarantine, ("clock", "zone")),
+    "clean-tracks": (_clean_tracks, ()),
     "compact": (_compact, ("target", "file-bytes")),
     "backfill": (_backfill, ("delivery", "target", "clock", "zone")),
     "live": (_live, ("table", "interval", "lateness")),

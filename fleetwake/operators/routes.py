@@ -63,7 +63,7 @@ def _coarsened(cells: DataFrame, max_cells: int) -> DataFrame:
         .agg(F.min("shift").alias("shift"))
     )
     return (
-        cells.join(shifts, "line_number")
+        join_totals(cells, shifts, "line_number")
         .groupBy("line_number", "shift", coarse[0].alias("row"), coarse[1].alias("column"))
         .agg(*(F.sum(name).alias(name) for name in ("pings", *"xyz")))
     )

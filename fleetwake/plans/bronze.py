@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwake.functions.times import Clock
+from fleetwake.functions.times import Clock, date_of
 from fleetwake.operators.ingest import land_raw, split_snapshots, to_messages
 from fleetwake.sources.feed import MessageLog, publish_messages, read_messages
 from fleetwake.sources.tables import Table
@@ -29,5 +29,5 @@ def ingest_bronze(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the log's new messages to bronze, unparsed, so that everything downstream can be rebuilt."""
-    landed = land_raw(read_messages(spark, log), clock)
+    landed = land_raw(read_messages(spark, log), clock).withColumn("landing_date", date_of("ingestion_time"))
     return run_incremental(spark, append_stream(landed, bronze), checkpoint, interval)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -15,20 +15,22 @@ from fleetwake.ml.forecast import forecast_zones
 from fleetwake.ml.profiles import cell_profiles, cluster_profiles
 from fleetwake.ml.tracking import ModelRegistry
 from fleetwake.operators import audit, bunching, fleet, headways, heatmap, movement, network, routes
-from fleetwake.operators.aggregate import between_days, cell_hour_counts, plausible_pings
+from fleetwake.operators.aggregate import between_days, cell_hour_counts, order_stats, plausible_pings
 from fleetwake.operators.cleanse import Freshness
 from fleetwake.operators.jumps import position_errors
 from fleetwake.operators.zones import zone_density
 from fleetwake.plans.gold import exact_dated_heatmap, exact_line_stats
 from fleetwake.sources.lake import Lake
 from fleetwake.sources.tables import Table, read_table
+from fleetwake.streaming.gaps import signal_gaps
 
 
 @dataclass(frozen=True)
 class Period:
     """What a report reads: a lake's rows of the ``days`` UTC days that end with ``day``.
 
-    ``zones`` is a table of city zones, and ``feed_zone`` the time zone in which the feed writes its times.
+    ``zones`` is a table of city zones, and ``feed_zone`` the time zone in which the feed writes its times. With
+    ``lines``, reports on pings see only those lines.
     """
 
     spark: SparkSession
@@ -37,6 +39,7 @@ class Period:
     days: int = 1
     zones: Table | None = None
     feed_zone: str = UTC
+    lines: Collection[str] | None = None
 
     @property
     def first_day(self) -> date:
@@ -44,7 +47,8 @@ class Period:
 
     def history(self) -> DataFrame:
         """All of silver, for the reports on ``day`` alone that choose for themselves how far to look back."""
-        return read_table(self.spark, self.lake.silver)
+        pings = read_table(self.spark, self.lake.silver)
+        return fleet.for_lines(pings, self.lines) if self.lines else pings
 
     def pings(self) -> DataFrame:
         """The silver pings signalled in the period."""
@@ -52,9 +56,7 @@ class Period:
 
     def bronze(self) -> DataFrame:
         """The bronze rows landed in the period."""
-        landed, end = F.col("ingestion_time"), self.day + timedelta(days=1)
-        rows = read_table(self.spark, self.lake.bronze)
-        return rows.where((landed >= start_of(F.lit(self.first_day))) & (landed < start_of(F.lit(end))))
+        return read_table(self.spark, self.lake.bronze).where(F.col("landing_date").between(self.first_day, self.day))
 
     def city_zones(self) -> DataFrame:
         """The places for which densities are wanted."""
@@ -78,7 +80,14 @@ def _reconciliation(period: Period) -> DataFrame:
     return audit.reconcile_layers(bronze, period.day, Freshness.at_landing(zone=period.feed_zone))
 
 
+def _signal_gaps(period: Period) -> DataFrame:
+    spells = read_table(period.spark, period.lake.contact_spells)
+    period_end = F.least(start_of(F.lit(period.day + timedelta(days=1))), F.current_timestamp())
+    return signal_gaps(spells.where(F.col("date").between(period.first_day, period.day)), period_end)
+
+
 REPORTS: dict[str, Callable[[Period], DataFrame]] = {
+    "line_stats": lambda period: order_stats(exact_line_stats(period.pings())),
     "peak_vehicles": lambda period: fleet.peak_vehicles(exact_line_stats(period.pings())),
     "busiest_lines": lambda period: fleet.busiest_lines(exact_line_stats(period.pings())),
     "fleet_by_hour": lambda period: fleet.fleet_by_hour(period.pings()),
@@ -113,5 +122,6 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "duplicates": lambda period: audit.duplicate_report(period.bronze(), Freshness.at_landing(zone=period.feed_zone)),
     "clock_faults": lambda period: audit.clock_faults(period.bronze(), zone=period.feed_zone),
     "latency": lambda period: audit.latency_quantiles(period.bronze(), period.feed_zone),
+    "signal_gaps": _signal_gaps,
     "reconciliation": _reconciliation,
 }

@@ -78,7 +78,7 @@ def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in replay:
         ingest_bronze(spark, log, lake.bronze, lake.checkpoint("bronze"), CLOCK)
     ingest_bronze(spark, log, lake.bronze, lake.checkpoint("bronze"), CLOCK)
-    return read_table(spark, lake.bronze)
+    return read_table(spark, lake.bronze).drop("landing_date")
 
 
 LANDED_MESSAGES_SQL = f"""

@@ -15,6 +15,9 @@ PAYLOAD = ", ".join(f"{name} {kind}" for name, kind in PAYLOAD_FIELDS.items())
 BRONZE = "json_body string, event_timestamp timestamp, ingestion_time timestamp"
 QUARANTINE = f"{BRONZE}, reason string"
 
+# Stored messages are partitioned by the UTC date on which they landed.
+DATED_BRONZE = f"{BRONZE}, landing_date date"
+
 PING = (
     "line_number string, vehicle_id string, brigade string, latitude double, longitude double, "
     "signal_timestamp timestamp, ingestion_time timestamp"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetwake.sources.tables import FILE_FORMATS
+from fleetwake.sources.tables import FILE_FORMATS, with_batch_limit
 
 # The record separator of JSON text sequences (RFC 7464). Valid JSON never holds it, or the substitute.
 RECORD_SEPARATOR = "\x1e"
@@ -18,6 +18,8 @@ _SUBSTITUTE = "\x1a"
 # A new reader starts at the oldest message, and carries on if the broker has expired some in the meantime.
 _BROKER_READ_DEFAULTS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
 
+_BATCH_MESSAGES_PER_CORE = 10_000_000
+
 
 def read_snapshots(
     spark: SparkSession,
@@ -69,9 +71,19 @@ class MessageLog:
         return {"topic" if self.format == "kafka" else "path": self.location, **self.options}
 
 
+def _stream_options(spark: SparkSession, log: MessageLog) -> dict[str, str]:
+    if log.format != "kafka":
+        return with_batch_limit(spark, log.read_options())
+    limit = _BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxOffsetsPerTrigger": str(limit), **log.read_options()}
+
+
 def read_messages(spark: SparkSession, log: MessageLog, streaming: bool = True) -> DataFrame:
-    """The log's messages as binary ``value`` and broker ``timestamp``."""
-    reader = (spark.readStream if streaming else spark.read).format(log.format).options(**log.read_options())
+    """The log's messages as binary ``value`` and broker ``timestamp``. A stream reads a backlog in bounded batches."""
+    if streaming:
+        reader = spark.readStream.format(log.format).options(**_stream_options(spark, log))
+    else:
+        reader = spark.read.format(log.format).options(**log.read_options())
     if log.format in FILE_FORMATS:
         reader = reader.schema(f"{log.value_column} binary, {log.time_column} timestamp")
     return reader.load().select(

@@ -24,7 +24,7 @@ class Lake:
     format: str = "parquet"
     silver_path: str | None = None
 
-    bronze = _table("bronze", schemas.BRONZE)
+    bronze = _table("bronze", schemas.DATED_BRONZE, "landing_date")
     accepted = _table("screened/accepted", schemas.BRONZE)
     quarantine = _table("screened/quarantine", schemas.QUARANTINE)
 

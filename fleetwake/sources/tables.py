@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from fleetwake.sources import files
 # Plain file formats take a declared schema. Table formats such as Delta keep their own and refuse one.
 FILE_FORMATS = frozenset({"parquet", "orc", "json", "avro"})
 
+_BATCH_BYTES_PER_CORE = 1024**3
+
 
 @dataclass(frozen=True)
 class Table:
@@ -48,9 +51,19 @@ def read_table_or_empty(spark: SparkSession, table: Table) -> DataFrame:
     return spark.createDataFrame([], table.schema).limit(0)
 
 
+def with_batch_limit(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
+    """A file stream's options, with a batch size that suits the cluster unless they set one.
+
+    Without a limit, a backlog of any size would be one batch, and a failure near its end would repeat all of it.
+    """
+    if any(name.lower().endswith("pertrigger") for name in options):
+        return dict(options)
+    return {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism), **options}
+
+
 def read_table_stream(spark: SparkSession, table: Table, **options: str) -> DataFrame:
-    """The rows added to a table, as a stream. Options such as ``maxBytesPerTrigger`` bound each batch."""
-    return _load(spark.readStream.options(**options), table)
+    """The rows added to a table, as a stream of bounded batches. ``options`` go to Spark's reader."""
+    return _load(spark.readStream.options(**with_batch_limit(spark, options)), table)
 
 
 def require_batch_table(spark: SparkSession, table: Table) -> None:

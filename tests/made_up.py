@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -201,3 +202,39 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "density_labels": _labels(draw),
         "city_zones": _zones(),
     }
+
+
+# The stops of one line in metres north and east of its first one. It has two sharp corners.
+ROUTE_STOPS = np.array([(0, 0), (500, 30), (950, 0), (960, 480), (1_000, 1_000), (500, 1_050)], dtype=float)
+ROUTE_METRES_PER_SECOND = 8.0
+ROUTE_DWELL_SECONDS = 30.0
+
+_ROUTE_ORIGIN = np.array([43.07, 61.3])
+_ROUTE_SCALE = METRES_PER_DEGREE * np.array([1, math.cos(math.radians(_ROUTE_ORIGIN[0]))])
+
+
+def metres_of(latitudes: Sequence[float], longitudes: Sequence[float]) -> np.ndarray:
+    """Places in the coordinates of ``ROUTE_STOPS``."""
+    return (np.column_stack([latitudes, longitudes]) - _ROUTE_ORIGIN) * _ROUTE_SCALE
+
+
+def ping_at(metres: Sequence[float], **fields: object) -> Ping:
+    """A ping at a place given in the coordinates of ``ROUTE_STOPS``."""
+    lat, lon = (_ROUTE_ORIGIN + np.asarray(metres) / _ROUTE_SCALE).round(6).tolist()
+    return Ping(lat=lat, lon=lon, **fields)
+
+
+def route_pings(journeys: int = 80, seed: int = 5) -> list[Ping]:
+    """Journeys in both directions along ``ROUTE_STOPS``, with scatter, wild positions and a depot."""
+    draw, pings = np.random.default_rng(seed), []
+    for journey in range(journeys):
+        halts = np.repeat(ROUTE_STOPS[:: -1 if journey % 2 else 1], 2, axis=0)
+        metres = np.linalg.norm(np.diff(halts, axis=0), axis=1)
+        times = np.r_[0, np.where(metres > 0, metres / ROUTE_METRES_PER_SECOND, ROUTE_DWELL_SECONDS).cumsum()]
+        for second in range(draw.integers(20), int(times[-1]), 20):
+            place = [np.interp(second, times, halts[:, axis]) for axis in (0, 1)]
+            error = draw.normal(0, 5_000 if draw.random() < 0.01 else 4, 2)
+            pings.append(ping_at(place + error, vehicle=f"bus{journey}", time=at(plus=30 * journey + second)))
+    pings += [ping_at(draw.normal(-700, 4, 2), vehicle="parked", time=at(plus=20 * n)) for n in range(500)]
+    pings += [Ping(vehicle="lost", lat=lat, lon=lon, time=at(plus=n)) for n, (lat, lon) in enumerate(_IMPOSSIBLE)]
+    return pings + [Ping(line=None), Ping(line="stray", vehicle="stray"), Ping(vehicle=None)]

@@ -55,7 +55,8 @@ def test_each_run_lands_only_the_new_messages(spark, lake):
         ingest_bronze(spark, log, lake.bronze, lake.checkpoint("bronze"), at(f"1{hour}:00:00"))
     first, second = at("10:00:00"), at("11:00:00")
     landed = read_table(spark, lake.bronze).drop("event_timestamp")
-    assert_rows(landed, [("a", first), ("a", first), ("a", second), ("b", second)])
+    runs = [("a", first), ("a", first), ("a", second), ("b", second)]
+    assert_rows(landed, [(body, time, time.date()) for body, time in runs])
 
 
 def test_a_topic_is_read_from_its_start_and_its_options_are_never_shown():
