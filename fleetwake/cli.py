@@ -149,8 +149,10 @@ def _baselines(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> Non
 
 
 def _backtest(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
-    """Forecast one day from the heatmap's history before it, and log the error."""
-    training.run_backtest(read_table(spark, lake.heatmap_history), args.day, lake.run_log)
+    """Forecast one day from the heatmap's history before it, with and without each cell's past, and log the errors."""
+    cell_hours = read_table(spark, lake.heatmap_history)
+    training.run_backtest(cell_hours, args.day, lake.run_log)
+    training.run_history_forecast(cell_hours, args.day, lake.run_log)
 
 
 def _snapshots_to_gold(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:

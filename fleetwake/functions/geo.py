@@ -19,9 +19,6 @@ ROW_STRIDE = 100_000_000
 # Up to here a coordinate and its nearest rounding tie are far apart in a double's precision.
 _EXACT_GRID_RANGE = 1_000.0
 
-# Covers the rounding of coordinates when cubes are chosen. Distances themselves are tested without slack.
-_SLACK_M = 0.001
-
 
 def is_finite(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
     """True if neither coordinate is NaN or infinite. Spark orders NaN above infinity."""
@@ -81,10 +78,7 @@ def distance_m(lat_a: Column | str, lon_a: Column | str, lat_b: Column | str, lo
 
 
 def space_point(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
-    """A place as a struct of x, y and z metres from the Earth's centre.
-
-    Cubes in this space index the globe without special cases at the poles or the date line.
-    """
+    """A place as a struct of x, y and z metres from the Earth's centre."""
     north, east = F.radians(latitude), F.radians(longitude)
     ring = EARTH_RADIUS_M * F.cos(north)
     return F.struct(
@@ -111,22 +105,3 @@ def arc_of(chord_m: Column) -> Column:
     diameter = 2 * EARTH_RADIUS_M
     # Between antipodes, rounding can take the sine just past 1.
     return diameter * F.nanvl(F.asin(chord_m / diameter), F.lit(math.pi / 2))
-
-
-def cube_of(point: Column, side: Column | float) -> Column:
-    """The cube of a grid with the given side that holds a space point."""
-    return F.struct(*(F.floor(point[axis] / side).alias(axis) for axis in "xyz"))
-
-
-def cubes_near(point: Column, reach: Column | float, side: Column | float) -> Column:
-    """The array of all cubes that may hold a point within ``reach``: at most 27 if ``side > reach``."""
-    reach = reach + _SLACK_M
-    xs, ys, zs = (
-        F.sequence(F.floor((point[axis] - reach) / side), F.floor((point[axis] + reach) / side))
-        for axis in "xyz"
-    )
-
-    def column_at(x: Column, y: Column) -> Column:
-        return F.transform(zs, lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
-
-    return F.flatten(F.transform(xs, lambda x: F.flatten(F.transform(ys, lambda y: column_at(x, y)))))

@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.functions.evaluation import once
+
 _OPTIONS = {"allowSingleQuotes": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
 
-def once(value: Column) -> Column:
-    """Select a costly value so that it is computed once per row.
-
-    Catalyst copies an expression into every later filter on it, but does not push filters through a
-    generator.
-    """
-    return F.explode(F.array(value))
-
-
 def _parse_enveloped(text: Column, data_type: str) -> Column:
     envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     return F.from_json(envelope, f"document {data_type}, complete boolean", _OPTIONS)

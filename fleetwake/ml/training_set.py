@@ -22,21 +22,20 @@ def drop_depot_cells(heatmap: DataFrame, below: int = DEPOT_DENSITY) -> DataFram
     return heatmap.where(F.col("traffic_density") < below)
 
 
-def training_rows(heatmap: DataFrame) -> DataFrame:
-    """The three features and the density as ``label``, for the cells that have finite coordinates."""
-    return heatmap.where(is_finite(*CELL)).select(
-        *CELL, "hour_of_day", F.col("traffic_density").cast("double").alias("label")
-    )
+def training_rows(heatmap: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The three features, any ``carry`` columns and the density as ``label``, for cells with finite coordinates."""
+    label = F.col("traffic_density").cast("double").alias("label")
+    return heatmap.where(is_finite(*CELL)).select(*FEATURES, *carry, label)
 
 
-def eligible_rows(heatmap: DataFrame, below: int = DEPOT_DENSITY) -> DataFrame:
+def eligible_rows(heatmap: DataFrame, below: int = DEPOT_DENSITY, carry: Sequence[str] = ()) -> DataFrame:
     """The labelled rows on which models are fitted and tested."""
-    return training_rows(drop_depot_cells(heatmap, below))
+    return training_rows(drop_depot_cells(heatmap, below), carry)
 
 
-def feature_assembler() -> VectorAssembler:
+def feature_assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
     """The pipeline stage that packs the features, unscaled, into the vector ``features``."""
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
 def assemble_features(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import chord_between, chord_of, cube_of, cubes_near, space_point
+from fleetwake.functions.geo import chord_between, chord_of, space_point
 from fleetwake.functions.times import MINUTE, period_start
 from fleetwake.operators.aggregate import STATS_KEY, plausible_pings, with_time_buckets
+from fleetwake.operators.cubes import MIN_SIDE_M, cube_of, with_cubes_near
 from fleetwake.sources.scratch import materialize
 
 
@@ -31,22 +32,21 @@ def vehicle_bunching(pings: DataFrame, within_m: float = 200.0) -> DataFrame:
     bunched at once. Only a vehicle alone in its cube searches its surroundings, and few of those fit into any
     neighbourhood, so the comparisons grow in step with the sightings.
     """
+    if within_m < 2 * MIN_SIDE_M:
+        raise ValueError(f"within_m must be at least {math.ceil(2 * MIN_SIDE_M)} metres")
     reach = chord_of(F.lit(float(within_m)))
-    small_side, search_side = reach * 0.999 / math.sqrt(3), 8 * within_m
+    small_side, search_side = reach * 0.999 / math.sqrt(3), 16 * within_m
     moment, point = ["line_number", "minute"], F.col("point")
     sightings = materialize(_sightings(pings), "sightings").withColumn("point", space_point())
 
     cubes = sightings.groupBy(*moment, cube_of(point, small_side).alias("home")).agg(
         F.count("*").alias("sightings"), F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude")
     )
-    searches = (
-        cubes.where(F.col("sightings") == 1)
-        .select(*moment, "home", space_point().alias("origin"))
-        .withColumn("cube", F.explode(cubes_near(F.col("origin"), within_m, search_side)))
-    )
+    alone = cubes.where(F.col("sightings") == 1).select(*moment, "home", space_point().alias("origin"))
     found = (
-        searches.hint("merge")
-        .join(sightings.select(*moment, point, cube_of(point, search_side).alias("cube")), [*moment, "cube"])
+        with_cubes_near(alone, F.col("origin"), within_m, search_side)
+        .hint("merge")
+        .join(sightings.select(*moment, point, cube_of(point, search_side).alias("cube")), ["cube", *moment])
         .where((cube_of(point, small_side) != F.col("home")) & (chord_between(F.col("origin"), point) <= reach))
         .select(*moment, "home")
         .distinct()

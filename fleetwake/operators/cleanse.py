@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.json_text import once, with_document
+from fleetwake.functions.evaluation import once
+from fleetwake.functions.json_text import with_document
 from fleetwake.functions.times import UTC, Clock, date_of, instant, parse_time, start_of
 from fleetwake.schemas import PAYLOAD, PAYLOAD_TIME_FORMAT, PING_COLUMNS, PING_KEY
 from fleetwake.streaming.distinct import thin_repeats

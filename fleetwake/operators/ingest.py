@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.json_text import json_type, mark_strings, marked, once, parse_document, quote, with_document
+from fleetwake.functions.evaluation import once
+from fleetwake.functions.json_text import json_type, mark_strings, marked, parse_document, quote, with_document
 from fleetwake.functions.times import Clock, instant
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.session import task_count
+
 # Up to this many rows of fixed, small width are broadcast: about 100 MB at most.
 BROADCAST_ROWS = 500_000
 
@@ -55,10 +57,14 @@ def join_lookup(
     return salted.join(repeated.hint("merge"), [*keys, "salt"]).drop("salt")
 
 
-def join_multiplying(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join two tables whose result may be far larger than they are.
+def keep_parallel(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by key ahead of work that costs far more than their size suggests.
 
-    Adaptive execution sizes tasks by their input, and would give all the work of small inputs to one task.
+    Adaptive execution sizes tasks by their input, and would give all the work on a small input to one task.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(tasks, *keys).hint("merge").join(right.repartition(tasks, *keys), list(keys))
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def join_multiplying(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two tables whose result may be far larger than they are."""
+    return keep_parallel(left, *keys).hint("merge").join(keep_parallel(right, *keys), list(keys))

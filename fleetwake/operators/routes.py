@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.geo import space_point
 from fleetwake.operators import route_trace
 from fleetwake.operators.aggregate import with_cell_index
-from fleetwake.operators.joins import join_totals
+from fleetwake.operators.joins import join_totals, keep_parallel
 from fleetwake.operators.movement import POSITION, driven_legs
 from fleetwake.sources.scratch import materialize
 
@@ -112,7 +112,8 @@ def route_shapes(
 
     cells = _coarsened(_usual_cells(materialize(_driven_cells(pings), "driven-cells")), max_cells)
     return (
-        cells.groupBy("line_number")
+        keep_parallel(cells, "line_number")
+        .groupBy("line_number")
         .applyInPandas(trace, _PATHS)
         .select(
             "line_number",

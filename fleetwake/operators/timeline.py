@@ -21,7 +21,8 @@ SLICE_SECONDS = HOUR
 SLICE_KEY = (*VEHICLE, "slice")
 
 
-def _along_slice(key: Sequence[str]) -> WindowSpec:
+def along_slice(key: Sequence[str] = VEHICLE) -> WindowSpec:
+    """The pings of one slice in time order. After ``linked_slices`` this window needs no further shuffle."""
     return Window.partitionBy(*key, "slice").orderBy("signal_timestamp")
 
 
@@ -39,7 +40,7 @@ def linked_slices(pings: DataFrame, columns: Sequence[str], within: int, key: Se
         pings = pings.where(F.col(name).isNotNull())
     return (
         pings.withColumn("slice", F.explode(F.sequence(own, last)))
-        .withColumn("previous", F.lag(F.struct("signal_timestamp", *columns)).over(_along_slice(key)))
+        .withColumn("previous", F.lag(F.struct("signal_timestamp", *columns)).over(along_slice(key)))
         .withColumns({"seconds": F.when(seconds <= within, seconds), "borrowed": F.col("slice") != own})
     )
 
@@ -64,7 +65,7 @@ def spells(
     starts = F.col("seconds").isNull()
     for name in same:
         starts |= ~F.col(name).eqNullSafe(F.col("previous")[name])
-    latest_start, along = F.max(F.when(starts, time)), _along_slice(VEHICLE)
+    latest_start, along = F.max(F.when(starts, time)), along_slice()
     at_edge = started.isNull() | (started == F.col("last_started"))
     pieces = (
         with_previous(pings, same, max_gap)

@@ -14,13 +14,14 @@ from fleetwake.ml.drift import density_drift
 from fleetwake.ml.forecast import forecast_zones
 from fleetwake.ml.profiles import cell_profiles, cluster_profiles
 from fleetwake.ml.tracking import ModelRegistry
-from fleetwake.operators import audit, bunching, fleet, headways, heatmap, movement, network, routes
+from fleetwake.operators import audit, bunching, fleet, headways, heatmap, movement, network, routes, stops
 from fleetwake.operators.aggregate import between_days, cell_hour_counts, order_stats, plausible_pings
 from fleetwake.operators.cleanse import Freshness
 from fleetwake.operators.jumps import position_errors
 from fleetwake.operators.zones import zone_density
 from fleetwake.plans.gold import exact_dated_heatmap, exact_line_stats
 from fleetwake.sources.lake import Lake
+from fleetwake.sources.scratch import materialize
 from fleetwake.sources.tables import Table, read_table
 from fleetwake.streaming.gaps import signal_gaps
 
@@ -80,6 +81,10 @@ def _reconciliation(period: Period) -> DataFrame:
     return audit.reconcile_layers(bronze, period.day, Freshness.at_landing(zone=period.feed_zone))
 
 
+def _stop_events(period: Period) -> DataFrame:
+    return stops.stop_events(period.pings(), materialize(routes.route_shapes(period.pings()), "routes"))
+
+
 def _signal_gaps(period: Period) -> DataFrame:
     spells = read_table(period.spark, period.lake.contact_spells)
     period_end = F.least(start_of(F.lit(period.day + timedelta(days=1))), F.current_timestamp())
@@ -114,6 +119,8 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "corridor_overlap": lambda period: network.corridor_overlap(period.pings()),
     "line_networks": lambda period: network.line_networks(period.pings()),
     "route_shapes": lambda period: routes.route_shapes(period.pings()),
+    "stop_events": _stop_events,
+    "travel_times": lambda period: stops.travel_times(_stop_events(period)),
     "zone_density": lambda period: zone_density(period.pings(), period.city_zones()),
     "zone_forecast": _zone_forecast,
     "density_drift": _drift_from_gold,

@@ -162,10 +162,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_density_model(training_rows(spark, data_dir))
     rows = training_set.training_rows(load(spark, data_dir, "density_labels"))
     flagged = rows.withColumn("trained_on", F.col("label") < DEPOT_DENSITY)
-    scored = predict_density(model, flagged, "original_prediction")
-    return predict_density(_reloaded(spark, model), scored).select(
-        *rows.columns, "trained_on", "prediction", "original_prediction"
-    )
+    return predict_density(model, predict_density(_reloaded(spark, model), flagged), "original_prediction")
 
 
 def stream_density_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +234,12 @@ def density_next_day_backtest(spark: SparkSession, data_dir: str, day: date = RE
     return training.run_backtest(_dated_densities(spark, data_dir), day, scratch_lake(spark).run_log)
 
 
+def density_history_forecast(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
+    """A day's densities as forecast from each cell's own recent past, beside the forecast from place and hour."""
+    cell_hours = cell_hour_counts(load(spark, data_dir, "ping_history"))
+    return training.run_history_forecast(cell_hours, day, scratch_lake(spark).run_log)
+
+
 def density_model_retraining(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
     """The contest on one day between a model of two days earlier and one retrained on all earlier days."""
     lake, cell_hours = scratch_lake(spark), _dated_densities(spark, data_dir)

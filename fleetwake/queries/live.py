@@ -15,11 +15,17 @@ from fleetwake.sources.tables import Table, read_table_or_empty, read_table_stre
 from fleetwake.streaming.gaps import signal_gaps
 from fleetwake.streaming.replay import Replay
 
+LiveJob = Callable[[DataFrame, Table, str], StreamingQuery]
 
-def _after_replay(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Table, str], StreamingQuery], table: Table
-) -> DataFrame:
-    replay = Replay.in_equal_parts(load(spark, data_dir, "ping_history"), "ingestion_time")
+
+def _history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The recorded pings with their two times and the columns that a job reads, since a replay copies them all."""
+    return load(spark, data_dir, "ping_history").select(*columns, "signal_timestamp", "ingestion_time")
+
+
+def _after_replay(pings: DataFrame, job: LiveJob, table: Table) -> DataFrame:
+    spark = pings.sparkSession
+    replay = Replay.in_equal_parts(pings, "ingestion_time")
     checkpoint = scratch_folder(spark, "checkpoint")
     for _ in replay:
         job(read_table_stream(spark, replay.inbox), table, checkpoint)
@@ -28,7 +34,8 @@ def _after_replay(
 
 def stream_line_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live statistics per dated hour and line, with earlier hours corrected by late pings."""
-    return _after_replay(spark, data_dir, live.maintain_line_stats, scratch_lake(spark).live_stats)
+    pings = _history(spark, data_dir, "line_number", "vehicle_id")
+    return _after_replay(pings, live.maintain_line_stats, scratch_lake(spark).live_stats)
 
 
 LIVE_LINE_STATS_SQL = f"SELECT * FROM {sql.LINE_STATS}"
@@ -36,12 +43,14 @@ LIVE_LINE_STATS_SQL = f"SELECT * FROM {sql.LINE_STATS}"
 
 def stream_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live dated heatmap, with estimated line counts."""
-    return _after_replay(spark, data_dir, live.maintain_heatmap, scratch_lake(spark).live_heatmap)
+    pings = _history(spark, data_dir, "line_number", "latitude", "longitude")
+    return _after_replay(pings, live.maintain_heatmap, scratch_lake(spark).live_heatmap)
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map's newest position of each vehicle."""
-    return _after_replay(spark, data_dir, live.maintain_latest_positions, scratch_lake(spark).latest_positions)
+    pings = load(spark, data_dir, "ping_history")
+    return _after_replay(pings, live.maintain_latest_positions, scratch_lake(spark).latest_positions)
 
 
 LATEST_POSITIONS_SQL = f"""
@@ -52,7 +61,8 @@ QUALIFY signal_timestamp = max(signal_timestamp) OVER (PARTITION BY vehicle_id)"
 
 def stream_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's vehicles over a quarter of an hour, advancing every five minutes."""
-    return _after_replay(spark, data_dir, live.maintain_active_vehicles, scratch_lake(spark).live_windows).drop("date")
+    pings = _history(spark, data_dir, "line_number", "vehicle_id")
+    return _after_replay(pings, live.maintain_active_vehicles, scratch_lake(spark).live_windows).drop("date")
 
 
 ACTIVE_VEHICLES_SQL = """
@@ -64,7 +74,8 @@ GROUP BY ALL"""
 
 def stream_signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times that vehicles fell silent, without those that late pings have filled."""
-    spells = _after_replay(spark, data_dir, live.maintain_contact_spells, scratch_lake(spark).contact_spells)
+    pings = _history(spark, data_dir, "vehicle_id")
+    spells = _after_replay(pings, live.maintain_contact_spells, scratch_lake(spark).contact_spells)
     return signal_gaps(spells, CLOCK)
 
 

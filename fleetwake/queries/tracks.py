@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.operators import bunching, headways, movement, routes
+from fleetwake.operators import bunching, headways, movement, routes, stops
 from fleetwake.plans.silver import clean_tracks
 from fleetwake.queries import sql
 from fleetwake.queries.dataset import REPORTING_DAY, load, scratch_lake
+from fleetwake.sources.scratch import materialize
 
 _TRACKED = f"(SELECT * FROM {sql.MAPPED_PINGS} WHERE vehicle_id IS NOT NULL)"
 _TRACK = "WINDOW track AS (PARTITION BY vehicle_id ORDER BY signal_timestamp)"
@@ -184,6 +185,17 @@ def line_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_shapes(load(spark, data_dir, "ping_history"))
 
 
+def stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle reached and left each stop of its line's recovered route."""
+    shapes = materialize(line_route_shapes(spark, data_dir), "routes")
+    return stops.stop_events(load(spark, data_dir, "ping_history"), shapes)
+
+
+def stop_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the ride from each stop to the next takes in each hour of the day, usually and at worst."""
+    return stops.travel_times(stop_events(spark, data_dir))
+
+
 def gps_track_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impossible positions and jumps that were left out when the cleaned tracks were stored."""
     return clean_tracks(load(spark, data_dir, "ping_history"), scratch_lake(spark).clean_tracks)

@@ -33,7 +33,8 @@ class Replay:
         numbered = rows.withColumn("delivery", F.coalesce(*due)).where(F.col("delivery").isNotNull())
         with session_defaults(self._spark, WRITE_DEFAULTS):
             numbered.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
-        files.make_folder(self._spark, f"{self._folder}/inbox")
+        # An empty folder lets the inbox be read before any row has arrived.
+        files.make_folder(self._spark, f"{self._folder}/inbox/0")
 
     @classmethod
     def in_equal_parts(cls, rows: DataFrame, arrival: str, deliveries: int = 3) -> Replay:

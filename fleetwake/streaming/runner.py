@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetwake.session import WRITE_DEFAULTS, session_defaults
+from fleetwake.session import WRITE_DEFAULTS, session_defaults, task_count
 from fleetwake.sources import files
 from fleetwake.sources.tables import Table
 
@@ -48,7 +48,7 @@ def run_incremental(
     if not checkpoint:
         raise ValueError("Missing setting: the stream's checkpoint folder")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
     if files.qualified(spark, checkpoint).startswith("file:"):
         defaults |= _LOCAL_DISK_DEFAULTS
     with session_defaults(spark, defaults):

@@ -125,6 +125,26 @@ def test_backtest_sets_the_forecast_beside_the_day_before_and_the_earlier_mean(s
     assert rows.prediction.between(earlier.min(), earlier.max()).all()
 
 
+def test_history_features_come_from_earlier_days_only(spark, awkward_data):
+    history = f"""
+        SELECT grid_lat, grid_lon, today.hour_of_day, count(traffic_density) AS recent_hours,
+            coalesce(avg(traffic_density), 0) AS recent_density,
+            coalesce(avg(traffic_density) FILTER (past.hour_of_day = today.hour_of_day), 0) AS recent_hour_density, label
+        FROM (SELECT * FROM {DATED_ROWS} WHERE date = {sql.DAY}) AS today
+        LEFT JOIN (SELECT * FROM {sql.DATED_HEATMAP} WHERE date BETWEEN {sql.DAY} - 7 AND {sql.DAY} - 1) AS past
+            USING (grid_lat, grid_lon)
+        GROUP BY ALL"""
+    rows = with_exact_part(density.density_history_forecast(spark, awkward_data), awkward_data, history)
+
+    assert rows.prediction.between(1, 49).all()
+
+
+def test_a_cells_own_past_improves_the_forecast_of_a_held_out_day(spark, recorded_data):
+    rows = density.density_history_forecast(spark, recorded_data).toPandas()
+
+    assert rmse(rows.label, rows.prediction) < rmse(rows.label, rows.place_prediction)
+
+
 def test_retraining_keeps_the_model_with_the_lower_error(spark, awkward_data):
     contest = f"""
         WITH models AS (

@@ -12,12 +12,26 @@ from pyspark.sql import functions as F
 from fleetwake.operators.jumps import find_jumps
 from fleetwake.operators.movement import parked_episodes, vehicle_runs
 from fleetwake.operators.routes import route_shapes
+from fleetwake.operators.stops import stop_events, travel_times
 from fleetwake.operators.timeline import SLICE_KEY, linked_slices
 from fleetwake.plans.silver import clean_tracks
 from fleetwake.schemas import PING_COLUMNS, PING_KEY
+from fleetwake.sources.scratch import materialize
 from fleetwake.sources.tables import read_table
 from tests.compare import assert_rows
-from tests.made_up import METRES_PER_DEGREE, ROUTE_STOPS, Ping, at, metres_of, ping_frame, route_pings
+from tests.made_up import (
+    METRES_PER_DEGREE,
+    ROUTE_METRES_PER_SECOND,
+    ROUTE_STOPS,
+    Ping,
+    at,
+    metres_of,
+    ping_at,
+    ping_frame,
+    route_pings,
+)
+
+SECTION_METRES = np.linalg.norm(np.diff(ROUTE_STOPS, axis=0), axis=1)
 
 
 def jumps_by_loop(track: Sequence[Ping]) -> Iterator[tuple]:
@@ -68,15 +82,27 @@ def metres_off_route(points: np.ndarray) -> np.ndarray:
     return np.linalg.norm(points[:, None] - way, axis=2).min(axis=1)
 
 
-def test_a_known_route_and_its_stops_are_recovered_from_noisy_tracks(spark):
-    shape = route_shapes(ping_frame(spark, route_pings())).toPandas().sort_values("point_order")
+@pytest.fixture(scope="module")
+def routes(spark):
+    return materialize(route_shapes(ping_frame(spark, route_pings())), "routes")
+
+
+@pytest.fixture(scope="module")
+def stop_numbers(routes) -> list[int]:
+    """The number that each of the true stops was given, since a route may be traced from either end."""
+    first = routes.where("point_order = 1").toPandas()
+    numbers = list(range(1, len(ROUTE_STOPS) + 1))
+    return numbers if np.linalg.norm(metres_of(first.latitude, first.longitude)) < 100 else numbers[::-1]
+
+
+def test_a_known_route_and_its_stops_are_recovered_from_noisy_tracks(routes):
+    shape = routes.toPandas().sort_values("point_order")
     points = metres_of(shape.latitude, shape.longitude)
     stops = points[shape.is_stop]
-    length = np.linalg.norm(np.diff(ROUTE_STOPS, axis=0), axis=1).sum()
 
     assert set(zip(shape.line_number, shape.branch)) == {("9", 0)}
     assert metres_off_route(points).max() < 20
-    assert shape.distance_m.max() == pytest.approx(length, rel=0.03)
+    assert shape.distance_m.max() == pytest.approx(SECTION_METRES.sum(), rel=0.03)
     assert len(stops) == len(ROUTE_STOPS)
     assert min(np.linalg.norm(way - ROUTE_STOPS, axis=1).max() for way in (stops, stops[::-1])) < 20
 
@@ -88,3 +114,34 @@ def test_a_line_with_too_many_cells_is_traced_whole_on_a_coarser_grid(spark):
     assert len(shape) <= 100
     assert metres_off_route(points).max() < 60
     assert np.linalg.norm(points[:, None] - ROUTE_STOPS, axis=2).min(axis=0).max() < 100
+
+
+def test_a_stop_that_no_ping_saw_is_timed_between_the_pings_around_it(spark, routes, stop_numbers):
+    before, stop, after = ROUTE_STOPS[:3]
+    places = [stop + 230 * (neighbour - stop) / np.linalg.norm(neighbour - stop) for neighbour in (before, after)]
+    passing = [ping_at(places[0]), ping_at((4_000, 0), time=at(plus=20)), ping_at(places[1], time=at(plus=46))]
+    too_slow = [ping_at(place, vehicle="2", time=at(plus=301 * n)) for n, place in enumerate(places)]
+    elsewhere = [ping._replace(line="10", vehicle="3") for ping in passing]
+
+    events = stop_events(ping_frame(spark, passing + too_slow + elsewhere), routes).toArrow().to_pandas()
+    events = events.sort_values("event_time")
+    assert events.event.tolist() == ["arrival", "departure"]
+    assert set(zip(events.stop_number, events.outbound)) == {(stop_numbers[1], stop_numbers[0] == 1)}
+    assert (events.event_time - at()).dt.total_seconds().tolist() == pytest.approx([20, 26], abs=1)
+
+
+def test_journeys_that_the_route_was_not_traced_from_give_the_true_travel_times(spark, routes, stop_numbers):
+    pings = route_pings(journeys=40, seed=6)
+    rides = travel_times(stop_events(ping_frame(spark, pings), routes)).toPandas().set_index(["from_stop", "to_stop"])
+
+    # Twenty journeys pass each stop in each direction, but one that ends on a wild position is never seen to arrive.
+    last = {ping.vehicle: (ping.lat, ping.lon) for ping in pings if str(ping.vehicle).startswith("bus")}
+    ends = metres_of(*zip(*last.values()))
+    arrivals = {stop_numbers[end]: (np.linalg.norm(ends - ROUTE_STOPS[end], axis=1) < 30).sum() for end in (0, -1)}
+
+    assert len(rides) == 2 * len(SECTION_METRES)
+    for near, far, metres in zip(stop_numbers, stop_numbers[1:], SECTION_METRES):
+        for from_stop, to_stop in ((near, far), (far, near)):
+            section = rides.loc[from_stop, to_stop]
+            assert section.rides == arrivals.get(to_stop, 20)
+            assert section.p50_seconds == pytest.approx((metres - 60) / ROUTE_METRES_PER_SECOND, rel=0.03)
