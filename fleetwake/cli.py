@@ -25,14 +25,11 @@ from fleetwake.sources.tables import Table, overwrite_table, read_table, read_ta
 
 Command = Callable[[SparkSession, Lake, argparse.Namespace], StreamingQuery | None]
 
-# Each live table of the lake, and the job that keeps it current.
-_HOURLY_LIVE_JOBS = {
-    "live_stats": live.maintain_line_stats,
-    "live_heatmap": live.maintain_heatmap,
-    "live_windows": live.maintain_active_vehicles,
-}
+# Each live table of the lake, and the job that keeps it current. The windowed ones take a lateness.
+_WINDOWED_LIVE_JOBS = {"live_stats": live.maintain_line_stats, "live_windows": live.maintain_active_vehicles}
 _LIVE_JOBS = {
-    **_HOURLY_LIVE_JOBS,
+    **_WINDOWED_LIVE_JOBS,
+    "live_heatmap": live.maintain_heatmap,
     "latest_positions": live.maintain_latest_positions,
     "contact_spells": live.maintain_contact_spells,
 }
@@ -204,7 +201,7 @@ def _backfill(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None
 
 def _live(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> StreamingQuery:
     """Apply new silver pings to one live table."""
-    bounded = {"lateness": args.lateness} if args.table in _HOURLY_LIVE_JOBS else {}
+    bounded = {"lateness": args.lateness} if args.table in _WINDOWED_LIVE_JOBS else {}
     pings, table = read_table_stream(spark, lake.silver), getattr(lake, args.table)
     return _LIVE_JOBS[args.table](pings, table, lake.checkpoint(args.table), args.interval, **bounded)
 

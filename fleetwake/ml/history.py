@@ -12,18 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import is_finite
-from fleetwake.ml.forest import ForestSettings, concurrently, fit_held, held_for_training, predict_density
+from fleetwake.ml.forest import concurrently, fit_density_model, predict_density
 from fleetwake.ml.training_set import FEATURES, eligible_rows
 from fleetwake.operators.aggregate import CELL
 from fleetwake.sources.scratch import materialize
 
 HISTORY_FEATURES = ("recent_hours", "recent_density", "recent_hour_density")
 
-# Each column of predictions, and the forest that fills it.
-FORECASTS = {
-    "prediction": ForestSettings(features=(*FEATURES, *HISTORY_FEATURES)),
-    "place_prediction": ForestSettings(),
-}
+# Each column of predictions, and the features of the forest that fills it.
+_FORECASTS = {"prediction": (*FEATURES, *HISTORY_FEATURES), "place_prediction": FEATURES}
 
 
 def with_history(cell_hours: DataFrame, days: int = 7) -> DataFrame:
@@ -51,13 +48,9 @@ def history_forecast(cell_hours: DataFrame, day: date, days: int = 7) -> DataFra
     dated = F.col("date")
     known = materialize(with_history(cell_hours.where(dated <= day), days), "cell-history")
     train, forecast = (eligible_rows(known.where(part), carry=HISTORY_FEATURES) for part in (dated < day, dated == day))
-    with held_for_training(train) as held:
-        models = concurrently(
-            known.sparkSession,
-            lambda settings: None if held.isEmpty() else fit_held(held, settings),
-            list(FORECASTS.values()),
-            len(FORECASTS),
-        )
-    for column, model in zip(FORECASTS, models):
+    models = concurrently(
+        known.sparkSession, lambda features: fit_density_model(train, features=features), list(_FORECASTS.values())
+    )
+    for column, model in zip(_FORECASTS, models):
         forecast = predict_density(model, forecast, column)
     return forecast

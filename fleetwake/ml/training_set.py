@@ -8,9 +8,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.functions.evaluation import once
 from fleetwake.functions.geo import GRID_DECIMALS, is_finite
 from fleetwake.operators.aggregate import CELL
 from fleetwake.operators.heatmap import DEPOT_DENSITY
+from fleetwake.operators.joins import keep_parallel
+from fleetwake.sources.scratch import materialize
 
 FEATURES = ("grid_lat", "grid_lon", "hour_of_day")
 SEED = 42
@@ -60,16 +63,24 @@ def train_test_split(
     depend on partitioning, so a task that is run again cannot move a row from the test set into training.
     """
     key = F.concat_ws("|", *(keys or [*_cell_numbers(), "hour_of_day"]), F.lit(seed))
-    draw = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
+    draw = F.col("draw")
     trains = draw % 100 < round(train * 100)
-    return rows.withColumns(
-        {
-            "split": F.when(trains, "train").otherwise("test"),
-            "fold": F.when(trains, F.floor(draw / 100) % folds).cast("int"),
-        }
+    return (
+        rows.withColumn("draw", once(F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")))
+        .withColumn("split", F.when(trains, "train").otherwise("test"))
+        .withColumn("fold", F.when(trains, F.floor(draw / 100) % folds).cast("int"))
+        .drop("draw")
     )
 
 
+def stored_split(heatmap: DataFrame, seed: int = SEED) -> DataFrame:
+    """A heatmap's eligible rows with their split, drawn once for all the passes of a job.
+
+    A heatmap compresses to a few bytes per row, so its files alone would give far too few tasks.
+    """
+    return materialize(train_test_split(keep_parallel(eligible_rows(heatmap), *FEATURES), seed=seed), "split")
+
+
 def is_training_row() -> Column:
     """True for the rows that ``train_test_split`` gave to training."""
     return F.col("split") == "train"

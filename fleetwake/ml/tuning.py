@@ -13,12 +13,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.ml.forest import ForestSettings, concurrently, fit_held, held_for_training, predict_density
-from fleetwake.ml.metrics import rmse
+from fleetwake.ml.examples import Examples, held_examples, mean_squared_error, weighted_mean
+from fleetwake.ml.forest import PARALLELISM, ForestSettings, concurrently, fit_forest, predict_density
 from fleetwake.ml.training_set import FOLDS, SEED
 
-PARALLELISM = 6
-
 
 def parameter_grid(trees: Sequence[int] = (20, 50), depths: Sequence[int] = (5, 10)) -> list[ForestSettings]:
     """Every combination of the given numbers of trees and depths."""
@@ -70,34 +68,33 @@ def best_parameters(scores: Scores) -> ForestSettings:
     return min(scores.grid, key=lambda candidate: (scores.mean_rmse(candidate) or 0.0, candidate))
 
 
-def _describe_folds(rows: DataFrame, folds: int) -> list[Fold]:
-    summary = sorted(rows.groupBy("fold").agg(F.count("*"), F.avg("label"), F.var_pop("label")).collect())
+def _describe_folds(examples: Examples, folds: int) -> list[Fold]:
+    moments = F.sum("weight"), weighted_mean(F.col("label")), mean_squared_error(F.lit(0))
+    summary = sorted(examples.rows.groupBy("fold").agg(*moments).collect())
     filled = [Fold(number, count, mean) for number, count, mean, _ in summary]
     described = {number: Fold(number, 0, None) for number in range(folds)}
-    for number, count, mean, variance in summary:
+    for number, count, mean, mean_square in summary:
         baseline = _pooled_mean([fold for fold in filled if fold.number != number])
+        variance = max(0.0, mean_square - mean**2)
         error = None if baseline is None else math.sqrt(variance + (mean - baseline) ** 2)
         described[number] = Fold(number, count, mean, baseline, error)
     return list(described.values())
 
 
-def _predict_fold(held: DataFrame, rows: DataFrame, fold: Fold, settings: ForestSettings, seed: int) -> DataFrame:
-    in_fold = F.col("fold") == fold.number
-    model = fit_held(held.where(~in_fold), settings, seed) if fold.is_testable else None
-    return predict_density(model, rows.where(in_fold))
-
-
-def _score(held: DataFrame, grid: Sequence[ForestSettings], folds: int, seed: int, parallelism: int) -> Scores:
-    described = _describe_folds(held, folds)
+def _score(examples: Examples, grid: Sequence[ForestSettings], folds: int, seed: int, parallelism: int) -> Scores:
+    described = _describe_folds(examples, folds)
     costliest_first = sorted(grid, key=lambda candidate: candidate.trees * 2**candidate.depth, reverse=True)
     trials = [(candidate, fold.number) for candidate in costliest_first for fold in described if fold.is_testable]
 
     def error(trial: tuple[ForestSettings, int]) -> float:
         candidate, number = trial
-        scored = _predict_fold(held, held, described[number], candidate, seed)
-        return scored.agg(rmse(F.col("prediction"))).first()[0]
+        in_fold = F.col("fold") == number
+        forest = fit_forest(examples.where(~in_fold), candidate, seed).stages[-1]
+        scored = forest.transform(examples.rows.where(in_fold))
+        return math.sqrt(scored.agg(mean_squared_error(F.col("prediction"))).first()[0])
 
-    return Scores(grid, described, dict(zip(trials, concurrently(held.sparkSession, error, trials, parallelism))))
+    errors = concurrently(examples.rows.sparkSession, error, trials, parallelism)
+    return Scores(grid, described, dict(zip(trials, errors)))
 
 
 def cross_validate(
@@ -111,8 +108,8 @@ def cross_validate(
 
     Unlike ``CrossValidator``, this keeps each fold's error, overlaps the folds and skips an empty one.
     """
-    with held_for_training(train) as held:
-        return _score(held, grid or parameter_grid(), folds, seed, parallelism)
+    with held_examples(train, apart=["fold"]) as examples:
+        return _score(examples, grid or parameter_grid(), folds, seed, parallelism)
 
 
 def tune_density_model(
@@ -123,21 +120,23 @@ def tune_density_model(
     parallelism: int = PARALLELISM,
 ) -> tuple[PipelineModel | None, Scores]:
     """Cross-validate the candidates, then fit the best on all training rows."""
-    with held_for_training(train) as held:
-        scores = _score(held, grid or parameter_grid(), folds, seed, parallelism)
+    with held_examples(train, apart=["fold"]) as examples:
+        scores = _score(examples, grid or parameter_grid(), folds, seed, parallelism)
         has_rows = any(fold.rows for fold in scores.folds)
-        return fit_held(held, best_parameters(scores), seed) if has_rows else None, scores
+        return fit_forest(examples, best_parameters(scores), seed) if has_rows else None, scores
 
 
 def out_of_fold_predictions(
     rows: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Add the ``prediction`` of a forest that never saw the row's ``fold``, and the others' mean as ``baseline``."""
-    with held_for_training(rows) as held:
+    with held_examples(rows, apart=["fold"]) as examples:
 
         def predict(fold: Fold) -> DataFrame:
-            scored = _predict_fold(held, rows, fold, settings, seed)
+            in_fold = F.col("fold") == fold.number
+            model = fit_forest(examples.where(~in_fold), settings, seed) if fold.is_testable else None
+            scored = predict_density(model, rows.where(in_fold))
             return scored.withColumn("baseline", F.lit(fold.baseline).cast("double"))
 
-        parts = concurrently(rows.sparkSession, predict, _describe_folds(held, folds), PARALLELISM)
+        parts = concurrently(rows.sparkSession, predict, _describe_folds(examples, folds))
     return reduce(DataFrame.unionByName, parts)

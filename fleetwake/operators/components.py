@@ -32,16 +32,22 @@ def _proper(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the ``leader``: the one of lowest hash among those that any task found it connected to."""
 
+    def lowest_connected(ends: np.ndarray) -> np.ndarray:
+        """Hang the higher root of every edge under the lower one, and flatten, until all edges lie within trees."""
+        root = np.arange(ends.max() + 1)
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in batched(batches, _BATCHES_AT_A_TIME):
             a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-            _, firsts, ends = np.unique(np.r_[hash_a, hash_b], return_index=True, return_inverse=True)
-            nodes, ends, root = np.r_[a, b][firsts], ends.reshape(2, -1), np.arange(len(firsts))
-            while not np.array_equal(*(roots := root[ends])):
-                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-                while not np.array_equal(higher := root[root], root):
-                    root = higher
-            yield pa.record_batch({"node": nodes, "leader": nodes[root]})
+            # Nodes are numbered in the order of their hashes.
+            _, firsts, numbers = np.unique(np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True)
+            nodes = np.concatenate([a, b])[firsts]
+            yield pa.record_batch({"node": nodes, "leader": nodes[lowest_connected(numbers.reshape(2, -1))]})
 
     hashed = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"hash_{end}") for end in "ab"))
     proposals = hashed.mapInArrow(propose, "node bigint, leader bigint")

@@ -50,11 +50,6 @@ def busiest_lines(stats: DataFrame, k: int = 10) -> DataFrame:
     return top_ranked(lines, k, [F.desc("peak_vehicles"), "line_number"], rank="line_rank")
 
 
-def summed_fleet(stats: DataFrame) -> DataFrame:
-    """The vehicles of each hour from line statistics alone. A vehicle seen on two lines counts twice."""
-    return stats.groupBy(*HOUR_KEY).agg(F.sum("active_vehicles_count").alias("active_vehicles"))
-
-
 def fleet_by_hour(pings: DataFrame) -> DataFrame:
     """The vehicles out in each hour: ``active_vehicles`` summed over lines, ``distinct_vehicles`` counted once."""
     presence = with_time_buckets(pings).groupBy(*STATS_KEY, "vehicle_id").agg(F.count("*").alias("pings"))

@@ -40,12 +40,13 @@ def match_to_routes(pings: DataFrame, routes: DataFrame, reach: int = 2) -> Data
     along = Window.partitionBy(*_BRANCH).orderBy("point_order")
     behind, ahead = (F.coalesce(name, place) for name in ("behind", "ahead"))
     span = chord_between(behind, ahead)
+    heading = F.struct(*(F.try_divide(ahead[axis] - behind[axis], span).alias(axis) for axis in "xyz"))
     steps = F.explode(F.lit(list(range(-reach, reach + 1))))
     patches = (
         _with_patch(routes)
         .withColumn("place", space_point())
         .withColumns({"behind": F.lag(place).over(along), "ahead": F.lead(place).over(along)})
-        .withColumn("heading", F.struct(*(F.try_divide(ahead[axis] - behind[axis], span).alias(axis) for axis in "xyz")))
+        .withColumn("heading", heading)
         .withColumn("north", steps)
         .withColumn("east", steps)
         .groupBy("line_number", (F.col("row") + north).alias("row"), (F.col("column") + east).alias("column"))

@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current from a stream of silver pings.
 
 Each processes what has arrived and stops, or keeps running if given an ``interval``. ``lateness`` bounds the
-state of the hourly and windowed tables; without it every ping counts however late it is.
+state of the two tables per line; without it every ping counts however late it is.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.ml.forecast import score_pings
-from fleetwake.operators.aggregate import HEATMAP_KEY, STATS_KEY
+from fleetwake.operators.aggregate import STATS_KEY
 from fleetwake.sources.tables import Table, read_table_or_empty
-from fleetwake.streaming.aggregates import latest_positions, line_window_stats, running_heatmap, running_line_stats
+from fleetwake.streaming.aggregates import latest_positions, line_window_stats, running_line_stats
 from fleetwake.streaming.gaps import SPELL_KEY, spell_changes
+from fleetwake.streaming.heatmap import CELL_HOUR_KEY, add_heatmaps, sketched_heatmap
 from fleetwake.streaming.runner import append_stream, run_incremental
 from fleetwake.streaming.upsert import UpsertSink
 
@@ -26,11 +27,10 @@ def maintain_line_stats(
     return UpsertSink(table, STATS_KEY, checkpoint).run(running_line_stats(pings, lateness), interval)
 
 
-def maintain_heatmap(
-    pings: DataFrame, table: Table, checkpoint: str, interval: str | None = None, lateness: str | None = None
-) -> StreamingQuery:
+def maintain_heatmap(pings: DataFrame, table: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep pings and estimated lines per date, map cell and hour."""
-    return UpsertSink(table, ("date", *HEATMAP_KEY), checkpoint).run(running_heatmap(pings, lateness), interval)
+    sink = UpsertSink(table, CELL_HOUR_KEY, checkpoint, derive=sketched_heatmap, combine=add_heatmaps)
+    return sink.run(pings.select("signal_timestamp", "latitude", "longitude", "line_number"), interval)
 
 
 def maintain_active_vehicles(

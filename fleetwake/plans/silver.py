@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,14 +38,15 @@ def stream_silver(
     return run_incremental(bronze.sparkSession, append_stream(tagged, silver), checkpoint, interval)
 
 
-def store_pings(pings: DataFrame, silver: Table) -> None:
-    """Replace a table of pings."""
-    overwrite_table(with_signal_date(pings), silver)
+def store_pings(pings: DataFrame, silver: Table, gather: bool = True) -> None:
+    """Replace a table of pings. ``gather`` is as in ``overwrite_table``."""
+    overwrite_table(with_signal_date(pings), silver, gather)
 
 
 def rebuild_silver(bronze: DataFrame, silver: Table, freshness: Freshness = Freshness()) -> None:
     """Replace silver by the clean pings of all of bronze. The same input always gives the same rows."""
-    store_pings(clean_pings(bronze, freshness), silver)
+    # One clock admits only a few dates, which are not worth a second shuffle. A clock per row may admit years.
+    store_pings(clean_pings(bronze, freshness), silver, gather=isinstance(freshness.as_of, Column))
 
 
 def quarantine_bronze(

@@ -124,7 +124,7 @@ def density_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_tuning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every candidate forest on every fold, and which candidate wins."""
-    split = training_set.train_test_split(training_rows(spark, data_dir))
+    split = training_set.stored_split(load(spark, data_dir, "density_labels"))
     scores = cross_validate(split.where(training_set.is_training_row()))
     rows = [
         (

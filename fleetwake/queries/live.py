@@ -44,7 +44,7 @@ LIVE_LINE_STATS_SQL = f"SELECT * FROM {sql.LINE_STATS}"
 def stream_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live dated heatmap, with estimated line counts."""
     pings = _history(spark, data_dir, "line_number", "latitude", "longitude")
-    return _after_replay(pings, live.maintain_heatmap, scratch_lake(spark).live_heatmap)
+    return _after_replay(pings, live.maintain_heatmap, scratch_lake(spark).live_heatmap).drop("line_sketch")
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,7 +156,7 @@ FROM {sql.BRONZE} WHERE NOT {sql.valid()}"""
 def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the backfill was merged into it, with the inserted rows flagged."""
     silver = scratch_lake(spark).silver_archive
-    store_pings(load(spark, data_dir, "ping_history"), silver)
+    store_pings(load(spark, data_dir, "ping_history"), silver, gather=False)
     merge_backfill(load(spark, data_dir, "ping_backfill"), silver, FRESH_AT_CLOCK)
     return read_table(spark, silver.with_columns("backfilled boolean")).fillna({"backfilled": False}).drop("date")
 

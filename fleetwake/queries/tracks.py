@@ -217,4 +217,5 @@ WITH RECURSIVE numbered AS MATERIALIZED (
 SELECT vehicle_id, signal_timestamp, latitude, longitude, 'jump' AS reason, kmh AS implied_kmh
 FROM walk JOIN numbered USING (vehicle_id, step) WHERE anchor <> place
 UNION ALL
-SELECT vehicle_id, signal_timestamp, latitude, longitude, 'impossible', NULL FROM ping_history WHERE NOT {sql.PLAUSIBLE}"""
+SELECT vehicle_id, signal_timestamp, latitude, longitude, 'impossible', NULL
+FROM ping_history WHERE NOT {sql.PLAUSIBLE}"""

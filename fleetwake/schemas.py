@@ -37,6 +37,7 @@ HEATMAP = (
     "grid_lat double, grid_lon double, hour_of_day int, traffic_density bigint, distinct_lines_count bigint"
 )
 DATED_HEATMAP = f"date date, {HEATMAP}"
+SKETCHED_HEATMAP = f"{DATED_HEATMAP}, line_sketch binary"
 VEHICLE_SKETCHES = (
     "date date, hour_of_day int, line_number string, total_signals_count bigint, vehicle_sketch binary"
 )

@@ -39,7 +39,7 @@ class Lake:
     vehicle_sketches = _table("gold/vehicle_sketches", schemas.VEHICLE_SKETCHES, "date")
 
     live_stats = _table("live/line_stats", schemas.LINE_STATS, "date")
-    live_heatmap = _table("live/heatmap", schemas.DATED_HEATMAP, "date")
+    live_heatmap = _table("live/heatmap", schemas.SKETCHED_HEATMAP, "date")
     live_windows = _table("live/line_windows", schemas.LINE_WINDOWS, "date")
     latest_positions = _table("live/latest_positions", schemas.LATEST_POSITIONS)
     contact_spells = _table("live/contact_spells", schemas.CONTACT_SPELLS, "date")

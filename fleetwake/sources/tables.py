@@ -72,20 +72,21 @@ def require_batch_table(spark: SparkSession, table: Table) -> None:
         raise ValueError(f"{table.path} is written by a stream; compact it into a new table and change that")
 
 
-def _write(rows: DataFrame, table: Table, mode: str, **options: str) -> None:
+def _write(rows: DataFrame, table: Table, mode: str, gather: bool = True, **options: str) -> None:
     require_batch_table(rows.sparkSession, table)
-    if table.partition_by:
+    if table.partition_by and gather:
         # Rebalancing gathers each partition's rows into few files, but splits a large one over many tasks.
-        writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
-    else:
-        writer = rows.write
+        rows = rows.hint("rebalance", table.partition_by)
     with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
-        writer.format(table.format).mode(mode).options(**options).save(table.path)
+        rows.write.save(table.path, table.format, mode, table.partition_by, **options)
 
 
-def overwrite_table(rows: DataFrame, table: Table) -> None:
-    """Replace all of a table's rows, and its schema."""
-    _write(rows, table, "overwrite", partitionOverwriteMode="static", overwriteSchema="true")
+def overwrite_table(rows: DataFrame, table: Table, gather: bool = True) -> None:
+    """Replace all of a table's rows, and its schema.
+
+    Rows are shuffled by their partition first. Turn ``gather`` off if each task holds only a few partitions anyway.
+    """
+    _write(rows, table, "overwrite", gather, partitionOverwriteMode="static", overwriteSchema="true")
 
 
 def append_table(rows: DataFrame, table: Table) -> None:

@@ -13,13 +13,16 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 
 _STREAM_DEFAULTS = {
     **WRITE_DEFAULTS,
-    # Days of keys do not fit on an executor's heap. RocksDB keeps them on disk and checkpoints only changes.
+    # Days of keys do not fit on an executor's heap. RocksDB keeps them on disk.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # No output here waits for the watermark, so expired state can leave with the next batch of real rows.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A stream that keeps running commits only its changes, and writes whole copies of its state in the background. One
+# that stops would never get to those, and would have to replay all changes each time that it starts.
+_CONTINUOUS_DEFAULTS = {f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true"}
+
 # On a local disk, Spark's default way of committing a checkpoint file starts several shell processes.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -49,6 +52,8 @@ def run_incremental(
         raise ValueError("Missing setting: the stream's checkpoint folder")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    if interval:
+        defaults |= _CONTINUOUS_DEFAULTS
     if files.qualified(spark, checkpoint).startswith("file:"):
         defaults |= _LOCAL_DISK_DEFAULTS
     with session_defaults(spark, defaults):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,18 +28,20 @@ WITHDRAWN = "withdrawn"
 class UpsertSink:
     """Merges each micro-batch into ``table`` by ``keys``, rewriting only the partitions that it touches.
 
-    A batch's rows are the changes, or ``derive`` computes the changes from them. A change whose ``withdrawn``
-    column is true only removes the stored row of its key. The keys must determine the partition.
+    A batch's rows are the changes, or ``derive`` computes the changes from them. A change replaces the stored row of
+    its key, or only removes it if its ``withdrawn`` column is true. Give ``combine`` to merge the stored rows and the
+    changes in another way. The keys must determine the partition.
 
-    Replacing files is not atomic, and a crash halfway would lose rows that the batch did not even change. So
-    the changes and the rows that stay are first staged beside the checkpoint, and then published together. A
-    replayed batch finds its staged rows and only publishes them again.
+    Replacing files is not atomic, and a crash halfway would lose rows that the batch did not even change. So the
+    merged rows are first staged beside the checkpoint, and then published. A replayed batch finds its staged rows
+    and only publishes them again.
     """
 
     table: Table
     keys: Sequence[str]
     checkpoint: str
     derive: Callable[[DataFrame], DataFrame] | None = None
+    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     def run(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Feed a stream's updates to the sink; ``interval`` is as in ``run_incremental``."""
@@ -51,37 +53,49 @@ class UpsertSink:
         spark = batch.sparkSession
         # Staging the next batch overwrites this marker together with the rows that it vouches for.
         marker = f"{self._changes.path}/_staged_{batch_id}"
-        replayed = files.exists(spark, marker)
-        if replayed:
+        if files.exists(spark, marker):
             # Stateful operators commit their state only when their output has been read.
             batch.write.format("noop").mode("append").save()
-        else:
-            overwrite_table(self.derive(batch) if self.derive else batch, self._changes)
-
-        changes = read_table(spark, self._changes).fillna({WITHDRAWN: False})
-        partition = F.col(self.table.partition_by) if self.table.partition_by else F.lit("whole table")
-        only_withdrawals = dict(changes.groupBy(partition).agg(F.bool_and(WITHDRAWN)).collect())
-        if not only_withdrawals:
+            self._publish(spark, self._touched(spark))
             return
-        if not replayed:
-            stored = read_table_or_empty(spark, self.table).where(partition.isin(*only_withdrawals))
-            overwrite_table(without_keys(stored, changes, self.keys), self._kept)
+
+        if batch_id == 0 and files.exists(spark, self.table.path) and not read_table(spark, self.table).isEmpty():
+            raise ValueError(f"{self.table.path} holds rows that the new checkpoint knows nothing of")
+        overwrite_table(self.derive(batch) if self.derive else batch, self._changes)
+        if touched := self._touched(spark):
+            stored = read_table_or_empty(spark, self.table).where(self._partition.isin(*touched))
+            overwrite_table((self.combine or self._replace)(stored, self._read_changes(spark)), self._merged)
             files.make_folder(spark, marker)
+            self._publish(spark, touched)
+
+    def _read_changes(self, spark: SparkSession) -> DataFrame:
+        return read_table(spark, self._changes).fillna({WITHDRAWN: False})
+
+    def _touched(self, spark: SparkSession) -> dict[object, bool]:
+        """The partitions of the staged changes, each with whether it has nothing but withdrawals."""
+        return dict(self._read_changes(spark).groupBy(self._partition).agg(F.bool_and(WITHDRAWN)).collect())
 
-        kept = read_table(spark, self._kept)
-        merged = kept.unionByName(changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN))
+    def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return without_keys(stored, changes, self.keys).unionByName(changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN))
+
+    def _publish(self, spark: SparkSession, touched: dict[object, bool]) -> None:
+        merged = read_table(spark, self._merged)
         if not self.table.partition_by:
             overwrite_table(merged.hint("rebalance"), self.table)
             return
         overwrite_partitions(merged, self.table)
-        for value, may_be_empty in only_withdrawals.items():
-            if may_be_empty and kept.where(partition == value).isEmpty():
+        for value, may_be_empty in touched.items():
+            if may_be_empty and merged.where(self._partition == value).isEmpty():
                 empty_partition(spark, self.table, value)
 
+    @property
+    def _partition(self) -> Column:
+        return F.col(self.table.partition_by) if self.table.partition_by else F.lit("whole table")
+
     @property
     def _changes(self) -> Table:
         return Table(f"{self.checkpoint}/staged/changes", f"{self.table.schema}, {WITHDRAWN} boolean")
 
     @property
-    def _kept(self) -> Table:
-        return Table(f"{self.checkpoint}/staged/kept", self.table.schema)
+    def _merged(self) -> Table:
+        return Table(f"{self.checkpoint}/staged/merged", self.table.schema)

@@ -10,6 +10,9 @@ from fleetwake.session import build_session
 from fleetwake.sources.lake import Lake
 from tests import made_up
 
+# The tests' jobs are over before the JVM's optimising compiler would pay for itself.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--data-set", default="sf0.01", help="the recorded data set under TEST_DATA_DIR to compare on")
@@ -27,6 +30,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -160,7 +160,8 @@ def _snapshots(payloads: Sequence[str]) -> list[tuple]:
 
 
 def _labels(draw: random.Random) -> list[tuple]:
-    labels = [(math.nan, 61.3, 1, 4), (43.07, math.inf, 1, 4), (0.0, 0.0, 2, 49), (99.0, 1.0, 3, 50), (-1.5, -2.5, 4, 3)]
+    labels = [(math.nan, 61.3, 1, 4), (43.07, math.inf, 1, 4)]
+    labels += [(0.0, 0.0, 2, 49), (99.0, 1.0, 3, 50), (-1.5, -2.5, 4, 3)]
     for row, column, hour in ((r, c, h) for r in range(0, 40, 5) for c in range(0, 35, 5) for h in range(24)):
         density = 1 + row // 4 + (12 if hour in (7, 8, 16, 17) else 0) + draw.randrange(3)
         crowded = draw.random() < 0.04

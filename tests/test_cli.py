@@ -52,7 +52,8 @@ def test_a_second_run_without_new_responses_changes_no_table(spark, lake, run):
 
     def contents() -> list:
         layers = [read_table(spark, table) for table in (lake.bronze, lake.silver)]
-        return [rows.toArrow() for rows in layers + [spark.table(f"{database}.{n}") for n in (STATS_NAME, HEATMAP_NAME)]]
+        layers += [spark.table(f"{database}.{name}") for name in (STATS_NAME, HEATMAP_NAME)]
+        return [rows.toArrow() for rows in layers]
 
     before = contents()
     run("snapshots-to-gold", "--landing", lake.path("landing"), *DAY, *NOW, "--database", database)

@@ -25,7 +25,8 @@ def evaluate(spark, schema: str, rows: list[tuple], expression: Column) -> list:
 @pytest.mark.parametrize("decimals", [1, 2, 3, 4])
 def test_snap_rounds_like_decimal_arithmetic_at_and_beside_ties(spark, decimals):
     draw, step = random.Random(decimals), Decimal(10) ** -decimals
-    ties = [float((draw.randint(-180 * 10**decimals, 180 * 10**decimals) + Decimal("0.5")) * step) for _ in range(3_000)]
+    steps = 180 * 10**decimals
+    ties = [float((draw.randint(-steps, steps) + Decimal("0.5")) * step) for _ in range(3_000)]
     values = [*ties, *(math.nextafter(tie, side) for tie in ties for side in (-math.inf, math.inf)), 12345.6785]
     expected = [float(Decimal(repr(value)).quantize(step, ROUND_HALF_UP)) for value in values]
     assert evaluate(spark, "x double", [(value,) for value in values], geo.snap("x", decimals)) == expected

@@ -129,7 +129,8 @@ def test_history_features_come_from_earlier_days_only(spark, awkward_data):
     history = f"""
         SELECT grid_lat, grid_lon, today.hour_of_day, count(traffic_density) AS recent_hours,
             coalesce(avg(traffic_density), 0) AS recent_density,
-            coalesce(avg(traffic_density) FILTER (past.hour_of_day = today.hour_of_day), 0) AS recent_hour_density, label
+            coalesce(avg(traffic_density) FILTER (past.hour_of_day = today.hour_of_day), 0) AS recent_hour_density,
+            label
         FROM (SELECT * FROM {DATED_ROWS} WHERE date = {sql.DAY}) AS today
         LEFT JOIN (SELECT * FROM {sql.DATED_HEATMAP} WHERE date BETWEEN {sql.DAY} - 7 AND {sql.DAY} - 1) AS past
             USING (grid_lat, grid_lon)

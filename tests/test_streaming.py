@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Sequence
 from pathlib import Path
@@ -13,10 +14,17 @@ from pyspark.sql import DataFrame
 from fleetwake import schemas
 from fleetwake.operators.cleanse import Freshness
 from fleetwake.plans import live
-from fleetwake.plans.gold import exact_line_stats
+from fleetwake.plans.gold import exact_dated_heatmap, exact_line_stats
 from fleetwake.plans.silver import stream_silver
 from fleetwake.schemas import PING_COLUMNS
-from fleetwake.sources.tables import Table, append_table, empty_partition, read_table, read_table_stream, with_batch_limit
+from fleetwake.sources.tables import (
+    Table,
+    append_table,
+    empty_partition,
+    read_table,
+    read_table_stream,
+    with_batch_limit,
+)
 from fleetwake.streaming import upsert
 from fleetwake.streaming.distinct import thin_repeats
 from fleetwake.streaming.gaps import signal_gaps
@@ -59,23 +67,38 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     assert_rows(thin_repeats(ping_frame(spark, flood).coalesce(1), schemas.PING_KEY), list(set(flood)))
 
 
-def test_a_crash_while_publishing_loses_and_doubles_nothing(spark, lake, arrive, monkeypatch):
-    early = [Ping(), Ping(line="untouched"), Ping(line=None, vehicle="2"), Ping(time=at(day=19))]
-    late = [Ping(time=at(plus=5)), Ping(line=None, vehicle="3")]
-    live.maintain_line_stats(arrive(early), lake.live_stats, lake.checkpoint("stats"))
-
-    def lose_the_day_and_fail(rows: DataFrame, table: Table) -> None:
-        empty_partition(spark, table, at().date())
+@pytest.mark.parametrize(
+    ("job", "table_name", "in_one_batch"),
+    [
+        (live.maintain_line_stats, "live_stats", exact_line_stats),
+        (live.maintain_heatmap, "live_heatmap", exact_dated_heatmap),
+    ],
+    ids=["stats", "heatmap"],
+)
+def test_a_crash_while_publishing_loses_and_doubles_nothing(spark, lake, arrive, job, table_name, in_one_batch):
+    table, checkpoint = getattr(lake, table_name), lake.checkpoint(table_name)
+    early = [Ping(), Ping("untouched", lat=44.0), Ping(None, "2", lat=math.nan), Ping(time=at(day=19))]
+    late = [Ping(time=at(plus=5)), Ping(None, "3", lat=math.nan)]
+    last = [Ping(time=at(plus=9)), Ping("", "4")]
+
+    def lose_the_day_and_fail(rows: DataFrame, target: Table) -> None:
+        empty_partition(spark, target, at().date())
         raise OSError("made-up crash")
 
-    pings = arrive(late)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+    job(arrive(early), table, checkpoint)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         patch.setattr(upsert, "overwrite_partitions", lose_the_day_and_fail)
-        live.maintain_line_stats(pings, lake.live_stats, lake.checkpoint("stats"))
-    last = [Ping(time=at(plus=9))]
-    live.maintain_line_stats(arrive(last), lake.live_stats, lake.checkpoint("stats"))
+        job(arrive(late), table, checkpoint)
+    job(arrive(last), table, checkpoint)
+
+    assert_rows(read_table(spark, table).drop("line_sketch"), in_one_batch(ping_frame(spark, early + late + last)))
 
-    assert_rows(read_table(spark, lake.live_stats), exact_line_stats(ping_frame(spark, early + late + last)))
+
+def test_a_new_checkpoint_may_not_add_the_same_pings_to_a_table_again(lake, arrive):
+    pings = arrive([Ping()])
+    live.maintain_heatmap(pings, lake.live_heatmap, lake.checkpoint("first"))
+    with pytest.raises(StreamingQueryException, match="new checkpoint"):
+        live.maintain_heatmap(pings, lake.live_heatmap, lake.checkpoint("second"))
 
 
 def test_an_upsert_leaves_the_files_of_other_days_alone(spark, lake, arrive):
@@ -87,18 +110,26 @@ def test_an_upsert_leaves_the_files_of_other_days_alone(spark, lake, arrive):
     live.maintain_heatmap(arrive([Ping(line="10", vehicle="2")]), lake.live_heatmap, lake.checkpoint("map"))
 
     assert files_of(19) == before[19] and not files_of(20) & before[20]
-    assert_rows(read_table(spark, lake.live_heatmap).select("traffic_density", "distinct_lines_count"), [(1, 1), (2, 2)])
+    stored = read_table(spark, lake.live_heatmap)
+    assert_rows(stored.select("traffic_density", "distinct_lines_count"), [(1, 1), (2, 2)])
+
+
+def test_the_live_heatmap_counts_a_ping_that_is_days_late_without_any_state(spark, lake, arrive):
+    for day, second in [(10, 0), (20, 0), (10, 1)]:
+        pings = arrive([Ping(time=at(day=day, plus=second))])
+    query = live.maintain_heatmap(pings, lake.live_heatmap, lake.checkpoint("map"))
+
+    stored = read_table(spark, lake.live_heatmap).select("date", "traffic_density", "distinct_lines_count")
+    assert_rows(stored, [(at(day=10).date(), 2, 1), (at().date(), 1, 1)])
+    assert not query.lastProgress.stateOperators
 
 
-@pytest.mark.parametrize("job", [live.maintain_line_stats, live.maintain_heatmap], ids=lambda job: job.__name__)
-def test_lateness_bounds_the_state_and_keeps_closed_hours_stored(spark, lake, arrive, job):
-    table = lake.live_stats if job is live.maintain_line_stats else lake.live_heatmap
+def test_lateness_bounds_the_state_and_keeps_closed_hours_stored(spark, lake, arrive):
     for day, second in [(10, 0), (20, 0), (20, 1), (10, 1)]:
         pings = arrive([Ping(time=at(day=day, plus=second))])
-    query = job(pings, table, lake.checkpoint("bounded"), lateness="2 hours")
+    query = live.maintain_line_stats(pings, lake.live_stats, lake.checkpoint("bounded"), lateness="2 hours")
 
-    stored = read_table(spark, table)
-    assert_rows(stored.select("date", *stored.columns[-2:]), [(at(day=10).date(), 1, 1), (at().date(), 2, 1)])
+    assert_rows(read_table(spark, lake.live_stats), [(at(day=10).date(), 8, "9", 1, 1), (at().date(), 8, "9", 2, 1)])
     assert {state.numRowsTotal for state in query.lastProgress.stateOperators} == {1}
 
 
