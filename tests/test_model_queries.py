@@ -73,13 +73,22 @@ def test_zone_forecasts_follow_the_rush_hours_and_skip_zones_off_the_globe(spark
             CASE WHEN placed THEN {sql.snap("longitude")} END AS grid_lon
         FROM (SELECT *, abs(latitude) <= 90 AND abs(longitude) <= 180 AS placed FROM city_zones)"""
     rows = with_exact_part(density.zone_density_forecast(spark, awkward_data), awkward_data, cells)
-    by_hour = rows.groupby("hour_of_day").prediction.mean()
+    # Only the town has rush hours. The other zones are nearer to stray labels, such as a busy night at (0, 0).
+    by_hour = rows[rows.grid_lat == 43.07].groupby("hour_of_day").prediction.mean()
 
     assert (rows.prediction.isna() == rows.grid_lat.isna()).all()
     assert by_hour[[7, 8, 16, 17]].min() > by_hour[[1, 2, 22, 23]].max()
     assert rows.groupby(CELL_HOUR).prediction.nunique().max() == 1
 
 
+def test_the_forecast_for_all_recorded_zones_follows_the_daily_rhythm(spark, recorded_data):
+    predicted = density.zone_density_forecast(spark, recorded_data).toPandas().groupby("hour_of_day").prediction.mean()
+    observed = density.training_rows(spark, recorded_data).toPandas().groupby("hour_of_day").label.mean()
+
+    assert predicted.corr(observed) > 0.8
+    assert predicted[observed.nlargest(4).index].min() > predicted[observed.nsmallest(4).index].max()
+
+
 def test_a_stream_scores_every_finite_ping_by_its_cell_and_hour(spark, awkward_data):
     pings = f"""
         SELECT vehicle_id, signal_timestamp, grid_lat, grid_lon, hour_of_day FROM {sql.PINGS}
