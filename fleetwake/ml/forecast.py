@@ -13,6 +13,7 @@ from fleetwake.functions.geo import is_finite, is_on_globe, snap
 from fleetwake.ml.forest import ForestSettings, fit_density_model, predict_density
 from fleetwake.ml.training_set import FEATURES, eligible_rows
 from fleetwake.operators.aggregate import CELL, with_grid_cell, with_time_buckets
+from fleetwake.operators.joins import keep_parallel
 from fleetwake.schemas import PING_KEY
 
 
@@ -22,7 +23,7 @@ def forecast_zones(model: PipelineModel | None, zones: DataFrame, hours: Collect
     A zone without a place on the globe keeps its rows, with a null cell and prediction.
     """
     placed = F.col("placed")
-    cells = zones.withColumn("placed", is_on_globe()).select(
+    cells = keep_parallel(zones, "zone_id").withColumn("placed", is_on_globe()).select(
         "zone_id",
         "zone_name",
         placed,

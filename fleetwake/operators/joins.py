@@ -12,9 +12,6 @@ from fleetwake.session import task_count
 # Up to this many rows of fixed, small width are broadcast: about 100 MB at most.
 BROADCAST_ROWS = 500_000
 
-# A hot key is spread over this many tasks, which adaptive execution splits further if need be.
-_SALTS = 32
-
 
 def join_null_safe(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys in which null equals null. The result has the key columns of ``rows`` only."""
@@ -42,19 +39,14 @@ def join_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
     return rows.join(totals.hint("rebalance"), list(keys))
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, spread_by: Sequence[str]
-) -> DataFrame:
-    """Inner-join many rows, among which a key may be hot, to a narrow table of at most ``lookup_rows`` rows.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int) -> DataFrame:
+    """Inner-join many rows, among which a key may be hot, to a narrow table that has ``lookup_rows`` rows.
 
-    A small lookup is broadcast. A large one is repeated under several salts, and each row picks one of them by
-    a hash of ``spread_by``, which stays the same when a lost task is run again.
+    A small lookup is broadcast, so that the rows are not shuffled at all. With a large one, hot keys are split.
     """
     if lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys))
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*keys, "salt"]).drop("salt")
+    return join_totals(rows, lookup, *keys)
 
 
 def keep_parallel(rows: DataFrame, *keys: str) -> DataFrame:

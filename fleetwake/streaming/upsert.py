@@ -34,7 +34,7 @@ class UpsertSink:
 
     Replacing files is not atomic, and a crash halfway would lose rows that the batch did not even change. So the
     merged rows are first staged beside the checkpoint, and then published. A replayed batch finds its staged rows
-    and only publishes them again.
+    and only publishes them again. A new checkpoint would deliver every row once more, so it needs an empty table.
     """
 
     table: Table

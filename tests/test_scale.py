@@ -8,6 +8,7 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwake.operators import joins, network
 from fleetwake.operators.aggregate import for_day
@@ -31,6 +32,20 @@ def test_zones_too_many_to_broadcast_give_the_same_counts(spark, awkward_data, m
     assert "Broadcast" not in executed_plan(counts)
 
 
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
+    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.least("id", F.lit(40_000)))
+    lookup = spark.range(50_000).groupBy(F.col("id").alias("key")).count()
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with configured(spark, NO_BROADCASTS | small_tasks):
+        joined = joins.join_lookup(rows, lookup, ["key"], joins.BROADCAST_ROWS + 1)
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in executed_plan(joined)
+
+
 @pytest.mark.parametrize(
     ("operator", "statement"),
     [(network.corridor_overlap, maps.LINE_CORRIDOR_OVERLAP_SQL), (network.line_networks, maps.LINE_NETWORK_GROUPS_SQL)],
