@@ -4,6 +4,9 @@ A document is a bag of sentences, and offends if any of them does. A sentence th
 offends with probability ``sigmoid(bias + their weights)``, and any other sentence does not, so that length alone never
 raises a score. A *leak* per document stands for offences that no feature explains.
 
+A feature has a second weight, which counts where it recurs nearby. That tells a word that is harmless by itself from
+the same word in a tirade.
+
 Probabilities are handled as hazards, ``-ln(1 - p)``, which turn the noisy-or into a sum.
 """
 
@@ -15,9 +18,11 @@ from typing import NamedTuple
 import numpy as np
 
 from fleetwake.llm.kernels.additive_model import sigmoid
-from fleetwake.llm.kernels.batches import scramble
+from fleetwake.llm.kernels.batches import run_bounds, scramble
 from fleetwake.llm.kernels.sentences import Occurrences
 
+NEARBY_SENTENCES = 30
+
 _SIEVE_BITS = 20
 _INITIAL_LOG_ODDS = -5.0
 _FIRST_STEP = 0.3
@@ -27,7 +32,7 @@ class Bags(NamedTuple):
     """The sentences of ``size`` documents that hold features of a vocabulary.
 
     Instance ``i`` is sentence number ``sentence[i]`` and belongs to document ``bag[i]``. Entry ``e`` says that
-    instance ``instance[e]`` holds the vocabulary's feature number ``term[e]``.
+    instance ``instance[e]`` holds term ``term[e]``. Term ``2 * f`` is feature ``f``, and the next is its recurrence.
     """
 
     size: int
@@ -49,14 +54,19 @@ def make_bags(size: int, found: Occurrences, vocabulary: np.ndarray) -> Bags:
     likely = np.flatnonzero(sieve.take(sieve_cell(found.feature)))
     term = np.searchsorted(vocabulary[:-1], found.feature[likely])
     known = vocabulary[term] == found.feature[likely]
-    entries = np.unique(found.sentence[likely[known]] << 32 | term[known])
+    uses = np.sort(term[known] << 32 | found.sentence[likely[known]])
+    term, sentence = uses >> 32, uses & 0xFFFFFFFF
+    before = np.flatnonzero((np.diff(uses) <= NEARBY_SENTENCES) & (np.diff(found.text[sentence]) == 0))
+    plain = sentence << 32 | 2 * term
+    entries = np.sort(np.concatenate([plain, plain[before] + 1, plain[before + 1] + 1]))
+    entries = entries[run_bounds(entries)[:-1]]
     sentence, instance = np.unique(entries >> 32, return_inverse=True)
     return Bags(size, found.text[sentence], sentence, instance, entries & 0xFFFFFFFF)
 
 
 @dataclass(frozen=True)
 class NoisyOrModel:
-    """A sorted ``vocabulary`` of features, their ``weights``, the sentences' ``bias`` and the log-odds of the ``leak``."""
+    """A sorted ``vocabulary``, a row of two ``weights`` per feature, and the log-odds ``bias`` and ``leak``."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -65,7 +75,7 @@ class NoisyOrModel:
 
     def instance_log_odds(self, bags: Bags) -> np.ndarray:
         """The log-odds that each instance offends."""
-        return self.bias + np.bincount(bags.instance, self.weights[bags.term], len(bags.bag))
+        return self.bias + np.bincount(bags.instance, self.weights.take(bags.term), len(bags.bag))
 
     def bag_hazards(self, bags: Bags, log_odds: np.ndarray) -> np.ndarray:
         """The hazard of each document, given the log-odds of its instances."""
@@ -78,15 +88,15 @@ def fit_noisy_or(bags: Bags, labels: np.ndarray, vocabulary: np.ndarray, penalty
     Weights cannot be negative, so harmless words never excuse an offence. The penalty leaves weight only on features
     that are needed to explain labels, and the others are dropped.
     """
-    values = np.concatenate([np.zeros(len(vocabulary)), [_INITIAL_LOG_ODDS, _INITIAL_LOG_ODDS]])
+    values = np.concatenate([np.zeros(2 * len(vocabulary)), [_INITIAL_LOG_ODDS, _INITIAL_LOG_ODDS]])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        model = NoisyOrModel(vocabulary, values[:-2], *values[-2:])
+        model = NoisyOrModel(vocabulary, values[:-2].reshape(-1, 2), *values[-2:])
         log_odds = model.instance_log_odds(bags)
         hazards = np.clip(model.bag_hazards(bags, log_odds), 1e-12, 50)
         by_bag = np.where(labels == 1, 1 / np.expm1(hazards), -1.0)
         by_instance = by_bag[bags.bag] * sigmoid(log_odds)
-        by_weight = np.bincount(bags.term, by_instance[bags.instance], len(vocabulary)) - penalty
+        by_weight = np.bincount(bags.term, by_instance[bags.instance], model.weights.size) - penalty
         # A prior holds the bias down. Otherwise it would stand in for the weights, which are penalised.
         by_bias = by_instance.sum() - len(labels) * (model.bias - _INITIAL_LOG_ODDS)
         gradient = np.concatenate([by_weight, [by_bias, by_bag.sum() * sigmoid(model.leak)]])
@@ -97,5 +107,6 @@ def fit_noisy_or(bags: Bags, labels: np.ndarray, vocabulary: np.ndarray, penalty
         values = values + _FIRST_STEP * (1 - (step - 1) / steps) * direction
         values[:-2] = np.maximum(values[:-2], 0)
 
-    needed = np.flatnonzero(values[:-2])
-    return NoisyOrModel(vocabulary[needed], values[needed], *values[-2:].tolist())
+    weights = values[:-2].reshape(-1, 2)
+    needed = weights.any(axis=1)
+    return NoisyOrModel(vocabulary[needed], weights[needed], *values[-2:].tolist())
