@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ class Words:
 def split_words(texts: pa.Array) -> Words:
     """Cut before each space or line feed that follows a character which is certainly not white space.
 
-    A word therefore keeps all the white space in front of it, and no byte is lost.
+    A word therefore keeps all the white space in front of it, and no byte is lost. A full stop or comma after a letter
+    from a to z is cut off too, which leaves far fewer distinct words.
     """
     data, offsets = flat_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
@@ -31,6 +33,7 @@ def split_words(texts: pa.Array) -> Words:
     # Outside ASCII, the UTF-8 form of white space starts with C2 (two bytes) or with E1 to E3 (three bytes).
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
@@ -38,17 +41,20 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordCache[T]:
-    """Remembers what ``compute`` gives for each word, and starts afresh once it holds over ``capacity`` words."""
+    """Remembers what ``compute`` gives for each word, and starts afresh once that takes about ``max_bytes``."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[T]], capacity: int = 400_000) -> None:
-        self._compute, self._capacity = compute, capacity
+    _ENTRY_BYTES = 120
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[T]], max_bytes: int = 128 * 1024**2) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
         self._known: dict[str, T] = {}
+        self._bytes = 0
 
     def lookup(self, words: list[str]) -> list[T]:
         """The value of each of these distinct words."""
-        known = self._known
-        if len(known) > self._capacity:
-            known.clear()
-        missing = [word for word in words if word not in known]
-        known.update(zip(missing, self._compute(missing), strict=True))
-        return [known[word] for word in words]
+        if self._bytes > self._max_bytes:
+            self._known, self._bytes = {}, 0
+        missing = list(filterfalse(self._known.__contains__, words))
+        self._known.update(zip(missing, self._compute(missing), strict=True))
+        self._bytes += sum(map(len, missing)) + self._ENTRY_BYTES * len(missing)
+        return list(map(self._known.__getitem__, words))

@@ -26,32 +26,32 @@ from fleetwake.llm.kernels.batches import flat_bytes, offsets_of, text_slices
 from fleetwake.llm.kernels.words import WordCache, split_words
 
 _SLICE_BYTES = 2 * 1024**2
-_REMEMBERED_PIECES = 2**17
 
 
 def count_merges(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
     """How many merges apply to a piece whose characters are its initial symbols. Equal ranks merge leftmost first."""
     rank_of = ranks.get
-    heap = [(rank, left) for left, rank in enumerate(map(rank_of, pairwise(piece))) if rank is not None]
-    heapify(heap)
     # The empty symbol at the end closes the list on both sides, since index -1 reaches it too.
     symbols = [*piece, ""]
-    following = [*range(1, len(symbols)), -1]
-    preceding = list(range(-1, len(piece)))
+    following, preceding = list(range(1, len(symbols))), list(range(-1, len(piece)))
+    pair_ranks = [*map(rank_of, pairwise(piece)), None, None]
+    heap = [(rank, left) for left, rank in enumerate(pair_ranks) if rank is not None]
+    heapify(heap)
     merges = 0
     while heap:
         rank, left = heappop(heap)
-        right = following[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
+        if pair_ranks[left] != rank:
             continue
+        before, right = preceding[left], following[left]
+        after = following[left] = following[right]
+        preceding[after], pair_ranks[right] = left, None
         merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = ""
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
         merges += 1
-        if (rank := rank_of((symbols[before], merged))) is not None:
+        rank = pair_ranks[before] = rank_of((symbols[before], merged))
+        if rank is not None:
             heappush(heap, (rank, before))
-        if (rank := rank_of((merged, symbols[after]))) is not None:
+        rank = pair_ranks[left] = rank_of((merged, symbols[after]))
+        if rank is not None:
             heappush(heap, (rank, left))
     return merges
 
@@ -66,7 +66,7 @@ def _require_plain_byte_bpe(config: dict) -> None:
         or any(model.get(option) for option in options)
         or not model["vocab"].keys() >= set(ByteLevel.alphabet())
         or any(token[option] for token in config["added_tokens"] for option in ("single_word", "lstrip", "rstrip"))
-        or any(re.search(r"\s", token["content"]) for token in config["added_tokens"])
+        or any(re.search(r"[\s.,]", token["content"]) for token in config["added_tokens"])
     ):
         raise ValueError("Only plain byte-level BPE can be counted: no normalizer, prefix, suffix or dropout")
 
@@ -78,11 +78,10 @@ class TokenCounter:
         config = json.loads(definition)
         _require_plain_byte_bpe(config)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in config["model"]["merges"])
-        ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         added = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
         self._between_added = re.compile("|".join(map(re.escape, added)) or "(?!)").split
         self._pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._count_piece = lru_cache(_REMEMBERED_PIECES)(lambda piece: len(piece) - count_merges(piece, ranks))
 
     def count(self, text: str) -> int:
         """The tokens of a text. The string of an added token, such as ``<|endoftext|>``, is one."""
@@ -90,17 +89,18 @@ class TokenCounter:
         tokens = len(stretches) - 1
         for stretch in stretches:
             for piece, _ in self._pieces(stretch):
-                tokens += self._count_piece(piece)
+                tokens += len(piece) - count_merges(piece, self._ranks)
         return tokens
 
 
 @lru_cache(maxsize=1)
-def _load_counter(definition: str) -> TokenCounter:
-    return TokenCounter(definition)
+def _load_counter(definition: str) -> WordCache[int]:
+    """A counter with a memory of words, which the tasks of one Python worker share."""
+    return WordCache(partial(map, TokenCounter(definition).count))
 
 
 def _count_batches(batches: Batches, definition: str) -> Iterator[Sequence]:
-    cache = WordCache(partial(map, _load_counter(definition).count))
+    cache = _load_counter(definition)
     for batch in text_slices(batches, _SLICE_BYTES):
         words = split_words(batch["text"])
         tokens = np.array(cache.lookup(words.distinct), np.int64)[words.indices]

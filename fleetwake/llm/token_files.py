@@ -12,7 +12,7 @@ A lost executor can therefore leave an unused file behind, but cannot damage the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import batched, chain, pairwise
 from pathlib import Path
@@ -60,14 +60,6 @@ class _Frame(NamedTuple):
         return cls(doc_ids, lengths.astype(np.int64), ids.astype(_ID))
 
 
-@lru_cache(maxsize=1)
-def _load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> Iterator[bytes]:
     """The ids of each text by itself. The library takes many per call, and says which text each id came from."""
     for some in batched(texts, _WORDS_PER_CALL):
@@ -77,9 +69,18 @@ def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> Iterator[bytes]:
         yield from (ids[start:stop] for start, stop in pairwise(bounds.tolist()))
 
 
+@lru_cache(maxsize=1)
+def _load_encoder(definition: str) -> tuple[Callable[[Sequence[str]], Iterator[bytes]], WordCache[bytes]]:
+    """An encoder and its memory of words, which the tasks of one Python worker share."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = partial(_encode_each, tokenizer)
+    return encode, WordCache(encode)
+
+
 def _tokenize(batches: Batches, definition: str, end_id: int, by_word: bool) -> Iterator[_Frame]:
-    encode = partial(_encode_each, _load_tokenizer(definition))
-    cache = WordCache(encode)
+    encode, cache = _load_encoder(definition)
     for batch in text_slices(batches, _FRAME_TEXT_BYTES):
         if by_word:
             words = split_words(batch["text"])
@@ -113,9 +114,9 @@ def write_token_files(
 ) -> None:
     """Encode every whole text, append ``end_id``, and write a new token store in ascending order of ``doc_id``.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, which adds no special tokens here. If the
-    tokenizer encodes a word with the white space before it the same way wherever it stands, set ``by_word``: each
-    task then encodes a word only once, which is several times faster. A file ends after about ``file_bytes``.
+    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, which adds no special tokens here. If it always
+    splits before white space and between a letter and punctuation, and adds no prefix, set ``by_word``. Each distinct
+    word is then encoded only once, which is several times faster. A file ends after about ``file_bytes``.
 
     A null or empty text is just ``end_id``. Null ids come first, rows with the same id are ordered by their text, and
     repeated rows are all written. Other columns are ignored. No documents give an empty store. A folder that holds a
