@@ -13,8 +13,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.ml.examples import Examples, held_examples, mean_squared_error, weighted_mean
+from fleetwake.ml.examples import Examples, held_examples
 from fleetwake.ml.forest import PARALLELISM, ForestSettings, concurrently, fit_forest, predict_density
+from fleetwake.ml.metrics import rmse
 from fleetwake.ml.training_set import FOLDS, SEED
 
 
@@ -69,13 +70,12 @@ def best_parameters(scores: Scores) -> ForestSettings:
 
 
 def _describe_folds(examples: Examples, folds: int) -> list[Fold]:
-    moments = F.sum("weight"), weighted_mean(F.col("label")), mean_squared_error(F.lit(0))
+    moments = F.count("*"), F.avg("label"), F.var_pop("label")
     summary = sorted(examples.rows.groupBy("fold").agg(*moments).collect())
     filled = [Fold(number, count, mean) for number, count, mean, _ in summary]
     described = {number: Fold(number, 0, None) for number in range(folds)}
-    for number, count, mean, mean_square in summary:
+    for number, count, mean, variance in summary:
         baseline = _pooled_mean([fold for fold in filled if fold.number != number])
-        variance = max(0.0, mean_square - mean**2)
         error = None if baseline is None else math.sqrt(variance + (mean - baseline) ** 2)
         described[number] = Fold(number, count, mean, baseline, error)
     return list(described.values())
@@ -91,7 +91,7 @@ def _score(examples: Examples, grid: Sequence[ForestSettings], folds: int, seed:
         in_fold = F.col("fold") == number
         forest = fit_forest(examples.where(~in_fold), candidate, seed).stages[-1]
         scored = forest.transform(examples.rows.where(in_fold))
-        return math.sqrt(scored.agg(mean_squared_error(F.col("prediction"))).first()[0])
+        return scored.agg(rmse(F.col("prediction"))).first()[0]
 
     errors = concurrently(examples.rows.sparkSession, error, trials, parallelism)
     return Scores(grid, described, dict(zip(trials, errors)))
@@ -108,7 +108,7 @@ def cross_validate(
 
     Unlike ``CrossValidator``, this keeps each fold's error, overlaps the folds and skips an empty one.
     """
-    with held_examples(train, apart=["fold"]) as examples:
+    with held_examples(train, carry=["fold"]) as examples:
         return _score(examples, grid or parameter_grid(), folds, seed, parallelism)
 
 
@@ -120,7 +120,7 @@ def tune_density_model(
     parallelism: int = PARALLELISM,
 ) -> tuple[PipelineModel | None, Scores]:
     """Cross-validate the candidates, then fit the best on all training rows."""
-    with held_examples(train, apart=["fold"]) as examples:
+    with held_examples(train, carry=["fold"]) as examples:
         scores = _score(examples, grid or parameter_grid(), folds, seed, parallelism)
         has_rows = any(fold.rows for fold in scores.folds)
         return fit_forest(examples, best_parameters(scores), seed) if has_rows else None, scores
@@ -130,7 +130,7 @@ def out_of_fold_predictions(
     rows: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Add the ``prediction`` of a forest that never saw the row's ``fold``, and the others' mean as ``baseline``."""
-    with held_examples(rows, apart=["fold"]) as examples:
+    with held_examples(rows, carry=["fold"]) as examples:
 
         def predict(fold: Fold) -> DataFrame:
             in_fold = F.col("fold") == fold.number
