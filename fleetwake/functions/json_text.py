@@ -12,8 +12,18 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
 
+def _is_one_strict_value(text: Column) -> Column:
+    """For text that fits the envelope: true unless it adds fields to that, or has a bare NaN or Infinity.
+
+    Neither is possible in the usual flat object, so only other texts are read once more, as the member of an array.
+    """
+    is_flat = F.instr(text, "}") == F.length(text)
+    may_hold_words = text.contains("NaN") | text.contains("Infinity") | text.contains("INF")
+    return (is_flat & ~may_hold_words) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+
+
 def _parse_enveloped(text: Column, data_type: str) -> Column:
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    envelope = F.when(_is_one_strict_value(text), F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')))
     return F.from_json(envelope, f"document {data_type}, complete boolean", _OPTIONS)
 
 

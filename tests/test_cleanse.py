@@ -40,6 +40,14 @@ REASONS = {
     payload()[:-1]: "malformed",
     payload(Lon="61.3")[:-1]: "malformed",
     payload() + " junk": "malformed",
+    payload() + ',"x":1': "malformed",
+    payload() + ',"x":{}': "malformed",
+    payload() + ',"complete":true} junk': "malformed",
+    payload() + ',"complete":true}': "malformed",
+    payload(Lat=math.nan): "malformed",
+    payload(Lat=math.inf): "malformed",
+    payload(Speed=-math.inf): "malformed",
+    f" {payload()}\n": None,
     f"[{payload()}]": "malformed",
     "null": "malformed",
     "": "malformed",

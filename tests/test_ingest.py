@@ -66,3 +66,10 @@ def test_a_topic_is_read_from_its_start_and_its_options_are_never_shown():
     assert log.read_options() == {**defaults, **log.options}
     assert log.write_options() == {"topic": "pings", **log.options}
     assert "not-a-real-secret" not in repr(log)
+
+
+def test_a_response_with_anything_after_its_object_is_not_split(spark):
+    # These responses are corrupted for the test.
+    whole = '{"result":[{"Lat":1}]}'
+    bodies = [whole, whole + ',"x":1', whole + ',"complete":true} junk', '{"result":[{"Lat":NaN}]}']
+    assert_rows(split_snapshots(frame(spark, "body string", [(body,) for body in bodies])), [('{"Lat":1}',)])
