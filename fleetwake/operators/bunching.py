@@ -35,7 +35,7 @@ def vehicle_bunching(pings: DataFrame, within_m: float = 200.0) -> DataFrame:
     if within_m < 2 * MIN_SIDE_M:
         raise ValueError(f"within_m must be at least {math.ceil(2 * MIN_SIDE_M)} metres")
     reach = chord_of(F.lit(float(within_m)))
-    small_side, search_side = reach * 0.999 / math.sqrt(3), 16 * within_m
+    small_side, search_side = reach * 0.999 / math.sqrt(3), 2 * within_m
     moment, point = ["line_number", "minute"], F.col("point")
     sightings = materialize(_sightings(pings), "sightings").withColumn("point", space_point())
 
@@ -43,14 +43,11 @@ def vehicle_bunching(pings: DataFrame, within_m: float = 200.0) -> DataFrame:
         F.count("*").alias("sightings"), F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude")
     )
     alone = cubes.where(F.col("sightings") == 1).select(*moment, "home", space_point().alias("origin"))
-    found = (
-        with_cubes_near(alone, F.col("origin"), within_m, search_side)
-        .hint("merge")
-        .join(sightings.select(*moment, point, cube_of(point, search_side).alias("cube")), ["cube", *moment])
-        .where((cube_of(point, small_side) != F.col("home")) & (chord_between(F.col("origin"), point) <= reach))
-        .select(*moment, "home")
-        .distinct()
-    )
+    probes = with_cubes_near(alone, F.col("origin"), within_m, search_side)
+    others = sightings.select(F.struct(cube_of(point, search_side).alias("cube"), *moment).alias("place"), point)
+    is_near = (cube_of(point, small_side) != F.col("home")) & (chord_between(F.col("origin"), point) <= reach)
+    met = probes.hint("merge").join(others, (F.struct("cube", *moment) == F.col("place")) & is_near, "left_semi")
+    found = met.select(*moment, "home").distinct()
 
     in_crowd = F.when(F.col("sightings") > 1, F.col("sightings")).otherwise(0)
     tallies = cubes.select(*moment, "sightings", in_crowd.alias("bunched")).unionByName(

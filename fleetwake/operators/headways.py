@@ -1,53 +1,69 @@
 """How regularly a line's vehicles follow each other, measured without a timetable.
 
-The borders of coarse map cells serve as timing points. A *gate* is one border crossed in one direction by one line,
-and a *headway* is the time between two successive passages through a gate.
+A *timing point* is a stop in one direction, which every trip leaves once. A *headway* is the time between two
+successive departures from a timing point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import HOUR, period_start
-from fleetwake.operators.aggregate import STATS_KEY, with_cell_index, with_time_buckets
-from fleetwake.operators.movement import driven_legs
-from fleetwake.operators.timeline import with_previous
+from fleetwake.functions.times import HOUR, MINUTE, period_start
+from fleetwake.operators.aggregate import STATS_KEY, with_time_buckets
+from fleetwake.operators.timeline import along_slice, linked_slices
 
-_GATE = ("line_number", "from_cell", "to_cell")
+_TIMING_POINT = ("line_number", "branch", "stop_number", "outbound")
 
+# A vehicle that leaves a stop again within this time, without having been anywhere else, had not really left.
+_LINGERING_SECONDS = 30 * MINUTE
 
-def gate_passages(pings: DataFrame, decimals: int = 2) -> DataFrame:
-    """Each gate with every second in which a vehicle was first heard beyond it.
 
-    Vehicles that pass in the same second are one passage, so no gate has more than 3,600 rows per hour.
+def _final_departures(events: DataFrame) -> DataFrame:
+    """The last departure of each visit to a stop. A vehicle that waits at the stop's edge seems to leave many times."""
+    departures = events.where(F.col("event") == "departure").withColumnRenamed("event_time", "signal_timestamp")
+    stop, second = F.struct(*_TIMING_POINT[:-1]), F.unix_seconds("signal_timestamp")
+    next_stop, next_second = (F.lead(value).over(along_slice()) for value in (stop, second))
+    lingers = F.coalesce((next_stop == stop) & (next_second - second <= _LINGERING_SECONDS), F.lit(False))
+    sliced = linked_slices(departures, [], within=0, margin=_LINGERING_SECONDS).withColumn("lingers", lingers)
+    return sliced.where(~F.col("borrowed") & ~F.col("lingers"))
+
+
+def _intervals(departures: DataFrame) -> DataFrame:
+    """The ``seconds`` between all successive departures from a timing point, timed by the hour in which they end.
+
+    Vehicles that leave in the same second are one departure, so a timing point has one bounded row per hour.
     """
-    return (
-        driven_legs(with_cell_index(pings, decimals), carry=["cell"])
-        .where(F.col("previous.cell") != F.col("cell"))
-        .select("line_number", "previous.cell", "cell", period_start("signal_timestamp", 1))
-        .toDF(*_GATE, "signal_timestamp")
-        .distinct()
+    hours = departures.groupBy(*_TIMING_POINT, period_start("signal_timestamp", HOUR).alias("hour")).agg(
+        F.sort_array(F.collect_set(F.unix_seconds("signal_timestamp"))).alias("times")
+    )
+    last_before = F.lag(F.array_max("times")).over(Window.partitionBy(*_TIMING_POINT).orderBy("hour"))
+    spacing = F.zip_with("times", F.concat(F.array("last_before"), "times"), lambda time, before: time - before)
+    return hours.withColumn("last_before", last_before).select(
+        "line_number", F.col("hour").alias("signal_timestamp"), F.explode(F.array_compact(spacing)).alias("seconds")
     )
 
 
-def line_headways(pings: DataFrame, decimals: int = 2, max_headway: int = HOUR) -> DataFrame:
-    """The headways that end in each dated hour, per line. A pause longer than ``max_headway`` is no service.
+def line_headways(events: DataFrame, max_headway: int = HOUR) -> DataFrame:
+    """The headways that end in each dated hour, per line, from a result of ``stop_events``.
 
     ``expected_wait_seconds`` is the mean wait of a passenger who turns up at random. It is half the mean headway
-    if vehicles are evenly spaced, and ``excess_wait_seconds`` is what uneven spacing adds to that.
+    if vehicles are evenly spaced, and ``excess_wait_seconds`` is what uneven spacing adds to that. Nobody waits out a
+    pause of more than ``max_headway``, so those are counted apart as ``service_gaps``, with the longest of them.
     """
-    headway = F.col("seconds")
+    seconds = F.col("seconds").cast("double")
+    headway, gap = F.when(seconds <= max_headway, seconds), F.when(seconds > max_headway, seconds)
     expected_wait = F.sum(headway * headway) / (2 * F.sum(headway))
     return (
-        with_time_buckets(with_previous(gate_passages(pings, decimals), [], max_headway, key=_GATE))
-        .where(headway.isNotNull())
+        with_time_buckets(_intervals(_final_departures(events)))
         .groupBy(*STATS_KEY)
         .agg(
-            F.count("*").alias("headways"),
+            F.count(headway).alias("headways"),
             F.avg(headway).alias("mean_headway_seconds"),
             F.max(headway).alias("max_headway_seconds"),
             expected_wait.alias("expected_wait_seconds"),
             (expected_wait - F.avg(headway) / 2).alias("excess_wait_seconds"),
+            F.count(gap).alias("service_gaps"),
+            F.max(gap).alias("longest_gap_seconds"),
         )
     )

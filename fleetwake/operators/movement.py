@@ -22,7 +22,7 @@ from fleetwake.operators.aggregate import (
     with_grid_cell,
     with_time_buckets,
 )
-from fleetwake.operators.timeline import spells, with_previous
+from fleetwake.operators.timeline import along_slice, linked_slices, spells, with_previous
 
 # Two pings further apart in time say nothing about the way between them.
 MAX_LEG_SECONDS = 300
@@ -36,6 +36,10 @@ STANDING_METRES_PER_SECOND = 0.5
 # A shorter step between two pings may be the scatter of a parked vehicle.
 MIN_DRIVEN_M = 30.0
 
+# A vehicle that stays this long within a box of this diagonal is parked, not held up.
+PARKED_SECONDS = 600
+PARKED_DIAGONAL_M = 75.0
+
 POSITION = ("latitude", "longitude")
 
 
@@ -62,30 +66,47 @@ def vehicle_runs(pings: DataFrame, max_gap: int = MAX_SILENCE_SECONDS) -> DataFr
     return runs.withColumnsRenamed({"started": "run_start", "ended": "run_end", "distinct_values": "brigades"})
 
 
-def parked_episodes(pings: DataFrame, min_seconds: int = 600, max_gap: int = MAX_SILENCE_SECONDS) -> DataFrame:
+def parked_episodes(
+    pings: DataFrame, min_seconds: int = PARKED_SECONDS, max_gap: int = MAX_SILENCE_SECONDS
+) -> DataFrame:
     """The spells of at least ``min_seconds`` in which a vehicle kept reporting from one map cell."""
     episodes = spells(with_grid_cell(plausible_pings(pings)), CELL, max_gap, min_seconds)
     return episodes.withColumnsRenamed({"started": "parked_from", "ended": "parked_until"})
 
 
-def line_legs(
-    pings: DataFrame, max_gap: int = MAX_LEG_SECONDS, max_kmh: float = MAX_KMH, carry: Sequence[str] = ()
-) -> DataFrame:
+def _legs_on_a_line(steps: DataFrame, max_kmh: float) -> DataFrame:
+    on_line = steps.where(F.col("line_number") == F.col("previous.line_number"))
+    return on_line.withColumn("metres", metres_from_previous()).where(_is_drivable(max_kmh))
+
+
+def line_legs(pings: DataFrame, max_gap: int = MAX_LEG_SECONDS, max_kmh: float = MAX_KMH) -> DataFrame:
     """The pings that a vehicle can have reached from its previous one on the same named line.
 
-    Each has that ping's position and ``carry`` columns as ``previous``, and the ``seconds`` and ``metres`` between.
+    Each has that ping's position as ``previous``, and the ``seconds`` and ``metres`` between.
     """
-    return (
-        with_previous(plausible_pings(pings), ["line_number", *POSITION, *carry], max_gap)
-        .where(F.col("line_number") == F.col("previous.line_number"))
-        .withColumn("metres", metres_from_previous())
-        .where(_is_drivable(max_kmh))
-    )
+    return _legs_on_a_line(with_previous(plausible_pings(pings), ["line_number", *POSITION], max_gap), max_kmh)
 
 
-def driven_legs(pings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def driven_legs(pings: DataFrame) -> DataFrame:
     """Those of ``line_legs`` on which the vehicle certainly moved."""
-    return line_legs(pings, carry=carry).where(F.col("metres") >= MIN_DRIVEN_M)
+    return line_legs(pings).where(F.col("metres") >= MIN_DRIVEN_M)
+
+
+def service_legs(pings: DataFrame) -> DataFrame:
+    """Those of ``line_legs`` that do not end in a parked episode. Crawling and short halts stay.
+
+    An episode is any ``PARKED_SECONDS`` whose pings span at least four fifths of that time and fit a small box. Unlike
+    a map cell, the box has no border across which GPS scatter could make a vehicle seem to move.
+    """
+    second = F.unix_seconds("signal_timestamp")
+    in_time = along_slice().orderBy(second)
+    behind, ahead = in_time.rangeBetween(-PARKED_SECONDS, 0), in_time.rangeBetween(0, PARKED_SECONDS)
+    corners = (extreme(name).over(behind) for extreme in (F.min, F.max) for name in POSITION)
+    spanned = second - F.min(second).over(behind)
+    has_stood = (spanned >= 0.8 * PARKED_SECONDS) & (distance_m(*corners) <= PARKED_DIAGONAL_M)
+    steps = linked_slices(plausible_pings(pings), ["line_number", *POSITION], MAX_LEG_SECONDS, margin=PARKED_SECONDS)
+    judged = steps.withColumn("has_stood", has_stood).withColumn("parked", F.bool_or("has_stood").over(ahead))
+    return _legs_on_a_line(judged.where(~F.col("borrowed") & ~F.col("parked")), MAX_KMH)
 
 
 def line_hour_speed(pings: DataFrame, max_gap: int = MAX_LEG_SECONDS, max_kmh: float = MAX_KMH) -> DataFrame:
@@ -135,19 +156,20 @@ def daily_usage(
 def congestion(pings: DataFrame, decimals: int = 2, min_legs: int = 10) -> DataFrame:
     """The speed driven per coarse cell and hour of the day, against the speed in that cell's fastest hour.
 
-    ``delay_share`` is the part of the driving time that the fastest hour's speed would have saved. Only an hour with
-    ``min_legs`` legs can be the fastest; a cell without one has no ``free_flow_kmh``. A leg counts where it ends.
+    All time in service counts, also at a crawl or a standstill; only parked vehicles are left out. ``delay_share`` is
+    the part of that time which the fastest hour's speed would have saved. Only an hour with ``min_legs`` legs can be
+    the fastest; a cell without one has no ``free_flow_kmh``. A leg counts where it ends.
     """
     speed, free_flow = F.col("speed_kmh"), F.col("free_flow_kmh")
     return (
-        with_grid_cell(with_time_buckets(driven_legs(pings)), decimals)
+        with_grid_cell(with_time_buckets(service_legs(pings)), decimals)
         .groupBy(*HEATMAP_KEY)
         .agg(
             F.count("*").alias("legs"),
             (F.sum("metres") / F.sum("seconds") * KMH_PER_METRE_SECOND).alias("speed_kmh"),
         )
         .withColumn("free_flow_kmh", F.max(F.when(F.col("legs") >= min_legs, speed)).over(Window.partitionBy(*CELL)))
-        .withColumn("delay_share", 1 - F.least(speed, free_flow) / free_flow)
+        .withColumn("delay_share", 1 - F.try_divide(F.least(speed, free_flow), free_flow))
     )
 
 

@@ -1,71 +1,123 @@
-"""Threading a line's weighted map cells into paths. This is the small sequential step of route recovery."""
+"""Threading weighted map cells into paths. These are the small sequential steps of route recovery."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from heapq import heappop, heappush
+from itertools import chain, product
 
 import numpy as np
 
+# For the number of a point, the numbers of the points near it and their distances.
+Neighbours = Callable[[int], tuple[np.ndarray, np.ndarray]]
 
-def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(points - point, axis=1)
 
+def _neighbours(points: np.ndarray, reach: float) -> Neighbours:
+    """A search for the points within ``reach`` that looks only into the adjacent cubes of a grid."""
+    cubes = list(map(tuple, np.floor(points / reach).astype(int).tolist()))
+    members, around = defaultdict(list), {}
+    for number, cube in enumerate(cubes):
+        members[cube].append(number)
 
-def gather_waypoints(points: np.ndarray, weights: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """The centres of discs laid around the heaviest points first, and the weight within ``radius`` of each.
+    def search(number: int) -> tuple[np.ndarray, np.ndarray]:
+        cube = cubes[number]
+        if cube not in around:
+            adjacent = product(*((index - 1, index, index + 1) for index in cube))
+            around[cube] = np.fromiter(chain.from_iterable(members.get(other, ()) for other in adjacent), int)
+        metres = np.linalg.norm(points[around[cube]] - points[number], axis=1)
+        return around[cube][metres <= reach], metres[metres <= reach]
+
+    return search
+
+
+def gather_waypoints(points: np.ndarray, weights: np.ndarray, radius: float) -> Iterator[tuple[int, np.ndarray, int]]:
+    """Lay discs around the heaviest points first. Yield each one's seed, centre and the weight within ``radius``.
 
     Starting with the heaviest puts a waypoint right on every stop.
     """
-    free = np.ones(len(points), dtype=bool)
-    centres, nearby = [], []
-    for seed in np.argsort(-weights, kind="stable"):
+    free, near = np.ones(len(points), dtype=bool), _neighbours(points, radius)
+    for seed in np.argsort(-weights, kind="stable").tolist():
         if free[seed]:
-            disc = _distances(points, points[seed]) <= radius
-            centres.append(np.average(points[disc & free], axis=0, weights=weights[disc & free]))
-            nearby.append(weights[disc].sum())
-            free &= ~disc
-    return np.array(centres), np.array(nearby)
+            disc, _ = near(seed)
+            taken = disc[free[disc]]
+            free[disc] = False
+            yield seed, weights[taken] @ points[taken] / weights[taken].sum(), weights[disc].sum()
 
 
-def _spanning_tree(
-    points: np.ndarray, weights: np.ndarray, root: int, max_link: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Prim's tree over the points that short links reach: each one's parent, and its path length or -1.
+def _spanning_tree(near: Neighbours, weights: np.ndarray, root: int) -> tuple[dict[int, int], dict[int, float]]:
+    """Prim's tree over the points that short links reach: each one's parent, and the length of its path.
 
     Links to heavy points are cheaper, so that the tree runs through a stop on a sharp corner, not past it.
     """
-    parent = np.full(len(points), root)
-    depth = np.full(len(points), -1.0)
-    cost = np.full(len(points), np.inf)
-    newest, depth[root] = root, 0.0
-    while True:
-        metres = _distances(points, points[newest])
-        offered = np.where(metres <= max_link, metres / np.sqrt(weights + weights[newest]), np.inf)
-        cheaper = (depth < 0) & (offered < cost)
-        cost[cheaper], parent[cheaper], cost[newest] = offered[cheaper], newest, np.inf
-        newest = cost.argmin()
-        if np.isinf(cost[newest]):
-            return parent, depth
-        depth[newest] = depth[parent[newest]] + np.linalg.norm(points[newest] - points[parent[newest]])
-
-
-def trace_paths(
-    points: np.ndarray, weights: np.ndarray, max_link: float, min_length: float
+    parent, depth, offers = {}, {}, [(0.0, root, root, 0.0)]
+    while offers:
+        _, point, source, link = heappop(offers)
+        if point not in parent:
+            parent[point], depth[point] = source, depth.get(source, 0.0) + link
+            others, metres = near(point)
+            costs = metres / np.sqrt(weights[others] + weights[point])
+            for cost, other, length in zip(costs.tolist(), others.tolist(), metres.tolist()):
+                if other not in parent:
+                    heappush(offers, (cost, other, point, length))
+    return parent, depth
+
+
+def _way_round(parent: dict[int, int], depth: dict[int, float], first: int, second: int, limit: float) -> float:
+    """The distance between two points along the tree, or some distance of at least ``limit``."""
+    total = depth[first] + depth[second]
+    while first != second and total - depth[first] - depth[second] < limit:
+        first, second = (parent[first], second) if depth[first] > depth[second] else (parent[second], first)
+    return total - depth[first] - depth[second]
+
+
+def _trace_piece(
+    near: Neighbours, weights: np.ndarray, parent: dict[int, int], depth: dict[int, float], min_length: float
 ) -> Iterator[list[int]]:
+    root = min(depth, key=depth.get)
+    visited, paths = {root}, []
+    for tip in sorted(depth, key=depth.get, reverse=True):
+        path = [tip]
+        while path[-1] not in visited:
+            visited.add(path[-1])
+            path.append(parent[path[-1]])
+        if depth[tip] - depth[path[-1]] >= min_length:
+            paths.append(path[::-1])
+
+    # A tree lacks one link of every circuit. It shows as an end right beside a point that is far away along the tree.
+    traced, closed = set(chain.from_iterable(paths)), set()
+
+    def closing_point(end: int, max_gap: float) -> list[int]:
+        others, metres = near(end)
+        for gap, other in sorted(zip(metres.tolist(), others.tolist())):
+            far = max(2 * min_length, 10 * gap)
+            if end not in closed and gap <= max_gap and other in traced:
+                if _way_round(parent, depth, end, other, far) >= far:
+                    closed.update(others.tolist())
+                    return [other]
+        return []
+
+    for path in paths:
+        max_gap = 2 * np.diff([depth[point] for point in path]).max()
+        path = path + closing_point(path[-1], max_gap)
+        if path[-1] in path[:-1] and path[0] == root and depth[path[-1]] < min_length:
+            ring = path[path.index(path[-1]) : -1]
+            start = int(np.argmax(weights[ring]))
+            yield ring[start:] + ring[: start + 1]
+        else:
+            yield (closing_point(root, max_gap) if path[0] == root else []) + path
+
+
+def trace_paths(points: np.ndarray, weights: np.ndarray, max_link: float, min_length: float) -> Iterator[list[int]]:
     """Each connected piece's longest path from end to end, then its side branches of at least ``min_length``.
 
-    A branch starts on the path that it leaves. Shorter spurs are GPS scatter and are dropped.
+    A branch starts on the path that it leaves, and ends on one that it rejoins. Shorter spurs are GPS scatter and are
+    dropped. A circular path starts and ends with its heaviest point. The work grows in step with the points.
     """
-    waiting = np.ones(len(points), dtype=bool)
-    while waiting.any():
-        _, depth = _spanning_tree(points, weights, waiting.argmax(), max_link)
-        end = depth.argmax()
-        parent, depth = _spanning_tree(points, weights, end, max_link)
-        waiting[end] = False
-        for tip in np.argsort(-depth, kind="stable")[: np.count_nonzero(depth >= 0)]:
-            path = [tip]
-            while waiting[path[-1]]:
-                waiting[path[-1]] = False
-                path.append(parent[path[-1]])
-            if depth[tip] - depth[path[-1]] >= min_length:
-                yield path[::-1]
+    near, waiting = _neighbours(points, max_link), np.ones(len(points), dtype=bool)
+    for start in range(len(points)):
+        if waiting[start]:
+            _, depth = _spanning_tree(near, weights, start)
+            waiting[list(depth)] = False
+            tree = _spanning_tree(near, weights, max(depth, key=depth.get))
+            yield from _trace_piece(near, weights, *tree, min_length)

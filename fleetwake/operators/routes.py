@@ -1,14 +1,16 @@
 """Recovering each line's usual route and stops from its vehicles' noisy tracks.
 
 One journey reports too rarely to show the way, but many journeys together paint the street. Spark reduces a
-line's pings to small weighted cells; those are threaded into paths; and a stop shows where pings pile up along a
-path, because vehicles report at a steady rate and spend longer there.
+line's pings to small weighted cells, and those, tile by tile, to a waypoint every few dozen metres. Only a line's
+waypoints meet in one task, to be threaded into paths. A stop shows where pings pile up along a path, because vehicles
+report at a steady rate and spend longer there.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.geo import space_point
 from fleetwake.operators import route_trace
 from fleetwake.operators.aggregate import with_cell_index
+from fleetwake.operators.cubes import cube_of, with_cubes_near
 from fleetwake.operators.joins import join_totals, keep_parallel
 from fleetwake.operators.movement import POSITION, driven_legs
 from fleetwake.sources.scratch import materialize
@@ -23,25 +26,27 @@ from fleetwake.sources.scratch import materialize
 # The tracing travels inside the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(route_trace)
 
-# Cells start about 11 m tall. A line with more than the limit gets coarser ones, by the first of these shifts
-# that is enough; after the last, the whole globe has fewer.
+# Cells are about 11 m tall.
 _CELL_DECIMALS = 4
-_CELL_HEIGHT_M = 11.1
-MAX_CELLS_PER_LINE = 5_000
-_COARSENING_SHIFTS = [0, 1, 2, 3, 5, 8, 12, 16]
+
+# A tile also sees the cells this many waypoint radii around it, so that it agrees with its neighbours at the border.
+_TILE = ("line_number", "cube")
+_TILE_SIDE_M = 2_000.0
+_TILE_MARGIN_RADII = 4
 
 # A cell with less than this share of a typical cell's pings is a diversion or an error, not the usual route.
 _USUAL_SHARE = 0.05
 
-_PATHS = "line_number string, branch int, point_order int, x double, y double, z double, distance_m double, pings long"
+_WAYPOINTS = "line_number string, x double, y double, z double, pings long"
+_PATHS = f"{_WAYPOINTS}, branch int, point_order int, distance_m double, loop_m double"
 
 
 def _driven_cells(pings: DataFrame) -> DataFrame:
-    """Per line and small cell, the ``pings`` at which a vehicle had just driven and the sums of their points."""
+    """Per line and small cell, the ``pings`` at which a vehicle had just driven and their mean point in space."""
     arrivals = with_cell_index(driven_legs(pings), _CELL_DECIMALS)
     key, point = ("line_number", "row", "column"), space_point()
     cells = arrivals.groupBy(*key).agg(F.count("*").alias("pings"), *(F.avg(name).alias(name) for name in POSITION))
-    return cells.select(*key, "pings", *((point[axis] * F.col("pings")).alias(axis) for axis in "xyz"))
+    return cells.select(*key, "pings", *(point[axis].alias(axis) for axis in "xyz"))
 
 
 def _usual_cells(cells: DataFrame) -> DataFrame:
@@ -51,33 +56,36 @@ def _usual_cells(cells: DataFrame) -> DataFrame:
     return join_totals(cells, typical, "line_number").where(pings >= _USUAL_SHARE * F.col("typical")).drop("typical")
 
 
-def _coarsened(cells: DataFrame, max_cells: int) -> DataFrame:
-    """Merge each line's cells, keeping all their weight, until it has at most ``max_cells``."""
-    coarse = [F.call_function("shiftright", F.col(name), F.col("shift")) for name in ("row", "column")]
-    shifts = (
-        cells.withColumn("shift", F.explode(F.lit(_COARSENING_SHIFTS)))
-        .groupBy("line_number", "shift")
-        .agg(F.count_distinct(*coarse).alias("cells"))
-        .where((F.col("cells") <= max_cells) | (F.col("shift") == _COARSENING_SHIFTS[-1]))
-        .groupBy("line_number")
-        .agg(F.min("shift").alias("shift"))
-    )
-    return (
-        join_totals(cells, shifts, "line_number")
-        .groupBy("line_number", "shift", coarse[0].alias("row"), coarse[1].alias("column"))
-        .agg(*(F.sum(name).alias(name) for name in ("pings", *"xyz")))
-    )
+def _waypoints(cells: DataFrame, radius_m: float) -> DataFrame:
+    """Each line's cells reduced to waypoints, with the ``pings`` within ``radius_m`` of each."""
+
+    def gather(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("row", "ascending"), ("column", "ascending")])
+        points = np.column_stack([tile[axis] for axis in "xyz"])
+        seeds, centres, nearby = zip(*route_trace.gather_waypoints(points, tile["pings"].to_numpy(), radius_m))
+        line, is_own = tile.select(["line_number", "is_own"]).take(list(seeds)).columns
+        place = dict(zip("xyz", np.transpose(centres)))
+        return pa.table({"line_number": line, **place, "pings": nearby, "is_own": is_own})
+
+    point = F.struct(*"xyz")
+    tiled = with_cubes_near(cells, point, _TILE_MARGIN_RADII * radius_m, _TILE_SIDE_M)
+    tiled = keep_parallel(tiled.withColumn("is_own", F.col("cube") == cube_of(point, _TILE_SIDE_M)), *_TILE)
+    return tiled.groupBy(*_TILE).applyInArrow(gather, f"{_WAYPOINTS}, is_own boolean").where("is_own").drop("is_own")
 
 
 def _is_stop() -> Column:
-    """An end of the main branch, or a local peak with twice the usual pings and more than chance would give."""
+    """An end of the main branch, or a local peak with twice the usual pings and more than chance would give.
+
+    The last waypoint of a loop only repeats the first.
+    """
     along = Window.partitionBy("line_number", "branch").orderBy("point_order")
     pings = F.col("pings")
     before, after = F.lag(pings).over(along), F.lead(pings).over(along)
     usual = F.percentile(pings, 0.5).over(along.rowsBetween(-15, 15))
     is_terminus = (F.col("branch") == 0) & (before.isNull() | after.isNull())
     is_peak = (pings > F.zeroifnull(before)) & (pings >= F.zeroifnull(after))
-    return is_terminus | (is_peak & (pings >= F.greatest(2 * usual, usual + 4 * F.sqrt(usual))))
+    stands_out = pings >= F.greatest(2 * usual, usual + 4 * F.sqrt(usual))
+    return (is_terminus | (is_peak & stands_out)) & (F.col("loop_m").isNull() | after.isNotNull())
 
 
 def route_shapes(
@@ -86,33 +94,31 @@ def route_shapes(
     max_link_m: float = 300.0,
     min_branch_m: float = 400.0,
     min_pings: int = 2,
-    max_cells: int = MAX_CELLS_PER_LINE,
 ) -> DataFrame:
     """Each line's route as waypoints to be joined in ``point_order``, with ``is_stop`` where vehicles wait.
 
     ``branch`` 0 is the most used path; further ones are side branches or separate pieces. ``distance_m`` runs
     along the branch, and ``pings`` counts those within ``radius_m`` of the waypoint. Depots do not show, because
-    only pings after a drive count. A line with too few pings to trace has no rows.
+    only pings after a drive count. A line with too few pings to trace has no rows. A circular branch ends where it
+    began, and has its length as ``loop_m``, which is null on others.
     """
 
-    def trace(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(["row", "column"])
-        line, weights = cells["line_number"].iloc[0], cells["pings"].to_numpy()
-        centres = cells[list("xyz")].to_numpy() / weights[:, None]
-        points, nearby = route_trace.gather_waypoints(centres, weights, radius_m)
-        points, nearby = points[nearby >= min_pings], nearby[nearby >= min_pings]
-        cell_height = _CELL_HEIGHT_M * 2 ** int(cells["shift"].iloc[0])
-        paths = route_trace.trace_paths(points, nearby, max(max_link_m, 3 * cell_height), min_branch_m)
+    def trace(waypoints: pd.DataFrame) -> pd.DataFrame:
+        waypoints = waypoints.sort_values(list("xyz"))
+        line = waypoints["line_number"].iloc[0]
+        points, nearby = waypoints[list("xyz")].to_numpy(), waypoints["pings"].to_numpy()
+        paths = route_trace.trace_paths(points, nearby, max_link_m, min_branch_m)
 
         rows = []
         for branch, path in enumerate(sorted(paths, key=lambda path: -nearby[path].sum())):
             along = np.r_[0, np.linalg.norm(np.diff(points[path], axis=0), axis=1).cumsum()]
-            rows += [(line, branch, n + 1, *points[i], along[n], nearby[i]) for n, i in enumerate(path)]
+            loop = along[-1] if path[0] == path[-1] else None
+            rows += [(line, *points[i], nearby[i], branch, n + 1, along[n], loop) for n, i in enumerate(path)]
         return pd.DataFrame(rows)
 
-    cells = _coarsened(_usual_cells(materialize(_driven_cells(pings), "driven-cells")), max_cells)
+    cells = _usual_cells(materialize(_driven_cells(pings), "driven-cells"))
     return (
-        keep_parallel(cells, "line_number")
+        keep_parallel(_waypoints(cells, radius_m).where(F.col("pings") >= min_pings), "line_number")
         .groupBy("line_number")
         .applyInPandas(trace, _PATHS)
         .select(
@@ -124,5 +130,6 @@ def route_shapes(
             "distance_m",
             "pings",
             _is_stop().alias("is_stop"),
+            "loop_m",
         )
     )

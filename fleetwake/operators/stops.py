@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.counting import quantile_columns, quantiles
 from fleetwake.functions.geo import KMH_PER_METRE_SECOND, chord_between, space_point
-from fleetwake.functions.times import MICROS_PER_SECOND, MINUTE, hour_of
+from fleetwake.functions.times import MICROS_PER_SECOND, MINUTE, hour_of, seconds_between
 from fleetwake.operators.aggregate import with_cell_index
 from fleetwake.operators.joins import join_totals
 from fleetwake.operators.movement import MAX_KMH, MAX_LEG_SECONDS
-from fleetwake.operators.timeline import along_slice, with_previous
+from fleetwake.operators.timeline import along_slice, linked_slices, with_previous
 from fleetwake.schemas import PING_KEY
 
 _BRANCH = ("line_number", "branch")
@@ -34,7 +34,7 @@ def match_to_routes(pings: DataFrame, routes: DataFrame, reach: int = 2) -> Data
     """The pings at most ``reach`` patches from a waypoint of their line, with its ``branch`` and their ``along_m``.
 
     ``routes`` is a result of ``route_shapes``. Each patch near a route is told its nearest waypoint beforehand, so a
-    ping needs one lookup and no search.
+    ping needs one lookup and no search. On a circular branch, a ping also has the length of that as ``loop_m``.
     """
     place, nearest, north, east = F.col("place"), F.col("nearest"), F.col("north"), F.col("east")
     along = Window.partitionBy(*_BRANCH).orderBy("point_order")
@@ -42,6 +42,7 @@ def match_to_routes(pings: DataFrame, routes: DataFrame, reach: int = 2) -> Data
     span = chord_between(behind, ahead)
     heading = F.struct(*(F.try_divide(ahead[axis] - behind[axis], span).alias(axis) for axis in "xyz"))
     steps = F.explode(F.lit(list(range(-reach, reach + 1))))
+    offer = F.struct(north * north + east * east, "branch", "distance_m", "loop_m", place, "heading")
     patches = (
         _with_patch(routes)
         .withColumn("place", space_point())
@@ -50,45 +51,61 @@ def match_to_routes(pings: DataFrame, routes: DataFrame, reach: int = 2) -> Data
         .withColumn("north", steps)
         .withColumn("east", steps)
         .groupBy("line_number", (F.col("row") + north).alias("row"), (F.col("column") + east).alias("column"))
-        .agg(F.min(F.struct(north * north + east * east, "branch", "distance_m", place, "heading")).alias("nearest"))
+        .agg(F.min(offer).alias("nearest"))
     )
     beyond = sum((F.col("point")[axis] - nearest["place"][axis]) * nearest["heading"][axis] for axis in "xyz")
     return (
         join_totals(_with_patch(pings), patches, *_PATCH, "line_number")
         .withColumn("point", space_point())
-        .select(*PING_KEY, "line_number", "nearest.branch", (nearest["distance_m"] + beyond).alias("along_m"))
+        .withColumn("along_m", nearest["distance_m"] + beyond)
+        .select(*PING_KEY, "line_number", "nearest.branch", "along_m", "nearest.loop_m")
     )
 
 
 def _stop_edges(routes: DataFrame, radius_m: float) -> DataFrame:
     """Per ``stretch`` of a branch, the ``edges`` of stops in it.
 
-    ``side`` is -1 before a stop and 1 after it. ``open_m`` is the length of the road from there to the next edge.
+    ``side`` is -1 before a stop and 1 after it. The road from there leads to ``next_stop``, whose edge is ``open_m``
+    away. The stops of a loop are listed for the lap before and the lap after too, for the legs across its start.
     """
-    along, side, stop_m = Window.partitionBy(*_BRANCH).orderBy("point_order"), F.col("side"), F.col("distance_m")
-    neighbours = {"lower_m": F.lag(stop_m).over(along), "higher_m": F.lead(stop_m).over(along)}
-    spacing = F.when(side > 0, F.col("higher_m") - stop_m).otherwise(stop_m - F.col("lower_m"))
+    along, side, stop_m = Window.partitionBy(*_BRANCH).orderBy("distance_m"), F.col("side"), F.col("distance_m")
+    stop = F.struct("stop_number", stop_m)
+    neighbour = F.when(side > 0, F.col("higher")).otherwise(F.col("lower"))
+    laps = F.when(F.col("loop_m").isNull(), F.lit([0])).otherwise(F.lit([-1, 0, 1]))
+    edge = F.struct(
+        "stop_number",
+        side,
+        "edge_m",
+        neighbour["stop_number"].alias("next_stop"),
+        (F.abs(neighbour["distance_m"] - stop_m) - 2 * radius_m).alias("open_m"),
+    )
     return (
         routes.where("is_stop")
-        .withColumns({"stop_number": F.row_number().over(along), **neighbours})
+        .withColumn("stop_number", F.row_number().over(along))
+        .withColumn("lap", F.explode(laps))
+        .withColumn("distance_m", stop_m + F.col("lap") * F.zeroifnull("loop_m"))
+        .withColumns({"lower": F.lag(stop).over(along), "higher": F.lead(stop).over(along)})
         .withColumn("side", F.explode(F.lit([-1, 1])))
-        .withColumns({"edge_m": stop_m + side * radius_m, "open_m": spacing - 2 * radius_m})
+        .withColumn("edge_m", stop_m + side * radius_m)
         .groupBy(*_BRANCH, F.floor(F.col("edge_m") / _STRETCH_M).alias("stretch"))
-        .agg(F.collect_list(F.struct("stop_number", "side", "edge_m", "open_m")).alias("edges"))
+        .agg(F.collect_list(edge).alias("edges"))
     )
 
 
-def _on_same_branch(steps: DataFrame) -> DataFrame:
-    same_line, same_branch = (F.col(name) == F.col("previous")[name] for name in _BRANCH)
-    return steps.where(F.col("seconds").isNotNull() & same_line & same_branch)
+def _is_same_branch(other: Column) -> Column:
+    same_line, same_branch = (F.col(name) == other[name] for name in _BRANCH)
+    return same_line & same_branch
 
 
 def _legs(matched: DataFrame) -> DataFrame:
     """The drivable steps along a branch, with their mean ``speed`` and the ``cruise`` speed seen around them."""
-    speed = F.col("speed")
+    speed, start, end, loop = F.col("speed"), F.col("previous.along_m"), F.col("along_m"), F.col("loop_m")
+    # On a loop the vehicle took the shorter way round, which may have begun in another lap.
+    laps_m = F.zeroifnull(F.round((end - start) / loop) * loop)
     return (
-        _on_same_branch(with_previous(matched, [*_BRANCH, "along_m"], MAX_LEG_SECONDS))
-        .withColumns({"start_m": F.col("previous.along_m"), "end_m": F.col("along_m")})
+        with_previous(matched, [*_BRANCH, "along_m"], MAX_LEG_SECONDS)
+        .where(_is_same_branch(F.col("previous")))
+        .withColumns({"start_m": start + laps_m, "end_m": end})
         .withColumn("speed", F.try_divide(F.abs(F.col("end_m") - F.col("start_m")), "seconds"))
         .where((speed > 0) & (speed * KMH_PER_METRE_SECOND <= MAX_KMH))
         .withColumn("cruise", F.greatest(speed, F.lag(speed).over(along_slice()), F.lead(speed).over(along_slice())))
@@ -114,7 +131,8 @@ def stop_events(pings: DataFrame, routes: DataFrame, radius_m: float = 30.0) ->
     """Each ``arrival`` at and ``departure`` from a stop, with its ``event_time``.
 
     A branch's stops are numbered from 1, and an ``outbound`` vehicle drives towards the higher numbers. A vehicle is
-    at a stop while it is within ``radius_m`` of it, so the scatter of a waiting vehicle causes no events.
+    at a stop while it is within ``radius_m`` of it, so the scatter of a waiting vehicle causes no events. A departure
+    has the ``next_stop`` on its way, if there is one.
     """
     start, end, edge = F.col("start_m"), F.col("end_m"), F.col("edge_m")
     stretches = F.sequence(F.floor(start / _STRETCH_M), F.floor(end / _STRETCH_M))
@@ -132,24 +150,35 @@ def stop_events(pings: DataFrame, routes: DataFrame, radius_m: float = 30.0) ->
             "stop_number",
             F.when(F.col("departs"), "departure").otherwise("arrival").alias("event"),
             (end > start).alias("outbound"),
+            F.when(F.col("departs"), F.col("next_stop")).alias("next_stop"),
         )
     )
 
 
 def travel_times(events: DataFrame, max_seconds: int = 30 * MINUTE) -> DataFrame:
-    """The time from leaving a stop to reaching the next, per hour of the day in which the ride ends.
+    """The time from leaving a stop to reaching the next, per hour of the day in which the ride begins.
 
-    The median is what a timetable should allow, and the higher percentiles show how unreliable the section is. A
-    vehicle that needs more than ``max_seconds`` has left service.
+    The median is what a timetable should allow, and the higher percentiles and ``max_seconds`` show how unreliable the
+    section is. A vehicle that turned back, or was not seen to arrive within the limit, has no time and is counted
+    among the ``unfinished_rides``.
     """
-    timed = events.withColumnRenamed("event_time", "signal_timestamp")
-    from_stop, to_stop = F.col("previous.stop_number"), F.col("stop_number")
-    rides = (
-        _on_same_branch(with_previous(timed, [*_BRANCH, "stop_number", "event"], max_seconds))
-        .where((F.col("previous.event") == "departure") & (F.col("event") == "arrival"))
-        .where(F.abs(to_stop - from_stop) == 1)
-        .withColumns({"from_stop": from_stop, "to_stop": to_stop, "hour_of_day": hour_of("signal_timestamp")})
-        .groupBy(*_BRANCH, "from_stop", "to_stop", "hour_of_day")
-        .agg(F.count("*").alias("rides"), quantiles("seconds").alias("quantiles"))
+    timed = linked_slices(events.withColumnRenamed("event_time", "signal_timestamp"), [], within=0, margin=max_seconds)
+    following = F.lead(F.struct(*_BRANCH, "stop_number", "event", "signal_timestamp")).over(along_slice())
+    after, to_stop = F.col("after"), F.col("next_stop")
+    seconds = seconds_between("signal_timestamp", after["signal_timestamp"])
+    arrives = (after["event"] == "arrival") & (after["stop_number"] == to_stop) & (seconds <= max_seconds)
+    ride = F.when(arrives & _is_same_branch(after), seconds)
+    return (
+        timed.withColumn("after", following)
+        .where(~F.col("borrowed") & to_stop.isNotNull())
+        .withColumns({"from_stop": F.col("stop_number"), "to_stop": to_stop})
+        .groupBy(*_BRANCH, "from_stop", "to_stop", hour_of("signal_timestamp").alias("hour_of_day"))
+        .agg(
+            F.count(ride).alias("rides"),
+            F.count_if(ride.isNull()).alias("unfinished_rides"),
+            F.max(ride).alias("max_seconds"),
+            quantiles(ride).alias("quantiles"),
+        )
+        .select("*", *quantile_columns("quantiles", "seconds"))
+        .drop("quantiles")
     )
-    return rides.select("*", *quantile_columns("quantiles", "seconds")).drop("quantiles")

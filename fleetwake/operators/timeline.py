@@ -26,20 +26,24 @@ def along_slice(key: Sequence[str] = VEHICLE) -> WindowSpec:
     return Window.partitionBy(*key, "slice").orderBy("signal_timestamp")
 
 
-def linked_slices(pings: DataFrame, columns: Sequence[str], within: int, key: Sequence[str] = VEHICLE) -> DataFrame:
+def linked_slices(
+    pings: DataFrame, columns: Sequence[str], within: int, key: Sequence[str] = VEHICLE, margin: int = 0
+) -> DataFrame:
     """The pings that have a key, each with its ``slice`` and a link to the ping before it.
 
     ``previous`` is a struct of that ping's ``columns`` and ``seconds`` the time since. If no ping is at most
     ``within`` seconds older, ``seconds`` is null and ``previous`` means nothing. A ping as close to a later slice is
-    repeated in it, with ``borrowed`` true.
+    repeated in it, with ``borrowed`` true. For rules that look both ways, a slice also borrows the pings of ``margin``
+    seconds on either side.
     """
     own = period_of("signal_timestamp", SLICE_SECONDS)
-    last = F.floor((F.unix_seconds("signal_timestamp") + within) / SLICE_SECONDS)
+    reaches = (-margin, max(within, margin))
+    first, last = (F.floor((F.unix_seconds("signal_timestamp") + reach) / SLICE_SECONDS) for reach in reaches)
     seconds = seconds_between("previous.signal_timestamp", "signal_timestamp")
     for name in key:
         pings = pings.where(F.col(name).isNotNull())
     return (
-        pings.withColumn("slice", F.explode(F.sequence(own, last)))
+        pings.withColumn("slice", F.explode(F.sequence(first, last)))
         .withColumn("previous", F.lag(F.struct("signal_timestamp", *columns)).over(along_slice(key)))
         .withColumns({"seconds": F.when(seconds <= within, seconds), "borrowed": F.col("slice") != own})
     )

@@ -100,7 +100,7 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "concurrent_vehicles": lambda period: fleet.peak_concurrent_vehicles(period.pings()),
     "service_change": lambda period: fleet.line_service_change(period.history(), period.day),
     "line_speed": lambda period: movement.line_hour_speed(period.pings()),
-    "headways": lambda period: headways.line_headways(period.pings()),
+    "headways": lambda period: headways.line_headways(_stop_events(period)),
     "bunching": lambda period: bunching.vehicle_bunching(period.pings()),
     "vehicle_runs": lambda period: movement.vehicle_runs(period.pings()),
     "vehicle_usage": lambda period: movement.daily_usage(period.pings()),

@@ -22,7 +22,6 @@ _STEPS = f"""(
             lag(latitude) OVER track AS last_lat, lag(longitude) OVER track AS last_lon
         FROM {_TRACKED} {_TRACK})
     WHERE gap <= 300)"""
-_DRIVEN = f"(SELECT * FROM {_STEPS} WHERE line_number = last_line AND 3.6 * metres / gap <= 120 AND metres >= 30)"
 
 
 def _spells(source: str, same: str) -> str:
@@ -102,38 +101,28 @@ def congestion_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONGESTION_MAP_SQL = f"""
-WITH speeds AS (
+WITH boxes AS (
+    SELECT vehicle_id, signal_timestamp, second, second - min(second) OVER behind AS spanned,
+        min(latitude) OVER behind AS south, min(longitude) OVER behind AS west,
+        max(latitude) OVER behind AS north, max(longitude) OVER behind AS east
+    FROM (SELECT *, floor(epoch(signal_timestamp)) AS second FROM {_TRACKED})
+    WINDOW behind AS (PARTITION BY vehicle_id ORDER BY second RANGE 600 PRECEDING)
+), in_service AS (
+    SELECT vehicle_id, signal_timestamp FROM boxes
+    QUALIFY NOT bool_or(spanned >= 480 AND {sql.metres("south", "west", "north", "east")} <= 75)
+        OVER (PARTITION BY vehicle_id ORDER BY second RANGE BETWEEN CURRENT ROW AND 600 FOLLOWING)
+), speeds AS (
     SELECT {sql.snap("latitude", 2)} AS grid_lat, {sql.snap("longitude", 2)} AS grid_lon, hour_of_day,
         count(*) AS legs, 3.6 * sum(metres) / sum(gap) AS speed_kmh
-    FROM {_DRIVEN} GROUP BY 1, 2, 3
+    FROM {_STEPS} JOIN in_service USING (vehicle_id, signal_timestamp)
+    WHERE line_number = last_line AND 3.6 * metres / gap <= 120 GROUP BY 1, 2, 3
 ), fastest AS (
     SELECT grid_lat, grid_lon, max(speed_kmh) AS free_flow_kmh FROM speeds WHERE legs >= 10 GROUP BY ALL
 )
-SELECT *, CASE WHEN speed_kmh > free_flow_kmh THEN 0 ELSE 1 - speed_kmh / free_flow_kmh END AS delay_share
+SELECT *, 1 - least(speed_kmh, free_flow_kmh) / nullif(free_flow_kmh, 0) AS delay_share
 FROM speeds LEFT JOIN fastest USING (grid_lat, grid_lon)"""
 
 
-def line_headways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long passengers of each line wait in each dated hour, and how much of that uneven spacing causes."""
-    return headways.line_headways(load(spark, data_dir, "ping_history"))
-
-
-LINE_HEADWAYS_SQL = f"""
-WITH passages AS (
-    SELECT DISTINCT date, hour_of_day, line_number, floor(epoch(signal_timestamp)) AS second,
-        [{sql.snap("last_lat", 2)}, {sql.snap("last_lon", 2)}] AS origin,
-        [{sql.snap("latitude", 2)}, {sql.snap("longitude", 2)}] AS destination
-    FROM {_DRIVEN} WHERE origin <> destination
-), spaced AS (
-    SELECT *, second - lag(second) OVER (PARTITION BY line_number, origin, destination ORDER BY second) AS headway
-    FROM passages QUALIFY headway <= 3600
-)
-SELECT date, hour_of_day, line_number, count(*) AS headways, avg(headway) AS mean_headway_seconds,
-    max(headway) AS max_headway_seconds, sum(headway * headway) / 2 / sum(headway) AS expected_wait_seconds,
-    var_pop(headway) / 2 / avg(headway) AS excess_wait_seconds
-FROM spaced GROUP BY ALL"""
-
-
 def cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movements between coarse map cells per dated hour."""
     return movement.cell_flows(load(spark, data_dir, "ping_history"))
@@ -196,6 +185,11 @@ def stop_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.travel_times(stop_events(spark, data_dir))
 
 
+def line_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long passengers of each line wait in each dated hour, and how much of that uneven spacing causes."""
+    return headways.line_headways(stop_events(spark, data_dir))
+
+
 def gps_track_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impossible positions and jumps that were left out when the cleaned tracks were stored."""
     return clean_tracks(load(spark, data_dir, "ping_history"), scratch_lake(spark).clean_tracks)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
@@ -225,17 +225,24 @@ def ping_at(metres: Sequence[float], **fields: object) -> Ping:
     return Ping(lat=lat, lon=lon, **fields)
 
 
-def route_pings(journeys: int = 80, seed: int = 5) -> list[Ping]:
-    """Journeys in both directions along ``ROUTE_STOPS``, with scatter, wild positions and a depot."""
+def journey_pings(
+    stops: np.ndarray, vehicle: str, start: float, draw: np.random.Generator, wild_share: float = 0.0
+) -> Iterator[Ping]:
+    """One journey that begins ``start`` seconds after eight o'clock and halts at every stop, with GPS scatter."""
+    halts = np.repeat(stops, 2, axis=0)
+    metres = np.linalg.norm(np.diff(halts, axis=0), axis=1)
+    times = np.r_[0, np.where(metres > 0, metres / ROUTE_METRES_PER_SECOND, ROUTE_DWELL_SECONDS).cumsum()]
+    for second in range(draw.integers(20), int(times[-1]), 20):
+        place = [np.interp(second, times, halts[:, axis]) for axis in (0, 1)]
+        error = draw.normal(0, 5_000 if draw.random() < wild_share else 4, 2)
+        yield ping_at(place + error, vehicle=vehicle, time=at(plus=start + second))
+
+
+def route_pings(journeys: int = 80, seed: int = 5, stops: np.ndarray = ROUTE_STOPS) -> list[Ping]:
+    """Journeys in both directions along the stops, with scatter, wild positions and a depot."""
     draw, pings = np.random.default_rng(seed), []
     for journey in range(journeys):
-        halts = np.repeat(ROUTE_STOPS[:: -1 if journey % 2 else 1], 2, axis=0)
-        metres = np.linalg.norm(np.diff(halts, axis=0), axis=1)
-        times = np.r_[0, np.where(metres > 0, metres / ROUTE_METRES_PER_SECOND, ROUTE_DWELL_SECONDS).cumsum()]
-        for second in range(draw.integers(20), int(times[-1]), 20):
-            place = [np.interp(second, times, halts[:, axis]) for axis in (0, 1)]
-            error = draw.normal(0, 5_000 if draw.random() < 0.01 else 4, 2)
-            pings.append(ping_at(place + error, vehicle=f"bus{journey}", time=at(plus=30 * journey + second)))
+        pings += journey_pings(stops[:: -1 if journey % 2 else 1], f"bus{journey}", 30 * journey, draw, wild_share=0.01)
     pings += [ping_at(draw.normal(-700, 4, 2), vehicle="parked", time=at(plus=20 * n)) for n in range(500)]
     pings += [Ping(vehicle="lost", lat=lat, lon=lon, time=at(plus=n)) for n, (lat, lon) in enumerate(_IMPOSSIBLE)]
     return pings + [Ping(line=None), Ping(line="stray", vehicle="stray"), Ping(vehicle=None)]

@@ -20,7 +20,7 @@ DAY, NOW = ("--day", str(REPORTING_DAY)), ("--clock", CLOCK.isoformat())
 BRONZE_REPORTS = {"outages", "schema_drift", "duplicates", "clock_faults", "latency"}
 
 # The made-up feed lands in one load, and its vehicles are too few and erratic for depots or routes.
-EMPTY_REPORTS = {"outages", "depot_areas", "route_shapes", "stop_events", "travel_times"}
+EMPTY_REPORTS = {"outages", "depot_areas", "route_shapes", "stop_events", "travel_times", "headways"}
 
 
 @pytest.fixture(scope="module")

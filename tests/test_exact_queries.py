@@ -64,7 +64,6 @@ STATEMENTS = {
     tracks.line_hour_speed: tracks.LINE_HOUR_SPEED_SQL,
     tracks.vehicle_daily_usage: tracks.VEHICLE_DAILY_USAGE_SQL,
     tracks.congestion_map: tracks.CONGESTION_MAP_SQL,
-    tracks.line_headways: tracks.LINE_HEADWAYS_SQL,
     tracks.cell_flows: tracks.CELL_FLOWS_SQL,
     tracks.timelapse_positions: tracks.TIMELAPSE_POSITIONS_SQL,
     tracks.vehicle_bunching: tracks.VEHICLE_BUNCHING_SQL,

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwake.operators.headways import line_headways
 from fleetwake.operators.jumps import find_jumps
-from fleetwake.operators.movement import parked_episodes, vehicle_runs
+from fleetwake.operators.movement import congestion, daily_usage, parked_episodes, vehicle_runs
 from fleetwake.operators.routes import route_shapes
 from fleetwake.operators.stops import stop_events, travel_times
 from fleetwake.operators.timeline import SLICE_KEY, linked_slices
@@ -25,6 +26,7 @@ from tests.made_up import (
     ROUTE_STOPS,
     Ping,
     at,
+    journey_pings,
     metres_of,
     ping_at,
     ping_frame,
@@ -107,13 +109,27 @@ def test_a_known_route_and_its_stops_are_recovered_from_noisy_tracks(routes):
     assert min(np.linalg.norm(way - ROUTE_STOPS, axis=1).max() for way in (stops, stops[::-1])) < 20
 
 
-def test_a_line_with_too_many_cells_is_traced_whole_on_a_coarser_grid(spark):
-    shape = route_shapes(ping_frame(spark, route_pings()), max_cells=100).toPandas()
-    points = metres_of(shape.latitude, shape.longitude)
+def test_a_line_of_many_thousand_cells_and_a_loop_keep_all_their_stops_and_sections(spark):
+    long_stops = np.array([(1_500 * n, 700 * (n % 2)) for n in range(45)], dtype=float)
+    ring_stops = np.array([(0, 0), (600, 0), (1_200, 100), (1_200, 700), (600, 800), (0, 700), (0, 0)], dtype=float)
+    long_pings = route_pings(stops=long_stops)
+    ring_pings = [ping._replace(line="O", vehicle=f"O{ping.vehicle}") for ping in route_pings(stops=ring_stops)]
+    assert len({(round(ping.lat, 4), round(ping.lon, 4)) for ping in long_pings}) > 10_000
+
+    pings = ping_frame(spark, long_pings + ring_pings)
+    routes = materialize(route_shapes(pings), "routes")
+    shapes, rides = routes.toPandas(), travel_times(stop_events(pings, routes)).where("rides > 0").toPandas()
+    for line, stops, count in (("9", long_stops, 45), ("O", ring_stops, 6)):
+        shape, sections = shapes[shapes.line_number == line], rides[rides.line_number == line]
+        found = metres_of(shape.latitude, shape.longitude)[shape.is_stop]
+        metres = np.linalg.norm(np.diff(stops, axis=0), axis=1).sum()
 
-    assert len(shape) <= 100
-    assert metres_off_route(points).max() < 60
-    assert np.linalg.norm(points[:, None] - ROUTE_STOPS, axis=2).min(axis=0).max() < 100
+        assert set(shape.branch) == {0} and shape.loop_m.notna().all() == (line == "O")
+        assert shape.distance_m.max() == pytest.approx(metres, rel=0.03)
+        assert len(found) == count and np.linalg.norm(found[:, None] - stops, axis=2).min(axis=0).max() < 20
+        seconds = sections.groupby(["from_stop", "to_stop"]).p50_seconds.median()
+        assert len(seconds) == 2 * (len(stops) - 1)
+        assert seconds.sum() == pytest.approx((2 * metres - 60 * len(seconds)) / ROUTE_METRES_PER_SECOND, rel=0.03)
 
 
 def test_a_stop_that_no_ping_saw_is_timed_between_the_pings_around_it(spark, routes, stop_numbers):
@@ -145,3 +161,49 @@ def test_journeys_that_the_route_was_not_traced_from_give_the_true_travel_times(
             section = rides.loc[from_stop, to_stop]
             assert section.rides == arrivals.get(to_stop, 20)
             assert section.p50_seconds == pytest.approx((metres - 60) / ROUTE_METRES_PER_SECOND, rel=0.03)
+
+
+def test_a_ride_over_the_limit_is_counted_as_unfinished(spark, routes):
+    pings = ping_frame(spark, list(journey_pings(ROUTE_STOPS, "1", 0, np.random.default_rng(1))))
+    rides = travel_times(stop_events(pings, routes), max_seconds=30)
+    assert_rows(rides.select("rides", "unfinished_rides", "max_seconds"), [(0, 1, None)] * len(SECTION_METRES))
+
+
+def test_evenly_spaced_buses_cause_no_excess_wait_and_a_lone_bus_has_no_headway(spark, routes):
+    draw, lone_start = np.random.default_rng(2), -3 * 3_600
+    starts = (lone_start, 0, 600, 1_200, 1_800)
+    pings = [ping for start in starts for ping in journey_pings(ROUTE_STOPS, str(start), start, draw)]
+    # Before its journey the lone bus waits right on the edge of the first stop, which its scatter keeps crossing.
+    waiting = [(draw.normal((30, 2), 5), at(plus=lone_start - 20 * n)) for n in range(1, 30)]
+    pings += [ping_at(place, vehicle=str(lone_start), time=time) for place, time in waiting]
+
+    (hour,) = line_headways(stop_events(ping_frame(spark, pings), routes)).collect()
+    assert (hour.hour_of_day, hour.headways, hour.service_gaps) == (8, 3 * len(SECTION_METRES), len(SECTION_METRES))
+    assert hour.mean_headway_seconds == pytest.approx(600, abs=3) and hour.excess_wait_seconds < 1
+    assert hour.longest_gap_seconds == pytest.approx(-lone_start, abs=10)
+
+
+def test_crawling_and_stop_and_go_are_congestion_but_parking_is_not(spark):
+    draw, seconds = np.random.default_rng(3), np.arange(0, 3_600, 15)
+    metres_by_hour = {
+        6: seconds * 40 / 3.6,
+        8: seconds * 5 / 3.6,
+        10: seconds // 195 * 15 * 40 / 3.6,
+        # This one stands exactly on the border between two small cells.
+        12: np.full(len(seconds), 0.0005 * METRES_PER_DEGREE + 500),
+    }
+    pings = []
+    for hour, metres in metres_by_hour.items():
+        for second, north in zip(seconds.tolist(), abs(metres % 2_000 - 1_000) - 500):
+            time = at(f"{hour:02}:00:00", plus=second)
+            pings.append(ping_at(draw.normal((north, 0), 2), vehicle=str(hour), time=time))
+    delays = dict(congestion(ping_frame(spark, pings)).select("hour_of_day", "delay_share").collect())
+    assert set(delays) == {6, 8, 10} and delays[6] == 0 and min(delays[8], delays[10]) > 0.8
+
+
+def test_a_days_usage_tells_driving_from_standing_and_from_silence(spark):
+    places = {0: 0, 60: 600, 120: 1_200, 180: 1_205, 240: 1_200, 2_000: 5_000}
+    pings = [ping_at((metres, 0), time=at(plus=second)) for second, metres in places.items()]
+    (day,) = daily_usage(ping_frame(spark, pings)).collect()
+    assert (day.pings, day.moving_seconds, day.standing_seconds) == (6, 120, 120)
+    assert day.distance_km == pytest.approx(1.2, abs=0.001)
