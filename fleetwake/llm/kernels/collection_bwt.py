@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -101,17 +101,31 @@ def _extend(marks: _Marks, rows: np.ndarray) -> tuple[np.ndarray, ...]:
     return asked[by_symbol[places]], ranks, shared[places], shared[places + 1]
 
 
-@contextmanager
-def _work_files(system: fs.FileSystem, folder: str) -> Iterator[list[str]]:
-    """Two empty files with new names, which are removed again."""
-    paths = [f"{folder}/{uuid.uuid4().hex}.bwt" for _ in range(2)]
-    for path in paths:
-        system.open_output_stream(path).close()
-    try:
-        yield paths
-    finally:
-        for path in paths:
-            system.delete_file(path)
+class _WorkFile:
+    """A file that is rewritten from front to back, again and again. It starts empty and is removed on closing."""
+
+    def __init__(self, system: fs.FileSystem, folder: str) -> None:
+        self._system, self._folder = system, folder
+        self._create().close()
+
+    def _create(self) -> BinaryIO:
+        # Truncating an old file instead would make some file systems flush every round to the disk.
+        path = f"{self._folder}/{uuid.uuid4().hex}.bwt"
+        stream, self._path = self._system.open_output_stream(path), path
+        return stream
+
+    def read(self) -> BinaryIO:
+        return self._system.open_input_stream(self._path)
+
+    @contextmanager
+    def rewrite(self) -> Iterator[tuple[BinaryIO, BinaryIO]]:
+        outdated = self._path
+        with self.read() as old, self._create() as new:
+            yield old, new
+        self._system.delete_file(outdated)
+
+    def close(self) -> None:
+        self._system.delete_file(self._path)
 
 
 def sorted_suffixes(
@@ -134,15 +148,14 @@ def sorted_suffixes(
 
     beginning_with = np.zeros(symbols.max(initial=0) + 1, np.int32)
     beginning_with[TERMINATOR] = size = len(lengths)
-    with _work_files(system, folder) as paths:
+    with closing(_WorkFile(system, folder)) as suffixes:
         while len(add.rows):
             growing = np.flatnonzero(add.records["bwt"] != TERMINATOR)
             column = add.records["bwt"][growing]
             wanted = np.zeros(len(beginning_with), bool)
             wanted[column] = True
-            with system.open_input_stream(paths[0]) as old, system.open_output_stream(paths[1]) as new:
+            with suffixes.rewrite() as (old, new):
                 marks = _merge(old, new, size, add, wanted, chunk_rows)
-            paths.reverse()
 
             order, ranks, lcp_above, lcp_below = _extend(marks, add.rows[growing])
             np.add.at(beginning_with, column, np.int32(1))
@@ -152,6 +165,6 @@ def sorted_suffixes(
             rows = np.cumsum(beginning_with, dtype=np.int32)[column[order] - 1] + ranks
             add, size = _Insertions(rows, records, lcp_below), size + len(rows)
 
-        with system.open_input_stream(paths[0]) as finished:
+        with suffixes.read() as finished:
             while chunk := finished.read(chunk_rows * RECORD.itemsize):
                 yield np.frombuffer(chunk, RECORD)

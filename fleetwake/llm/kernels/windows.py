@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +17,8 @@ PIECE_WINDOWS = 2**15
 _POSITION_MASK = np.uint64(2**24 - 1)
 MAX_WINDOW = 2**23
 
+_MAX_SYMBOL_BYTES = 16
+
 
 class Segments(NamedTuple):
     """Runs of ``windows`` consecutive windows from ``start`` on, all in one text and with the same ``anchor``.
@@ -73,22 +74,32 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor_byte
         yield Segments(base + first, last - first + 1, anchors[first], position[first] != position[last])
 
 
+def _gram_numbers(data: np.ndarray, length: int) -> np.ndarray:
+    """For every offset with ``length`` bytes left, a small number that is equal exactly where those bytes are."""
+    width = min(8, length)
+    grams = eight_bytes_at(data)[: len(data) - width + 1] & np.uint64(256**width - 1)
+    numbers = np.unique(grams, return_inverse=True)[1]
+    for shift in _doubling(width, length):
+        numbers = np.unique(numbers[:-shift] << 32 | numbers[shift:], return_inverse=True)[1]
+    return numbers
+
+
 def repeated_windows(
     data: np.ndarray, offsets: np.ndarray, window: int, system: fs.FileSystem, folder: str
 ) -> np.ndarray:
     """For each offset, whether a window starts there that also starts at another offset of these texts.
 
     That is so if its suffix shares a whole window with a neighbour in sorted order. To need fewer rounds, a symbol is
-    up to eight bytes, and each text enters the collection once for every offset at which its symbols can begin.
+    several bytes, and each text enters the collection once for every offset at which its symbols can begin.
     """
-    width = math.gcd(window, 8)
+    width = max(size for size in range(1, _MAX_SYMBOL_BYTES + 1) if window % size == 0)
     starts = (offsets[:-1, None] + np.arange(width)).ravel()
     lengths = (np.repeat(offsets[1:], width) - starts) // width
     long_enough = lengths * width >= window
     starts, lengths = starts[long_enough], lengths[long_enough]
     string, column = ragged(lengths)
     offset_of = starts[string] + column * width
-    symbols = np.unique(eight_bytes_at(data)[offset_of] & np.uint64(256**width - 1), return_inverse=True)[1] + 1
+    symbols = _gram_numbers(data, width)[offset_of] + 1
 
     repeated, above = np.zeros(len(data), bool), NOWHERE
     for chunk in sorted_suffixes(symbols, lengths, system, folder):

@@ -33,7 +33,7 @@ from fleetwake.sources import files
 from fleetwake.sources.scratch import scratch_folder
 
 # Small groups are put together into collections of about this many bytes.
-_COLLECTION_BYTES = 2**19
+_COLLECTION_BYTES = 2**18
 
 _SPANS = "array<struct<start: int, end: int>>"
 
