@@ -83,13 +83,13 @@ def pfair_cycle(spark: SparkSession, weights: Sequence[int]) -> DataFrame:
     return steps.select("step", "block.lane", "block.turn")
 
 
-def _with_lanes(rows: DataFrame, sources: Sequence[str | None]) -> DataFrame:
-    """Add the ``lane`` of each row's source, which is its position in ``sources``."""
-    names = F.lit(list(sources)).cast("array<string>")
-    lanes = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(names).alias("lane", "name"))
-    other = sources.index(None) if None in sources else _UNWEIGHTED
+def _with_lanes(rows: DataFrame, weights: Weights, sources: Sequence[str | None]) -> DataFrame:
+    """Add each row's ``lane``: the position in ``sources`` of the key of ``weights`` that it falls under."""
+    lane_of = dict.fromkeys([None, *weights], _UNWEIGHTED) | {source: lane for lane, source in enumerate(sources)}
+    mapping = F.arrays_zip(F.lit(list(lane_of)).cast("array<string>"), F.lit(list(lane_of.values())))
+    lanes = rows.sparkSession.range(1, numPartitions=1).select(F.inline(mapping).alias("name", "lane"))
     joined = rows.join(F.broadcast(lanes), F.col("row.source") == F.col("name"), "left")
-    return joined.select("row", F.coalesce("lane", F.lit(other)).alias("lane"))
+    return joined.select("row", F.coalesce("lane", F.lit(lane_of[None])).alias("lane"))
 
 
 def _slot_of(block: Column, weight: Column, period: int) -> Column:
@@ -126,7 +126,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: in
         return placed.select("row.*", *typed)
 
     wanted = sorted(reduced, key=lambda source: (source is None, source))
-    counts = _with_lanes(rows, wanted).where(F.col("lane") != _UNWEIGHTED).groupBy("lane").count()
+    counts = _with_lanes(rows, weights, wanted).where(F.col("lane") != _UNWEIGHTED).groupBy("lane").count()
     stock = {wanted[lane]: -(-count // block_docs) for lane, count in sorted(counts.collect())}
     if not stock:
         return result(rows, F.lit(0), F.lit(None), F.lit(None), F.lit(False))
@@ -137,7 +137,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: in
     missing = F.lit(list(stock.values()))[lane]
     length = cycle.where(F.col("turn") == missing % weight).agg(F.min(_slot_of(missing, weight, period))).first()[0]
 
-    ranked = with_shuffled_rank(_with_lanes(rows, list(stock)), "lane", "row.doc_id", seed)
+    ranked = with_shuffled_rank(_with_lanes(rows, weights, list(stock)), "lane", "row.doc_id", seed)
     block = _whole_quotient(F.col("rank"), block_docs)
     turns = ranked.withColumn("turn", block % F.get(F.lit(lane_weights), lane))
     slot = _slot_of(block, weight, period)
