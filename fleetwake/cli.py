@@ -16,12 +16,14 @@ from fleetwake import schemas
 from fleetwake.functions.times import UTC, instant
 from fleetwake.ml.tracking import ModelRegistry
 from fleetwake.operators.cleanse import Freshness
-from fleetwake.plans import bronze, compaction, gold, live, reports, runs, silver, training
+from fleetwake.plans import bronze, compaction, gold, live, reports, retention, runs, silver, training
 from fleetwake.session import build_session
 from fleetwake.sources.catalog import register_table
 from fleetwake.sources.feed import MessageLog, read_snapshots
 from fleetwake.sources.lake import Lake
 from fleetwake.sources.tables import Table, overwrite_table, read_table, read_table_stream
+from fleetwake.streaming.append import TARGET_FILE_ROWS
+from fleetwake.streaming.checkpoints import followers_of
 
 Command = Callable[[SparkSession, Lake, argparse.Namespace], StreamingQuery | None]
 
@@ -67,7 +69,10 @@ _OPTIONS = {
     },
     "since": {"required": True, "type": datetime.fromisoformat, "help": "first landing time that is new"},
     "delivery": {"required": True, "help": "Parquet folder of typed pings"},
-    "target": {"required": True, "help": "folder of the table of pings to write"},
+    "target": {"help": "folder of a table of pings to write instead of silver"},
+    "before": {"type": date.fromisoformat, "default": date.max, "help": "leave this day and later ones alone"},
+    "keep-days": {"required": True, "type": int, "help": "days before the clock's own that stay in silver"},
+    "file-rows": {"type": int, "default": TARGET_FILE_ROWS, "help": "most rows in an appended file"},
     "name": {"required": True, "choices": sorted(reports.REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
     "days": {"type": int, "default": 1, "help": "number of days to cover, ending with the reporting day"},
     "line": {"action": "append", "dest": "lines", "help": "report on this line only; may be repeated"},
@@ -87,9 +92,15 @@ def _log(lake: Lake, args: argparse.Namespace) -> MessageLog:
 
 
 def _target(lake: Lake, args: argparse.Namespace) -> Table:
+    if not args.target:
+        raise SystemExit("Missing setting: --target")
     return Table(args.target, schemas.SILVER, "date", lake.format)
 
 
+def _followers(spark: SparkSession, lake: Lake) -> list[str]:
+    return followers_of(spark, lake.silver.path, lake.checkpoints)
+
+
 def _publish(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> StreamingQuery:
     """Split landed responses into messages and publish them."""
     responses = read_snapshots(spark, args.landing, streaming=True)
@@ -98,14 +109,15 @@ def _publish(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> Strea
 
 def _bronze(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> StreamingQuery:
     """Land new messages in bronze."""
-    log = _log(lake, args)
-    return bronze.ingest_bronze(spark, log, lake.bronze, lake.checkpoint("bronze"), args.clock, args.interval)
+    log, checkpoint = _log(lake, args), lake.checkpoint("bronze")
+    return bronze.ingest_bronze(spark, log, lake.bronze, checkpoint, args.clock, args.interval, args.file_rows)
 
 
 def _silver(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> StreamingQuery:
     """Cleanse new bronze rows into silver."""
     rows, freshness = read_table_stream(spark, lake.bronze), Freshness(args.clock, zone=args.zone)
-    return silver.stream_silver(rows, lake.silver, lake.checkpoint("silver"), freshness, args.interval)
+    checkpoint = lake.checkpoint("silver")
+    return silver.stream_silver(rows, lake.silver, checkpoint, freshness, args.interval, file_rows=args.file_rows)
 
 
 def _gold(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
@@ -188,22 +200,51 @@ def _clean_tracks(spark: SparkSession, lake: Lake, args: argparse.Namespace) ->
     silver.clean_tracks(read_table(spark, lake.silver), lake.clean_tracks)
 
 
+def _repair_lines(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Copy silver with missing and garbled line labels restored from each vehicle's neighbouring pings."""
+    silver.repair_lines(read_table(spark, lake.silver), lake.repaired_lines)
+
+
 def _compact(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
-    """Copy silver into a new table with few files per day."""
-    compaction.compact_pings(spark, lake.silver, _target(lake, args), args.file_bytes)
+    """Rewrite silver into few files per day, in place or as a new table."""
+    if args.target:
+        compaction.compact_pings(spark, lake.silver, _target(lake, args), args.file_bytes)
+    else:
+        compaction.compact_in_place(spark, lake.silver, _followers(spark, lake), args.file_bytes, args.before)
 
 
 def _backfill(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
-    """Merge late pings into a compacted or rebuilt table."""
+    """Merge a late delivery of pings into silver."""
     delivery = read_table(spark, Table(args.delivery, schemas.PING))
-    silver.merge_backfill(delivery, _target(lake, args), Freshness(args.clock, zone=args.zone))
+    table = _target(lake, args) if args.target else lake.silver
+    silver.merge_backfill(delivery, table, Freshness(args.clock, zone=args.zone))
+
+
+def _expire(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Take old days out of silver, once both gold histories count all their pings."""
+    histories = [
+        retention.History(lake.stats_history, gold.exact_line_stats, "total_signals_count"),
+        retention.History(lake.heatmap_history, gold.exact_dated_heatmap, "traffic_density"),
+    ]
+    retention.expire_days(spark, lake.silver, histories, args.clock, args.keep_days, _followers(spark, lake))
+
+
+def _arrivals(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Learn from earlier days how long vehicles need to the next city zone, and store one day's forecast."""
+    if not args.city_zones:
+        raise SystemExit("Missing setting: --city-zones")
+    pings, zones = read_table(spark, lake.silver), read_table(spark, Table(args.city_zones, schemas.CITY_ZONES))
+    registry = ModelRegistry(spark, lake.arrival_models)
+    forecast = training.run_arrival_forecast(pings, zones, args.day, registry, lake.run_log)
+    overwrite_table(forecast, lake.arrival_forecast)
 
 
 def _live(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> StreamingQuery:
     """Apply new silver pings to one live table."""
     bounded = {"lateness": args.lateness} if args.table in _WINDOWED_LIVE_JOBS else {}
-    pings, table = read_table_stream(spark, lake.silver), getattr(lake, args.table)
-    return _LIVE_JOBS[args.table](pings, table, lake.checkpoint(args.table), args.interval, **bounded)
+    checkpoint = lake.checkpoint(args.table)
+    pings = silver.follow_silver(spark, lake.silver, checkpoint)
+    return _LIVE_JOBS[args.table](pings, getattr(lake, args.table), checkpoint, args.interval, **bounded)
 
 
 def _score(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> StreamingQuery:
@@ -211,15 +252,16 @@ def _score(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> Streami
     model = ModelRegistry(spark, lake.density_models).load_current()
     if model is None:
         raise SystemExit("No model is in service yet; run the train command first")
-    pings = read_table_stream(spark, lake.silver)
-    return live.score_stream(pings, model, lake.scored_pings, lake.checkpoint("scoring"), args.interval)
+    checkpoint = lake.checkpoint("scoring")
+    pings = silver.follow_silver(spark, lake.silver, checkpoint)
+    return live.score_stream(pings, model, lake.scored_pings, checkpoint, args.interval)
 
 
 _LOG_OPTIONS = ("topic", "log-option", "log-secret")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "publish": (_publish, ("landing", *_LOG_OPTIONS, "interval")),
-    "bronze": (_bronze, (*_LOG_OPTIONS, "clock", "interval")),
-    "silver": (_silver, ("clock", "zone", "interval")),
+    "bronze": (_bronze, (*_LOG_OPTIONS, "clock", "interval", "file-rows")),
+    "silver": (_silver, ("clock", "zone", "interval", "file-rows")),
     "gold": (_gold, ("day", "zone", "database")),
     "frames": (_frames, ("day",)),
     "report": (_report, ("name", "day", "days", "line", "zone", "city-zones", "output")),
@@ -227,13 +269,16 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "retrain": (_retrain, ("day",)),
     "baselines": (_baselines, ()),
     "backtest": (_backtest, ("day",)),
+    "arrivals": (_arrivals, ("day", "city-zones")),
     "snapshots-to-gold": (_snapshots_to_gold, ("landing", "day", "clock", "zone", "database")),
     "messages-to-model": (_messages_to_model, (*_LOG_OPTIONS, "day", "clock", "zone")),
     "refresh": (_refresh, ("since", "database")),
     "replay": (_replay, ("target", "zone")),
     "quarantine": (_quarantine, ("clock", "zone")),
     "clean-tracks": (_clean_tracks, ()),
-    "compact": (_compact, ("target", "file-bytes")),
+    "repair-lines": (_repair_lines, ()),
+    "compact": (_compact, ("target", "file-bytes", "before")),
+    "expire": (_expire, ("keep-days", "clock")),
     "backfill": (_backfill, ("delivery", "target", "clock", "zone")),
     "live": (_live, ("table", "interval", "lateness")),
     "score": (_score, ("interval",)),

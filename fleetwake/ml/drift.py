@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.ml.training_set import eligible_rows
@@ -17,33 +17,40 @@ _SMOOTHING = 0.5
 DRIFTED_ABOVE = 0.25
 
 
+def label_histogram(rows: DataFrame) -> DataFrame:
+    """How many labelled ``rows`` there are per hour of the day and label. That is all that drift needs."""
+    return rows.groupBy("hour_of_day", "label").agg(F.count("*").alias("rows"))
+
+
 def density_drift(trained_on: DataFrame, observed: DataFrame, drifted_above: float = DRIFTED_ABOVE) -> DataFrame:
-    """Per hour of the day, how far the eligible densities of two heatmaps differ in distribution.
+    """Per hour of the day, how far a heatmap's eligible densities differ from a model's ``label_histogram``.
 
     ``stability_index`` is the population stability index: 0 for equal distributions and larger the more they differ.
-    It and ``drifted`` are null for an hour that only one of the heatmaps has.
+    It and ``drifted`` are null for an hour that only one side has.
     """
     label, is_new = F.col("label"), F.col("is_new")
-    rows = eligible_rows(trained_on).withColumn("is_new", F.lit(False))
-    rows = rows.unionByName(eligible_rows(observed).withColumn("is_new", F.lit(True)))
+    counts = trained_on.withColumn("is_new", F.lit(False))
+    counts = counts.unionByName(label_histogram(eligible_rows(observed)).withColumn("is_new", F.lit(True)))
     density_class = sum((label >= start).cast("int") for start in _CLASS_STARTS[1:])
 
+    def total(condition: Column, value: Column | int = 1) -> Column:
+        return F.sum(F.when(condition, F.col("rows") * value).otherwise(0))
+
     index = F.lit(0.0)
     for number in range(len(_CLASS_STARTS)):
         before, now = (
-            (F.count_if(side & (F.col("class") == number)) + _SMOOTHING)
-            / (F.count_if(side) + _SMOOTHING * len(_CLASS_STARTS))
+            (total(side & (F.col("class") == number)) + _SMOOTHING) / (total(side) + _SMOOTHING * len(_CLASS_STARTS))
             for side in (~is_new, is_new)
         )
         index += (now - before) * F.log(now / before)
     return (
-        rows.withColumn("class", density_class)
+        counts.withColumn("class", density_class)
         .groupBy("hour_of_day")
         .agg(
-            F.count_if(~is_new).alias("training_rows"),
-            F.count_if(is_new).alias("observed_rows"),
-            F.avg(F.when(~is_new, label)).alias("training_mean"),
-            F.avg(F.when(is_new, label)).alias("observed_mean"),
+            total(~is_new).alias("training_rows"),
+            total(is_new).alias("observed_rows"),
+            F.try_divide(total(~is_new, label), total(~is_new)).alias("training_mean"),
+            F.try_divide(total(is_new, label), total(is_new)).alias("observed_mean"),
             F.when(F.bool_or(is_new) & F.bool_or(~is_new), index).alias("stability_index"),
         )
         .withColumn("drifted", F.col("stability_index") > drifted_above)

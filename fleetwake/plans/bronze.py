@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.functions.times import Clock, date_of
 from fleetwake.operators.ingest import land_raw, split_snapshots, to_messages
+from fleetwake.sources import files
 from fleetwake.sources.feed import MessageLog, publish_messages, read_messages
 from fleetwake.sources.tables import Table
-from fleetwake.streaming.runner import append_stream, run_incremental
+from fleetwake.streaming.append import TARGET_FILE_ROWS, AppendSink
+from fleetwake.streaming.runner import run_incremental
 
 
 def publish_snapshots(
@@ -17,7 +19,8 @@ def publish_snapshots(
 ) -> StreamingQuery:
     """Split a stream of whole-fleet responses into one message per ping, and publish those to the log."""
     writer = publish_messages(to_messages(split_snapshots(snapshots)), log)
-    return run_incremental(snapshots.sparkSession, writer, checkpoint, interval)
+    sink = f"kafka:{log.location}" if log.format == "kafka" else files.qualified(snapshots.sparkSession, log.location)
+    return run_incremental(snapshots, writer, sink, checkpoint, interval)
 
 
 def ingest_bronze(
@@ -27,7 +30,8 @@ def ingest_bronze(
     checkpoint: str,
     clock: Clock = None,
     interval: str | None = None,
+    file_rows: int = TARGET_FILE_ROWS,
 ) -> StreamingQuery:
     """Append the log's new messages to bronze, unparsed, so that everything downstream can be rebuilt."""
     landed = land_raw(read_messages(spark, log), clock).withColumn("landing_date", date_of("ingestion_time"))
-    return run_incremental(spark, append_stream(landed, bronze), checkpoint, interval)
+    return AppendSink(bronze, checkpoint, file_rows).run(landed, interval)

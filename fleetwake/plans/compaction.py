@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
+import logging
+import math
+import time
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import date_of
+from fleetwake.operators.aggregate import for_day
 from fleetwake.operators.cleanse import with_signal_date
-from fleetwake.schemas import PING_KEY
+from fleetwake.schemas import BACKFILLED, PING_KEY
 from fleetwake.session import WRITE_DEFAULTS, session_defaults
-from fleetwake.sources.tables import Table, read_table
+from fleetwake.sources.layout import deal_into_files
+from fleetwake.sources.scratch import materialize
+from fleetwake.sources.tables import FILE_FORMATS, Table, overwrite_partitions, read_table
+from fleetwake.streaming.append import finish_appends
+from fleetwake.streaming.checkpoints import unread
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+_STORED_ORDER = ("signal_timestamp", "vehicle_id")
+_TRIAL_ROWS = 1_000_000
+
+_log = logging.getLogger(__name__)
+
 
 def files_per_day(stored: DataFrame) -> DataFrame:
-    """For each signal date of a stored table, the ``files`` that hold its pings and its ``bytes`` in them.
+    """For each signal date of a stored table, the ``files`` that hold its ``pings`` and its ``bytes`` in them.
 
     A file that mixes dates is shared among them by rows.
     """
@@ -28,34 +45,81 @@ def files_per_day(stored: DataFrame) -> DataFrame:
     return (
         parts.withColumn("bytes", F.col("size") * share)
         .groupBy("date")
-        .agg(F.count("*").alias("files"), F.ceil(F.sum("bytes")).alias("bytes"))
+        .agg(F.count("*").alias("files"), F.sum("count").alias("pings"), F.ceil(F.sum("bytes")).alias("bytes"))
     )
 
 
+def _plan_files(pings: DataFrame, target_file_bytes: int) -> dict[date, tuple[int, int]]:
+    """For each day, the files that it has and the files that it needs.
+
+    Small files are mostly overhead, so their size says little. Where it matters, a trial file shows what a row takes.
+    """
+    if target_file_bytes <= 0:
+        raise ValueError("The target file size must be positive")
+    days = files_per_day(pings).collect()
+    bytes_per_row = 0.0
+    if any(day.bytes > target_file_bytes for day in days):
+        busiest = max(days, key=lambda day: day.pings)
+        some = for_day(pings, busiest.date).sample(min(1.0, _TRIAL_ROWS / busiest.pings), seed=0).drop("date")
+        trial = files_per_day(materialize(some.repartition(1).sortWithinPartitions(*_STORED_ORDER), "trial")).first()
+        bytes_per_row = trial.bytes / trial.pings
+    needed = {day.date: max(1, math.ceil(day.pings * bytes_per_row / target_file_bytes)) for day in days}
+    return {day.date: (day.files, min(day.files, needed[day.date])) for day in days}
+
+
+def _arranged(pings: DataFrame, files: dict[date, int]) -> DataFrame:
+    dealt = deal_into_files(pings, F.col("date"), files, PING_KEY) if files else pings
+    return dealt.sortWithinPartitions("date", *_STORED_ORDER)
+
+
 def compact_pings(
     spark: SparkSession, source: Table, target: Table, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> None:
     """Copy a table into a new folder with as few files per signal date as the target size allows.
 
-    The source is only read, so it stays usable throughout; point readers at the target afterwards. The target
-    must not exist. Every output file has a task of its own, and a large day is dealt evenly over its files.
+    The source is only read, so it stays usable throughout. The target must not exist, and streams need new checkpoints
+    for it. Every output file has a task of its own, and a large day is dealt evenly over its files.
     """
-    if target_file_bytes <= 0:
-        raise ValueError("The target file size must be positive")
     pings = read_table(spark, source)
-    wanted = F.least(F.ceil(F.col("bytes") / target_file_bytes), "files")
-    # One row per calendar day: few enough to number in one task and to broadcast.
-    layout = files_per_day(pings).select(
-        "date", wanted.alias("files"), (F.sum(wanted).over(Window.orderBy("date")) - wanted).alias("first_file")
-    )
-    layout = layout.toArrow()
-    file_number = F.col("first_file") + F.pmod(F.xxhash64(*PING_KEY), F.col("files"))
-    dealt = (
-        with_signal_date(pings)
-        .join(F.broadcast(spark.createDataFrame(layout)), "date")
-        .repartitionById(max(1, sum(layout["files"].to_pylist())), file_number.cast("int"))
-        .drop("files", "first_file")
-        .sortWithinPartitions("date", "signal_timestamp", "vehicle_id")
-    )
+    files = {day: needed for day, (_, needed) in _plan_files(pings, target_file_bytes).items()}
     with session_defaults(spark, WRITE_DEFAULTS):
-        dealt.write.format(target.format).partitionBy("date").save(target.path)
+        _arranged(with_signal_date(pings), files).write.format(target.format).partitionBy("date").save(target.path)
+
+
+def unread_days(stored: DataFrame, followers: Sequence[str]) -> set[date]:
+    """The days of a stored table with files that the stream of one of these checkpoints has yet to read."""
+    if not followers:
+        return set()
+    stored_files = stored.select("date", "_metadata.file_name").distinct()
+    waiting = reduce(DataFrame.union, (unread(stored_files, checkpoint) for checkpoint in followers))
+    days = {day for (day,) in waiting.select("date").distinct().collect()}
+    if days:
+        _log.warning("Leaving alone the days that a stream has yet to read: %s", ", ".join(map(str, sorted(days))))
+    return days
+
+
+def compact_in_place(
+    spark: SparkSession,
+    silver: Table,
+    followers: Sequence[str] = (),
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    before: date = date.max,
+) -> list[date]:
+    """Rewrite the days ``before`` a date that have more files than they need, and return those days.
+
+    ``followers`` are the checkpoints of the streams that read silver through ``follow_silver``. They carry on
+    afterwards, and a day that one of them has yet to read is left for next time. The old files stay until all new ones
+    are complete. Nothing may append to these days meanwhile, so either run this between the runs of the stream that
+    writes silver, or only for days that are too old for it.
+    """
+    if silver.format not in FILE_FORMATS:
+        raise ValueError(f"Compact a {silver.format} table with the commands of that format")
+    finish_appends(spark, silver)
+    pings = read_table(spark, silver.with_columns(BACKFILLED)).where(F.col("date") < before)
+    busy = unread_days(pings, followers)
+    planned = _plan_files(pings, target_file_bytes)
+    files = {day: needed for day, (present, needed) in planned.items() if needed < present and day not in busy}
+    if files:
+        rewritten = pings.where(F.col("date").isin(*files)).withColumn("compaction", F.lit(time.time_ns()))
+        overwrite_partitions(_arranged(rewritten, files), silver, gather=False)
+    return sorted(files)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwake.functions.times import UTC, date_of
 from fleetwake.operators.aggregate import for_day, for_days, grid_hour_density, line_hour_stats, order_stats
 from fleetwake.operators.heatmap import density_frames
-from fleetwake.sources.catalog import register_table
-from fleetwake.sources.tables import Table, empty_partition, overwrite_partitions, overwrite_table
+from fleetwake.sources.catalog import publish_table, register_table
+from fleetwake.sources.tables import Table, Verify, empty_partition, overwrite_partitions, overwrite_table
 
 # The SQL names under which dashboards find the gold tables.
 STATS_NAME = "gold_operational_stats"
@@ -22,14 +22,21 @@ HEATMAP_HISTORY_NAME = "gold_heatmap_history"
 DailySummary = Callable[[DataFrame], DataFrame]
 
 
-def build_operational_stats(pings: DataFrame, target: Table, day: date, exact: bool = False, zone: str = UTC) -> None:
+def build_operational_stats(
+    pings: DataFrame, target: Table, day: date, exact: bool = False, zone: str = UTC, verify: Verify | None = None
+) -> None:
     """Replace the table of pings and vehicles per line and hour by that of one day, in published order."""
-    overwrite_table(order_stats(line_hour_stats(for_day(pings, day, zone), exact, zone)), target)
+    overwrite_table(order_stats(line_hour_stats(for_day(pings, day, zone), exact, zone)), target, verify=verify)
 
 
-def build_spatial_heatmap(pings: DataFrame, target: Table, day: date, exact: bool = False, zone: str = UTC) -> None:
-    """Replace the table of pings and lines per map cell and hour by that of one day."""
-    overwrite_table(grid_hour_density(for_day(pings, day, zone), exact=exact, zone=zone), target)
+def build_spatial_heatmap(
+    pings: DataFrame, target: Table, day: date, exact: bool = True, zone: str = UTC, verify: Verify | None = None
+) -> None:
+    """Replace the table of pings and lines per map cell and hour by that of one day.
+
+    Most cell-hours have one or two lines, which take less room than the sketch of an estimate would.
+    """
+    overwrite_table(grid_hour_density(for_day(pings, day, zone), exact=exact, zone=zone), target, verify=verify)
 
 
 def export_frames(pings: DataFrame, target: Table, day: date, hours: Collection[int] = range(24)) -> None:
@@ -48,6 +55,25 @@ def register_gold(spark: SparkSession, stats: Table, heatmap: Table, database: s
     register_table(spark, in_database(HEATMAP_NAME, database), heatmap)
 
 
+def replace_gold(
+    pings: DataFrame,
+    name: str,
+    target: Table,
+    day: date,
+    zone: str = UTC,
+    database: str | None = None,
+    verify: Verify | None = None,
+) -> None:
+    """Replace the versioned gold table ``name`` by that of one day.
+
+    The name moves only when the new rows are complete and have passed ``verify``. Until then, and after a failure,
+    dashboards see the old rows. A retry needs no cleaning up.
+    """
+    build = {STATS_NAME: build_operational_stats, HEATMAP_NAME: build_spatial_heatmap}[name]
+    build(pings, target, day, zone=zone, verify=verify)
+    publish_table(pings.sparkSession, in_database(name, database), target)
+
+
 def exact_line_stats(pings: DataFrame) -> DataFrame:
     """The summary that the history of line statistics keeps."""
     return line_hour_stats(pings, exact=True)

@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables current from a stream of silver pings.
+"""Jobs that keep stored tables current from a stream of silver pings, as ``follow_silver`` gives it.
 
 Each processes what has arrived and stops, or keeps running if given an ``interval``. ``lateness`` bounds the
 state of the two tables per line; without it every ping counts however late it is.
@@ -14,9 +14,9 @@ from fleetwake.ml.forecast import score_pings
 from fleetwake.operators.aggregate import STATS_KEY
 from fleetwake.sources.tables import Table, read_table_or_empty
 from fleetwake.streaming.aggregates import latest_positions, line_window_stats, running_line_stats
+from fleetwake.streaming.append import AppendSink
 from fleetwake.streaming.gaps import SPELL_KEY, spell_changes
 from fleetwake.streaming.heatmap import CELL_HOUR_KEY, add_heatmaps, sketched_heatmap
-from fleetwake.streaming.runner import append_stream, run_incremental
 from fleetwake.streaming.upsert import UpsertSink
 
 
@@ -64,4 +64,4 @@ def score_stream(
     pings: DataFrame, model: PipelineModel | None, table: Table, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each ping's expected density, from a model that was fitted and saved beforehand."""
-    return run_incremental(pings.sparkSession, append_stream(score_pings(model, pings), table), checkpoint, interval)
+    return AppendSink(table, checkpoint).run(score_pings(model, pings), interval)

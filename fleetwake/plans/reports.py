@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import UTC, start_of
+from fleetwake.functions.times import UTC, date_of, start_of
 from fleetwake.ml.drift import density_drift
 from fleetwake.ml.forecast import forecast_zones
 from fleetwake.ml.profiles import cell_profiles, cluster_profiles
@@ -71,8 +71,11 @@ def _zone_forecast(period: Period) -> DataFrame:
     return forecast_zones(model, period.city_zones())
 
 
-def _drift_from_gold(period: Period) -> DataFrame:
-    return density_drift(read_table(period.spark, period.lake.spatial_heatmap), cell_hour_counts(period.pings()))
+def _drift_from_training(period: Period) -> DataFrame:
+    registry = ModelRegistry(period.spark, period.lake.density_models)
+    if (version := registry.current_version()) is None:
+        raise ValueError("No model is in service, so nothing can have drifted from its training labels")
+    return density_drift(registry.labels(version), cell_hour_counts(period.pings()))
 
 
 def _reconciliation(period: Period) -> DataFrame:
@@ -86,9 +89,9 @@ def _stop_events(period: Period) -> DataFrame:
 
 
 def _signal_gaps(period: Period) -> DataFrame:
-    spells = read_table(period.spark, period.lake.contact_spells)
+    spells = read_table(period.spark, period.lake.contact_spells).where(F.col("resumed_on") >= period.first_day)
     period_end = F.least(start_of(F.lit(period.day + timedelta(days=1))), F.current_timestamp())
-    return signal_gaps(spells.where(F.col("date").between(period.first_day, period.day)), period_end)
+    return signal_gaps(spells.where(date_of("silent_from").between(period.first_day, period.day)), period_end)
 
 
 REPORTS: dict[str, Callable[[Period], DataFrame]] = {
@@ -123,7 +126,7 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "travel_times": lambda period: stops.travel_times(_stop_events(period)),
     "zone_density": lambda period: zone_density(period.pings(), period.city_zones()),
     "zone_forecast": _zone_forecast,
-    "density_drift": _drift_from_gold,
+    "density_drift": _drift_from_training,
     "outages": lambda period: audit.outages(period.bronze()),
     "schema_drift": lambda period: audit.schema_drift(period.bronze()),
     "duplicates": lambda period: audit.duplicate_report(period.bronze(), Freshness.at_landing(zone=period.feed_zone)),

@@ -14,7 +14,7 @@ from fleetwake.functions.times import UTC, Clock
 from fleetwake.ml.tracking import ModelRegistry
 from fleetwake.operators.cleanse import Freshness
 from fleetwake.plans.bronze import ingest_bronze, publish_snapshots
-from fleetwake.plans.gold import build_operational_stats, build_spatial_heatmap, register_gold
+from fleetwake.plans.gold import HEATMAP_NAME, STATS_NAME, build_spatial_heatmap, replace_gold
 from fleetwake.plans.silver import stream_silver
 from fleetwake.plans.training import TrainingRun, train_tuned_model
 from fleetwake.sources.feed import MessageLog, read_snapshots
@@ -40,9 +40,8 @@ def silver_to_gold(spark: SparkSession, lake: Lake, day: date, zone: str = UTC,
     """Replace both gold tables by those of one day and register them."""
     _require(lake=lake, day=day)
     pings = read_table(spark, lake.silver)
-    build_operational_stats(pings, lake.operational_stats, day, zone=zone)
-    build_spatial_heatmap(pings, lake.spatial_heatmap, day, zone=zone)
-    register_gold(spark, lake.operational_stats, lake.spatial_heatmap, database)
+    replace_gold(pings, STATS_NAME, lake.operational_stats, day, zone, database)
+    replace_gold(pings, HEATMAP_NAME, lake.spatial_heatmap, day, zone, database)
 
 
 def snapshots_to_gold(

@@ -4,19 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwake.operators.aggregate import for_days
-from fleetwake.operators.cleanse import Freshness, clean_pings, screen_bronze, validate_pings, with_signal_date
+from fleetwake.operators.aggregate import plausible_pings
+from fleetwake.operators.cleanse import (
+    Freshness,
+    clean_pings,
+    dedupe_pings,
+    screen_bronze,
+    validate_pings,
+    with_signal_date,
+)
 from fleetwake.operators.joins import with_keys, without_keys
 from fleetwake.operators.jumps import position_errors
+from fleetwake.operators.labels import repair_line_labels
 from fleetwake.operators.movement import MAX_KMH
-from fleetwake.schemas import PING_COLUMNS, PING_KEY
+from fleetwake.schemas import BACKFILLED, COMPACTION, PING_COLUMNS, PING_KEY
+from fleetwake.sources import files
 from fleetwake.sources.scratch import materialize, scratch_folder
-from fleetwake.sources.tables import Table, append_table, overwrite_table, read_table, read_table_or_empty
-from fleetwake.streaming.runner import append_stream, run_incremental
+from fleetwake.sources.tables import (
+    Table,
+    append_table,
+    overwrite_table,
+    read_partitions,
+    read_table,
+    read_table_stream,
+)
+from fleetwake.streaming.append import TARGET_FILE_ROWS, AppendSink, finish_appends
+
+
+def _backfill_marker(silver: Table) -> str:
+    return f"{silver.path}/_backfilled"
+
+
+def _unstored(offered: DataFrame, silver: Table, only_backfilled: bool = False) -> DataFrame:
+    """The dated pings whose key silver lacks. ``offered`` is read several times.
+
+    Only the keys of the offered days are read, and they are narrowed to the offered ones first, so a few pings
+    shuffle nothing of silver.
+    """
+    days = [tuple(row) for row in offered.select("date").distinct().collect()]
+    stored = read_partitions(offered.sparkSession, silver.with_columns(BACKFILLED), days)
+    known = with_keys(stored.where("backfilled") if only_backfilled else stored, offered, PING_KEY)
+    return without_keys(offered, known, PING_KEY)
 
 
 def stream_silver(
@@ -26,6 +58,7 @@ def stream_silver(
     freshness: Freshness = Freshness(),
     interval: str | None = None,
     tags: Mapping[str, object] | None = None,
+    file_rows: int = TARGET_FILE_ROWS,
 ) -> StreamingQuery:
     """Append the valid pings of a bronze stream that silver does not have yet.
 
@@ -33,9 +66,40 @@ def stream_silver(
     does not go back between runs; use ``rebuild_silver`` for the past. ``tags`` are constant columns, such as a
     run number, that mark the rows of this run.
     """
+
+    def without_backfilled(batch: DataFrame) -> DataFrame:
+        """The checkpoint knows nothing of the pings that a backfill has added."""
+        was_backfilled = files.exists(batch.sparkSession, _backfill_marker(silver))
+        return _unstored(batch, silver, only_backfilled=True) if was_backfilled else batch
+
     pings = with_signal_date(clean_pings(bronze, freshness))
     tagged = pings.withColumns({name: F.lit(value) for name, value in (tags or {}).items()})
-    return run_incremental(bronze.sparkSession, append_stream(tagged, silver), checkpoint, interval)
+    return AppendSink(silver, checkpoint, file_rows, without_backfilled).run(tagged, interval)
+
+
+def stream_pings(pings: DataFrame, silver: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Append a stream of typed and checked pings, however old they are, skipping the keys that silver has."""
+
+    def unstored(batch: DataFrame) -> DataFrame:
+        return dedupe_pings(_unstored(batch, silver))
+
+    return AppendSink(silver, checkpoint, prepare=unstored).run(with_signal_date(pings.select(*PING_COLUMNS)), interval)
+
+
+def follow_silver(spark: SparkSession, silver: Table, checkpoint: str, **options: str) -> DataFrame:
+    """Every ping of silver once, as a stream for this checkpoint, also if silver is compacted between its runs.
+
+    To a stream, compacted files look like new ones. But compaction rewrites only what every follower has read, so a
+    follower skips the rows of all compactions that came after its first start.
+    """
+    stamped, compaction = silver.with_columns(COMPACTION), F.zeroifnull("compaction")
+    pings = read_table_stream(spark, stamped, **options)
+    if "compaction" not in pings.columns:
+        return pings
+    note = f"{checkpoint}/compaction_at_start"
+    if (known := files.read_note(spark, note)) is None:
+        known = files.settle_note(spark, note, str(read_table(spark, stamped).agg(F.max(compaction)).first()[0] or 0))
+    return pings.where(compaction <= int(known)).drop("compaction")
 
 
 def store_pings(pings: DataFrame, silver: Table, gather: bool = True) -> None:
@@ -71,18 +135,31 @@ def quarantine_bronze(
 def merge_backfill(delivery: DataFrame, silver: Table, freshness: Freshness = Freshness()) -> None:
     """Add the valid pings of a late delivery that silver lacks. Stored pings are never touched.
 
-    Added rows carry ``backfilled``. Only the keys of the delivery's days are read, and they are narrowed to the
-    delivered ones first, so a small delivery shuffles nothing of silver. Merging again adds nothing.
+    Added rows carry ``backfilled``, and streams that follow silver receive them like any others. Merging again adds
+    nothing. Run it between the runs of the stream that writes silver, which then skips the added keys.
     """
-    checked = validate_pings(delivery.select(*PING_COLUMNS), freshness)
-    offered = materialize(with_signal_date(checked), "delivery")
-    days = [day for (day,) in offered.select("date").distinct().collect()]
-    known = with_keys(for_days(read_table_or_empty(delivery.sparkSession, silver), days), offered, PING_KEY)
-    append_table(without_keys(offered, known, PING_KEY).withColumn("backfilled", F.lit(True)), silver)
+    spark = delivery.sparkSession
+    offered = materialize(with_signal_date(validate_pings(delivery.select(*PING_COLUMNS), freshness)), "delivery")
+    finish_appends(spark, silver)
+    missing = _unstored(offered, silver)
+    files.make_folder(spark, _backfill_marker(silver))
+    append_table(missing.withColumn("backfilled", F.lit(True)), silver)
 
 
 def clean_tracks(pings: DataFrame, cleaned: Table, max_kmh: float = MAX_KMH) -> DataFrame:
     """Store the pings without position errors, unchanged, and return the errors."""
     errors = materialize(position_errors(pings, max_kmh), "position-errors")
-    store_pings(without_keys(pings, errors, PING_KEY), cleaned)
+    store_pings(without_keys(plausible_pings(pings), errors.where(F.col("reason") == "jump"), PING_KEY), cleaned)
     return errors
+
+
+def repair_lines(pings: DataFrame, repaired: Table) -> DataFrame:
+    """Store every ping with its repaired line, if it has one, and its ``original_line``. Return the doubtful pings.
+
+    Those have their key, their original ``line_number``, and the ``repaired_line`` or null.
+    """
+    judged = repair_line_labels(pings.select(*PING_COLUMNS))
+    labels = {"original_line": F.col("line_number"), "line_number": F.coalesce("repaired_line", "line_number")}
+    store_pings(judged.withColumns(labels), repaired)
+    stored = read_table(pings.sparkSession, repaired.with_columns("doubtful boolean", "repaired_line string"))
+    return stored.where("doubtful").select(*PING_KEY, F.col("original_line").alias("line_number"), "repaired_line")

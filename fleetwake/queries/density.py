@@ -200,7 +200,7 @@ def density_unseen_area_validation(spark: SparkSession, data_dir: str) -> DataFr
 def density_drift(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
     """In which hours a day's densities no longer resemble the training labels, so that retraining is due."""
     observed = cell_hour_counts(for_day(load(spark, data_dir, "ping_history"), day))
-    return drift.density_drift(load(spark, data_dir, "density_labels"), observed)
+    return drift.density_drift(drift.label_histogram(training_rows(spark, data_dir)), observed)
 
 
 DENSITY_DRIFT_SQL = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from fleetwake.schemas import PING_KEY
 from fleetwake.sources.catalog import register_table
 from fleetwake.sources.feed import land_snapshots
 from fleetwake.sources.scratch import materialize
-from fleetwake.sources.tables import read_table
+from fleetwake.sources.tables import Verify, read_table
 
 FIRST_DELIVERY_ENDS = datetime(2025, 11, 20, 12, 0, tzinfo=timezone.utc)
 
@@ -151,6 +152,36 @@ SELECT '{gold.HEATMAP_NAME}', hour_of_day, count(*), CAST(sum(traffic_density) A
 FROM {sql.DATED_HEATMAP} WHERE date = {sql.DAY} GROUP BY hour_of_day"""
 
 
+def gold_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL sees per hour before a replacement of gold, after that failed at the last step, and after a retry."""
+    pings, lake, database = load(spark, data_dir, "ping_history"), scratch_lake(spark), scratch_database(spark)
+    tables = {gold.STATS_NAME: lake.operational_stats, gold.HEATMAP_NAME: lake.spatial_heatmap}
+
+    def interrupt(written: DataFrame) -> None:
+        raise InterruptedError
+
+    def seen_after(phase: str, day: date, verify: Verify | None = None) -> DataFrame:
+        for name, table in tables.items():
+            with suppress(InterruptedError):
+                gold.replace_gold(pings, name, table, day, database=database, verify=verify)
+        totals = DataFrame.unionByName(*_gold_totals(spark, database))
+        return materialize(totals.select(F.lit(phase).alias("phase"), "*"), phase)
+
+    before, failed = seen_after("before", DAY_BEFORE), seen_after("failed", REPORTING_DAY, interrupt)
+    return before.union(failed).union(seen_after("retried", REPORTING_DAY))
+
+
+GOLD_PHASE_TOTALS_SQL = f"""
+SELECT phase, table_name, hour_of_day, count(*) AS row_count, CAST(sum(pings) AS BIGINT) AS ping_count
+FROM (
+    SELECT '{gold.STATS_NAME}' AS table_name, date, hour_of_day, total_signals_count AS pings FROM {sql.LINE_STATS}
+    UNION ALL
+    SELECT '{gold.HEATMAP_NAME}', date, hour_of_day, traffic_density FROM {sql.DATED_HEATMAP})
+JOIN (VALUES ('before', {sql.DAY} - 1), ('failed', {sql.DAY} - 1), ('retried', {sql.DAY})) AS phases(phase, date)
+    USING (date)
+GROUP BY ALL"""
+
+
 def line_hour_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored line statistics of all days, after the reporting day was run once more."""
     pings, history = load(spark, data_dir, "ping_history"), scratch_lake(spark).stats_history

@@ -50,7 +50,8 @@ def stream_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map's newest position of each vehicle."""
     pings = load(spark, data_dir, "ping_history")
-    return _after_replay(pings, live.maintain_latest_positions, scratch_lake(spark).latest_positions)
+    positions = _after_replay(pings, live.maintain_latest_positions, scratch_lake(spark).latest_positions)
+    return positions.drop("vehicle_bucket")
 
 
 LATEST_POSITIONS_SQL = f"""
@@ -62,7 +63,8 @@ QUALIFY signal_timestamp = max(signal_timestamp) OVER (PARTITION BY vehicle_id)"
 def stream_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's vehicles over a quarter of an hour, advancing every five minutes."""
     pings = _history(spark, data_dir, "line_number", "vehicle_id")
-    return _after_replay(pings, live.maintain_active_vehicles, scratch_lake(spark).live_windows).drop("date")
+    windows = _after_replay(pings, live.maintain_active_vehicles, scratch_lake(spark).live_windows)
+    return windows.drop("date", "hour_of_day")
 
 
 ACTIVE_VEHICLES_SQL = """

@@ -12,7 +12,7 @@ from fleetwake.plans.compaction import TARGET_FILE_BYTES, compact_pings, files_p
 from fleetwake.plans.silver import merge_backfill, quarantine_bronze, rebuild_silver, store_pings, stream_silver
 from fleetwake.queries import sql
 from fleetwake.queries.dataset import CLOCK, FRESH_AT_CLOCK, load, scratch_lake, streamable
-from fleetwake.schemas import PING_COLUMNS, PING_KEY
+from fleetwake.schemas import BACKFILLED, PING_COLUMNS, PING_KEY
 from fleetwake.sources.tables import read_table, read_table_stream
 from fleetwake.streaming.replay import Replay
 from fleetwake.streaming.runner import drain_and_stop
@@ -158,7 +158,7 @@ def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = scratch_lake(spark).silver_archive
     store_pings(load(spark, data_dir, "ping_history"), silver, gather=False)
     merge_backfill(load(spark, data_dir, "ping_backfill"), silver, FRESH_AT_CLOCK)
-    return read_table(spark, silver.with_columns("backfilled boolean")).fillna({"backfilled": False}).drop("date")
+    return read_table(spark, silver.with_columns(BACKFILLED)).fillna({"backfilled": False}).drop("date")
 
 
 BACKFILLED_PINGS_SQL = f"""

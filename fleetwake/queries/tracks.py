@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwake.ml.tracking import ModelRegistry
 from fleetwake.operators import bunching, headways, movement, routes, stops
-from fleetwake.plans.silver import clean_tracks
+from fleetwake.plans.silver import clean_tracks, repair_lines
+from fleetwake.plans.training import run_arrival_forecast
 from fleetwake.queries import sql
 from fleetwake.queries.dataset import REPORTING_DAY, load, scratch_lake
 from fleetwake.sources.scratch import materialize
@@ -213,3 +215,57 @@ FROM walk JOIN numbered USING (vehicle_id, step) WHERE anchor <> place
 UNION ALL
 SELECT vehicle_id, signal_timestamp, latitude, longitude, 'impossible', NULL
 FROM ping_history WHERE NOT {sql.PLAUSIBLE}"""
+
+
+def line_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pings with a doubtful line, and the line under which each was stored in the repaired table."""
+    return repair_lines(load(spark, data_dir, "ping_history"), scratch_lake(spark).repaired_lines)
+
+
+REPAIRED_LINES_SQL = f"""
+WITH judged AS MATERIALIZED (
+    SELECT vehicle_id, signal_timestamp, line_number, coalesce(line_number <> '' AND (
+        line_number = lag(line_number) OVER track AND {_GAP} <= 300
+        OR line_number = lead(line_number) OVER track
+            AND {sql.seconds("signal_timestamp", "lead(signal_timestamp) OVER track")} <= 300), false) AS trusted
+    FROM ping_history WHERE vehicle_id IS NOT NULL {_TRACK}
+), witnessed AS (
+    SELECT ping.vehicle_id, ping.signal_timestamp, ping.line_number,
+        CASE WHEN {sql.seconds("a.signal_timestamp", "ping.signal_timestamp")} <= 300 THEN a.line_number END AS earlier,
+        CASE WHEN {sql.seconds("ping.signal_timestamp", "b.signal_timestamp")} <= 300 THEN b.line_number END AS later
+    FROM (SELECT * FROM judged WHERE NOT trusted) AS ping
+    ASOF LEFT JOIN (SELECT * FROM judged WHERE trusted) AS a
+        ON a.vehicle_id = ping.vehicle_id AND ping.signal_timestamp > a.signal_timestamp
+    ASOF LEFT JOIN (SELECT * FROM judged WHERE trusted) AS b
+        ON b.vehicle_id = ping.vehicle_id AND ping.signal_timestamp < b.signal_timestamp
+)
+SELECT * EXCLUDE (earlier, later),
+    CASE WHEN (earlier <> later) IS NOT TRUE THEN coalesce(earlier, later) END AS repaired_line
+FROM witnessed"""
+
+
+def zone_arrival_forecast(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
+    """For a day's pings, the true and the predicted time until their vehicle reaches the next city zone."""
+    lake = scratch_lake(spark)
+    pings, zones = load(spark, data_dir, "ping_history"), load(spark, data_dir, "city_zones")
+    return run_arrival_forecast(pings, zones, day, ModelRegistry(spark, lake.arrival_models), lake.run_log)
+
+
+# All columns of the forecast but the prediction itself.
+ACTUAL_ARRIVALS_SQL = f"""
+WITH on_line AS (SELECT * FROM {_TRACKED} WHERE line_number IS NOT NULL
+), runs AS MATERIALIZED (SELECT * FROM {_spells("on_line", "(line_number, date)")}
+), reached AS (
+    SELECT vehicle_id, spell, arrival, min(zone_id) AS zone_id
+    FROM (
+        SELECT vehicle_id, spell, zone_id, min(signal_timestamp) AS arrival
+        FROM runs, (SELECT * FROM city_zones WHERE {sql.PLAUSIBLE}) AS zones
+        WHERE {sql.metres("runs.latitude", "runs.longitude", "zones.latitude", "zones.longitude")} <= radius_m
+        GROUP BY ALL)
+    GROUP BY ALL
+)
+SELECT runs.vehicle_id, signal_timestamp, zone_id, {sql.seconds("signal_timestamp", "arrival")} AS actual_seconds,
+    avg(actual_seconds) FILTER (date < {sql.DAY}) OVER () AS baseline_seconds
+FROM runs ASOF JOIN reached
+    ON runs.vehicle_id = reached.vehicle_id AND runs.spell = reached.spell AND signal_timestamp < arrival
+QUALIFY date = {sql.DAY}"""

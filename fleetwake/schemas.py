@@ -27,6 +27,11 @@ PING_KEY = ("vehicle_id", "signal_timestamp")
 
 # Stored pings are partitioned by the UTC date of their signal.
 SILVER = f"{PING}, date date"
+REPAIRED_PINGS = f"{PING}, original_line string, date date"
+
+# Silver's bookkeeping columns. They are null for a ping that a stream appended and that has not been rewritten.
+BACKFILLED = "backfilled boolean"
+COMPACTION = "compaction bigint"
 
 CITY_ZONES = "zone_id bigint, zone_name string, latitude double, longitude double, radius_m int"
 
@@ -44,14 +49,14 @@ VEHICLE_SKETCHES = (
 
 LATEST_POSITIONS = (
     "vehicle_id string, signal_timestamp timestamp, line_number string, brigade string, "
-    "latitude double, longitude double"
+    "latitude double, longitude double, vehicle_bucket int"
 )
 LINE_WINDOWS = (
     "window_start timestamp, window_end timestamp, line_number string, "
-    "total_signals_count bigint, active_vehicles_count bigint, date date"
+    "total_signals_count bigint, active_vehicles_count bigint, date date, hour_of_day int"
 )
 CONTACT_SPELLS = (
-    "vehicle_id string, heard_from timestamp, silent_from timestamp, resumed_at timestamp, date date"
+    "vehicle_id string, heard_from timestamp, silent_from timestamp, resumed_at timestamp, resumed_on date"
 )
 SCORED_PINGS = (
     "vehicle_id string, signal_timestamp timestamp, grid_lat double, grid_lon double, "

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from fleetwake.sources import files
-from fleetwake.sources.tables import FILE_FORMATS, Table
+from fleetwake.sources.tables import FILE_FORMATS, Table, current_version
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -25,6 +25,7 @@ def register_table(spark: SparkSession, name: str, table: Table) -> None:
     The catalog reads the schema from the files. A partitioned folder may hold no file yet, so its declared
     schema is used, and its partitions are listed because the catalog would otherwise see none.
     """
+    table = current_version(spark, table)
     partitioned = table.partition_by is not None and table.format in FILE_FORMATS
     path = files.qualified(spark, table.path)
     drop_table(spark, name)
@@ -32,10 +33,24 @@ def register_table(spark: SparkSession, name: str, table: Table) -> None:
         columns = StructType.fromDDL(table.schema).toDDL()
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {table.format} "
-            f"PARTITIONED BY ({table.partition_by}) LOCATION :path",
+            f"PARTITIONED BY ({', '.join(table.partition_columns)}) LOCATION :path",
             args={"name": name, "path": path},
         )
     else:
         spark.catalog.createTable(name, path=path, source=table.format)
     if partitioned:
         spark.catalog.recoverPartitions(name)
+
+
+def publish_table(spark: SparkSession, name: str, table: Table) -> None:
+    """Point a name at the current version of an unpartitioned table.
+
+    The name moves in one step, so that its readers never miss it. Only a new name or schema is registered anew.
+    """
+    table = current_version(spark, table)
+    is_external = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL"
+    if is_external and spark.table(name).schema == spark.read.load(table.path, table.format).schema:
+        place = {"name": name, "path": files.qualified(spark, table.path)}
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args=place)
+    else:
+        register_table(spark, name, table)

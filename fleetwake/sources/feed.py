@@ -27,14 +27,17 @@ def read_snapshots(
     streaming: bool = False,
     whole_file: bool = False,
     separator: str = RECORD_SEPARATOR,
+    **options: str,
 ) -> DataFrame:
     """Whole-fleet responses from landed text files, as ``polled_at`` and ``body``.
 
     A file holds one response, or many divided by ``separator``. The default keeps a response that spans
     lines in one piece and still lets Spark split a large file. With ``whole_file`` nothing divides a file.
-    The time of a response is the time at which its file was written.
+    The time of a response is the time at which its file was written. A stream takes a backlog in bounded batches, and
+    ``options`` go to Spark's reader.
     """
     reader = spark.readStream if streaming else spark.read
+    reader = reader.options(**(with_batch_limit(spark, options) if streaming else options))
     text = reader.text(path, wholetext=whole_file, lineSep=None if whole_file else separator)
     return text.select(
         F.col("_metadata.file_modification_time").alias("polled_at"), F.col("value").alias("body")

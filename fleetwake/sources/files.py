@@ -46,3 +46,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     _, destination = _locate(spark, target)
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"Cannot move {source} to {target}")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds. A missing folder holds nothing."""
+    system, location = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, if it exists."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def settle_note(spark: SparkSession, path: str, text: str) -> str:
+    """The text of a small file that never changes. If it is missing, it is written whole with ``text``."""
+    if (recorded := read_note(spark, path)) is not None:
+        return recorded
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+    return text

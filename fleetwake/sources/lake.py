@@ -8,9 +8,13 @@ from fleetwake import schemas
 from fleetwake.sources.feed import MessageLog
 from fleetwake.sources.tables import Table
 
+_BY_HOUR = ("date", "hour_of_day")
 
-def _table(folder: str, schema: str | None = None, partition_by: str | None = None) -> property:
-    return property(lambda lake: Table(lake.path(folder), schema, partition_by, lake.format))
+
+def _table(
+    folder: str, schema: str | None = None, partition_by: str | tuple[str, ...] | None = None, versioned: bool = False
+) -> property:
+    return property(lambda lake: Table(lake.path(folder), schema, partition_by, lake.format, versioned))
 
 
 @dataclass(frozen=True)
@@ -30,21 +34,23 @@ class Lake:
 
     silver_archive = _table("silver_archive", schemas.SILVER, "date")
     clean_tracks = _table("clean_tracks", schemas.SILVER, "date")
+    repaired_lines = _table("repaired_lines", schemas.REPAIRED_PINGS, "date")
 
-    operational_stats = _table("gold/operational_stats", schemas.LINE_STATS)
-    spatial_heatmap = _table("gold/spatial_heatmap", schemas.HEATMAP)
+    operational_stats = _table("gold/operational_stats", schemas.LINE_STATS, versioned=True)
+    spatial_heatmap = _table("gold/spatial_heatmap", schemas.HEATMAP, versioned=True)
     stats_history = _table("gold/stats_history", schemas.LINE_STATS, "date")
     heatmap_history = _table("gold/heatmap_history", schemas.DATED_HEATMAP, "date")
     density_frames = _table("gold/density_frames", schemas.HEATMAP, "hour_of_day")
     vehicle_sketches = _table("gold/vehicle_sketches", schemas.VEHICLE_SKETCHES, "date")
 
-    live_stats = _table("live/line_stats", schemas.LINE_STATS, "date")
-    live_heatmap = _table("live/heatmap", schemas.SKETCHED_HEATMAP, "date")
-    live_windows = _table("live/line_windows", schemas.LINE_WINDOWS, "date")
-    latest_positions = _table("live/latest_positions", schemas.LATEST_POSITIONS)
-    contact_spells = _table("live/contact_spells", schemas.CONTACT_SPELLS, "date")
+    live_stats = _table("live/line_stats", schemas.LINE_STATS, _BY_HOUR)
+    live_heatmap = _table("live/heatmap", schemas.SKETCHED_HEATMAP, _BY_HOUR)
+    live_windows = _table("live/line_windows", schemas.LINE_WINDOWS, _BY_HOUR)
+    latest_positions = _table("live/latest_positions", schemas.LATEST_POSITIONS, "vehicle_bucket")
+    contact_spells = _table("live/contact_spells", schemas.CONTACT_SPELLS, "resumed_on")
     scored_pings = _table("live/scored_pings", schemas.SCORED_PINGS)
 
+    arrival_forecast = _table("models/arrival_forecast", versioned=True)
     training_set = _table("models/training_set")
     run_log = _table("models/run_log", schemas.RUN_LOG)
 
@@ -58,7 +64,12 @@ class Lake:
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which one stream keeps its progress and state."""
-        return self.path(f"checkpoints/{stream}")
+        return f"{self.checkpoints}/{stream}"
+
+    @property
+    def checkpoints(self) -> str:
+        """The folder that holds the checkpoints of all streams."""
+        return self.path("checkpoints")
 
     @property
     def silver(self) -> Table:
@@ -74,3 +85,8 @@ class Lake:
     def density_models(self) -> str:
         """The folder that holds the versions of the density model."""
         return self.path("models/traffic_density")
+
+    @property
+    def arrival_models(self) -> str:
+        """The folder that holds the versions of the model of arrival times."""
+        return self.path("models/zone_arrival")

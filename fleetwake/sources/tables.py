@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwake.session import WRITE_DEFAULTS, session_defaults
@@ -15,40 +17,89 @@ from fleetwake.sources import files
 FILE_FORMATS = frozenset({"parquet", "orc", "json", "avro"})
 
 _BATCH_BYTES_PER_CORE = 1024**3
+_VERSION = "version-"
+
+# Looks at rows that have been written, and raises if they must not be published.
+Verify = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Declaring its schema saves inferring it and lets an empty table be read."""
+    """A stored table. Declaring its schema saves inferring it and lets an empty table be read.
+
+    A ``versioned`` table of plain files is only ever replaced whole. Each replacement is a new folder, which readers
+    see once it is complete. Earlier versions stay until someone removes them.
+    """
 
     path: str
     schema: str | None = None
-    partition_by: str | None = None
+    partition_by: str | tuple[str, ...] | None = None
     format: str = "parquet"
+    versioned: bool = False
+
+    @property
+    def partition_columns(self) -> tuple[str, ...]:
+        """The names of the partition columns, outermost first."""
+        return (self.partition_by,) if isinstance(self.partition_by, str) else self.partition_by or ()
+
+    def partition_folder(self, *values: object) -> str:
+        """The folder of the partition with these dates or numbers."""
+        levels = (f"{name}={value}" for name, value in zip(self.partition_columns, values, strict=True))
+        return "/".join([self.path, *levels])
 
-    def with_columns(self, ddl: str) -> Table:
+    def with_columns(self, *columns: str) -> Table:
         """The same table with more declared columns, which are null in files written without them."""
-        return replace(self, schema=self.schema and f"{self.schema}, {ddl}")
+        return replace(self, schema=self.schema and ", ".join(dict.fromkeys([*self.schema.split(", "), *columns])))
+
+
+def _has_version_folders(table: Table) -> bool:
+    return table.versioned and table.format in FILE_FORMATS
+
+
+def _version(spark: SparkSession, table: Table, ahead: int = 0) -> Table:
+    names = files.names_in(spark, table.path)
+    newest = max((int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)), default=0)
+    return replace(table, path=f"{table.path}/{_VERSION}{newest + ahead:06d}", versioned=False)
+
 
+def current_version(spark: SparkSession, table: Table) -> Table:
+    """The folder that holds a table's rows now. That is the table itself unless it is versioned."""
+    return _version(spark, table) if _has_version_folders(table) else table
 
-def _load(reader, table: Table) -> DataFrame:
+
+def _load(reader, table: Table, paths: list[str] | None = None) -> DataFrame:
     reader = reader.format(table.format)
     if table.schema is None or table.format not in FILE_FORMATS:
-        return reader.load(table.path)
-    rows = reader.schema(table.schema).load(table.path)
+        return reader.load(paths or table.path)
+    rows = reader.schema(table.schema).load(paths or table.path)
     return rows.select(StructType.fromDDL(table.schema).names) if table.partition_by else rows
 
 
+def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    return spark.createDataFrame([], table.schema).limit(0)
+
+
 def read_table(spark: SparkSession, table: Table) -> DataFrame:
     """All rows of a table, with the columns in their declared order."""
-    return _load(spark.read, table)
+    return _load(spark.read, current_version(spark, table))
 
 
 def read_table_or_empty(spark: SparkSession, table: Table) -> DataFrame:
     """Like ``read_table``, but a table that was never written has no rows. It needs a declared schema."""
-    if files.exists(spark, table.path):
-        return read_table(spark, table)
-    return spark.createDataFrame([], table.schema).limit(0)
+    table = current_version(spark, table)
+    return read_table(spark, table) if files.exists(spark, table.path) else _no_rows(spark, table)
+
+
+def read_partitions(spark: SparkSession, table: Table, partitions: Collection[tuple]) -> DataFrame:
+    """The rows of some partitions, which need not exist. The folders of the others are not even listed."""
+    if table.format not in FILE_FORMATS:
+        wanted = ["/".join(map(str, values)) for values in partitions]
+        return read_table_or_empty(spark, table).where(F.concat_ws("/", *table.partition_columns).isin(wanted))
+    folders = [table.partition_folder(*values) for values in partitions]
+    folders = [folder for folder in folders if files.exists(spark, folder)]
+    # Up to here, listing the folders one by one is quicker than a job that lists them side by side.
+    with session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}):
+        return _load(spark.read.option("basePath", table.path), table, folders) if folders else _no_rows(spark, table)
 
 
 def with_batch_limit(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
@@ -67,7 +118,7 @@ def read_table_stream(spark: SparkSession, table: Table, **options: str) -> Data
 
 
 def require_batch_table(spark: SparkSession, table: Table) -> None:
-    """Refuse a folder that a stream appends to, because its readers see only the files that it logged."""
+    """Refuse a folder of Spark's own file sink, because its readers see only the files that it logged."""
     if files.exists(spark, f"{table.path}/_spark_metadata"):
         raise ValueError(f"{table.path} is written by a stream; compact it into a new table and change that")
 
@@ -76,16 +127,27 @@ def _write(rows: DataFrame, table: Table, mode: str, gather: bool = True, **opti
     require_batch_table(rows.sparkSession, table)
     if table.partition_by and gather:
         # Rebalancing gathers each partition's rows into few files, but splits a large one over many tasks.
-        rows = rows.hint("rebalance", table.partition_by)
+        rows = rows.hint("rebalance", *table.partition_columns)
     with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
-        rows.write.save(table.path, table.format, mode, table.partition_by, **options)
+        rows.write.save(table.path, table.format, mode, table.partition_columns or None, **options)
 
 
-def overwrite_table(rows: DataFrame, table: Table, gather: bool = True) -> None:
-    """Replace all of a table's rows, and its schema.
+def overwrite_table(rows: DataFrame, table: Table, gather: bool = True, verify: Verify | None = None) -> None:
+    """Replace all of a table's rows, and its schema. A versioned table keeps its old rows if this fails.
 
     Rows are shuffled by their partition first. Turn ``gather`` off if each task holds only a few partitions anyway.
+    ``verify`` sees the new rows before any reader does; those of a versioned table it sees as they were stored.
     """
+    spark = rows.sparkSession
+    if _has_version_folders(table):
+        draft = replace(table, path=f"{table.path}/draft-{uuid.uuid4().hex}", schema=None, versioned=False)
+        _write(rows, draft, "error", gather)
+        if verify:
+            verify(read_table(spark, draft))
+        files.move(spark, draft.path, _version(spark, table, ahead=1).path)
+        return
+    if verify:
+        verify(rows)
     _write(rows, table, "overwrite", gather, partitionOverwriteMode="static", overwriteSchema="true")
 
 
@@ -94,20 +156,21 @@ def append_table(rows: DataFrame, table: Table) -> None:
     _write(rows, table, "append")
 
 
-def overwrite_partitions(rows: DataFrame, table: Table) -> None:
+def overwrite_partitions(rows: DataFrame, table: Table, gather: bool = True) -> None:
     """Replace the partitions for which there are rows, and leave the others unwritten."""
     if not table.partition_by:
         raise ValueError(f"{table.path} is not partitioned")
-    _write(rows, table, "overwrite", partitionOverwriteMode="dynamic")
+    _write(rows, table, "overwrite", gather, partitionOverwriteMode="dynamic")
 
 
-def empty_partition(spark: SparkSession, table: Table, value: object) -> None:
-    """Overwrite one date or number partition with no rows, which ``overwrite_partitions`` cannot express."""
+def empty_partition(spark: SparkSession, table: Table, *values: object) -> None:
+    """Overwrite one partition of dates or numbers with no rows, which ``overwrite_partitions`` cannot express."""
     require_batch_table(spark, table)
-    nothing = read_table_or_empty(spark, table).limit(0)
+    nothing = _no_rows(spark, table) if table.schema else read_table(spark, table).limit(0)
     if table.format not in FILE_FORMATS:
-        _write(nothing, table, "overwrite", replaceWhere=f"{table.partition_by} = '{value}'")
+        condition = " AND ".join(f"{name} = '{value}'" for name, value in zip(table.partition_columns, values))
+        _write(nothing, table, "overwrite", replaceWhere=condition)
         return
-    folder = f"{table.path}/{table.partition_by}={value}"
+    folder = table.partition_folder(*values)
     if files.exists(spark, folder):
-        overwrite_table(nothing.drop(table.partition_by), Table(folder, format=table.format))
+        overwrite_table(nothing.drop(*table.partition_columns), Table(folder, format=table.format))

@@ -46,23 +46,25 @@ def line_window_stats(
         )
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
         .drop("window")
-        .withColumn("date", date_of("window_start"))
+        .withColumns({"date": date_of("window_start"), "hour_of_day": hour_of("window_start")})
     )
 
 
 def running_line_stats(pings: DataFrame, lateness: str | None = None) -> DataFrame:
     """The exact statistics per date, hour and line."""
-    hourly = line_window_stats(pings, HOUR, HOUR, lateness)
-    return hourly.withColumn("hour_of_day", hour_of("window_start")).drop("window_start", "window_end")
+    return line_window_stats(pings, HOUR, HOUR, lateness).drop("window_start", "window_end")
 
 
-def latest_positions(pings: DataFrame) -> DataFrame:
-    """Each vehicle's newest plausible ping. The state is one row per vehicle, and late pings never win."""
+def latest_positions(pings: DataFrame, buckets: int = 16) -> DataFrame:
+    """Each vehicle's newest plausible ping. The state is one row per vehicle, and late pings never win.
+
+    A vehicle always has the same ``vehicle_bucket`` out of ``buckets``, by which its row is stored.
+    """
     ping = F.struct("signal_timestamp", "line_number", "brigade", "latitude", "longitude")
     return (
         plausible_pings(pings)
         .where(F.col("vehicle_id").isNotNull())
         .groupBy("vehicle_id")
         .agg(F.max(ping).alias("newest"))
-        .select("vehicle_id", "newest.*")
+        .select("vehicle_id", "newest.*", F.pmod(F.hash("vehicle_id"), F.lit(buckets)).alias("vehicle_bucket"))
     )

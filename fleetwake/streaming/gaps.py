@@ -2,10 +2,14 @@
 
 The stored table has one row per spell of contact: when it began, the last ping before the silence, and when the
 vehicle was heard again. That is all there is to know about earlier pings, so the stream itself has no state.
+Spells are stored by the date on which their silence ended, so a batch needs only the open ones and those that ended
+since its earliest ping.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from fleetwake.operators.movement import MAX_SILENCE_SECONDS
 from fleetwake.streaming.upsert import WITHDRAWN
 
 SPELL_KEY = ("vehicle_id", "silent_from")
+STILL_SILENT = date(9999, 12, 31)
+
 _STRETCH = ("vehicle_id", "heard_from", "silent_from")
 
 
@@ -44,7 +50,7 @@ def _merge(stretches: DataFrame, max_gap: int) -> DataFrame:
             F.coalesce(F.lead("heard_before").over(in_order), "heard_last").alias("silent_from"),
             F.lead("heard_from").over(in_order).alias("resumed_at"),
         )
-        .withColumn("date", date_of("silent_from"))
+        .withColumn("resumed_on", F.coalesce(date_of("resumed_at"), F.lit(STILL_SILENT)))
     )
 
 
@@ -52,8 +58,10 @@ def spell_changes(stored: DataFrame, pings: DataFrame, max_gap: int = MAX_SILENC
     """The stored spells that new pings call into question, marked ``withdrawn``, and those that replace them."""
     new = _stretches(pings, max_gap)
     earliest = new.groupBy("vehicle_id").agg(F.min("heard_from").alias("earliest"))
+    first_day = pings.where(F.col("vehicle_id").isNotNull()).agg(date_of(F.min("signal_timestamp"))).first()[0]
     reopened = (
-        stored.join(earliest, "vehicle_id")
+        stored.where(F.col("resumed_on") >= (first_day or STILL_SILENT))
+        .join(earliest, "vehicle_id")
         .where(F.col("resumed_at").isNull() | (F.col("resumed_at") >= F.col("earliest")))
         .drop("earliest")
     )

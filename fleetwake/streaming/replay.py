@@ -38,10 +38,10 @@ class Replay:
 
     @classmethod
     def in_equal_parts(cls, rows: DataFrame, arrival: str, deliveries: int = 3) -> Replay:
-        """All rows, in deliveries that cover equal stretches of arrival time."""
-        micros = F.unix_micros(arrival)
-        first, last = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
-        ends = (first + (last - first) * n // deliveries for n in range(1, deliveries + 1))
+        """All rows, in deliveries of about equal size."""
+        micros, shares = F.unix_micros(arrival), [n / deliveries for n in range(1, deliveries + 1)]
+        quantiles, last = rows.agg(F.percentile_approx(micros, shares), F.max(micros)).first()
+        ends = [*quantiles[:-1], last] if quantiles else [0] * deliveries
         return cls(rows, arrival, [F.timestamp_micros(F.lit(end)) for end in ends])
 
     def __iter__(self) -> Iterator[int]:

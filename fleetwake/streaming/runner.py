@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetwake.session import WRITE_DEFAULTS, session_defaults, task_count
 from fleetwake.sources import files
-from fleetwake.sources.tables import Table
+from fleetwake.streaming.checkpoints import bind_checkpoint
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -31,25 +31,20 @@ _LOCAL_DISK_DEFAULTS = {
 }
 
 
-def append_stream(rows: DataFrame, table: Table) -> DataStreamWriter:
-    """The writer that appends a stream to a table exactly once."""
-    writer = rows.writeStream.outputMode("append").format(table.format).option("path", table.path)
-    return writer.partitionBy(table.partition_by) if table.partition_by else writer
-
-
 def run_incremental(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None
+    rows: DataFrame, writer: DataStreamWriter, sink: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Run a stream from where its checkpoint left off.
+    """Run the stream ``rows`` through its ``writer``, which writes to ``sink``, from where the checkpoint left off.
 
     Without ``interval`` it processes what has arrived and returns when it has stopped. With one, such as
-    ``"30 seconds"``, it returns at once and keeps running until it is stopped.
+    ``"30 seconds"``, it returns at once and keeps running until it is stopped. A checkpoint that was used with
+    another source or sink is refused before anything is written.
 
     A checkpoint fixes the number of state partitions for good, and adaptive execution cannot change it. So
     unless the session sets ``spark.sql.shuffle.partitions``, a new stream gets one per core of the cluster.
     """
-    if not checkpoint:
-        raise ValueError("Missing setting: the stream's checkpoint folder")
+    spark = rows.sparkSession
+    bind_checkpoint(rows, sink, checkpoint)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
     if interval:

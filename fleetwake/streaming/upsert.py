@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,8 +16,8 @@ from fleetwake.sources.tables import (
     empty_partition,
     overwrite_partitions,
     overwrite_table,
+    read_partitions,
     read_table,
-    read_table_or_empty,
 )
 from fleetwake.streaming.runner import run_incremental
 
@@ -26,11 +26,11 @@ WITHDRAWN = "withdrawn"
 
 @dataclass(frozen=True)
 class UpsertSink:
-    """Merges each micro-batch into ``table`` by ``keys``, rewriting only the partitions that it touches.
+    """Merges each micro-batch into a partitioned ``table`` by ``keys``, rewriting only the partitions it touches.
 
     A batch's rows are the changes, or ``derive`` computes the changes from them. A change replaces the stored row of
     its key, or only removes it if its ``withdrawn`` column is true. Give ``combine`` to merge the stored rows and the
-    changes in another way. The keys must determine the partition.
+    changes in another way. A row that moves to another partition has to be withdrawn from its old one.
 
     Replacing files is not atomic, and a crash halfway would lose rows that the batch did not even change. So the
     merged rows are first staged beside the checkpoint, and then published. A replayed batch finds its staged rows
@@ -46,7 +46,8 @@ class UpsertSink:
     def run(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Feed a stream's updates to the sink; ``interval`` is as in ``run_incremental``."""
         writer = rows.writeStream.outputMode("update").foreachBatch(self.write_batch)
-        return run_incremental(rows.sparkSession, writer, self.checkpoint, interval)
+        sink = files.qualified(rows.sparkSession, self.table.path)
+        return run_incremental(rows, writer, sink, self.checkpoint, interval)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. Applying it again changes nothing."""
@@ -63,34 +64,31 @@ class UpsertSink:
             raise ValueError(f"{self.table.path} holds rows that the new checkpoint knows nothing of")
         overwrite_table(self.derive(batch) if self.derive else batch, self._changes)
         if touched := self._touched(spark):
-            stored = read_table_or_empty(spark, self.table).where(self._partition.isin(*touched))
-            overwrite_table((self.combine or self._replace)(stored, self._read_changes(spark)), self._merged)
+            stored = read_partitions(spark, self.table, touched)
+            merged = (self.combine or self._replace)(stored, self._read_changes(spark))
+            # Staged with each partition's rows together, the result is published without another shuffle.
+            overwrite_table(merged.hint("rebalance", *self.table.partition_columns), self._merged)
             files.make_folder(spark, marker)
             self._publish(spark, touched)
 
     def _read_changes(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self._changes).fillna({WITHDRAWN: False})
 
-    def _touched(self, spark: SparkSession) -> dict[object, bool]:
+    def _touched(self, spark: SparkSession) -> dict[tuple, bool]:
         """The partitions of the staged changes, each with whether it has nothing but withdrawals."""
-        return dict(self._read_changes(spark).groupBy(self._partition).agg(F.bool_and(WITHDRAWN)).collect())
+        partitions = self._read_changes(spark).groupBy(*self.table.partition_columns).agg(F.bool_and(WITHDRAWN))
+        return {row[:-1]: row[-1] for row in partitions.collect()}
 
     def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return without_keys(stored, changes, self.keys).unionByName(changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN))
 
-    def _publish(self, spark: SparkSession, touched: dict[object, bool]) -> None:
+    def _publish(self, spark: SparkSession, touched: dict[tuple, bool]) -> None:
         merged = read_table(spark, self._merged)
-        if not self.table.partition_by:
-            overwrite_table(merged.hint("rebalance"), self.table)
-            return
-        overwrite_partitions(merged, self.table)
-        for value, may_be_empty in touched.items():
-            if may_be_empty and merged.where(self._partition == value).isEmpty():
-                empty_partition(spark, self.table, value)
-
-    @property
-    def _partition(self) -> Column:
-        return F.col(self.table.partition_by) if self.table.partition_by else F.lit("whole table")
+        overwrite_partitions(merged, self.table, gather=False)
+        if any(touched.values()):
+            filled = map(tuple, merged.select(*self.table.partition_columns).distinct().collect())
+            for values in touched.keys() - filled:
+                empty_partition(spark, self.table, *values)
 
     @property
     def _changes(self) -> Table:

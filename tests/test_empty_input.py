@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetwake.queries import density, feed, gold, live, maps, silver, tracks
+from fleetwake.queries import density, feed, gold, live, maps, silver, tracks, upkeep
 from tests.compare import assert_rows
 
 QUERIES = [
@@ -12,6 +12,9 @@ QUERIES = [
     silver.silver_clean_job,
     silver.silver_backfill_merge,
     silver.silver_compaction,
+    upkeep.silver_maintenance_run,
+    upkeep.silver_retention_job,
+    gold.gold_failure_recovery,
     gold.gold_late_data_refresh,
     gold.snapshots_to_gold_run,
     live.stream_signal_gaps,
@@ -20,6 +23,7 @@ QUERIES = [
     maps.zone_observed_density,
     tracks.gps_track_cleaning,
     tracks.stop_travel_times,
+    tracks.zone_arrival_forecast,
     density.density_training_job,
     density.density_history_forecast,
 ]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from fleetwake.queries import audits, density, feed, fleet, gold, live, maps, silver, tracks
+from fleetwake.queries import audits, density, feed, fleet, gold, live, maps, silver, tracks, upkeep
 from tests.compare import assert_matches_sql, executed_plan
 
 STATEMENTS = {
@@ -24,6 +25,8 @@ STATEMENTS = {
     silver.silver_scheduled_restarts: silver.APPENDING_RUNS_SQL,
     silver.ping_quarantine: silver.PING_QUARANTINE_SQL,
     silver.silver_backfill_merge: silver.BACKFILLED_PINGS_SQL,
+    upkeep.silver_maintenance_run: upkeep.MAINTAINED_SILVER_SQL,
+    upkeep.silver_retention_job: upkeep.RETAINED_STATS_SQL,
     gold.day_filter: gold.DAY_FILTER_SQL,
     gold.time_buckets: gold.TIME_BUCKETS_SQL,
     gold.grid_snap: gold.GRID_SNAP_SQL,
@@ -31,6 +34,7 @@ STATEMENTS = {
     gold.grid_hour_density: gold.GRID_HOUR_DENSITY_SQL,
     gold.stats_ordered: gold.STATS_ORDERED_SQL,
     gold.gold_catalog_job: gold.GOLD_HOURLY_TOTALS_SQL,
+    gold.gold_failure_recovery: gold.GOLD_PHASE_TOTALS_SQL,
     gold.line_hour_stats_history: gold.LINE_STATS_HISTORY_SQL,
     gold.grid_hour_density_history: gold.HEATMAP_HISTORY_SQL,
     gold.gold_late_data_refresh: gold.REFRESHED_STATS_SQL,
@@ -68,6 +72,7 @@ STATEMENTS = {
     tracks.timelapse_positions: tracks.TIMELAPSE_POSITIONS_SQL,
     tracks.vehicle_bunching: tracks.VEHICLE_BUNCHING_SQL,
     tracks.gps_track_cleaning: tracks.POSITION_ERRORS_SQL,
+    tracks.line_label_repair: tracks.REPAIRED_LINES_SQL,
     live.stream_line_hour_stats: live.LIVE_LINE_STATS_SQL,
     live.stream_latest_positions: live.LATEST_POSITIONS_SQL,
     live.stream_active_vehicles: live.ACTIVE_VEHICLES_SQL,
@@ -85,11 +90,25 @@ STATEMENTS = {
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written during a test. A stored result's own plan only reads it back."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def record(rows: DataFrame) -> DataFrameWriter:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(record))
+    return plans
+
+
 @pytest.mark.parametrize("data_set", ["recorded_data", "awkward_data"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, data_set):
+def test_query_matches_its_sql(spark, request, written_plans, query, data_set):
     data_dir = request.getfixturevalue(data_set)
     result = query(spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[query])
-    plan = executed_plan(result)
-    assert not [node for node in UNSCALABLE if node in plan]
+    plans = "".join([*written_plans, executed_plan(result)])
+    assert not [node for node in UNSCALABLE if node in plans]

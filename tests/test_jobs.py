@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetwake import schemas
+from fleetwake.ml.drift import density_drift
 from fleetwake.ml.forecast import backtest
 from fleetwake.ml.forest import ForestSettings, fit_density_model, predict_density
 from fleetwake.ml.tracking import ModelRegistry, logged_values
@@ -22,7 +23,7 @@ from fleetwake.queries.dataset import DAY_BEFORE, FRESH_AT_CLOCK, REPORTING_DAY,
 from fleetwake.schemas import PING_COLUMNS
 from fleetwake.sources.tables import Table, append_table, read_table
 from tests.compare import assert_rows, rows_of
-from tests.made_up import Ping, at, bronze_frame, ping_frame
+from tests.made_up import Ping, at, bronze_frame, frame, ping_frame
 
 SMALL_FOREST = ForestSettings(trees=3, depth=4)
 
@@ -86,11 +87,15 @@ def test_compaction_deals_a_large_day_over_several_files_and_keeps_every_row(spa
     source = Table(lake.path("appended"), schemas.PING)
     pings = [Ping(vehicle=str(n), time=at(plus=n)) for n in range(3_000)] + [Ping(None, lat=math.nan, time=at(day=19))]
     append_table(ping_frame(spark, pings).repartition(12), source)
-    size = sum(file.stat().st_size for file in Path(source.path).glob("*.parquet"))
+    inflated = sum(file.stat().st_size for file in Path(source.path).glob("*.parquet"))
 
-    compact_pings(spark, source, lake.silver_archive, target_file_bytes=size // 3 + 1)
+    # The day is larger than this target only because of its many small files.
+    compact_pings(spark, source, lake.silver, target_file_bytes=inflated * 9 // 10)
+    (whole_day,) = Path(lake.silver.partition_folder(REPORTING_DAY)).glob("*.parquet")
+
+    compact_pings(spark, source, lake.silver_archive, target_file_bytes=whole_day.stat().st_size * 2 // 5)
     compacted = read_table(spark, lake.silver_archive)
-    assert_rows(files_per_day(compacted).drop("bytes"), [(DAY_BEFORE, 1), (REPORTING_DAY, 3)])
+    assert_rows(files_per_day(compacted).select("date", "files"), [(DAY_BEFORE, 1), (REPORTING_DAY, 3)])
     assert_rows(compacted.select(*PING_COLUMNS), pings)
     assert_rows(read_table(spark, source), pings)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
@@ -129,6 +134,27 @@ def test_tuning_never_sees_test_labels_and_puts_the_logged_model_into_service(sp
     assert read_table(spark, lake.run_log).select("run_id").distinct().count() == 2
 
 
+def test_a_worse_model_is_saved_but_does_not_replace_the_one_in_service(spark, lake, labels):
+    registry = ModelRegistry(spark, lake.density_models)
+    better = training.train_version(labels, registry, lake.run_log)
+    registry.promote(better)
+    training.train_tuned_model(labels, registry, lake.run_log, [ForestSettings(1, 1)])
+
+    assert registry.current_version() == better and len(list(Path(lake.density_models, "versions").iterdir())) == 2
+
+
+def test_drift_is_measured_against_the_labels_that_the_model_was_trained_on(spark, lake):
+    def heatmap(*densities: int):
+        cells = [(43 + n / 1000, 61.3, hour, density, 1) for hour, density in enumerate(densities) for n in range(50)]
+        return frame(spark, schemas.HEATMAP, cells)
+
+    registry = ModelRegistry(spark, lake.density_models)
+    version = training.train_version(heatmap(2, 2), registry, lake.run_log)
+    drift = density_drift(registry.labels(version), heatmap(2, 20, 5))
+    found = drift.select("hour_of_day", "training_mean", "observed_mean", "drifted")
+    assert_rows(found, [(0, 2.0, 2.0, False), (1, 2.0, 20.0, True), (2, None, 5.0, None)])
+
+
 def test_a_backtest_is_not_influenced_by_its_own_or_later_days(labels):
     earlier, forecasts = labels.withColumn("date", F.lit(DAY_BEFORE)), []
     for density in (1, 40):

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from fleetwake.queries import density, sql
+from fleetwake.queries import density, sql, tracks
 from tests.compare import assert_matches_sql, run_sql
 
 CELL_HOUR = ["grid_lat", "grid_lon", "hour_of_day"]
@@ -94,8 +94,11 @@ def test_a_stream_scores_every_finite_ping_by_its_cell_and_hour(spark, awkward_d
         SELECT vehicle_id, signal_timestamp, grid_lat, grid_lon, hour_of_day FROM {sql.PINGS}
         WHERE isfinite(latitude) AND isfinite(longitude)"""
     rows = with_exact_part(density.stream_density_scoring(spark, awkward_data), awkward_data, pings)
+    by_hour = rows[rows.grid_lat.between(43, 43.1)].groupby("hour_of_day").prediction.mean()
+    rush_hours = by_hour.index.isin([7, 8, 16, 17])
 
     assert rows.prediction.between(1, 49).all()
+    assert by_hour[rush_hours].mean() > by_hour[~rush_hours].mean() + 1
     assert rows.groupby(CELL_HOUR).prediction.nunique().max() == 1
 
 
@@ -134,6 +137,25 @@ def test_backtest_sets_the_forecast_beside_the_day_before_and_the_earlier_mean(s
     assert rows.prediction.between(earlier.min(), earlier.max()).all()
 
 
+def test_the_backtest_of_a_recorded_day_follows_its_densities(spark, recorded_data):
+    rows = density.density_next_day_backtest(spark, recorded_data).toPandas()
+
+    assert rmse(rows.label, rows.prediction) < rmse(rows.label, rows.training_mean)
+    assert rows.prediction.corr(rows.label) > 0.1
+
+
+@pytest.mark.parametrize("data_set", ["recorded_data", "awkward_data"])
+def test_arrivals_are_timed_exactly_and_predicted_better_than_by_the_mean(spark, request, data_set):
+    data_dir = request.getfixturevalue(data_set)
+    rows = with_exact_part(tracks.zone_arrival_forecast(spark, data_dir), data_dir, tracks.ACTUAL_ARRIVALS_SQL)
+
+    assert (rows.predicted_seconds >= 0).all()
+    # The made-up vehicles move at random, so only the recorded ones can be learnt from.
+    if data_set == "recorded_data":
+        error, baseline = (rmse(rows.actual_seconds, rows[name]) for name in ("predicted_seconds", "baseline_seconds"))
+        assert error < 0.9 * baseline
+
+
 def test_history_features_come_from_earlier_days_only(spark, awkward_data):
     history = f"""
         SELECT grid_lat, grid_lon, today.hour_of_day, count(traffic_density) AS recent_hours,

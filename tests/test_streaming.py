@@ -81,13 +81,13 @@ def test_a_crash_while_publishing_loses_and_doubles_nothing(spark, lake, arrive,
     late = [Ping(time=at(plus=5)), Ping(None, "3", lat=math.nan)]
     last = [Ping(time=at(plus=9)), Ping("", "4")]
 
-    def lose_the_day_and_fail(rows: DataFrame, target: Table) -> None:
-        empty_partition(spark, target, at().date())
+    def lose_the_hour_and_fail(rows: DataFrame, target: Table, gather: bool) -> None:
+        empty_partition(spark, target, at().date(), at().hour)
         raise OSError("made-up crash")
 
     job(arrive(early), table, checkpoint)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(upsert, "overwrite_partitions", lose_the_day_and_fail)
+        patch.setattr(upsert, "overwrite_partitions", lose_the_hour_and_fail)
         job(arrive(late), table, checkpoint)
     job(arrive(last), table, checkpoint)
 
@@ -101,17 +101,18 @@ def test_a_new_checkpoint_may_not_add_the_same_pings_to_a_table_again(lake, arri
         live.maintain_heatmap(pings, lake.live_heatmap, lake.checkpoint("second"))
 
 
-def test_an_upsert_leaves_the_files_of_other_days_alone(spark, lake, arrive):
-    def files_of(day: int) -> set[Path]:
-        return set(Path(lake.live_heatmap.path, f"date=2025-11-{day}").glob("*.parquet"))
+def test_a_late_ping_rewrites_only_its_own_hour(spark, lake, arrive):
+    def stored_files() -> set[Path]:
+        return {file.relative_to(lake.live_heatmap.path) for file in Path(lake.live_heatmap.path).rglob("*.parquet")}
 
-    live.maintain_heatmap(arrive([Ping(time=at(day=19)), Ping()]), lake.live_heatmap, lake.checkpoint("map"))
-    before = {day: files_of(day) for day in (19, 20)}
+    earlier = [Ping(time=at(day=19)), Ping(), Ping(time=at("09:00:00"))]
+    live.maintain_heatmap(arrive(earlier), lake.live_heatmap, lake.checkpoint("map"))
+    before = stored_files()
     live.maintain_heatmap(arrive([Ping(line="10", vehicle="2")]), lake.live_heatmap, lake.checkpoint("map"))
 
-    assert files_of(19) == before[19] and not files_of(20) & before[20]
+    assert [str(file.parent) for file in before ^ stored_files()] == ["date=2025-11-20/hour_of_day=8"] * 2
     stored = read_table(spark, lake.live_heatmap)
-    assert_rows(stored.select("traffic_density", "distinct_lines_count"), [(1, 1), (2, 2)])
+    assert_rows(stored.select("traffic_density", "distinct_lines_count"), [(1, 1), (1, 1), (2, 2)])
 
 
 def test_the_live_heatmap_counts_a_ping_that_is_days_late_without_any_state(spark, lake, arrive):
@@ -154,11 +155,12 @@ def test_an_older_ping_never_replaces_a_newer_position(spark, lake, arrive):
     for batch in (others[:2], [newest], others[2:]):
         pings = arrive(batch)
     live.maintain_latest_positions(pings, lake.latest_positions, lake.checkpoint("latest"))
-    assert_rows(read_table(spark, lake.latest_positions), [("1001", newest.time, None, "03", 43.07, 61.3)])
+    stored = read_table(spark, lake.latest_positions).drop("vehicle_bucket")
+    assert_rows(stored, [("1001", newest.time, None, "03", 43.07, 61.3)])
 
 
 def test_a_replay_delivers_every_row_once_and_in_arrival_order(spark):
-    pings = [Ping(vehicle=str(second), landed=at(plus=second)) for second in range(10)]
+    pings = [Ping(vehicle=str(second), landed=at(plus=second)) for second in [*range(9), 10**7]]
     replay = Replay.in_equal_parts(ping_frame(spark, random.Random(1).sample(pings, 10)), "ingestion_time")
     for delivery in replay:
         assert_rows(read_table(spark, replay.inbox), pings[: 3 * delivery + 1])
