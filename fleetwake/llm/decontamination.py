@@ -117,12 +117,12 @@ def _windows(templates: DataFrame, matching: Matching) -> DataFrame:
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of the items under every hash that a copy can have.
 
-    A copy in one case throughout shows no names, and one with every word capitalised shows nothing else. So a window
-    is listed as written, in lower case, and by its words alone.
+    A copy in one case throughout shows no names, and one with every word capitalised shows nothing else. So an item
+    is listed as written, with its first letter in either case, in lower case, and by its words alone.
     """
-    spellings = benchmark.select(
-        row_key("item_id").alias("owner"), F.explode(F.array("text", F.lower("text"))).alias("text")
-    )
+    first, rest = F.left("text", F.lit(1)), F.substr("text", F.lit(2))
+    cases = F.array(F.concat(F.upper(first), rest), F.concat(F.lower(first), rest), F.lower("text"))
+    spellings = benchmark.select(row_key("item_id").alias("owner"), F.explode(F.array_distinct(cases)).alias("text"))
     size = F.size("words")
     templates = _templates(spellings, matching).where(size >= matching.min_words)
     sized = templates.withColumns(
