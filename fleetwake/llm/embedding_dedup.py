@@ -136,7 +136,7 @@ def _links(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFram
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
-    """Link the rows of ``vec_id`` and ``embedding``, an array of floats or doubles, at a cosine of ``threshold`` or more.
+    """Link rows of ``vec_id`` and ``embedding``, an array of floats or doubles, from a cosine of ``threshold``.
 
     Each input row gives one row: ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the
     smallest id that links reach) and ``kept`` (the row has that id).

@@ -45,9 +45,9 @@ def _cut(batches: Batches, window: int, anchor_bytes: int) -> Iterator[Sequence]
             data, offsets = flat_bytes(rows["text"])
             for cut in cut_segments(data, offsets, window, anchor_bytes):
                 row = np.searchsorted(offsets, cut.start, "right") - 1
-                end = cut.start + cut.windows + window - 1
+                origin, end = offsets[row], cut.start + cut.windows + window - 1
                 digests += [xxh3_128_digest(data[a:b]) for a, b in zip(cut.start.tolist(), end.tolist())]
-                found.append((rows_before + row, cut.start - offsets[row], end - offsets[row], cut.anchor, cut.periodic))
+                found.append((rows_before + row, cut.start - origin, end - origin, cut.anchor, cut.periodic))
             rows_before += len(rows)
         if found:
             row, start, end, anchor, periodic = map(np.concatenate, zip(*found))

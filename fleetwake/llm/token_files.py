@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetwake.llm.common.columns import valid_text
+from fleetwake.llm.common.columns import text_bytes, valid_text
 from fleetwake.llm.common.execution import Batches, map_batches, open_location
 from fleetwake.llm.kernels import simple8b
 from fleetwake.llm.kernels.batches import flat_bytes, offsets_of, text_slices
@@ -35,6 +35,7 @@ from fleetwake.sources import files
 
 MAGIC = b"S8BTOK01"
 
+_ORDER = ("doc_id", "checksum")
 _WRITTEN = "part int, sequence int, file string, frames int, n_docs long, n_tokens long"
 _MANIFEST = "position long, file string, frames int, n_docs long, n_tokens long, start long"
 _FRAME_TEXT_BYTES = 2 * 1024**2
@@ -118,9 +119,9 @@ def write_token_files(
     splits before white space and between a letter and punctuation, and adds no prefix, set ``by_word``. Each distinct
     word is then encoded only once, which is several times faster. A file ends after about ``file_bytes``.
 
-    A null or empty text is just ``end_id``. Null ids come first, rows with the same id are ordered by their text, and
-    repeated rows are all written. Other columns are ignored. No documents give an empty store. A folder that holds a
-    finished store is refused.
+    A null or empty text is just ``end_id``. Null ids come first, rows with the same id are ordered by the CRC-32 of
+    their text, and repeated rows are all written. Other columns are ignored. No documents give an empty store. A folder
+    that holds a finished store is refused.
     """
     spark = docs.sparkSession
     if not 0 <= end_id < 2**32:
@@ -134,8 +135,9 @@ def write_token_files(
     def write(batches: Batches) -> Iterator[Sequence]:
         return _write_files(_tokenize(batches, definition, end_id, by_word), folder, file_bytes)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = texts.repartitionByRange(task_count(spark), "doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # The borders of the ranges are sampled in one place, so ties are broken by a checksum and not by the text itself.
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.crc32(text_bytes()).alias("checksum"))
+    ordered = texts.repartitionByRange(task_count(spark), *_ORDER).sortWithinPartitions(*_ORDER)
     written = map_batches(ordered.select("doc_id", valid_text()), write, _WRITTEN)
 
     in_order = Window.orderBy("part", "sequence")

@@ -61,7 +61,9 @@ def _reduce_to_entries(batches: Batches, vocabulary: np.ndarray) -> Iterator[Seq
 def _collect_bags(sample: DataFrame, vocabulary: np.ndarray) -> tuple[Bags, np.ndarray]:
     reduce = partial(_reduce_to_entries, vocabulary=vocabulary)
     schema = "draw long, label int, instances array<int>, terms array<int>"
-    table = map_batches(sample.withColumn("draw", F.xxhash64("text", "label")), reduce, schema).toArrow().sort_by("draw")
+    # In a fixed order, the sums of the fit do not depend on how the rows were partitioned.
+    drawn = sample.withColumn("draw", F.xxhash64("text", "label"))
+    table = map_batches(drawn, reduce, schema).toArrow().sort_by("draw")
     instances, terms = (table[name].combine_chunks() for name in ("instances", "terms"))
     bag = instances.value_parent_indices().to_numpy()
     keys, instance = np.unique(bag << 32 | instances.flatten().to_numpy(), return_inverse=True)

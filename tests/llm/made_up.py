@@ -78,7 +78,7 @@ ODD_ROWS = [
     (4, prose(_DRAW)),
     (-(2**63), "one"),
     (2**63 - 1, "Two  WORDS"),
-    (5, "İstanbul ΟΔΟΣ é   x  y\u0085 z\x1c 日本語。 😀 it's 1,5. \x00 <|endoftext|>a  <|startoftext|> "),
+    (5, "İstanbul ΟΔΟΣ é \xa0 x  y\x85 z\x1c 日本語。 😀 it's 1,5. \x00 <|endoftext|>a  <|startoftext|> "),
     (6, LONG_TEXT),
     (7, "ab" * 3_000),
 ]

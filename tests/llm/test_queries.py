@@ -41,7 +41,8 @@ def token_ids(name: str, texts: pd.Series) -> list[list[int]]:
 def test_the_token_store_holds_every_documents_ids(result, texts):
     rows, ids = result(queries.token_store), [[*each, 1] for each in token_ids("word_bpe_49k.json", texts)]
     assert rows.ids_crc32.tolist() == [zlib.crc32(np.array(each, "<u4")) for each in ids]
-    assert rows.n_tokens.tolist() == list(map(len, ids)) and (rows.start == rows.n_tokens.cumsum() - rows.n_tokens).all()
+    assert rows.n_tokens.tolist() == list(map(len, ids))
+    assert (rows.start == rows.n_tokens.cumsum() - rows.n_tokens).all()
 
 
 def test_token_counts_are_the_librarys(result, texts):

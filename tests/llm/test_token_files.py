@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import random
+import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -58,8 +59,9 @@ def test_a_store_gives_back_the_librarys_ids_in_the_order_of_the_documents(spark
     docs = with_clashing_columns(documents(spark, rows))
     write_token_files(docs, str(tmp_path), tokenizer_file(name), end_id=1, by_word=by_word, file_bytes=1_000)
 
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, zlib.crc32((row[1] or "").encode())))
     expected, start = [], 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or "")):
+    for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)

@@ -45,7 +45,8 @@ def test_unseen_documents_are_told_apart_and_their_offending_sentences_located(s
 
 def test_a_document_is_the_noisy_or_of_its_sentences_however_long_it_is(spark, model):
     texts = ["", LONG_TEXT, f"İİİ {LONG_TEXT} You “ZORBLAT”!", "A zorblatory lo.\nA zorblatty mi."]
-    empty, clean, late, twice = score_toxicity(documents(spark, enumerate(texts)), model, 0.0).orderBy("doc_id").collect()
+    scored = score_toxicity(documents(spark, enumerate(texts)), model, min_sentence_score=0.0)
+    empty, clean, late, twice = scored.orderBy("doc_id").collect()
 
     assert clean.score < 0.1 and late.score > 0.7 and late.offences[-1].sentence == "You “ZORBLAT”!"
     assert len(twice.offences) == 2
