@@ -27,10 +27,10 @@ from fleetwake.streaming.checkpoints import followers_of
 
 Command = Callable[[SparkSession, Lake, argparse.Namespace], StreamingQuery | None]
 
-# Each live table of the lake, and the job that keeps it current. The windowed ones take a lateness.
-_WINDOWED_LIVE_JOBS = {"live_stats": live.maintain_line_stats, "live_windows": live.maintain_active_vehicles}
+# Each live table of the lake, and the job that keeps it current.
 _LIVE_JOBS = {
-    **_WINDOWED_LIVE_JOBS,
+    "live_stats": live.maintain_line_stats,
+    "live_windows": live.maintain_active_vehicles,
     "live_heatmap": live.maintain_heatmap,
     "latest_positions": live.maintain_latest_positions,
     "contact_spells": live.maintain_contact_spells,
@@ -80,7 +80,6 @@ _OPTIONS = {
     "output": {"help": "folder whose table the report replaces; without it the first rows are shown"},
     "file-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "target size of a file"},
     "table": {"required": True, "choices": sorted(_LIVE_JOBS), "help": "live table to keep current"},
-    "lateness": {"help": "forget hours and windows older than this, such as '98 hours'"},
 }
 
 
@@ -241,10 +240,9 @@ def _arrivals(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None
 
 def _live(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> StreamingQuery:
     """Apply new silver pings to one live table."""
-    bounded = {"lateness": args.lateness} if args.table in _WINDOWED_LIVE_JOBS else {}
     checkpoint = lake.checkpoint(args.table)
     pings = silver.follow_silver(spark, lake.silver, checkpoint)
-    return _LIVE_JOBS[args.table](pings, getattr(lake, args.table), checkpoint, args.interval, **bounded)
+    return _LIVE_JOBS[args.table](pings, getattr(lake, args.table), checkpoint, args.interval)
 
 
 def _score(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> StreamingQuery:
@@ -280,7 +278,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "compact": (_compact, ("target", "file-bytes", "before")),
     "expire": (_expire, ("keep-days", "clock")),
     "backfill": (_backfill, ("delivery", "target", "clock", "zone")),
-    "live": (_live, ("table", "interval", "lateness")),
+    "live": (_live, ("table", "interval")),
     "score": (_score, ("interval",)),
 }
 

@@ -1,30 +1,59 @@
 """Jobs that keep stored tables current from a stream of silver pings, as ``follow_silver`` gives it.
 
-Each processes what has arrived and stops, or keeps running if given an ``interval``. ``lateness`` bounds the
-state of the two tables per line; without it every ping counts however late it is.
+Each processes what has arrived and stops, or keeps running if given an ``interval``. Every ping counts however late
+it is, and no state grows with time.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta
+from functools import partial
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from fleetwake import schemas
+from fleetwake.functions.times import HOUR, MINUTE
 from fleetwake.ml.forecast import score_pings
-from fleetwake.operators.aggregate import STATS_KEY
-from fleetwake.sources.tables import Table, read_table_or_empty
-from fleetwake.streaming.aggregates import latest_positions, line_window_stats, running_line_stats
+from fleetwake.sources.tables import Table, in_partitions, overwrite_partitions, read_partitions, read_table_or_empty
+from fleetwake.streaming.aggregates import PRESENCE_KEY, add_presence, latest_positions, line_window_stats, presence
 from fleetwake.streaming.append import AppendSink
 from fleetwake.streaming.gaps import SPELL_KEY, spell_changes
 from fleetwake.streaming.heatmap import CELL_HOUR_KEY, add_heatmaps, sketched_heatmap
 from fleetwake.streaming.upsert import UpsertSink
 
 
-def maintain_line_stats(
-    pings: DataFrame, table: Table, checkpoint: str, interval: str | None = None, lateness: str | None = None
+def _hours_near(hours: Collection[tuple[date, int]], offsets: range) -> set[tuple[date, int]]:
+    starts = (datetime.combine(day, time(hour)) + timedelta(hours=offset) for day, hour in hours for offset in offsets)
+    return {(start.date(), start.hour) for start in starts}
+
+
+def _maintain_line_windows(
+    pings: DataFrame, table: Table, checkpoint: str, interval: str | None, length: int, step: int
 ) -> StreamingQuery:
+    """Keep the vehicles' presence in a table beside ``table``, and count anew the hours whose windows it changes."""
+    present = replace(table, path=f"{table.path}_presence", schema=schemas.PRESENCE)
+    overhang = math.ceil((length - step) / HOUR)
+
+    def recount(spark: SparkSession, touched: Collection[tuple]) -> None:
+        nearby = read_partitions(spark, present, _hours_near(touched, range(-overhang, overhang + 1)))
+        changed = in_partitions(table, _hours_near(touched, range(-overhang, 1)))
+        windows = line_window_stats(nearby, length, step).where(changed)
+        overwrite_partitions(windows.select(StructType.fromDDL(table.schema).names), table)
+
+    derive, combine = partial(presence, step=step), partial(add_presence, step=step)
+    sink = UpsertSink(present, PRESENCE_KEY, checkpoint, derive, combine, recount)
+    return sink.run(pings.select("signal_timestamp", "line_number", "vehicle_id"), interval)
+
+
+def maintain_line_stats(pings: DataFrame, table: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep exact pings and vehicles per date, hour and line."""
-    return UpsertSink(table, STATS_KEY, checkpoint).run(running_line_stats(pings, lateness), interval)
+    return _maintain_line_windows(pings, table, checkpoint, interval, HOUR, HOUR)
 
 
 def maintain_heatmap(pings: DataFrame, table: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -34,11 +63,10 @@ def maintain_heatmap(pings: DataFrame, table: Table, checkpoint: str, interval:
 
 
 def maintain_active_vehicles(
-    pings: DataFrame, table: Table, checkpoint: str, interval: str | None = None, lateness: str | None = None
+    pings: DataFrame, table: Table, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each line's pings and vehicles in quarters of an hour that start every five minutes."""
-    sink = UpsertSink(table, ("window_start", "line_number"), checkpoint)
-    return sink.run(line_window_stats(pings, lateness=lateness), interval)
+    return _maintain_line_windows(pings, table, checkpoint, interval, 15 * MINUTE, 5 * MINUTE)
 
 
 def maintain_latest_positions(

@@ -51,6 +51,7 @@ LATEST_POSITIONS = (
     "vehicle_id string, signal_timestamp timestamp, line_number string, brigade string, "
     "latitude double, longitude double, vehicle_bucket int"
 )
+PRESENCE = "date date, hour_of_day int, line_number string, vehicle_id string, step_pings array<bigint>"
 LINE_WINDOWS = (
     "window_start timestamp, window_end timestamp, line_number string, "
     "total_signals_count bigint, active_vehicles_count bigint, date date, hour_of_day int"

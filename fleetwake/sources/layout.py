@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def deal_into_files(rows: DataFrame, partition: Column, files: Mapping[object, int], spread: Sequence[str]) -> DataFrame:
+def deal_into_files(
+    rows: DataFrame, partition: Column, files: Mapping[object, int], spread: Sequence[str]
+) -> DataFrame:
     """Shuffle rows into one task per file, with ``files[value]`` files for each non-null value of ``partition``.
 
     A partition with several files is dealt over them by a hash of the ``spread`` columns.

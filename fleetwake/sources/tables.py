@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,11 +90,15 @@ def read_table_or_empty(spark: SparkSession, table: Table) -> DataFrame:
     return read_table(spark, table) if files.exists(spark, table.path) else _no_rows(spark, table)
 
 
+def in_partitions(table: Table, partitions: Collection[tuple]) -> Column:
+    """True for the rows that belong in one of these partitions of dates or numbers."""
+    return F.concat_ws("/", *table.partition_columns).isin(["/".join(map(str, values)) for values in partitions])
+
+
 def read_partitions(spark: SparkSession, table: Table, partitions: Collection[tuple]) -> DataFrame:
     """The rows of some partitions, which need not exist. The folders of the others are not even listed."""
     if table.format not in FILE_FORMATS:
-        wanted = ["/".join(map(str, values)) for values in partitions]
-        return read_table_or_empty(spark, table).where(F.concat_ws("/", *table.partition_columns).isin(wanted))
+        return read_table_or_empty(spark, table).where(in_partitions(table, partitions))
     folders = [table.partition_folder(*values) for values in partitions]
     folders = [folder for folder in folders if files.exists(spark, folder)]
     # Up to here, listing the folders one by one is quicker than a job that lists them side by side.

@@ -1,7 +1,8 @@
-"""Running aggregates over a stream of silver pings, to be written in update mode.
+"""Running aggregates over a stream of silver pings.
 
-By default every ping counts however late it is, so the state keeps one entry per group for good. Give
-``lateness``, such as ``Freshness().watermark()``, to drop the state of hours that can no longer change.
+An exact count of vehicles has to know which ones it has counted. Since a ping counts however late it is, a stream would
+have to keep that in its state for good. It is kept in a table of *presence* instead, with one row per hour, line and
+vehicle, of which a batch reads only the hours that it touches.
 """
 
 from __future__ import annotations
@@ -9,52 +10,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import HOUR, MINUTE, date_of, hour_of, period_start
-from fleetwake.operators.aggregate import plausible_pings
-from fleetwake.streaming.distinct import thin_repeats
+from fleetwake.functions.times import HOUR, date_of, hour_of, period_of, start_of
+from fleetwake.operators.aggregate import STATS_KEY, plausible_pings, with_time_buckets
 
+PRESENCE_KEY = (*STATS_KEY, "vehicle_id")
 
-def _windowed(pings: DataFrame, length: int, slide: int, lateness: str | None) -> DataFrame:
-    """The pings with ``window`` in place of their time, once for each window that holds them."""
-    if lateness:
-        pings = pings.withWatermark("signal_timestamp", lateness)
-    window = F.window("signal_timestamp", f"{length} seconds", f"{slide} seconds")
-    return pings.select(window, *(name for name in pings.columns if name != "signal_timestamp"))
 
+def _steps(step: int) -> range:
+    if step < 1 or HOUR % step:
+        raise ValueError("An hour must be a whole number of steps")
+    return range(HOUR // step)
 
-def line_window_stats(
-    pings: DataFrame, length: int = 15 * MINUTE, slide: int = 5 * MINUTE, lateness: str | None = None
-) -> DataFrame:
-    """Pings and exactly counted vehicles per line, in windows of ``length`` seconds that start every ``slide``.
 
-    Streams have no exact distinct count, and a set of vehicles per group would grow without bound on a hot
-    line. Instead each vehicle passes a deduplication once per window and line, and those arrivals are counted.
-    """
-    if length % slide:
-        raise ValueError("A window's length must be a multiple of its slide")
-    step = period_start("signal_timestamp", slide).alias("signal_timestamp")
-    coarse = pings.select(step, "line_number", "vehicle_id")
-    named = thin_repeats(coarse.where(F.col("vehicle_id").isNotNull()), coarse.columns)
-    arrivals = _windowed(named, length, slide, lateness).dropDuplicates()
-    signals = _windowed(coarse.drop("vehicle_id"), length, slide, lateness)
+def presence(pings: DataFrame, step: int) -> DataFrame:
+    """Per date, hour, line and vehicle, the array ``step_pings`` of the pings in every ``step`` seconds of the hour."""
+    steps = _steps(step)
+    placed = with_time_buckets(pings).withColumn("step", F.pmod(period_of("signal_timestamp", step), F.lit(len(steps))))
+    counts = F.array(*(F.count_if(F.col("step") == number) for number in steps))
+    return placed.groupBy(*PRESENCE_KEY).agg(counts.alias("step_pings"))
+
+
+def add_presence(stored: DataFrame, new: DataFrame, step: int) -> DataFrame:
+    """The sum of two results of ``presence``."""
+    sums = F.array(*(F.sum(F.col("step_pings")[number]) for number in _steps(step)))
+    return stored.unionByName(new.select(stored.columns)).groupBy(*PRESENCE_KEY).agg(sums.alias("step_pings"))
+
+
+def line_window_stats(present: DataFrame, length: int, step: int) -> DataFrame:
+    """From ``presence``, each line's pings and vehicles in windows of ``length`` seconds that start every ``step``."""
+    if length % step:
+        raise ValueError("A window's length must be a multiple of its step")
+    start = F.unix_seconds(start_of("date", F.col("hour_of_day"))) + (F.col("step") - F.col("steps_back")) * step
     return (
-        arrivals.unionByName(signals, allowMissingColumns=True)
-        .groupBy("window", "line_number")
-        .agg(
-            F.count_if(F.col("vehicle_id").isNull()).alias("total_signals_count"),
-            F.count("vehicle_id").alias("active_vehicles_count"),
-        )
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
-        .drop("window")
+        present.select(*PRESENCE_KEY, F.posexplode("step_pings").alias("step", "pings"))
+        .where(F.col("pings") > 0)
+        .withColumn("steps_back", F.explode(F.lit(list(range(length // step)))))
+        .groupBy(F.timestamp_seconds(start).alias("window_start"), "line_number")
+        .agg(F.sum("pings").alias("total_signals_count"), F.count_distinct("vehicle_id").alias("active_vehicles_count"))
+        .withColumn("window_end", F.timestamp_seconds(F.unix_seconds("window_start") + length))
         .withColumns({"date": date_of("window_start"), "hour_of_day": hour_of("window_start")})
     )
 
 
-def running_line_stats(pings: DataFrame, lateness: str | None = None) -> DataFrame:
-    """The exact statistics per date, hour and line."""
-    return line_window_stats(pings, HOUR, HOUR, lateness).drop("window_start", "window_end")
-
-
 def latest_positions(pings: DataFrame, buckets: int = 16) -> DataFrame:
     """Each vehicle's newest plausible ping. The state is one row per vehicle, and late pings never win.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ class UpsertSink:
     A batch's rows are the changes, or ``derive`` computes the changes from them. A change replaces the stored row of
     its key, or only removes it if its ``withdrawn`` column is true. Give ``combine`` to merge the stored rows and the
     changes in another way. A row that moves to another partition has to be withdrawn from its old one.
+    ``on_publish`` is told the partitions that a batch has changed, once more if the batch is replayed.
 
     Replacing files is not atomic, and a crash halfway would lose rows that the batch did not even change. So the
     merged rows are first staged beside the checkpoint, and then published. A replayed batch finds its staged rows
@@ -42,6 +43,7 @@ class UpsertSink:
     checkpoint: str
     derive: Callable[[DataFrame], DataFrame] | None = None
     combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    on_publish: Callable[[SparkSession, Collection[tuple]], None] | None = None
 
     def run(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Feed a stream's updates to the sink; ``interval`` is as in ``run_incremental``."""
@@ -89,6 +91,8 @@ class UpsertSink:
             filled = map(tuple, merged.select(*self.table.partition_columns).distinct().collect())
             for values in touched.keys() - filled:
                 empty_partition(spark, self.table, *values)
+        if self.on_publish:
+            self.on_publish(spark, touched)
 
     @property
     def _changes(self) -> Table:

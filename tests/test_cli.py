@@ -94,7 +94,7 @@ def test_a_replay_of_bronze_restores_the_pings_of_silver(spark, lake, run, tmp_p
         (("clean-tracks",), "clean_tracks"),
         (("frames", *DAY), "density_frames"),
         (("score",), "scored_pings"),
-        (("live", "--table", "live_windows", "--lateness", "98 hours"), "live_windows"),
+        (("live", "--table", "live_windows"), "live_windows"),
     ],
     ids=lambda value: value if isinstance(value, str) else value[0],
 )

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetwake import schemas
 from fleetwake.operators.cleanse import Freshness
@@ -125,13 +126,16 @@ def test_the_live_heatmap_counts_a_ping_that_is_days_late_without_any_state(spar
     assert not query.lastProgress.stateOperators
 
 
-def test_lateness_bounds_the_state_and_keeps_closed_hours_stored(spark, lake, arrive):
-    for day, second in [(10, 0), (20, 0), (20, 1), (10, 1)]:
-        pings = arrive([Ping(time=at(day=day, plus=second))])
-    query = live.maintain_line_stats(pings, lake.live_stats, lake.checkpoint("bounded"), lateness="2 hours")
+def test_a_late_ping_corrects_windows_across_midnight_without_any_state(spark, lake, arrive):
+    batches = [Ping(time=at("23:58:00", 9)), Ping(time=at("23:58:00")), Ping(time=at("00:01:00", 10))]
+    for ping in batches:
+        pings = arrive([ping])
+    query = live.maintain_active_vehicles(pings, lake.live_windows, lake.checkpoint("windows"))
 
-    assert_rows(read_table(spark, lake.live_stats), [(at(day=10).date(), 8, "9", 1, 1), (at().date(), 8, "9", 2, 1)])
-    assert {state.numRowsTotal for state in query.lastProgress.stateOperators} == {1}
+    stored = read_table(spark, lake.live_windows).where(F.col("window_start") < at(day=11))
+    expected = [(at("23:45:00", 9, plus=300 * n), count, 1) for n, count in enumerate([1, 2, 2, 1])]
+    assert_rows(stored.select("window_start", "total_signals_count", "active_vehicles_count"), expected)
+    assert not query.lastProgress.stateOperators
 
 
 def test_late_pings_shorten_split_and_remove_silences(spark, lake, arrive):
