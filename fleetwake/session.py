@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 # Spark's default timestamp encoding has no min/max statistics, so time filters could skip no row group.
 WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Every partition of a table gets its own file anyway, so packing small ones into one task would only make them queue.
+GATHER_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every column operation multiplies the time that building a plan takes.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwake.session import WRITE_DEFAULTS, session_defaults
+from fleetwake.session import GATHER_DEFAULTS, WRITE_DEFAULTS, session_defaults
 from fleetwake.sources import files
 
 # Plain file formats take a declared schema. Table formats such as Delta keep their own and refuse one.
@@ -129,10 +129,11 @@ def require_batch_table(spark: SparkSession, table: Table) -> None:
 
 def _write(rows: DataFrame, table: Table, mode: str, gather: bool = True, **options: str) -> None:
     require_batch_table(rows.sparkSession, table)
+    defaults = WRITE_DEFAULTS
     if table.partition_by and gather:
         # Rebalancing gathers each partition's rows into few files, but splits a large one over many tasks.
-        rows = rows.hint("rebalance", *table.partition_columns)
-    with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
+        rows, defaults = rows.hint("rebalance", *table.partition_columns), defaults | GATHER_DEFAULTS
+    with session_defaults(rows.sparkSession, defaults):
         rows.write.save(table.path, table.format, mode, table.partition_columns or None, **options)
 
 

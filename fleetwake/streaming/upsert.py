@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.operators.joins import without_keys
+from fleetwake.session import GATHER_DEFAULTS, session_defaults
 from fleetwake.sources import files
 from fleetwake.sources.tables import (
     Table,
@@ -69,7 +70,8 @@ class UpsertSink:
             stored = read_partitions(spark, self.table, touched)
             merged = (self.combine or self._replace)(stored, self._read_changes(spark))
             # Staged with each partition's rows together, the result is published without another shuffle.
-            overwrite_table(merged.hint("rebalance", *self.table.partition_columns), self._merged)
+            with session_defaults(spark, GATHER_DEFAULTS):
+                overwrite_table(merged.hint("rebalance", *self.table.partition_columns), self._merged)
             files.make_folder(spark, marker)
             self._publish(spark, touched)
 
