@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import numpy as np
 
@@ -96,25 +96,16 @@ def _split_merits(sums: np.ndarray) -> np.ndarray:
     return _merit(left) + _merit(left[..., -1:] - left)
 
 
-def _leaves(sums: np.ndarray, cuts: Sequence[int]) -> np.ndarray:
-    """The Newton step of each bin's leaf, for leaves that start at these bins."""
-    steps = np.zeros(sums.shape[1])
-    for start, stop in pairwise(sorted({0, *cuts, len(steps)})):
-        gradient, curvature = sums[:, start:stop].sum(axis=1)
-        steps[start:stop] = gradient / (curvature + _RIDGE)
+def _stump(sums: np.ndarray) -> np.ndarray:
+    """The Newton step of each bin in the best tree with one split. A deeper one would fence off single rows."""
+    cut = int(np.argmax(_split_merits(sums))) + 1
+    steps = np.empty(sums.shape[1])
+    for leaf in (slice(cut), slice(cut, None)):
+        gradient, curvature = sums[:, leaf].sum(axis=1)
+        steps[leaf] = gradient / (curvature + _RIDGE)
     return steps
 
 
-def _best_cut(sums: np.ndarray) -> int:
-    return int(np.argmax(_split_merits(sums))) + 1 if sums.size else 0
-
-
-def _single_tree(sums: np.ndarray) -> np.ndarray:
-    """A tree of depth two on one feature, as a table."""
-    root = _best_cut(sums)
-    return _leaves(sums, [_best_cut(sums[:, :root]), root, root + _best_cut(sums[:, root:])])
-
-
 def _pair_tree(sums: np.ndarray) -> tuple[float, np.ndarray]:
     """The merit and the table of the best tree that splits on one feature, and then on the other on each side."""
 
@@ -123,7 +114,7 @@ def _pair_tree(sums: np.ndarray) -> tuple[float, np.ndarray]:
         high = low[:, -1:] - low
         merits = _split_merits(low).max(axis=1) + _split_merits(high).max(axis=1)
         root = int(np.argmax(merits))
-        below, above = (_leaves(side[:, root], [_best_cut(side[:, root])]) for side in (low, high))
+        below, above = _stump(low[:, root]), _stump(high[:, root])
         return merits[root], np.where(np.arange(len(merits))[:, None] <= root, below, above)
 
     (merit, table), (other_merit, other_table) = by_first_axis(sums), by_first_axis(sums.transpose(0, 2, 1))
@@ -142,7 +133,7 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, boosting: Boosting
         for _ in range(rounds):
             for term, own in zip(terms, cells):
                 sums = _histogram(term, own, labels, log_odds)
-                step = boosting.learning_rate * (_single_tree(sums) if term.table.ndim == 1 else _pair_tree(sums)[1])
+                step = boosting.learning_rate * (_stump(sums) if term.table.ndim == 1 else _pair_tree(sums)[1])
                 term.table[...] += step
                 log_odds[...] += step.take(own)
 
