@@ -39,7 +39,7 @@ _ORDER = ("doc_id", "checksum")
 _WRITTEN = "part int, sequence int, file string, frames int, n_docs long, n_tokens long"
 _MANIFEST = "position long, file string, frames int, n_docs long, n_tokens long, start long"
 _FRAME_TEXT_BYTES = 2 * 1024**2
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 128
 _ID = np.dtype("<u4")
 
 
