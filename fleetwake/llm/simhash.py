@@ -117,8 +117,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the row with the smallest id. Null ids come last, and a hash of the text decides between equal ids.
     """
     groups = _grouped(docs, shingle_words, max_distance)
-    survivors = groups.where(F.col("key") == F.col("component")).select("key")
+    survivors = groups.where(F.col("key") == F.col("component")).select("key").distinct()
     rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     once = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    return once.join(survivors, "key", "left_semi").select("row.*")
+    # A semi-join would be moved below the window, and the texts would be shuffled for each of the two.
+    return once.join(survivors, "key").select("row.*")
