@@ -21,6 +21,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.functions.counting import bit
 from fleetwake.llm.common.columns import row_key
 from fleetwake.llm.common.execution import store
 
@@ -51,8 +52,9 @@ _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9]+(?:[.,][0-9]+){{0,8}}|[{_UNS
 _NUMBER, _UNIT, _NAME = range(3)
 _SIGN_BIT = -(2**63)
 
-# Up to this many hashes of windows are broadcast, about 250 MB, so that only the matching windows are shuffled.
-BROADCAST_WINDOWS = 5_000_000
+# The items' windows are broadcast as a Bloom filter of at most 2 ** SIEVE_BITS longs, whatever their number. With
+# twenty million of them it still keeps 99% of the corpus's windows out of the shuffle.
+SIEVE_BITS = 22
 
 _LEAKS = "array<struct<item_id: bigint, tokens: int, coverage: double, altered: boolean>>"
 
@@ -138,17 +140,23 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     ).distinct()
 
 
+def _sifted(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """All windows whose hash is in the index, and few others, without a shuffle. A hash sets four bits of one long."""
+    cell = F.shiftrightunsigned("hash", 64 - SIEVE_BITS)
+    mask = reduce(Column.bitwiseOR, (bit(F.shiftright("hash", 6 * number).bitwiseAND(63)) for number in range(4)))
+    sieve = index.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return windows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The pairs of a document's window and an item's window that have the same hash."""
     index = store(_item_windows(benchmark, matching), "benchmark")
-    windows, lengths = index.agg(F.count("*"), F.collect_set(F.size("item_words"))).first()
+    (lengths,) = index.agg(F.collect_set(F.size("item_words"))).first()
 
     templates = _templates(docs.select(row_key().alias("owner"), "text"), matching)
     sized = templates.withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-    found = _windows(sized, matching).drop("template")
-    if windows <= BROADCAST_WINDOWS:
-        found = found.join(F.broadcast(index.select("hash")), "hash", "left_semi")
-    return found.join(index, "hash")
+    return _sifted(_windows(sized, matching).drop("template"), index).join(index, "hash")
 
 
 def _counting_windows(matches: DataFrame, matching: Matching) -> DataFrame:

@@ -40,13 +40,13 @@ INNOCENT = [
 ]
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_copies_and_consistently_changed_items_are_found_and_lookalikes_are_not(spark, monkeypatch, broadcast):
+# The sieve of two longs is full, as it would be for a huge benchmark.
+@pytest.mark.parametrize("sieve_bits", [decontamination.SIEVE_BITS, 1])
+def test_copies_and_consistently_changed_items_are_found_and_lookalikes_are_not(spark, monkeypatch, sieve_bits):
     draw, planted = random.Random(1), [*LEAKS, *INNOCENT]
     docs = documents(spark, [(n, f"{prose(draw, 3)} {text} {prose(draw, 3)}") for n, text in enumerate(planted)])
-    if not broadcast:
-        monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
-    with configured(spark, {} if broadcast else {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    monkeypatch.setattr(decontamination, "SIEVE_BITS", sieve_bits)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rows = flag_contamination(docs, table(spark, ITEMS, BENCHMARK)).collect()
 
     found = {planted[row.doc_id]: [(leak.item_id, leak.altered) for leak in row.leaks] for row in rows}
