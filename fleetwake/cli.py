@@ -220,12 +220,13 @@ def _backfill(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None
 
 
 def _expire(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
-    """Take old days out of silver, once both gold histories count all their pings."""
+    """Move old days out of silver, once both gold histories count all their pings."""
     histories = [
         retention.History(lake.stats_history, gold.exact_line_stats, "total_signals_count"),
         retention.History(lake.heatmap_history, gold.exact_dated_heatmap, "traffic_density"),
     ]
-    retention.expire_days(spark, lake.silver, histories, args.clock, args.keep_days, _followers(spark, lake))
+    followers = _followers(spark, lake)
+    retention.expire_days(spark, lake.silver, lake.expired_silver, histories, args.clock, args.keep_days, followers)
 
 
 def _arrivals(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:

@@ -15,7 +15,7 @@ from fleetwake.operators.cleanse import Freshness
 from fleetwake.plans.compaction import unread_days
 from fleetwake.plans.gold import DailySummary
 from fleetwake.sources import files
-from fleetwake.sources.tables import Table, empty_partition, overwrite_partitions, read_table, read_table_or_empty
+from fleetwake.sources.tables import FILE_FORMATS, Table, overwrite_partitions, read_table, read_table_or_empty
 from fleetwake.streaming.append import finish_appends
 
 
@@ -39,38 +39,34 @@ def _complete(history: History, pings: DataFrame, totals: dict[date, int]) -> No
 def expire_days(
     spark: SparkSession,
     silver: Table,
+    expired: Table,
     histories: Sequence[History],
     clock: Clock = None,
     keep_days: int = Freshness.days,
     followers: Sequence[str] = (),
 ) -> list[date]:
-    """Empty silver's partitions from before midnight ``keep_days`` days before the clock, and return their days.
+    """Move the days before midnight ``keep_days`` days before the clock from silver to ``expired``, and return them.
 
-    The histories are first completed and checked for those days. Each day's files are then noted as counted, so a run
-    that is interrupted while it empties a day never summarises the remains. Other days are not written, and days that
-    the stream of a checkpoint in ``followers`` has yet to read stay.
+    The histories are first completed and checked for those days. Each day then leaves with one rename, so an
+    interrupted run can simply be repeated. No job reads ``expired``, and deleting its files is up to the lake's owner.
+    Other days are not written, and days that the stream of a checkpoint in ``followers`` has yet to read stay.
 
-    Keep at least as many days as cleansing accepts. Pings that reach a day after it was counted stop the job.
+    Keep at least as many days as cleansing accepts. Pings that reach a day after it has expired stop the job.
     """
-    if keep_days < 0 or not histories:
-        raise ValueError("Retention needs a history to keep, and a number of days from 0")
+    if keep_days < 0 or not histories or silver.format not in FILE_FORMATS:
+        raise ValueError("Retention needs a table of plain files, a history to keep, and a number of days from 0")
     finish_appends(spark, silver)
     old = read_table_or_empty(spark, silver).where(F.col("date") < F.date_sub(date_of(instant(clock)), keep_days))
-    if old.isEmpty():
-        return []
-    busy = unread_days(old, followers)
-    found = old.groupBy("date").agg(F.count("*").alias("pings"), F.collect_set("_metadata.file_name").alias("files"))
-    expiring = [day for day in sorted(found.collect()) if day.date not in busy]
+    totals = dict(old.groupBy("date").count().collect())
+    days = sorted(totals.keys() - unread_days(old, followers)) if totals else []
+    if not days:
+        return days
+    if again := [str(day) for day in days if files.exists(spark, expired.partition_folder(day))]:
+        raise RuntimeError(f"Pings have reached silver after their day expired: {', '.join(again)}")
 
-    def note(day: date) -> str:
-        return f"{silver.path}/_counted/{day}"
-
-    if uncounted := {day.date: day.pings for day in expiring if not files.exists(spark, note(day.date))}:
-        for history in histories:
-            _complete(history, old, uncounted)
-    for day in expiring:
-        counted = files.settle_note(spark, note(day.date), "\n".join(day.files))
-        if not set(day.files) <= set(counted.splitlines()):
-            raise RuntimeError(f"Pings of {day.date} have reached silver after that day was counted for good")
-        empty_partition(spark, silver, day.date)
-    return [day.date for day in expiring]
+    for history in histories:
+        _complete(history, old, {day: totals[day] for day in days})
+    files.make_folder(spark, expired.path)
+    for day in days:
+        files.move(spark, silver.partition_folder(day), expired.partition_folder(day))
+    return days

@@ -138,7 +138,7 @@ def silver_retention_job(spark: SparkSession, data_dir: str, keep_days: int = 3)
     store_pings(pings, lake.silver)
     gold.build_history(pings.where(F.col("ingestion_time") < GOLD_LAST_BUILT), history.table, history.summary)
 
-    expire_days(spark, lake.silver, [history], CLOCK, keep_days)
+    expire_days(spark, lake.silver, lake.expired_silver, [history], CLOCK, keep_days)
     retained = read_table(spark, lake.silver)
     gold.refresh_touched_days(retained, retained, history.table, history.summary)
 

@@ -33,6 +33,7 @@ class Lake:
     quarantine = _table("screened/quarantine", schemas.QUARANTINE)
 
     silver_archive = _table("silver_archive", schemas.SILVER, "date")
+    expired_silver = _table("silver_expired", schemas.SILVER, "date")
     clean_tracks = _table("clean_tracks", schemas.SILVER, "date")
     repaired_lines = _table("repaired_lines", schemas.REPAIRED_PINGS, "date")
 

@@ -16,6 +16,9 @@ from fleetwake.sources import files
 # Plain file formats take a declared schema. Table formats such as Delta keep their own and refuse one.
 FILE_FORMATS = frozenset({"parquet", "orc", "json", "avro"})
 
+# The file in a table's folder that names the stream which appends to it.
+APPENDER_NOTE = "_appended_by"
+
 _BATCH_BYTES_PER_CORE = 1024**3
 _VERSION = "version-"
 
@@ -151,6 +154,8 @@ def overwrite_table(rows: DataFrame, table: Table, gather: bool = True, verify:
             verify(read_table(spark, draft))
         files.move(spark, draft.path, _version(spark, table, ahead=1).path)
         return
+    if files.exists(spark, f"{table.path}/{APPENDER_NOTE}"):
+        raise ValueError(f"{table.path} is written by a stream, and its followers would take all rows for new ones")
     if verify:
         verify(rows)
     _write(rows, table, "overwrite", gather, partitionOverwriteMode="static", overwriteSchema="true")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.sources import files
 from fleetwake.sources.layout import deal_into_files
-from fleetwake.sources.tables import FILE_FORMATS, Table, require_batch_table
+from fleetwake.sources.tables import APPENDER_NOTE, FILE_FORMATS, Table, require_batch_table
 from fleetwake.streaming.checkpoints import bind_checkpoint
 from fleetwake.streaming.runner import run_incremental
 
@@ -73,7 +73,7 @@ class AppendSink:
         require_batch_table(spark, self.table)
         bind_checkpoint(rows, sink, self.checkpoint)
         stream_id = self._stream_id(spark)
-        if files.settle_note(spark, f"{self.table.path}/_appended_by", stream_id) != stream_id:
+        if files.settle_note(spark, f"{self.table.path}/{APPENDER_NOTE}", stream_id) != stream_id:
             raise ValueError(f"{self.table.path} holds rows that the new checkpoint knows nothing of")
         writer = rows.writeStream.outputMode("append").foreachBatch(self.write_batch)
         return run_incremental(rows, writer, sink, self.checkpoint, interval)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetwake import cli
+from fleetwake.operators.cleanse import with_signal_date
 from fleetwake.plans import gold, retention
 from fleetwake.plans.bronze import publish_snapshots
 from fleetwake.plans.compaction import files_per_day
@@ -42,6 +43,17 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def crash_after_moving(suffix: str) -> Callable:
+    move = files.move
+
+    def move_and_fail(spark, source: str, target: str) -> None:
+        move(spark, source, target)
+        if target.endswith(suffix):
+            raise OSError("made-up crash")
+
+    return move_and_fail
+
+
 def test_streams_carry_on_after_compaction_and_a_backfill_and_count_each_ping_once(spark, lake):
     pings = [Ping(vehicle=str(n)) for n in range(6)]
     ping_frame(spark, pings[1:4]).write.parquet(lake.path("delivery"))
@@ -80,6 +92,8 @@ def test_a_checkpoint_is_refused_with_another_source_or_sink_before_anything_is_
         run(spark, lake, "live", "--table", "live_heatmap", "--silver", copy)
     with pytest.raises(ValueError, match="belongs to the sink"):
         run(spark, lake, "silver", *NOW, "--silver", copy)
+    with pytest.raises(ValueError, match="written by a stream"):
+        run(spark, lake, "replay", "--target", lake.silver.path)
     assert set(Path(lake.root).rglob("*")) == before
 
     with pytest.raises(ValueError, match="new checkpoint"):
@@ -88,16 +102,10 @@ def test_a_checkpoint_is_refused_with_another_source_or_sink_before_anything_is_
 
 def test_an_append_has_few_files_whatever_the_parallelism_and_survives_a_crash_halfway(spark, lake, monkeypatch):
     pings = [Ping(vehicle=str(n)) for n in range(1_500)] + [Ping(vehicle=str(n), time=at(day=19)) for n in range(50)]
-    move = files.move
-
-    def move_one_file_and_fail(session, source: str, target: str) -> None:
-        move(session, source, target)
-        if target.endswith(".parquet"):
-            raise OSError("made-up crash")
 
     with configured(spark, {"spark.sql.shuffle.partitions": "12"}):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(files, "move", move_one_file_and_fail)
+            patch.setattr(files, "move", crash_after_moving(".parquet"))
             cleanse(spark, lake, pings, "--file-rows", "1000")
         run(spark, lake, "silver", *NOW, "--file-rows", "1000")
 
@@ -144,30 +152,31 @@ def test_a_failed_replacement_leaves_the_old_gold_and_a_retry_may_change_the_sch
 
 
 def test_retention_survives_an_interruption_and_removes_nothing_that_gold_does_not_count(spark, lake, monkeypatch):
-    old, recent = [Ping(vehicle=str(n), time=at(day=16)) for n in range(4)], [Ping(time=at(day=18))]
+    old, recent = [Ping(vehicle=str(n), time=at(day=16 + n % 2)) for n in range(4)], [Ping(time=at(day=18))]
     pings, stats = ping_frame(spark, old + recent), lake.stats_history
     store_pings(pings.repartition(3), lake.silver, gather=False)
     before, retained = data_files(lake.silver.path), data_files(lake.silver.partition_folder(recent[0].time.date()))
 
     def expire(summary: gold.DailySummary = gold.exact_line_stats) -> None:
-        retention.expire_days(spark, lake.silver, [retention.History(stats, summary, "total_signals_count")], CLOCK)
+        history = retention.History(stats, summary, "total_signals_count")
+        retention.expire_days(spark, lake.silver, lake.expired_silver, [history], CLOCK)
 
     with pytest.raises(RuntimeError, match="does not count all pings"):
         expire(lambda rows: gold.exact_line_stats(rows.where(F.col("vehicle_id") != "0")))
     assert data_files(lake.silver.path) == before
 
-    def lose_one_file_and_fail(*_: object) -> None:
-        min(before - retained).unlink()
-        raise OSError("made-up crash")
-
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(retention, "empty_partition", lose_one_file_and_fail)
+        patch.setattr(files, "move", crash_after_moving("date=2025-11-16"))
         expire()
     expire()
 
     assert_rows(read_table(spark, stats), gold.exact_line_stats(ping_frame(spark, old)))
     assert_rows(read_table(spark, lake.silver).select(*PING_COLUMNS), recent)
-    assert retained <= data_files(lake.silver.path)
+    assert data_files(lake.silver.path) == retained
+
+    append_table(with_signal_date(ping_frame(spark, [Ping(time=at(day=16))])), lake.silver)
+    with pytest.raises(RuntimeError, match="after their day expired"):
+        expire()
 
 
 def test_the_repaired_table_holds_every_ping_once_with_its_original_line(spark, lake):
