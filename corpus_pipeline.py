@@ -37,10 +37,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest mixture that holds the sources at tempered weights. The surplus of large sources goes."""
+    """Keep, in its order, the longest mixture that has tempered weights. The surplus of large sources goes."""
     rows = docs.select(F.struct("*").alias("document"), "doc_id", "source")
     mixed = mix_sources(rows, tempered_weights(docs, dataset.MIXING_TEMPERATURE), dataset.BLOCK_DOCS)
-    return mixed.where("selected").select("document.*")
+    return mixed.where("selected").orderBy("slot", "slot_offset").select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,16 @@ MAX_CYCLE = 10_000
 
 _UNWEIGHTED = -1
 
+# The columns that a mixture adds, with their types and their values for a document without a weight.
+_ADDED = {
+    "target_share": ("double", 0),
+    "release": ("long", None),
+    "deadline": ("long", None),
+    "slot": ("long", None),
+    "slot_offset": ("int", None),
+    "selected": ("boolean", False),
+}
+
 
 def tempered_weights(docs: DataFrame, temperature: float = 2.0, resolution: int = 1_000) -> dict[str | None, int]:
     """Weights that keep large sources from dominating, without asking any source for more than it has.
@@ -96,6 +106,14 @@ def _slot_of(block: Column, weight: Column, period: int) -> Column:
     return _whole_quotient(block, weight) * period + F.col("step")
 
 
+def _unpacked(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    added = (
+        F.coalesce(values.get(name, F.lit(None)), F.lit(default)).cast(kind).alias(name)
+        for name, (kind, default) in _ADDED.items()
+    )
+    return rows.select("row.*", *added)
+
+
 def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: int = 0) -> DataFrame:
     """Give every document its place in a mixture that holds the sources at their ``weights``.
 
@@ -103,6 +121,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: in
     may be short. The result has every row and column of ``docs``, and
 
     - ``target_share``: the source's part of the weights of the sources that have documents;
+    - ``release`` and ``deadline``: the first slot that the block may take, and the first that would be too late;
     - ``slot`` and ``slot_offset``: the block's position in the mixture, and the document's in the block;
     - ``selected``: false from the first slot whose source has run out, since the weights cannot hold beyond it.
       The selected slots are gapless from 0.
@@ -118,18 +137,12 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: in
     if sum(reduced.values()) > MAX_CYCLE:
         raise ValueError(f"In lowest terms, the weights must add up to at most {MAX_CYCLE}")
 
-    added = {"target_share": "double", "slot": "long", "slot_offset": "int", "selected": "boolean"}
-    rows = docs.drop(*added).select(F.struct("*").alias("row"))
-
-    def result(placed: DataFrame, *values: Column) -> DataFrame:
-        typed = (value.cast(kind).alias(name) for value, (name, kind) in zip(values, added.items()))
-        return placed.select("row.*", *typed)
-
+    rows = docs.drop(*_ADDED).select(F.struct("*").alias("row"))
     wanted = sorted(reduced, key=lambda source: (source is None, source))
     counts = _with_lanes(rows, weights, wanted).where(F.col("lane") != _UNWEIGHTED).groupBy("lane").count()
     stock = {wanted[lane]: -(-count // block_docs) for lane, count in sorted(counts.collect())}
     if not stock:
-        return result(rows, F.lit(0), F.lit(None), F.lit(None), F.lit(False))
+        return _unpacked(rows, {})
 
     lane_weights = [reduced[source] for source in stock]
     period, lane, weight = sum(lane_weights), F.col("lane"), F.col("weight")
@@ -141,10 +154,12 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: in
     block = _whole_quotient(F.col("rank"), block_docs)
     turns = ranked.withColumn("turn", block % F.get(F.lit(lane_weights), lane))
     slot = _slot_of(block, weight, period)
-    return result(
-        turns.join(F.broadcast(cycle), ["lane", "turn"], "left"),
-        F.coalesce(weight / period, F.lit(0)),
-        slot,
-        F.when(slot.isNotNull(), F.col("rank") % block_docs),
-        F.coalesce(slot < length, F.lit(False)),
-    )
+    values = {
+        "target_share": weight / period,
+        "release": _whole_quotient(block * period, weight),
+        "deadline": _whole_quotient((block + 1) * period + weight - 1, weight),
+        "slot": slot,
+        "slot_offset": F.when(slot.isNotNull(), F.col("rank") % block_docs),
+        "selected": slot < length,
+    }
+    return _unpacked(turns.join(F.broadcast(cycle), ["lane", "turn"], "left"), values)

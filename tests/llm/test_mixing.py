@@ -46,6 +46,7 @@ def test_blocks_follow_the_earliest_released_deadline_and_stay_within_one_block(
 
     stock = {source: math.ceil(size / block_docs) for source, size in sizes.items()}
     assert blocks.source.tolist() == list(schedule_by_loop(weights, stock))
+    assert ((rows.release <= rows.slot) & (rows.slot < rows.deadline)).all()
     assert blocks.slot.tolist() == list(range(len(blocks)))
     for source, weight in weights.items():
         assert ((blocks.source == source).cumsum() - (blocks.slot + 1) * weight / sum(weights.values())).abs().max() < 1

@@ -41,7 +41,7 @@ def test_the_lowest_rank_merges_first_and_of_equal_pairs_the_leftmost():
     assert count_merges("", {}) == count_merges("a", {("a", "a"): 0}) == 0
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(TEXTS)
 def test_counting_word_by_word_gives_the_librarys_count(library, counter, text):
     words = split_words(pa.array([text]))

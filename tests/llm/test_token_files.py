@@ -34,7 +34,7 @@ def words_by_loop(values: list[int]) -> Iterator[int]:
             rest = rest[count:]
 
 
-@settings(max_examples=60, deadline=None, database=None)
+@settings(max_examples=60, deadline=None, derandomize=True)
 @given(RUNS, st.data())
 def test_words_are_packed_greedily_and_any_range_comes_back(runs, data):
     values = [value for value, length in runs for _ in range(length)]
