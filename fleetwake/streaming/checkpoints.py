@@ -6,6 +6,8 @@ sink it leaves rows out, both without an error. So a checkpoint records its two
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,7 @@ def unread(stored_files: DataFrame, checkpoint: str) -> DataFrame:
     finished = [int(name) for name in files.names_in(spark, f"{checkpoint}/commits") if name.isdigit()]
     if not finished:
         return stored_files
+    offset = json.loads(files.read_note(spark, f"{checkpoint}/offsets/{max(finished)}").splitlines()[-1])
     offered = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
-    read = offered.where(F.col("batchId") <= max(finished))
+    read = offered.where(F.col("batchId") <= offset["logOffset"])
     return stored_files.join(read, F.col("file_name") == F.substring_index("path", "/", -1), "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetwake import cli
+from fleetwake.ml.tracking import ModelRegistry, logged_values
 from fleetwake.plans.gold import HEATMAP_HISTORY_NAME, HEATMAP_NAME, STATS_NAME, exact_line_stats
 from fleetwake.plans.reports import REPORTS
 from fleetwake.queries.dataset import CLOCK, REPORTING_DAY, load, scratch_database
@@ -103,6 +104,13 @@ def test_a_command_fills_its_table(spark, lake, run, command, table):
     assert not read_table(spark, getattr(lake, table)).isEmpty()
 
 
+def test_the_arrival_forecast_is_stored_and_its_model_saved(spark, lake, run, awkward_data):
+    run("arrivals", *DAY, "--city-zones", f"{awkward_data}/city_zones.parquet")
+    version = ModelRegistry(spark, lake.arrival_models).current_version()
+    assert not read_table(spark, lake.arrival_forecast).isEmpty()
+    assert logged_values(spark, lake.run_log, version).keys() == {"train_rows", "rmse", "baseline_rmse"}
+
+
 def test_evaluations_are_appended_to_the_run_log(spark, lake, run):
     run("baselines")
     run("backtest", *DAY)

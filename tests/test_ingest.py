@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
+from fleetwake.operators.audit import outages
 from fleetwake.operators.ingest import land_raw, split_snapshots
 from fleetwake.plans.bronze import ingest_bronze, publish_snapshots
+from fleetwake.schemas import BRONZE
 from fleetwake.sources.feed import MessageLog, land_snapshots, read_messages, read_snapshots
 from fleetwake.sources.tables import read_table
 from tests.compare import assert_rows, rows_of
@@ -73,3 +75,10 @@ def test_a_response_with_anything_after_its_object_is_not_split(spark):
     whole = '{"result":[{"Lat":1}]}'
     bodies = [whole, whole + ',"x":1', whole + ',"complete":true} junk', '{"result":[{"Lat":NaN}]}']
     assert_rows(split_snapshots(frame(spark, "body string", [(body,) for body in bodies])), [('{"Lat":1}',)])
+
+
+def test_a_pause_of_the_broker_and_one_of_the_loads_are_outages(spark):
+    sent_and_landed = [(0, 10), (10, 10), (25, 25), (45, 70), (60, 70)]
+    rows = [("{}", at(plus=60 * sent), at(plus=60 * landed)) for sent, landed in sent_and_landed]
+    expected = [("broker", at("08:25:00"), at("08:45:00"), 1_200), ("landing", at("08:25:00"), at("09:10:00"), 2_700)]
+    assert_rows(outages(frame(spark, BRONZE, rows)), expected)

@@ -80,6 +80,10 @@ def test_streams_carry_on_after_compaction_and_a_backfill_and_count_each_ping_on
     assert_rows(read_table(spark, lake.live_heatmap).select("traffic_density"), [(6,)])
     assert_rows(read_table(spark, lake.live_stats), [(REPORTING_DAY, 8, "9", 6, 6)])
 
+    run(spark, lake, "expire", "--keep-days", "0", *NOW)
+    assert read_table(spark, lake.silver).isEmpty()
+    assert_rows(read_table(spark, lake.stats_history), read_table(spark, lake.live_stats))
+
 
 def test_a_checkpoint_is_refused_with_another_source_or_sink_before_anything_is_written(spark, lake):
     copy = lake.path("copy")
