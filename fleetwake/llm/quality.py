@@ -55,7 +55,7 @@ def fit_quality_model(
     return fit_additive_model(table[:, 1:], table[:, 0].copy(), boosting)
 
 
-def _judge(texts: pa.Array, model: AdditiveModel) -> Sequence:
+def _score_texts(texts: pa.Array, model: AdditiveModel) -> Sequence:
     measures = _measures(texts)
     names = [None, *(" and ".join(FEATURES[feature] for feature in term.features) for term in model.terms)]
     lowest = np.vstack([np.zeros(len(texts)), model.contributions(measures)]).argmin(axis=0)
@@ -69,7 +69,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     may be null, and repeated rows get equal scores. A null text is scored as an empty one. Input columns with the two
     names are replaced, and no documents give no rows.
     """
-    return with_computed(docs, text_bytes(), partial(_judge, model=model), "score double, weakness string")
+    return with_computed(docs, text_bytes(), partial(_score_texts, model=model), "score double, weakness string")
 
 
 def keep_good_documents(docs: DataFrame, model: AdditiveModel, min_score: float = 0.5) -> DataFrame:

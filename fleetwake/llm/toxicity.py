@@ -91,7 +91,7 @@ def fit_toxicity_model(
     return fit_noisy_or(*_collect_bags(sample, vocabulary), vocabulary, penalty, steps)
 
 
-def _judge(texts: pa.Array, model: NoisyOrModel, min_sentence_score: float) -> Sequence:
+def _score_texts(texts: pa.Array, model: NoisyOrModel, min_sentence_score: float) -> Sequence:
     scores, offences = [], []
     for batch in text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES):
         bags = make_bags(len(batch), word_features(batch["text"]), model.vocabulary)
@@ -119,5 +119,5 @@ def score_toxicity(docs: DataFrame, model: NoisyOrModel, min_sentence_score: flo
     null or empty text gets the model's lowest score and no offences. Input columns with the two names are replaced,
     and no documents give no rows.
     """
-    judge = partial(_judge, model=model, min_sentence_score=min_sentence_score)
-    return with_computed(docs, valid_text(), judge, _SCORES)
+    score = partial(_score_texts, model=model, min_sentence_score=min_sentence_score)
+    return with_computed(docs, valid_text(), score, _SCORES)
