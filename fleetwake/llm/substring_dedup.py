@@ -16,7 +16,7 @@ a string of the minimum length:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -32,9 +32,6 @@ from fleetwake.operators.joins import join_totals, keep_parallel
 from fleetwake.sources import files
 from fleetwake.sources.scratch import scratch_folder
 
-# Small groups are put together into collections of about this many bytes.
-_COLLECTION_BYTES = 2**18
-
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -77,11 +74,11 @@ def _with_bytes(members: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(members.groupBy("key").agg(cuts), "key").select(F.inline(let(F.col("text"), cut_from)))
 
 
-def _search(batches: Batches, window: int, folder: str) -> Iterator[Sequence]:
+def _search(batches: Batches, window: int, collection_bytes: int, folder: str) -> Iterator[Sequence]:
     system, path = open_location(folder)
     for batch in whole_groups(batches, ["anchor"]):
         groups = run_bounds(batch["anchor"].to_numpy())
-        for first, end in bounded_ranges(flat_bytes(batch["text"])[1][groups], _COLLECTION_BYTES):
+        for first, end in bounded_ranges(flat_bytes(batch["text"])[1][groups], collection_bytes):
             collection = batch.slice(groups[first], groups[end] - groups[first])
             data, offsets = flat_bytes(collection["text"])
             starts = np.flatnonzero(repeated_windows(data, offsets, window, system, path))
@@ -91,7 +88,7 @@ def _search(batches: Batches, window: int, folder: str) -> Iterator[Sequence]:
             yield collection["key"].take(rows[runs[:-1]]), starts[runs[:-1]], starts[runs[1:] - 1] + window
 
 
-def _repeats(texts: DataFrame, window: int, anchor_bytes: int, max_group: int, folder: str) -> DataFrame:
+def _repeats(texts: DataFrame, window: int, anchor_bytes: int, max_group: int, search: Callable) -> DataFrame:
     """For rows of ``key`` and binary ``text``, the bytes from ``start`` to ``end`` of each run of repeated windows."""
     segments = _candidate_segments(texts, window, anchor_bytes)
     distinct = segments.groupBy("anchor", "digest").agg(
@@ -106,10 +103,10 @@ def _repeats(texts: DataFrame, window: int, anchor_bytes: int, max_group: int, f
 
     too_large = (F.col("size") > max_group) & F.lit(anchor_bytes < window)
     collections = keep_parallel(pieces.where(~too_large).drop("size"), "anchor").sortWithinPartitions("anchor")
-    found = map_batches(collections, partial(_search, window=window, folder=folder), "key binary, start int, end int")
+    found = map_batches(collections, search, "key binary, start int, end int")
     crowded = pieces.where(too_large).select("key", "text")
     if not crowded.isEmpty():
-        found = found.union(_repeats(crowded, window, window - (window - anchor_bytes) // 4, max_group, folder))
+        found = found.union(_repeats(crowded, window, window - (window - anchor_bytes) // 4, max_group, search))
 
     inside = found.toDF("digest", "first", "last").join(distinct.where(F.col("copies") == 1), "digest")
     located = inside.select("key", F.col("start") + F.col("first"), F.col("start") + F.col("last"))
@@ -131,7 +128,11 @@ def _outside(text: Column, spans: Column) -> Column:
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 400, max_group: int = 1_024, work_dir: str | None = None
+    docs: DataFrame,
+    min_bytes: int = 400,
+    max_group: int = 1_024,
+    collection_bytes: int = 2**18,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` which also starts anywhere else in the corpus.
 
@@ -139,8 +140,10 @@ def remove_repeated_substrings(
     the input. Each input row gives ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as UTF-8 offsets from
     ``start`` up to ``end``) and ``kept``. That is binary, because a span can end inside a character.
 
-    An anchor with over ``max_group`` distinct segments is split, which changes no result. The tasks' work files go
-    to the existing folder ``work_dir``, or else to shared scratch space.
+    The other settings change no result. An anchor with over ``max_group`` distinct segments is split, and small groups
+    are put together into collections of about ``collection_bytes``. Each collection writes a few dozen work files to
+    the existing folder ``work_dir``, or else to shared scratch space. Where making a file is slow, choose larger
+    collections; a task needs about a hundred times their size in memory.
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Ids may be null or repeated, and repeated
     rows are copies of each other. Other columns are ignored, and no documents give no rows.
@@ -150,7 +153,8 @@ def remove_repeated_substrings(
     spark = docs.sparkSession
     folder = files.qualified(spark, work_dir or scratch_folder(spark, "transforms"))
     texts = docs.select(row_key().alias("key"), text_bytes())
-    repeats = _repeats(texts, min_bytes, max(1, min(128, min_bytes // 3)), max_group, folder)
+    search = partial(_search, window=min_bytes, collection_bytes=collection_bytes, folder=folder)
+    repeats = _repeats(texts, min_bytes, max(1, min(128, min_bytes // 3)), max_group, search)
 
     runs = repeats.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
     removed = runs.select("key", _maximal(F.col("runs")).alias("spans"))
