@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from fleetwake.llm.common.execution import store
+from fleetwake.llm.dataset import BLOCK_DOCS
 from tests.llm.made_up import ODD_ROWS, junk, prose, table, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -47,9 +48,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
     for name, rows in planted.items():
         assert {doc.doc_id for doc in removed[name]} == {row[0] for row in rows}
-    # Three times the average source weighs the square root of three times as much, against 20 documents each.
+    # The hot source is three times the average, so it weighs the root of three against 1 for the other three together.
+    kept_of_hot, share = 180 - removed["mixing"].total(), 3**0.5 / (3**0.5 + 1)
     assert {doc.source for doc in removed["mixing"]} == {"hot"}
-    assert 180 - removed["mixing"].total() == pytest.approx(60 * 3**0.5, abs=8)
+    assert abs(kept_of_hot - share * (kept_of_hot + 60)) < BLOCK_DOCS
     assert not removed["sharding"] and {row.shard for row in docs.collect()} == set(range(8))
 
 
