@@ -30,23 +30,25 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_null_safe(rows, others.select(*keys), keys, "left_anti")
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
-    """Inner-join rows, among which a key may be hot, to an aggregate that has one row per key.
+def join_totals(rows: DataFrame, totals: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows, among which a key may be hot, to an aggregate that has one row per key.
 
     Adaptive execution broadcasts the aggregate if it measures small, and otherwise splits the hot keys. It
     cannot split a join that reuses the aggregate's own shuffle, so the aggregate is dealt out anew first.
     """
-    return rows.join(totals.hint("rebalance"), list(keys))
+    return rows.join(totals.hint("rebalance"), list(keys), how)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int) -> DataFrame:
-    """Inner-join many rows, among which a key may be hot, to a narrow table that has ``lookup_rows`` rows.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner"
+) -> DataFrame:
+    """Join many rows, among which a key may be hot, to a narrow table that has ``lookup_rows`` rows.
 
     A small lookup is broadcast, so that the rows are not shuffled at all. With a large one, hot keys are split.
     """
     if lookup_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(keys))
-    return join_totals(rows, lookup, *keys)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_totals(rows, lookup, *keys, how=how)
 
 
 def keep_parallel(rows: DataFrame, *keys: str) -> DataFrame:
