@@ -13,7 +13,7 @@ from functools import partial
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,7 +24,7 @@ from fleetwake.llm.kernels import forest
 from fleetwake.llm.kernels.batches import text_pieces, text_slices
 from fleetwake.llm.kernels.bit_slices import BITS, bits_of, close_pairs
 from fleetwake.operators.components import connected_components
-from fleetwake.operators.joins import join_totals
+from fleetwake.operators.joins import join_lookup, join_totals
 
 HASH_SEED = 42
 
@@ -114,12 +114,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all of its columns.
 
-    It is the row with the smallest id. Null ids come last, and a hash of the text decides between equal ids.
+    It is the row with the smallest id. Null ids come last, and a hash of the text decides between equal ids. The texts
+    stay where they are if the keys of the copies are few enough to broadcast, and are otherwise shuffled once.
     """
     groups = _grouped(docs, shingle_words, max_distance)
-    survivors = groups.where(F.col("key") == F.col("component")).select("key").distinct()
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    once = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    # A semi-join would be moved below the window, and the texts would be shuffled for each of the two.
-    return once.join(survivors, "key").select("row.*")
+    keys = groups.groupBy("key", (F.col("key") == F.col("component")).alias("stays")).count()
+    copies = store(keys.where(~F.col("stays") | (F.col("count") > 1)).drop("count"), "near-copies")
+    n_copies, n_repeated = copies.agg(F.count("*"), F.count_if("stays")).first()
+
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    kept = join_lookup(rows, copies.select("key"), ["key"], n_copies, "left_anti")
+    if n_repeated:
+        # No key tells repeated rows apart, so they all went, and one of each that should stay is put back.
+        repeated = join_lookup(rows, copies.where("stays").select("key"), ["key"], n_repeated, "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["key"]))
+    return kept.select("row.*")
