@@ -9,6 +9,7 @@ import pytest
 
 from fleetwake.llm.kernels.bit_slices import close_pairs
 from fleetwake.llm.simhash import drop_near_duplicates, fingerprint, group_fingerprints, near_duplicate_groups
+from fleetwake.operators import joins
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, table
@@ -64,3 +65,11 @@ def test_exactly_one_whole_row_of_each_group_stays(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     assert_rows(kept.select("doc_id", "text"), list(set(ODD_ROWS) - {(2, ""), (3, " \t\n"), (None, None)}))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_the_same_rows_stay_whether_the_copies_are_broadcast_or_shuffled(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    repeated = [(1, "a b c"), (2, "A B C"), (None, "a b c"), (None, "d e f")] * 3
+    docs = table(spark, "doc_id long, text string", [*repeated, (1, "g h i"), (3, "g  h  i")])
+    assert_rows(drop_near_duplicates(docs), [(1, "a b c"), (None, "d e f"), (1, "g h i")])
