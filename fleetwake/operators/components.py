@@ -9,7 +9,8 @@ the many last passes over a graph that has become small.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, count
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.operators.joins import join_totals
-from fleetwake.sources.scratch import materialize
+from fleetwake.sources.scratch import materialize, release
 
 # A task holds this many Arrow batches of edges at a time: a million edges by Spark's default.
 _BATCHES_AT_A_TIME = 100
@@ -64,24 +65,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, named_by: str = "no
     """Add to ``nodes`` their ``component``, which is its smallest value of ``named_by``, and its ``component_size``.
 
     ``nodes`` has one row per ``node``, a long; ``edges`` links nodes in its columns ``a`` and ``b``. Each pass is
-    stored, so a lost executor costs one pass at most.
+    stored, so a lost executor costs one pass at most, and its edges are freed once those of the next are stored.
     """
     merges = []
-    for seed in count():
-        edges = materialize(_proper(edges), "edges")
-        if edges.isEmpty():
-            break
-        leaders = materialize(_leaders(edges, seed), "leaders")
-        edges = _follow(_follow(edges, "a", leaders), "b", leaders)
+    edges = materialize(_proper(edges), "edges")
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
+        contracted = materialize(_proper(_follow(_follow(edges, "a", leaders), "b", leaders)), "edges")
+        release(edges)
+        edges = contracted
         merges.append(leaders)
 
     # Later passes are smaller, so the merges are composed from the last one backwards.
     labelled = nodes.withColumn("label", F.col("node"))
     if merges:
-        final = merges.pop()
-        while merges:
-            final = _follow(merges.pop(), "leader", final)
+        final = reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(merges))
         labelled = materialize(_follow(labelled, "label", final), "labels")
+    release(edges, *merges)
 
     components = labelled.groupBy("label").agg(F.min(named_by).alias("component"), F.count("*").alias("component_size"))
     return join_totals(labelled, components, "label").drop("label")

@@ -27,7 +27,7 @@ from fleetwake.operators.aggregate import plausible_pings
 from fleetwake.operators.movement import MAX_KMH, MAX_SILENCE_SECONDS, POSITION, metres_from_previous
 from fleetwake.operators.timeline import SLICE_KEY, SLICE_SECONDS, linked_slices
 from fleetwake.schemas import PING_KEY
-from fleetwake.sources.scratch import materialize
+from fleetwake.sources.scratch import materialize, release
 
 # The scan travels inside the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(jump_scan)
@@ -61,8 +61,9 @@ def _settle(tables: DataFrame) -> DataFrame:
         earlier = tables.select("vehicle_id", (F.col("slice") + distance).alias("slice"), debts.alias("earlier"))
         composed = F.transform(F.coalesce("earlier", F.lit([0])), partial(_debt_after, debts))
         joined = tables.join(earlier, list(SLICE_KEY), "left")
-        tables = materialize(joined.select(*SLICE_KEY, composed.alias("debts")), "debts")
-        distance *= 2
+        longer = materialize(joined.select(*SLICE_KEY, composed.alias("debts")), "debts")
+        release(tables)
+        tables, distance = longer, 2 * distance
     return tables
 
 

@@ -31,13 +31,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new name under ``parent``. It alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    make_folder(spark, path)
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder that is created with a new name under ``parent``. It alone is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._system, self._location = _locate(spark, self.path)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        if self._system.delete(self._location, True):
+            self._system.cancelDeleteOnExit(self._location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

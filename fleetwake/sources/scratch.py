@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from fleetwake.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -24,9 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, shared_folder(spark), f"fleetwake-{purpose}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"fleetwake-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -36,7 +43,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     size when it chooses a join.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    folder = _new_folder(spark, purpose)
+    path = f"{folder.path}/rows"
     with session_defaults(spark, WRITE_DEFAULTS):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone, also one that was derived from such a result.
+    """
+    for rows in stored:
+        if folder := _folder_of.pop(rows, None):
+            folder.remove()

@@ -6,6 +6,7 @@ import random
 import re
 import statistics
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fleetwake.operators.median import exact_median
 from fleetwake.plans.silver import store_pings
 from fleetwake.queries import audits, fleet, gold, maps, silver
 from fleetwake.queries.dataset import REPORTING_DAY, load
+from fleetwake.sources.scratch import shared_folder
 from fleetwake.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows, configured, executed_plan
 from tests.made_up import Ping, at, frame, ping_frame
@@ -61,11 +63,14 @@ def test_components_are_found_although_no_task_sees_a_whole_chain(spark):
     edges = [(node, node + 1) for node in chain[:-1]] + [(node, 77) for node in star] + [(500, 500), (3, 77)]
     random.Random(1).shuffle(edges)
     nodes = frame(spark, "node bigint", [(node,) for node in (*chain, *star, *lone)])
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("*"))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         found = connected_components(nodes, frame(spark, "a bigint, b bigint", edges))
 
     expected = [(node, group[0], len(group)) for group in (chain, star) for node in group]
     assert_rows(found, expected + [(node, node, 1) for node in lone])
+    assert [folder.name.split("-")[1] for folder in set(scratch.glob("*")) - before] == ["labels"]
 
 
 def test_medians_are_exact_when_the_middle_values_lie_in_different_bins(spark):

@@ -13,7 +13,7 @@ from fleetwake.session import session_defaults
 from fleetwake.sources import tables
 from fleetwake.sources.catalog import drop_table, register_table
 from fleetwake.sources.lake import Lake
-from fleetwake.sources.scratch import materialize, shared_folder
+from fleetwake.sources.scratch import materialize, release, shared_folder
 from fleetwake.sources.tables import Table, overwrite_table, read_table
 from tests.compare import assert_rows, configured
 from tests.made_up import frame
@@ -84,6 +84,17 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(Path(shared_folder(spark)).name in file for file in stored.inputFiles())
 
 
+def test_only_rows_that_were_stored_as_scratch_are_released(spark, tmp_path):
+    spent, needed = materialize(spark.range(3), "spent"), materialize(spark.range(2), "needed")
+    spark.range(1).write.parquet(str(tmp_path / "table"))
+    table, scratch = spark.read.parquet(str(tmp_path / "table")), Path(shared_folder(spark).removeprefix("file:"))
+    assert list(scratch.glob("*-spent-*"))
+
+    release(spent, spent, needed.select("id"), table)
+    assert not list(scratch.glob("*-spent-*"))
+    assert (needed.count(), table.count()) == (2, 1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
