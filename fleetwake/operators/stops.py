@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from fleetwake.functions.counting import quantile_columns, quantiles
 from fleetwake.functions.geo import KMH_PER_METRE_SECOND, chord_between, space_point
 from fleetwake.functions.times import MICROS_PER_SECOND, MINUTE, hour_of, seconds_between
-from fleetwake.operators.aggregate import with_cell_index
+from fleetwake.operators.aggregate import STATS_KEY, with_cell_index, with_time_buckets
 from fleetwake.operators.joins import join_totals
-from fleetwake.operators.movement import MAX_KMH, MAX_LEG_SECONDS
+from fleetwake.operators.movement import MAX_KMH, MAX_LEG_SECONDS, POSITION, driven_legs
 from fleetwake.operators.timeline import along_slice, linked_slices, with_previous
 from fleetwake.schemas import PING_KEY
 
 _BRANCH = ("line_number", "branch")
 _PATCH = ("row", "column")
 
+# A ping is on its route if it is at most this many patches of the map, about 45 m, from a waypoint.
+REACH_PATCHES = 2
+
 # A leg finds the stops that it passed by the stretches of route, of this length, that it touches.
 _STRETCH_M = 500
 
@@ -30,20 +33,16 @@ def _with_patch(places: DataFrame) -> DataFrame:
     return with_cell_index(places, decimals=4).withColumns({name: F.shiftright(name, 1) for name in _PATCH})
 
 
-def match_to_routes(pings: DataFrame, routes: DataFrame, reach: int = 2) -> DataFrame:
-    """The pings at most ``reach`` patches from a waypoint of their line, with its ``branch`` and their ``along_m``.
-
-    ``routes`` is a result of ``route_shapes``. Each patch near a route is told its nearest waypoint beforehand, so a
-    ping needs one lookup and no search. On a circular branch, a ping also has the length of that as ``loop_m``.
-    """
-    place, nearest, north, east = F.col("place"), F.col("nearest"), F.col("north"), F.col("east")
+def _route_patches(routes: DataFrame, reach: int) -> DataFrame:
+    """Per line, the patches at most ``reach`` patches from a waypoint, each with the ``nearest`` of those."""
+    place, north, east = F.col("place"), F.col("north"), F.col("east")
     along = Window.partitionBy(*_BRANCH).orderBy("point_order")
     behind, ahead = (F.coalesce(name, place) for name in ("behind", "ahead"))
     span = chord_between(behind, ahead)
     heading = F.struct(*(F.try_divide(ahead[axis] - behind[axis], span).alias(axis) for axis in "xyz"))
     steps = F.explode(F.lit(list(range(-reach, reach + 1))))
     offer = F.struct(north * north + east * east, "branch", "distance_m", "loop_m", place, "heading")
-    patches = (
+    return (
         _with_patch(routes)
         .withColumn("place", space_point())
         .withColumns({"behind": F.lag(place).over(along), "ahead": F.lead(place).over(along)})
@@ -53,15 +52,51 @@ def match_to_routes(pings: DataFrame, routes: DataFrame, reach: int = 2) -> Data
         .groupBy("line_number", (F.col("row") + north).alias("row"), (F.col("column") + east).alias("column"))
         .agg(F.min(offer).alias("nearest"))
     )
+
+
+def match_to_routes(pings: DataFrame, routes: DataFrame, reach: int = REACH_PATCHES) -> DataFrame:
+    """The pings at most ``reach`` patches from a waypoint of their line, with its ``branch`` and their ``along_m``.
+
+    ``routes`` is a result of ``route_shapes``. Each patch near a route is told its nearest waypoint beforehand, so a
+    ping needs one lookup and no search. On a circular branch, a ping also has the length of that as ``loop_m``.
+    ``route_adherence`` counts the pings that are left out.
+    """
+    nearest = F.col("nearest")
     beyond = sum((F.col("point")[axis] - nearest["place"][axis]) * nearest["heading"][axis] for axis in "xyz")
     return (
-        join_totals(_with_patch(pings), patches, *_PATCH, "line_number")
+        join_totals(_with_patch(pings), _route_patches(routes, reach), *_PATCH, "line_number")
         .withColumn("point", space_point())
         .withColumn("along_m", nearest["distance_m"] + beyond)
         .select(*PING_KEY, "line_number", "nearest.branch", "along_m", "nearest.loop_m")
     )
 
 
+def route_adherence(pings: DataFrame, routes: DataFrame, reach: int = REACH_PATCHES) -> DataFrame:
+    """Per date, hour and line, the plausible pings and the driving that lie off the line's route.
+
+    ``off_route_pings`` are those that ``match_to_routes`` leaves out, parked ones included. Only driving counts towards
+    ``off_route_km`` and its ``off_route_share`` of ``driven_km``, so these show diversions and not depots. A leg counts
+    where it ends. On a line without a route everything is off it, and without any driving the share is null.
+    """
+    place, ping, km = ("signal_timestamp", "line_number", *POSITION), F.col("ping"), F.col("km")
+    seen = pings.select(*place, F.lit(1).alias("ping"), F.lit(0.0).alias("km"))
+    driven = driven_legs(pings).select(*place, F.lit(0).alias("ping"), (F.col("metres") / 1_000).alias("km"))
+    patches = _route_patches(routes, reach).select(*_PATCH, "line_number", F.lit(True).alias("on_route"))
+    placed = join_totals(_with_patch(seen.unionByName(driven)), patches, *_PATCH, "line_number", how="left")
+    off_route = F.col("on_route").isNull().cast("int")
+    return (
+        with_time_buckets(placed)
+        .groupBy(*STATS_KEY)
+        .agg(
+            F.sum(ping).alias("pings"),
+            F.sum(ping * off_route).alias("off_route_pings"),
+            F.sum(km).alias("driven_km"),
+            F.sum(km * off_route).alias("off_route_km"),
+        )
+        .withColumn("off_route_share", F.try_divide("off_route_km", "driven_km"))
+    )
+
+
 def _stop_edges(routes: DataFrame, radius_m: float) -> DataFrame:
     """Per ``stretch`` of a branch, the ``edges`` of stops in it.
 

@@ -84,8 +84,12 @@ def _reconciliation(period: Period) -> DataFrame:
     return audit.reconcile_layers(bronze, period.day, Freshness.at_landing(zone=period.feed_zone))
 
 
+def _routes(period: Period) -> DataFrame:
+    return materialize(routes.route_shapes(period.pings()), "routes")
+
+
 def _stop_events(period: Period) -> DataFrame:
-    return stops.stop_events(period.pings(), materialize(routes.route_shapes(period.pings()), "routes"))
+    return stops.stop_events(period.pings(), _routes(period))
 
 
 def _signal_gaps(period: Period) -> DataFrame:
@@ -122,6 +126,7 @@ REPORTS: dict[str, Callable[[Period], DataFrame]] = {
     "corridor_overlap": lambda period: network.corridor_overlap(period.pings()),
     "line_networks": lambda period: network.line_networks(period.pings()),
     "route_shapes": lambda period: routes.route_shapes(period.pings()),
+    "route_adherence": lambda period: stops.route_adherence(period.pings(), _routes(period)),
     "stop_events": _stop_events,
     "travel_times": lambda period: stops.travel_times(_stop_events(period)),
     "zone_density": lambda period: zone_density(period.pings(), period.city_zones()),

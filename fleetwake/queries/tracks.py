@@ -176,6 +176,12 @@ def line_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_shapes(load(spark, data_dir, "ping_history"))
 
 
+def route_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each line's pings, and how much of its driving, lie off its recovered route in each dated hour."""
+    shapes = materialize(line_route_shapes(spark, data_dir), "routes")
+    return stops.route_adherence(load(spark, data_dir, "ping_history"), shapes)
+
+
 def stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each vehicle reached and left each stop of its line's recovered route."""
     shapes = materialize(line_route_shapes(spark, data_dir), "routes")

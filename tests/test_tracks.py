@@ -13,7 +13,7 @@ from fleetwake.operators.headways import line_headways
 from fleetwake.operators.jumps import find_jumps
 from fleetwake.operators.movement import congestion, daily_usage, parked_episodes, vehicle_runs
 from fleetwake.operators.routes import route_shapes
-from fleetwake.operators.stops import stop_events, travel_times
+from fleetwake.operators.stops import match_to_routes, route_adherence, stop_events, travel_times
 from fleetwake.operators.timeline import SLICE_KEY, linked_slices
 from fleetwake.plans.silver import clean_tracks
 from fleetwake.schemas import PING_COLUMNS, PING_KEY
@@ -132,6 +132,27 @@ def test_a_line_of_many_thousand_cells_and_a_loop_keep_all_their_stops_and_secti
         assert seconds.sum() == pytest.approx((2 * metres - 60 * len(seconds)) / ROUTE_METRES_PER_SECOND, rel=0.03)
 
 
+def test_a_diversion_counts_as_driving_off_the_route_and_a_depot_only_as_pings(spark, routes):
+    street, depot = np.linspace(ROUTE_STOPS[0], ROUTE_STOPS[1], 5), (-5_000, 0)
+    places_by_hour = {6: street, 7: street + depot, 8: [depot] * 5}
+    pings = [
+        ping_at(place, time=at(f"{hour:02}:00:00", plus=30 * n))
+        for hour, places in places_by_hour.items()
+        for n, place in enumerate(places)
+    ]
+    pings += [ping._replace(line="untraced", vehicle="2") for ping in pings[:5]]
+    rows, km = ping_frame(spark, pings), pytest.approx(SECTION_METRES[0] / 1_000, rel=0.01)
+
+    found = {(row.line_number, row.hour_of_day): row[3:] for row in route_adherence(rows, routes).collect()}
+    assert found == {
+        ("9", 6): (5, 0, km, 0, 0),
+        ("9", 7): (5, 5, km, km, 1),
+        ("9", 8): (5, 5, 0, 0, None),
+        ("untraced", 6): (5, 5, km, km, 1),
+    }
+    assert match_to_routes(rows, routes).count() == 5
+
+
 def test_a_stop_that_no_ping_saw_is_timed_between_the_pings_around_it(spark, routes, stop_numbers):
     before, stop, after = ROUTE_STOPS[:3]
     places = [stop + 230 * (neighbour - stop) / np.linalg.norm(neighbour - stop) for neighbour in (before, after)]
