@@ -2,25 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.session import task_count
 
+# A stored file is numbered in sections of two to this power of rows.
+_SECTION_BITS = 16
+
+
+def with_rank(rows: DataFrame, group: str, section: Column, *order: Column | str) -> DataFrame:
+    """Add ``rank``, which numbers the rows of each non-null ``group`` from 0 by non-null ``section`` and ``order``.
+
+    Each section is numbered by itself and shifted by the size of those before it, so no task sees a whole group.
+    """
+    cut = rows.withColumn("section", section)
+    earlier = F.sum("count").over(Window.partitionBy(group).orderBy("section")) - F.col("count")
+    offsets = cut.groupBy(group, "section").count().select(group, "section", earlier.alias("earlier"))
+
+    within = F.row_number().over(Window.partitionBy(group, "section").orderBy(*order)) - 1
+    return cut.join(offsets, [group, "section"]).select(*rows.columns, (F.col("earlier") + within).alias("rank"))
+
 
 def with_shuffled_rank(rows: DataFrame, group: str, key: str, seed: int) -> DataFrame:
-    """Add ``rank``, which numbers the rows of each non-null ``group`` from 0 in the order of a hash of ``key``.
+    """``with_rank`` in the order of a hash of ``key``, so that rows with the same key get neighbouring ranks.
 
-    A group is cut into ranges of the hash, several per task. Each range is numbered by itself and shifted by the
-    size of the ranges before it, so no task sees a whole group. The result does not depend on the number of ranges.
-    Rows with the same key get neighbouring ranks.
+    The sections are ranges of the hash, several per task. The result does not depend on their number.
     """
     range_bits = task_count(rows.sparkSession).bit_length() + 2
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), key))
-    drawn = drawn.withColumn("range", F.shiftright("draw", 64 - range_bits))
+    draw = F.xxhash64(F.lit(seed), key)
+    return with_rank(rows, group, F.shiftright(draw, 64 - range_bits), draw, key)
 
-    earlier = F.sum("count").over(Window.partitionBy(group).orderBy("range")) - F.col("count")
-    offsets = drawn.groupBy(group, "range").count().select(group, "range", earlier.alias("earlier"))
 
-    within = F.row_number().over(Window.partitionBy(group, "range").orderBy("draw", key)) - 1
-    return drawn.join(offsets, [group, "range"]).select(*rows.columns, (F.col("earlier") + within).alias("rank"))
+def stored_position(rows: DataFrame) -> Column | None:
+    """A struct of ``section`` and ``index`` that sorts like the rows' Parquet files, or None if they have no files.
+
+    Spark numbers the files of a sorted result in their order, but does not read them in it.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        path, index = origin["file_path"], origin["row_index"]
+        rows.select(path, index)
+    except AnalysisException:
+        return None
+    # The number in a file's name gets longer beyond 99,999.
+    section = F.struct(F.length(path), path, F.shiftright(index, _SECTION_BITS))
+    return F.struct(section.alias("section"), index.alias("index"))

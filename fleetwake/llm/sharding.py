@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm.common.columns import let, uniform
-from fleetwake.llm.common.ranking import with_shuffled_rank
+from fleetwake.llm.common.ranking import stored_position, with_rank, with_shuffled_rank
 
 _SHARDS = "array<struct<name: string, weight: double>>"
 _RACKS = f"array<struct<name: string, weight: double, children: {_SHARDS}>>"
@@ -93,16 +93,24 @@ def place(key: Column, layout: Sequence[Shard], seed: int = 0) -> Column:
     return let(winner(_tree(layout)), in_region)
 
 
-def assign_shards(docs: DataFrame, layout: Sequence[Shard], seed: int = 0) -> DataFrame:
+def assign_shards(docs: DataFrame, layout: Sequence[Shard], seed: int = 0, keep_order: bool = False) -> DataFrame:
     """Add to every document its ``region``, ``rack`` and ``shard``, and its ``slot`` in the shard.
 
     Only ``doc_id``, the layout and the seed decide the shard, so texts, sources and copies cannot make one hot.
     Slots are gapless from 0 in a shuffled order. Rows with the same id, or with none, share a shard and get
     neighbouring slots. Input columns with the four names are replaced, and no documents give no rows.
+
+    With ``keep_order``, the slots of documents that are read from Parquet follow the order in which those were stored,
+    such as that of a mixture. Other documents have no order to keep, and are shuffled.
     """
-    rows = docs.drop("region", "rack", "shard", "slot").select(F.struct("*").alias("row"))
-    placed = rows.select("row", F.inline(F.array(place(F.col("row.doc_id").cast("long"), layout, seed))))
-    ranked = with_shuffled_rank(placed, "shard", "row.doc_id", seed)
+    position = stored_position(docs) if keep_order else None
+    unplaced = docs.drop("region", "rack", "shard", "slot")
+    rows = unplaced.select(F.struct("*").alias("row"), F.lit(position).alias("position"))
+    placed = rows.select("*", F.inline(F.array(place(F.col("row.doc_id").cast("long"), layout, seed))))
+    if position is None:
+        ranked = with_shuffled_rank(placed, "shard", "row.doc_id", seed)
+    else:
+        ranked = with_rank(placed, "shard", F.col("position.section"), "position.index")
     return ranked.select("row.*", "region", "rack", "shard", F.col("rank").alias("slot"))
 
 

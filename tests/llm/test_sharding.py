@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwake.llm.common import ranking
+from fleetwake.llm.common.execution import store
 from fleetwake.llm.sharding import Shard, assign_shards, even_layout, place, with_new_region, write_shards
 from tests.compare import assert_rows, configured, executed_plan
 
@@ -64,6 +66,29 @@ def test_slots_are_gapless_repeatable_and_the_order_of_the_files(spark, tmp_path
         assert [doc for part in parts for doc in pq.read_table(part)["doc_id"].to_pylist()] == members.doc_id.tolist()
 
 
+def test_slots_can_follow_the_stored_order_across_files_and_sections(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "_SECTION_BITS", 4)
+    # Later files are larger, and Spark reads the largest first.
+    docs = spark.range(600, numPartitions=5).selectExpr("id AS turn", "hash(id) AS doc_id", "repeat('x', id) AS text")
+    docs.write.parquet(str(tmp_path / "docs"))
+    assigned = assign_shards(spark.read.parquet(str(tmp_path / "docs")), even_layout(3), keep_order=True)
+
+    for _, members in assigned.toArrow().to_pandas().sort_values("turn").groupby("shard"):
+        assert members.slot.tolist() == list(range(len(members)))
+    assert not any(node in executed_plan(assigned) for node in ("Python", "InArrow", "SinglePartition"))
+    assert_rows(assigned.drop("slot"), assign_shards(docs, even_layout(3)).drop("slot"))
+
+
+def test_odd_rows_keep_their_stored_order_and_are_shuffled_without_one(odd_docs, no_docs):
+    stored = store(odd_docs.withColumns({"_metadata": F.lit(1), "section": F.lit(2)}).coalesce(1), "odd")
+    assigned = assign_shards(stored, even_layout(1), keep_order=True).orderBy("slot")
+
+    assert assigned.drop("region", "rack", "shard", "slot").collect() == stored.collect()
+    assert_rows(assign_shards(odd_docs, LAYOUT, keep_order=True), assign_shards(odd_docs, LAYOUT))
+    assert assign_shards(stored.union(stored), LAYOUT, keep_order=True).count() == 2 * stored.count()
+    assert assign_shards(store(no_docs, "none"), LAYOUT, keep_order=True).isEmpty()
+
+
 def test_odd_rows_keep_their_columns_and_equal_ids_share_a_shard(odd_docs, no_docs):
     assigned = assign_shards(odd_docs.withColumn("shard", F.lit("old")), LAYOUT).toArrow()
     rows = assigned.to_pandas()
