@@ -18,6 +18,7 @@ from fleetwake.llm.mixing import mix_sources, tempered_weights
 from fleetwake.llm.quality import fit_quality_model, keep_good_documents
 from fleetwake.llm.sharding import assign_shards
 from fleetwake.llm.simhash import drop_near_duplicates
+from fleetwake.sources.scratch import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +45,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its region, rack, shard and slot, replacing any columns with those names."""
-    return assign_shards(docs, dataset.SHARD_LAYOUT)
+    """Give every document its region, rack, shard and slot, replacing any columns with those names.
+
+    The slots follow the stored mixture, so whoever reads a shard meets its documents in their scheduled order.
+    """
+    return assign_shards(docs, dataset.SHARD_LAYOUT, keep_order=True)
 
 
 STAGES = [
@@ -58,8 +62,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents. Each result is written to shared storage and read again."""
+    """Apply the stages to the corpus's documents.
+
+    Each result is written to shared storage, read again, and freed once the next is written. So at most two copies of
+    the corpus take up scratch space.
+    """
     docs = dataset.load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        kept = store(stage(spark, docs, sf_dir), name)
+        release(docs)
+        docs = kept
     return docs
