@@ -9,7 +9,9 @@ import pytest
 
 import corpus_pipeline
 from fleetwake.llm.common.execution import store
-from fleetwake.llm.dataset import BLOCK_DOCS
+from fleetwake.llm.dataset import BLOCK_DOCS, MIXING_TEMPERATURE
+from fleetwake.llm.mixing import mix_sources, tempered_weights
+from tests.compare import configured
 from tests.llm.made_up import ODD_ROWS, junk, prose, table, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -55,6 +57,18 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert not removed["sharding"] and {row.shard for row in docs.collect()} == set(range(8))
 
 
+def test_every_shard_holds_its_documents_in_the_order_of_the_mixture(spark, tmp_path):
+    docs = table(spark, "doc_id long, source string", [(n, "hot" if n % 4 else "abc"[n % 3]) for n in range(400)])
+    schedule = mix_sources(docs, tempered_weights(docs, MIXING_TEMPERATURE), BLOCK_DOCS).where("selected")
+    turn = {row.doc_id: (row.slot, row.slot_offset) for row in schedule.collect()}
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = store(corpus_pipeline.mix(spark, docs, str(tmp_path)), "mixing")
+    sharded = corpus_pipeline.shard(spark, mixed, str(tmp_path)).toPandas().sort_values("slot")
+
+    assert len(mixed.inputFiles()) > 1 and sorted(sharded.doc_id) == sorted(turn)
+    assert all(ids.tolist() == sorted(ids, key=turn.get) for _, ids in sharded.groupby("shard").doc_id)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_without_labels_and_benchmark_only_copies_go(spark, tmp_path, rows):
     folder = write_corpus(spark, tmp_path, [(*row, None) for row in rows], [], [])
