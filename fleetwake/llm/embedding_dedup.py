@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +28,8 @@ from fleetwake.llm.common.tiles import Tiles, deal_tiles, read_tiles
 from fleetwake.llm.kernels import forest
 from fleetwake.llm.kernels.pivots import InvertedLists, nearest_pivots, spread_out, strips, unit_rows
 from fleetwake.operators.components import connected_components
-from fleetwake.operators.joins import join_totals, keep_parallel
+from fleetwake.operators.joins import join_totals
+from fleetwake.sources.scratch import release
 
 # A list is known by the vectors' length in the high bits and the pivot in these low bits.
 _PIVOT_BITS = 32
@@ -40,7 +41,10 @@ class PivotIndex:
 
     The pivots come from a sample of ``pivots_per_root`` times the square root of the number of distinct vectors, but
     of at most ``max_sample_values`` components in all. That bounds what is collected and broadcast. Every vector is
-    indexed. A list of over ``block_rows`` vectors is shared among tasks.
+    indexed.
+
+    Two settings change no result. A list of over ``block_rows`` vectors is shared among tasks. The lists are searched
+    in so many ``passes``, so that the executors' disks hold only about ``posted / passes`` copies of the vectors.
     """
 
     signature_length: int = 16
@@ -49,11 +53,14 @@ class PivotIndex:
     pivots_per_root: float = 8.0
     max_sample_values: int = 2**22
     block_rows: int = 8_192
+    passes: int = 3
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (1 <= self.posted <= self.signature_length <= 255 and 1 <= self.min_shared <= self.signature_length):
             raise ValueError("A signature holds 1 to 255 pivots, among them the posted and the shared ones")
+        if self.passes < 1:
+            raise ValueError("The search needs at least one pass")
 
 
 def _has_direction(vector: Column) -> Column:
@@ -61,13 +68,19 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+def _digest(vector: Column) -> Column:
+    """128 bits that stand for a vector in a join."""
+    return F.struct(F.xxhash64(F.lit(0), vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+
+
+def _choose_pivots(usable: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
+    count, width = usable.agg(F.count_distinct(F.xxhash64("vector")), F.max(F.size("vector"))).first()
     if not count:
         return np.empty((0, 0))
     size = max(1, min(math.ceil(index.pivots_per_root * math.sqrt(count)), index.max_sample_values // width))
     draw = uniform(F.lit(index.seed), "vector")
-    sample = distinct.where(draw < (2 * size + 100) / count).orderBy(draw).limit(size).select("vector").toArrow()
+    thinned = usable.select("vector").where(draw < (2 * size + 100) / count).distinct()
+    sample = thinned.orderBy(draw).limit(size).toArrow()
     # Many pivots inside one crowd of near copies would give its members unrelated signatures.
     twice_the_angle = math.cos(min(math.pi, 2 * math.acos(min(threshold, 0.95))))
     return spread_out(unit_rows(sample["vector"].combine_chunks(), width), twice_the_angle)
@@ -118,15 +131,21 @@ def _link_tiles(batches: Batches, threshold: float, index: PivotIndex) -> Iterat
         yield nodes[linked], nodes[root[linked]], links[linked]
 
 
-def _links(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """For each tile and linked vector ``a``: the root ``b`` of its tree there, and the ``links`` found there."""
-    pivots = distinct.sparkSession.sparkContext.broadcast(_choose_pivots(distinct, threshold, index))
-    vectors = keep_parallel(distinct.select("node", "copies", "vector"), "node")
-    schema = f"node long, copies long, vector {distinct.schema['vector'].dataType.simpleString()}, signature array<int>"
-    sign = partial(_sign, pivots=pivots, length=index.signature_length)
-    signed = store(map_batches(vectors, sign, schema), "signatures")
+def _signed(usable: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Each distinct ``vector`` as a ``node``, with its ``first`` id, ``copies``, ``digest`` and ``signature``."""
+    pivots = usable.sparkSession.sparkContext.broadcast(_choose_pivots(usable, threshold, index))
+    merged = usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    schema = f"vector {usable.schema['vector'].dataType.simpleString()}, first long, copies long, signature array<int>"
+    signed = map_batches(merged, partial(_sign, pivots=pivots, length=index.signature_length), schema)
+    named = signed.withColumns({"node": F.monotonically_increasing_id(), "digest": _digest(F.col("vector"))})
+    return store(named, "signatures")
 
-    postings = signed.withColumn("pivot", F.explode(F.slice("signature", 1, index.posted)))
+
+def _links(signed: DataFrame, threshold: float, index: PivotIndex, turn: int) -> DataFrame:
+    """For each tile of one pass and linked vector ``a``: the root ``b`` of its tree there, and its ``links`` there."""
+    pivot = F.explode(F.slice("signature", 1, index.posted)).alias("pivot")
+    postings = signed.select("node", "copies", "vector", "signature", pivot)
+    postings = postings.where(F.col("pivot") % index.passes == turn)
     bucket = F.shiftleft(F.size("vector").cast("long"), _PIVOT_BITS) + F.col("pivot")
     tiles = deal_tiles(postings.withColumn("bucket", bucket).drop("pivot"), "node", index.block_rows)
     link = partial(_link_tiles, threshold=threshold, index=index)
@@ -148,17 +167,23 @@ def near_duplicate_vectors(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
-    usable = rows.where(_has_direction(F.col("vector")))
-    merged = usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    distinct = store(merged.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    vector = F.col("vector")
+    signed = _signed(rows.where(_has_direction(vector)), threshold, index)
+    passes = [_links(signed, threshold, index, turn) for turn in range(index.passes)]
+    links = reduce(DataFrame.union, passes)
 
-    links = _links(distinct, threshold, index)
-    components = connected_components(distinct.select("node", "first"), links.select("a", "b"), named_by="first")
+    nodes = signed.select("node", "first", "copies", "digest")
+    components = connected_components(nodes, links.select("a", "b"), named_by="first")
     totals = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    found = distinct.join(components.select("node", "component"), "node").join(totals, "node", "left")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    by_vector = found.select("vector", n_links.alias("n_links"), F.col("component").alias("component_id"))
-
-    linked = join_totals(usable, by_vector, "vector").select("vec_id", "n_links", "component_id")
-    alone = rows.where(~_has_direction(F.col("vector"))).select("vec_id", F.lit(0), "vec_id")
-    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    by_vector = store(components.join(totals, "node", "left").select("digest", n_links, "component"), "vector-groups")
+    release(signed, *passes)
+
+    digests = rows.select("vec_id", F.when(_has_direction(vector), _digest(vector)).alias("digest"))
+    component_id = F.coalesce("component", "vec_id")
+    return join_totals(digests, by_vector, "digest", how="left").select(
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        component_id.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component_id).alias("kept"),
+    )

@@ -56,6 +56,18 @@ def test_a_crowd_and_a_chain_are_counted_exactly_although_their_lists_are_shared
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_the_number_of_passes_changes_no_result_and_the_sign_of_zero_no_copy(spark):
+    draw = np.random.default_rng(3)
+    lone = unit(draw.normal(size=(150, 16)))
+    copies = [[1.0, *[zero] * 15] for zero in (0.0, -0.0, 0.0)]
+    vectors = [*copies, *np.vstack([lone, at_cosine(lone, 0.951, draw)]).tolist()]
+    rows = table(spark, "vec_id long, embedding array<float>", enumerate(vectors))
+
+    at_once = near_duplicate_vectors(rows, index=PivotIndex(passes=1))
+    assert_rows(near_duplicate_vectors(rows, index=PivotIndex(passes=2)), at_once)
+    assert_rows(at_once.where("vec_id < 3"), [(vec_id, 2, 0, vec_id == 0) for vec_id in range(3)])
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     same_direction = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e300, 2e300]), (21, [1e-310, 2e-310])]
