@@ -30,11 +30,11 @@ def build_operational_stats(
 
 
 def build_spatial_heatmap(
-    pings: DataFrame, target: Table, day: date, exact: bool = True, zone: str = UTC, verify: Verify | None = None
+    pings: DataFrame, target: Table, day: date, exact: bool = False, zone: str = UTC, verify: Verify | None = None
 ) -> None:
     """Replace the table of pings and lines per map cell and hour by that of one day.
 
-    Most cell-hours have one or two lines, which take less room than the sketch of an estimate would.
+    Lines are estimated unless ``exact``. That takes one shuffle instead of two, and the sketches compress well.
     """
     overwrite_table(grid_hour_density(for_day(pings, day, zone), exact=exact, zone=zone), target, verify=verify)
 
