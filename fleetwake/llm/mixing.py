@@ -5,28 +5,29 @@ end. Block ``j`` (from 0) of a source with share ``w`` is *released* at slot ``f
 at ``ceil((j + 1) / w)``. Each slot goes to the released block with the earliest deadline. Then after any ``t`` slots
 every source has had ``w * t`` blocks, give or take less than one (Baruah, Cohen, Plaxton and Varvel, 1996).
 
-With whole-number weights the order repeats after as many slots as the weights add up to. So one cycle is scheduled,
-and every block finds its slot by arithmetic and a join with that cycle.
+Sources, weights and blocks are all tables, so a mixture may have any number of sources, with shares however small.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.llm.common.columns import let
+from fleetwake.llm.common.deadlines import earliest_deadline_first
+from fleetwake.llm.common.execution import store
 from fleetwake.llm.common.ranking import with_shuffled_rank
+from fleetwake.session import task_count
+from fleetwake.sources.scratch import release
 
-# Whole-number weights by source. The key None stands for all sources that are not named, the null source included.
-Weights = Mapping[str | None, int]
+# Whole-number weights by source, in which the key None stands for all sources that are not named, the null source
+# included. Or a table with one row per ``source``, null being one of them, and the ``documents`` that it is to supply.
+Weights = Mapping[str | None, int] | DataFrame
 
-# The longest cycle, and so the most rows that are broadcast. It allows shares in steps of 0.01%.
-MAX_CYCLE = 10_000
-
-_UNWEIGHTED = -1
+# A source's blocks are listed so many at a time, which shares a large source among tasks.
+_BLOCKS_AT_ONCE = 2**14
 
 # The columns that a mixture adds, with their types and their values for a document without a weight.
 _ADDED = {
@@ -39,71 +40,69 @@ _ADDED = {
 }
 
 
-def tempered_weights(docs: DataFrame, temperature: float = 2.0, resolution: int = 1_000) -> dict[str | None, int]:
+def tempered_weights(docs: DataFrame, temperature: float = 2.0) -> DataFrame:
     """Weights that keep large sources from dominating, without asking any source for more than it has.
 
-    A source of at most average size weighs as much as its documents. One that is ``r`` times the average weighs
-    ``r ** (1 / temperature)`` times the average. The weights add up to at most ``resolution``. Sources too small for
-    a weight of 1 are pooled with the null source under the key None. No documents give no weights.
+    Every ``source``, the null source too, gets a row with the ``documents`` that it is to supply. A source of at most
+    average size supplies all that it has. One that is ``r`` times the average supplies ``r ** (1 / temperature)`` times
+    the average. No documents give no weights.
     """
-    if temperature < 1 or not 0 < resolution <= MAX_CYCLE:
-        raise ValueError(f"The temperature must be at least 1, and the resolution from 1 to {MAX_CYCLE}")
+    if temperature < 1:
+        raise ValueError("The temperature must be at least 1")
     sizes = docs.select("source").groupBy("source").count()
-    ratio = F.col("count") / sizes.agg(F.avg("count")).scalar()
-    targets = sizes.select("source", F.least(ratio, F.pow(ratio, 1 / temperature)).alias("target"))
-    # Rounding hides the order in which the sum was taken.
-    points = F.round(resolution * F.col("target") / targets.agg(F.sum("target")).scalar(), 9).cast("decimal(20, 9)")
-    shares = targets.select("source", points.alias("points"))
-    pooled = shares.groupBy(F.when(F.col("points") >= 1, F.col("source"))).agg(F.floor(F.sum("points")).cast("int"))
-    return {source: weight for source, weight in pooled.collect() if weight}
+    size = F.col("count")
+    ratio = size / sizes.agg(F.avg("count")).scalar()
+    return sizes.select("source", F.least(size, size * F.pow(ratio, 1 / temperature - 1)).alias("documents"))
 
 
 def _whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def pfair_cycle(spark: SparkSession, weights: Sequence[int]) -> DataFrame:
-    """One cycle of the schedule: for each ``step``, the ``lane`` that gets it and the ``turn`` that this is for it.
-
-    Lanes are the positions in ``weights``, which are positive. Equal deadlines go to the lower lane.
-    """
-    period, weight_of = sum(weights), F.lit(list(weights))
-
-    def next_block(turns: Column, lane: Column) -> Column:
-        return F.struct(
-            F.ceil((turns + 1) * period / weight_of[lane]).alias("deadline"),
-            lane.alias("lane"),
-            turns.alias("turn"),
-            F.floor(turns * period / weight_of[lane]).alias("release"),
-        )
-
-    def advance(state: Column, step: Column) -> Column:
-        def grant(block: Column) -> Column:
-            turns = F.transform(state["turns"], lambda taken, lane: taken + (lane == block["lane"]).cast("int"))
-            granted = F.array_append(state["granted"], F.struct(block["lane"], block["turn"]))
-            return F.struct(turns.alias("turns"), granted.alias("granted"))
-
-        released = F.filter(F.transform(state["turns"], next_block), lambda block: block["release"] <= step)
-        return let(F.array_min(released), grant)
-
-    nothing = F.array().cast("array<struct<lane: int, turn: int>>")
-    start = F.struct(F.array_repeat(F.lit(0), len(weights)).alias("turns"), nothing.alias("granted"))
-    cycle = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, advance)["granted"]
-    steps = spark.range(1, numPartitions=1).select(F.posexplode(cycle).alias("step", "block"))
-    return steps.select("step", "block.lane", "block.turn")
-
-
-def _with_lanes(rows: DataFrame, weights: Weights, sources: Sequence[str | None]) -> DataFrame:
-    """Add each row's ``lane``: the position in ``sources`` of the key of ``weights`` that it falls under."""
-    lane_of = dict.fromkeys([None, *weights], _UNWEIGHTED) | {source: lane for lane, source in enumerate(sources)}
-    mapping = F.arrays_zip(F.lit(list(lane_of)).cast("array<string>"), F.lit(list(lane_of.values())))
-    lanes = rows.sparkSession.range(1, numPartitions=1).select(F.inline(mapping).alias("name", "lane"))
-    joined = rows.join(F.broadcast(lanes), F.col("row.source") == F.col("name"), "left")
-    return joined.select("row", F.coalesce("lane", F.lit(lane_of[None])).alias("lane"))
-
-
-def _slot_of(block: Column, weight: Column, period: int) -> Column:
-    return _whole_quotient(block, weight) * period + F.col("step")
+def _lane(source: Column) -> Column:
+    """The key under which a source is scheduled. It is never null, and sorts by name with the null source last."""
+    name = source.cast("string")
+    return F.struct(name.isNull().alias("unnamed"), F.coalesce(name, F.lit("")).alias("name")).alias("lane")
+
+
+def _with_lanes(rows: DataFrame, weights: Weights) -> DataFrame:
+    """Add the ``lane`` of the weight that each row falls under."""
+    source = F.col("row.source")
+    if isinstance(weights, Mapping):
+        source = F.when(source.isin([name for name in weights if name is not None]), source)
+    return rows.select("row", _lane(source))
+
+
+def _lane_weights(spark: SparkSession, weights: Weights, block_docs: int) -> DataFrame:
+    """Each ``lane`` with its ``weight`` as a whole number."""
+    if not isinstance(weights, Mapping):
+        # A short block takes a whole slot. Counted as less, it would be due only after the mixture has ended.
+        return weights.select(_lane(F.col("source")), F.ceil(F.col("documents") / block_docs).alias("weight"))
+    if any(weight < 0 or weight != int(weight) for weight in weights.values()):
+        raise ValueError("Weights must be whole numbers from 0")
+    unit = math.gcd(*map(int, weights.values())) or 1
+    reduced = F.lit([int(weight) // unit for weight in weights.values()]).cast("array<long>")
+    pairs = F.arrays_zip(F.lit(list(weights)).cast("array<string>"), reduced)
+    named = spark.range(1, numPartitions=1).select(F.inline(pairs).alias("source", "weight"))
+    return named.select(_lane(F.col("source")), "weight")
+
+
+def _blocks(lanes: DataFrame, period: int) -> DataFrame:
+    """The blocks in each lane's ``stock`` and the first that is ``missing``, for weights that add up to ``period``."""
+    first, block, stock, weight = map(F.col, ("first", "block", "stock", "weight"))
+    batches = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), stock, F.lit(_BLOCKS_AT_ONCE))))
+    spread = batches.repartition(task_count(lanes.sparkSession), "lane", "first")
+    blocks = spread.withColumn("block", F.explode(F.sequence(first, F.least(first + _BLOCKS_AT_ONCE - 1, stock))))
+    # The product can outgrow a long although the quotients do not.
+    scaled = block.cast("decimal(19, 0)") * period
+    return blocks.select(
+        "lane",
+        "block",
+        (block == stock).alias("missing"),
+        (weight / period).alias("target_share"),
+        _whole_quotient(scaled, weight).alias("release"),
+        _whole_quotient(scaled + period + weight - 1, weight).alias("deadline"),
+    )
 
 
 def _unpacked(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -126,40 +125,36 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: in
     - ``selected``: false from the first slot whose source has run out, since the weights cannot hold beyond it.
       The selected slots are gapless from 0.
 
-    Documents without a positive weight have a null slot and are not selected. A null source counts among the
-    unnamed ones. Rows with null or repeated ids are documents of their own and stand next to each other. Texts are
-    not read. Input columns with the names above are replaced, and no documents give no rows.
+    In a table of weights, a source weighs as many blocks as its ``documents`` need. Unless a source is asked for more
+    than it has, all those blocks are selected. Equal deadlines go to the source whose name sorts first.
+
+    Documents without a positive weight have a null slot and are not selected. Rows with null or repeated ids are
+    documents of their own and stand next to each other. Texts are not read. Input columns with the names above are
+    replaced, and no documents give no rows.
     """
-    if block_docs < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError("Blocks need at least one document, and weights must be whole numbers from 0")
-    unit = math.gcd(*map(int, weights.values()))
-    reduced = {source: int(weight) // unit for source, weight in weights.items() if weight}
-    if sum(reduced.values()) > MAX_CYCLE:
-        raise ValueError(f"In lowest terms, the weights must add up to at most {MAX_CYCLE}")
-
-    rows = docs.drop(*_ADDED).select(F.struct("*").alias("row"))
-    wanted = sorted(reduced, key=lambda source: (source is None, source))
-    counts = _with_lanes(rows, weights, wanted).where(F.col("lane") != _UNWEIGHTED).groupBy("lane").count()
-    stock = {wanted[lane]: -(-count // block_docs) for lane, count in sorted(counts.collect())}
-    if not stock:
+    if block_docs < 1:
+        raise ValueError("Blocks need at least one document")
+    weighted = _lane_weights(docs.sparkSession, weights, block_docs).where(F.col("weight") > 0)
+    rows = _with_lanes(docs.drop(*_ADDED).select(F.struct("*").alias("row")), weights)
+    stocks = rows.groupBy("lane").agg(F.ceil(F.count("*") / block_docs).alias("stock"))
+    lanes = store(stocks.join(weighted, "lane"), "lanes")
+    period, cycles = lanes.agg(F.sum("weight"), F.max((F.col("stock") + 1) / F.col("weight"))).first()
+    if not period:
+        release(lanes)
         return _unpacked(rows, {})
+    if period * cycles >= 2**63:
+        raise ValueError("The weights are so uneven that the slots cannot be numbered in 64 bits")
 
-    lane_weights = [reduced[source] for source in stock]
-    period, lane, weight = sum(lane_weights), F.col("lane"), F.col("weight")
-    cycle = pfair_cycle(docs.sparkSession, lane_weights).withColumn("weight", F.lit(lane_weights)[lane])
-    missing = F.lit(list(stock.values()))[lane]
-    length = cycle.where(F.col("turn") == missing % weight).agg(F.min(_slot_of(missing, weight, period))).first()[0]
+    schedule = earliest_deadline_first(_blocks(lanes, period), "lane")
+    release(lanes)
+    (length,) = schedule.where("missing").agg(F.min("slot")).first()
 
-    ranked = with_shuffled_rank(_with_lanes(rows, weights, list(stock)), "lane", "row.doc_id", seed)
-    block = _whole_quotient(F.col("rank"), block_docs)
-    turns = ranked.withColumn("turn", block % F.get(F.lit(lane_weights), lane))
-    slot = _slot_of(block, weight, period)
+    ranked = with_shuffled_rank(rows, "lane", "row.doc_id", seed)
+    blocks = ranked.withColumn("block", _whole_quotient(F.col("rank"), block_docs))
+    slot = F.col("slot")
     values = {
-        "target_share": weight / period,
-        "release": _whole_quotient(block * period, weight),
-        "deadline": _whole_quotient((block + 1) * period + weight - 1, weight),
-        "slot": slot,
+        **{name: F.col(name) for name in ("target_share", "release", "deadline", "slot")},
         "slot_offset": F.when(slot.isNotNull(), F.col("rank") % block_docs),
         "selected": slot < length,
     }
-    return _unpacked(turns.join(F.broadcast(cycle), ["lane", "turn"], "left"), values)
+    return _unpacked(blocks.join(schedule, ["lane", "block"], "left"), values)

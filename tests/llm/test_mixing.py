@@ -10,7 +10,8 @@ from itertools import count
 
 import pytest
 
-from fleetwake.llm.mixing import MAX_CYCLE, mix_sources, tempered_weights
+from fleetwake.llm.common import deadlines
+from fleetwake.llm.mixing import mix_sources, tempered_weights
 from tests.compare import assert_rows, configured, executed_plan
 from tests.llm.made_up import ODD_ROWS, table, with_clashing_columns
 
@@ -62,13 +63,31 @@ def test_the_mixture_does_not_depend_on_the_partitions(spark):
         assert_rows(mix_sources(docs.repartition(5), weights), first)
 
 
-def test_tempered_weights_hold_back_a_hot_source_and_pool_the_tiny_ones(spark):
-    docs = sources(spark, {"hot": 1_600, "a": 380, "b": 10, "c": 6, None: 4})
-    weights = tempered_weights(docs, temperature=2, resolution=100)
-    assert weights == {"hot": 66, "a": 31, None: 1}
+def test_tempered_weights_hold_back_a_hot_source_and_keep_the_tiny_ones(spark):
+    small = {"a": 380, "b": 10, "c": 6, None: 4}
+    docs = sources(spark, {"hot": 1_600, **small})
+    weights = tempered_weights(docs, temperature=2)
+    assert dict(weights.collect()) == {"hot": 800, **small}
 
     kept = Counter(row.source for row in mix_sources(docs, weights).where("selected").collect())
-    assert kept["a"] == 380 and kept["hot"] == pytest.approx(380 * 66 / 31, abs=3)
+    assert kept.pop("hot") == pytest.approx(800, abs=3) and kept == small
+
+
+@pytest.mark.parametrize("rare", [{None: 9}, {"rare": 19, "single": 1}])
+def test_sources_of_about_a_thousandth_or_less_keep_all_their_documents(spark, rare):
+    sizes = {f"s{number}": 500 for number in range(20)} | rare
+    docs = sources(spark, sizes)
+    kept = mix_sources(docs, tempered_weights(docs), 4).where("selected")
+    assert Counter(row.source for row in kept.collect()) == sizes
+
+
+def test_fine_weights_are_scheduled_exactly_when_tasks_share_the_slots(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "SECTION_BITS", 6)
+    weights = {"a": 100_003, "b": 31_013, "c": 7_001, "d": 997, "e": 1}
+    sizes = {"a": 300, "b": 120, "c": 40, "d": 9, "e": 3}
+    rows = mix_sources(sources(spark, sizes), weights).toPandas().sort_values("slot")
+    assert rows[rows.selected].source.tolist() == list(schedule_by_loop(weights, sizes))
+    assert ((rows.release <= rows.slot) & (rows.slot < rows.deadline)).all() and rows.slot.is_unique
 
 
 def test_odd_rows_are_all_returned_and_unweighted_or_absent_sources_change_nothing(spark):
@@ -84,11 +103,16 @@ def test_odd_rows_are_all_returned_and_unweighted_or_absent_sources_change_nothi
 
 def test_no_documents_give_no_weights_and_no_rows(spark):
     docs = sources(spark, {})
-    assert tempered_weights(docs) == {}
+    assert tempered_weights(docs).isEmpty()
     assert mix_sources(docs, {"a": 1}).isEmpty() and mix_sources(docs, {}).isEmpty()
 
 
-@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.5}, {"a": MAX_CYCLE, "b": 1}])
+@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.5}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
         mix_sources(sources(spark, {}), weights)
+
+
+def test_weights_whose_slots_would_overflow_are_refused(spark):
+    with pytest.raises(ValueError):
+        mix_sources(sources(spark, {"a": 1, "b": 3}), {"a": 2**62, "b": 1})
