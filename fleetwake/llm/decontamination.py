@@ -2,6 +2,7 @@
 
 "Ann drives 12 km in 3 hours" and "Bob drives 40 miles in 5 days" have the same *template*: name, drives, number, unit,
 in, number, unit. Documents and items are reduced to templates, and all windows of a few tokens are hash-joined.
+Where a window is nearly all slots, a longer *stretch* around it is joined too, up to the whole item.
 
 The windows that an item shares with a document at one offset form an *alignment*. It pairs the values in the item's
 slots with those in the document's. A question that was given new values replaces equal values by equal ones and
@@ -64,7 +65,11 @@ class Matching:
     """When a document holds an item.
 
     Windows have ``window`` tokens, or all tokens of a shorter item. One with fewer than ``min_words`` ordinary words
-    says too little as a template, and matches only with its own values. Items with fewer tokens than that are ignored.
+    says too little as a template. With other values it matches as part of a stretch that has so many, or of the whole
+    item if that has fewer. Items with fewer tokens than ``min_words`` are ignored.
+
+    An item with at most one ordinary word is known by its capitalised words, as in "Convert 12 km to miles", so only
+    its numbers and units may change. One of nothing but numbers and units is known by its values alone.
 
     An alignment is consistent if each side has at least ``min_consistency`` times as many distinct slot values as there
     are distinct pairs of them. A document holds an item if windows that count cover ``min_tokens`` of its tokens, or
@@ -103,21 +108,43 @@ def _templates(texts: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _windows(templates: DataFrame, matching: Matching) -> DataFrame:
-    """Every window of ``length`` tokens: its ``position``, ``words`` and ``template``, and its ``hash``."""
+    """Add every window of ``length`` tokens: its ``position``, whether it is ``dense`` in slots, and two hashes.
+
+    ``head`` is that of its template. ``hash`` is the same, except that a dense window has that of its words.
+    """
     position, length = F.col("position"), F.col("length")
     last = F.size("words") - length
     placed = templates.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
     # Written out token by token, this is compiled together with the join and builds no array for a window.
     tokens = [F.when(length > offset, F.get("template", position + offset)) for offset in range(matching.window)]
-    ordinary = reduce(add, (F.when(token < 0, 1).otherwise(0) for token in tokens))
-    words, template = (F.slice(name, position + 1, length) for name in ("words", "template"))
-    digest = F.when(ordinary >= matching.min_words, F.xxhash64(*tokens)).otherwise(F.xxhash64(words))
-    return placed.select("owner", "position", words.alias("words"), template.alias("template"), digest.alias("hash"))
+    dense = reduce(add, (F.when(token < 0, 1).otherwise(0) for token in tokens)) < matching.min_words
+    digest = F.when(dense, F.xxhash64(_part("words"))).otherwise(F.xxhash64(*tokens))
+    return placed.withColumns({"dense": dense, "head": F.xxhash64(*tokens), "hash": digest})
+
+
+def _part(name: str) -> Column:
+    return F.slice(name, F.col("position") + 1, F.col("length"))
+
+
+def _stretches(windows: DataFrame, matching: Matching) -> DataFrame:
+    """The dense windows of items, grown to hold enough ordinary words: to the right, and then to the left."""
+    position, needed, marks = F.col("position"), matching.min_words, F.col("marks")
+    places = F.array_compact(F.transform("template", lambda token, place: F.when(token < 0, place)))
+    dense = windows.where("dense").withColumn("marks", places)
+    worded = dense.where((F.size(marks) > 0) | F.array_contains("template", _NAME))
+
+    enough = F.size(marks) >= needed
+    start = F.when(enough, F.least(position, F.get(marks, F.size(marks) - needed))).otherwise(0)
+    reach = F.get(F.filter(marks, lambda place: place >= start), needed - 1) + 1
+    end = F.when(enough, F.greatest(position + F.col("length"), reach)).otherwise(F.size("words"))
+    grown = worded.withColumns({"position": start, "length": end - start, "by_names": F.size(marks) <= 1})
+    template = _part("template")
+    return grown.withColumns({"head": F.xxhash64(F.slice(template, 1, matching.window)), "hash": F.xxhash64(template)})
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of the items under every hash that a copy can have.
+    """The windows and stretches of the items under every hash that a copy can have. Only stretches have a ``head``.
 
     A copy in one case throughout shows no names, and one with every word capitalised shows nothing else. So an item
     is listed as written, with its first letter in either case, in lower case, and by its words alone.
@@ -130,55 +157,83 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     sized = templates.withColumns(
         {"owner": F.struct("owner", size.alias("size")), "length": F.least(size, F.lit(matching.window))}
     )
-    return _windows(sized, matching).select(
-        F.explode(F.array("hash", F.xxhash64("words"))).alias("hash"),
+    windows, words, template = _windows(sized, matching), _part("words"), _part("template")
+    plain = windows.drop("head").withColumn("hash", F.explode(F.array("hash", F.xxhash64(words))))
+    names = F.zip_with(words, template, lambda word, token: F.when(token == _NAME, word))
+    return plain.unionByName(_stretches(windows, matching), allowMissingColumns=True).select(
+        "hash",
+        "head",
         F.col("owner.owner").alias("item"),
         F.col("owner.size").alias("item_size"),
         F.col("position").alias("item_position"),
-        F.col("words").alias("item_words"),
-        F.zip_with("words", "template", lambda word, token: F.when(token >= 0, word)).alias("item_slots"),
+        words.alias("item_words"),
+        F.zip_with(words, template, lambda word, token: F.when(token >= 0, word)).alias("item_slots"),
+        F.when(F.col("by_names"), names).alias("item_names"),
     ).distinct()
 
 
-def _sifted(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """All windows whose hash is in the index, and few others, without a shuffle. A hash sets four bits of one long."""
-    cell = F.shiftrightunsigned("hash", 64 - SIEVE_BITS)
-    mask = reduce(Column.bitwiseOR, (bit(F.shiftright("hash", 6 * number).bitwiseAND(63)) for number in range(4)))
-    sieve = index.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+def _sifted(windows: DataFrame, index: DataFrame, key: str, how: str, *gathered: Column) -> DataFrame:
+    """Join without a shuffle, matching all windows whose ``key`` is in the index and few others.
+
+    A key sets four bits of one long, and ``gathered`` aggregates the rows of the index that share this long.
+    """
+    cell = F.shiftrightunsigned(key, 64 - SIEVE_BITS)
+    mask = reduce(Column.bitwiseOR, (bit(F.shiftright(key, 6 * number).bitwiseAND(63)) for number in range(4)))
+    sieve = index.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"), *gathered)
     passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(mask) == mask)
-    return windows.join(F.broadcast(sieve), passes, "left_semi")
+    return windows.join(F.broadcast(sieve), passes, how)
+
+
+def _with_stretches(windows: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The windows of documents, and where one begins like some of the items' stretches, stretches of those lengths."""
+    begun = _sifted(windows, stretches, "head", "left", F.collect_set(F.size("item_words")).alias("lengths"))
+    lengths = F.concat(F.array(F.lit(0)), F.col("lengths"))
+    # A stretch of 0 stands for the window itself.
+    tried = begun.withColumn("stretch", F.explode(F.coalesce(lengths, F.array(F.lit(0)))))
+    stretch = F.col("stretch")
+    grown = tried.withColumn("length", F.when(stretch > 0, stretch).otherwise(F.col("length")))
+    inside = grown.where(F.col("position") + F.col("length") <= F.size("words"))
+    return inside.withColumn("hash", F.when(stretch > 0, F.xxhash64(_part("template"))).otherwise(F.col("hash")))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs of a document's window and an item's window that have the same hash."""
+    """The pairs of a document's window or stretch and an item's that have the same hash."""
     index = store(_item_windows(benchmark, matching), "benchmark")
-    (lengths,) = index.agg(F.collect_set(F.size("item_words"))).first()
+    length = F.least(F.size("item_words"), F.lit(matching.window))
+    lengths, stretches = index.agg(F.collect_set(length), F.count("head")).first()
 
     templates = _templates(docs.select(row_key().alias("owner"), "text"), matching)
     sized = templates.withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-    return _sifted(_windows(sized, matching).drop("template"), index).join(index, "hash")
+    windows = _windows(sized, matching)
+    if stretches:
+        windows = _with_stretches(windows, index.where(F.col("head").isNotNull()))
+    cut = windows.select("owner", "position", _part("words").alias("words"), "hash")
+    matches = _sifted(cut, index, "hash", "left_semi").join(index, "hash")
+    renamed = F.array_contains(F.zip_with("item_names", "words", lambda name, word: name != word), True)
+    return matches.where(~renamed.eqNullSafe(True))
 
 
 def _counting_windows(matches: DataFrame, matching: Matching) -> DataFrame:
-    """Per alignment, the ``starts`` in the item of the windows that count, and whether any is ``altered``."""
+    """Per alignment, the ``spans`` in the item of the windows that count, and whether any is ``altered``."""
     start, offset = F.col("item_position"), F.col("position") - F.col("item_position")
+    span = F.struct(start.alias("first"), (start + F.size("item_words") - 1).alias("last"))
     slots = F.filter(F.arrays_zip("item_slots", "words"), lambda pair: pair["item_slots"].isNotNull())
     alignments = matches.groupBy("owner", "item", "item_size", offset).agg(
-        F.collect_set(start).alias("matched"),
-        F.collect_set(F.when(F.col("words") == F.col("item_words"), start)).alias("verbatim"),
+        F.collect_set(span).alias("matched"),
+        F.collect_set(F.when(F.col("words") == F.col("item_words"), span)).alias("verbatim"),
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("pairs"),
     )
     values = F.least(*(F.size(F.array_distinct(f"pairs.{side}")) for side in ("item_slots", "words")))
     consistent = values >= matching.min_consistency * F.size("pairs")
-    starts = F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))
-    altered = F.size(starts) > F.size("verbatim")
-    return alignments.select("owner", "item", "item_size", starts.alias("starts"), altered.alias("altered"))
+    spans = F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))
+    altered = F.size(spans) > F.size("verbatim")
+    return alignments.select("owner", "item", "item_size", spans.alias("spans"), altered.alias("altered"))
 
 
 def _leaks(alignments: DataFrame, matching: Matching) -> DataFrame:
     """Per document that holds items, the list of ``leaks``."""
     size = F.col("item_size")
-    spans = F.transform("starts", lambda start: F.sequence(start, F.least(start + matching.window, size) - 1))
+    spans = F.transform("spans", lambda span: F.sequence(span["first"], span["last"]))
     covered = alignments.withColumn("token", F.explode(F.array_distinct(F.flatten(spans))))
     items = covered.groupBy("owner", "item", "item_size").agg(
         F.size(F.collect_set("token")).alias("tokens"), F.bool_or("altered").alias("altered")

@@ -55,6 +55,37 @@ def test_copies_and_consistently_changed_items_are_found_and_lookalikes_are_not(
     assert all(leak.coverage == 1 for row in rows for leak in row.leaks if leak.item_id)
 
 
+@pytest.mark.parametrize("sieve_bits", [decontamination.SIEVE_BITS, 1])
+def test_items_dense_in_slots_are_found_with_other_values(spark, monkeypatch, sieve_bits):
+    race = "{} walks {} km in {} hours. {} walks {} km in {} hours. Who is faster?"
+    series = "take all of {} and add them"
+    items = [
+        "Ann drives 12 km in 3 hours",
+        race.format("Ann", 12, 3, "Bob", 20, 4),
+        series.format(list(range(20))),
+        "Convert 12 km to miles",
+        "10 20 30 40 50",
+    ]
+    expected = {
+        items[0]: [(0, 7, False)],
+        "Bob drives 40 miles in 5 days": [(0, 7, True)],
+        race.format("Cy", 7, 2, "Di", 9, 5): [(1, 17, True)],
+        series.format(list(range(50, 70))): [(2, 26, True)],
+        "Convert 7 kg to pounds": [(3, 5, True)],
+        items[4]: [(4, 5, False)],
+        "Bob swims 40 miles in 5 days": [],
+        race.format("Cy", 7, 7, "Cy", 7, 7): [],
+        series.format(list(range(50, 69))): [],
+        "Add 7 kg to pounds": [],
+    }
+    draw, planted = random.Random(2), list(expected)
+    docs = documents(spark, [(n, f"{prose(draw, 3)} {text} {prose(draw, 3)}") for n, text in enumerate(planted)])
+    monkeypatch.setattr(decontamination, "SIEVE_BITS", sieve_bits)
+    rows = flag_contamination(docs, table(spark, ITEMS, enumerate(items))).collect()
+    found = {planted[row.doc_id]: [(leak.item_id, leak.tokens, leak.altered) for leak in row.leaks] for row in rows}
+    assert found == expected
+
+
 def test_odd_rows_are_judged_by_their_own_whole_text_and_keep_their_columns(spark):
     leaking = [(None, QUESTION), (4, QUESTION), (4, QUESTION), (8, f"{LONG_TEXT} {QUESTION}"), (9, QUESTION * 50)]
     clean = [*ODD_ROWS, (10, ",".join(["1"] * 20_000))]
