@@ -81,6 +81,21 @@ def test_sources_of_about_a_thousandth_or_less_keep_all_their_documents(spark, r
     assert Counter(row.source for row in kept.collect()) == sizes
 
 
+def test_each_of_very_many_small_sources_has_its_own_share_and_stays_within_one_block(spark):
+    small = {f"s{number}": 5 + number % 4 for number in range(1_200)}
+    docs = sources(spark, {"hot": 2_400, **small})
+    rows = mix_sources(docs, tempered_weights(docs), 4).where("selected").toPandas()
+    assert Counter(rows.source[rows.source != "hot"]) == small
+
+    blocks = rows[rows.slot_offset == 0].sort_values("slot")
+    by_source = blocks.groupby("source")
+    assert blocks.slot.tolist() == list(range(len(blocks))) and rows.groupby("slot").source.nunique().max() == 1
+    assert by_source.target_share.first().sum() == pytest.approx(1)
+    # A source is furthest from its share just before and just after each of its blocks.
+    for taken in (0, 1):
+        assert (by_source.cumcount() + taken - (blocks.slot + taken) * blocks.target_share).abs().max() < 1
+
+
 def test_fine_weights_are_scheduled_exactly_when_tasks_share_the_slots(spark, monkeypatch):
     monkeypatch.setattr(deadlines, "SECTION_BITS", 6)
     weights = {"a": 100_003, "b": 31_013, "c": 7_001, "d": 997, "e": 1}
