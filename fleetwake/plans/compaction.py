@@ -8,6 +8,7 @@ import time
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from fleetwake.functions.times import date_of
 from fleetwake.operators.aggregate import for_day
 from fleetwake.operators.cleanse import with_signal_date
 from fleetwake.schemas import BACKFILLED, PING_KEY
-from fleetwake.session import WRITE_DEFAULTS, session_defaults
+from fleetwake.session import UNSORTED_WRITE_DEFAULTS, WRITE_DEFAULTS, session_defaults
 from fleetwake.sources.layout import deal_into_files
 from fleetwake.sources.scratch import materialize
 from fleetwake.sources.tables import FILE_FORMATS, Table, overwrite_partitions, read_table
@@ -28,9 +29,18 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 _STORED_ORDER = ("signal_timestamp", "vehicle_id")
 _TRIAL_ROWS = 1_000_000
 
+# Sorting this many pings takes a task about 100 MB.
+_SORT_ROWS = 500_000
+
 _log = logging.getLogger(__name__)
 
 
+class _DayPlan(NamedTuple):
+    pings: int
+    present: int
+    needed: int
+
+
 def files_per_day(stored: DataFrame) -> DataFrame:
     """For each signal date of a stored table, the ``files`` that hold its ``pings`` and its ``bytes`` in them.
 
@@ -49,8 +59,8 @@ def files_per_day(stored: DataFrame) -> DataFrame:
     )
 
 
-def _plan_files(pings: DataFrame, target_file_bytes: int) -> dict[date, tuple[int, int]]:
-    """For each day, the files that it has and the files that it needs.
+def _plan_files(pings: DataFrame, target_file_bytes: int) -> dict[date, _DayPlan]:
+    """For each day, its pings, the files that it has and the files that it needs.
 
     Small files are mostly overhead, so their size says little. Where it matters, a trial file shows what a row takes.
     """
@@ -64,12 +74,25 @@ def _plan_files(pings: DataFrame, target_file_bytes: int) -> dict[date, tuple[in
         trial = files_per_day(materialize(some.repartition(1).sortWithinPartitions(*_STORED_ORDER), "trial")).first()
         bytes_per_row = trial.bytes / trial.pings
     needed = {day.date: max(1, math.ceil(day.pings * bytes_per_row / target_file_bytes)) for day in days}
-    return {day.date: (day.files, min(day.files, needed[day.date])) for day in days}
+    return {day.date: _DayPlan(day.pings, day.files, min(day.files, needed[day.date])) for day in days}
 
 
-def _arranged(pings: DataFrame, files: dict[date, int]) -> DataFrame:
-    dealt = deal_into_files(pings, F.col("date"), files, PING_KEY) if files else pings
-    return dealt.sortWithinPartitions("date", *_STORED_ORDER)
+def _arranged(pings: DataFrame, plans: dict[date, _DayPlan]) -> DataFrame:
+    """The pings in one task per file, in time order.
+
+    A file can hold more rows than a task should sort. Then stretches of time are sorted side by side, and a file's task
+    only passes them on. Each stretch stays in one piece, which is what compression and time filters gain from, but the
+    stretches of a file may come in any order.
+    """
+    order, files = ("date", *_STORED_ORDER), {day: plan.needed for day, plan in plans.items()}
+    if not files:
+        return pings
+    if all(plan.pings <= plan.needed * _SORT_ROWS for plan in plans.values()):
+        return deal_into_files(pings, F.col("date"), files, PING_KEY).sortWithinPartitions(*order)
+    stretches = math.ceil(sum(plan.pings for plan in plans.values()) / _SORT_ROWS)
+    in_stretches = pings.repartitionByRange(stretches, *order).sortWithinPartitions(*order)
+    # The optimiser drops a sort that only feeds a shuffle, unless the sorted rows are observed.
+    return deal_into_files(in_stretches.observe("sorted_pings", F.count("*")), F.col("date"), files, PING_KEY)
 
 
 def compact_pings(
@@ -81,9 +104,9 @@ def compact_pings(
     for it. Every output file has a task of its own, and a large day is dealt evenly over its files.
     """
     pings = read_table(spark, source)
-    files = {day: needed for day, (_, needed) in _plan_files(pings, target_file_bytes).items()}
+    plans = _plan_files(pings, target_file_bytes)
     with session_defaults(spark, WRITE_DEFAULTS):
-        _arranged(with_signal_date(pings), files).write.format(target.format).partitionBy("date").save(target.path)
+        _arranged(with_signal_date(pings), plans).write.format(target.format).partitionBy("date").save(target.path)
 
 
 def unread_days(stored: DataFrame, followers: Sequence[str]) -> set[date]:
@@ -118,8 +141,9 @@ def compact_in_place(
     pings = read_table(spark, silver.with_columns(BACKFILLED)).where(F.col("date") < before)
     busy = unread_days(pings, followers)
     planned = _plan_files(pings, target_file_bytes)
-    files = {day: needed for day, (present, needed) in planned.items() if needed < present and day not in busy}
-    if files:
-        rewritten = pings.where(F.col("date").isin(*files)).withColumn("compaction", F.lit(time.time_ns()))
-        overwrite_partitions(_arranged(rewritten, files), silver, gather=False)
-    return sorted(files)
+    plans = {day: plan for day, plan in planned.items() if plan.needed < plan.present and day not in busy}
+    if plans:
+        rewritten = pings.where(F.col("date").isin(*plans)).withColumn("compaction", F.lit(time.time_ns()))
+        with session_defaults(spark, UNSORTED_WRITE_DEFAULTS):
+            overwrite_partitions(_arranged(rewritten, plans), silver, gather=False)
+    return sorted(plans)

@@ -17,6 +17,9 @@ WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Every partition of a table gets its own file anyway, so packing small ones into one task would only make them queue.
 GATHER_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+# Unless it may keep several files open, a task sorts all its rows by partition, even if they belong to a single one.
+UNSORTED_WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every column operation multiplies the time that building a plan takes.

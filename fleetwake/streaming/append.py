@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetwake.session import UNSORTED_WRITE_DEFAULTS, session_defaults
 from fleetwake.sources import files
 from fleetwake.sources.layout import deal_into_files
 from fleetwake.sources.tables import APPENDER_NOTE, FILE_FORMATS, Table, require_batch_table
@@ -107,7 +108,8 @@ class AppendSink:
         dealt = deal_into_files(rows, partition, wanted, rows.columns) if wanted else rows.limit(0)
         writer = dealt.write.format(table.format).option("maxRecordsPerFile", self.file_rows)
         if table.format in FILE_FORMATS:
-            writer.save(_staging(table), None, "overwrite", table.partition_by, partitionOverwriteMode="static")
+            with session_defaults(rows.sparkSession, UNSORTED_WRITE_DEFAULTS):
+                writer.save(_staging(table), None, "overwrite", table.partition_by, partitionOverwriteMode="static")
         else:
             # Delta skips a write whose application and version it has seen.
             once = {"txnAppId": self._stream_id(rows.sparkSession), "txnVersion": batch_id}
