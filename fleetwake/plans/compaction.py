@@ -105,7 +105,7 @@ def compact_pings(
     """
     pings = read_table(spark, source)
     plans = _plan_files(pings, target_file_bytes)
-    with session_defaults(spark, WRITE_DEFAULTS):
+    with session_defaults(spark, WRITE_DEFAULTS | UNSORTED_WRITE_DEFAULTS):
         _arranged(with_signal_date(pings), plans).write.format(target.format).partitionBy("date").save(target.path)
 
 

@@ -64,3 +64,12 @@ def test_silver_is_appended_to_and_compacted_without_one_task_sorting_a_whole_da
 
     assert_written_without_sorting(writing_steps, 3)
     assert_one_file_of_sorted_stretches(spark, lake.silver)
+
+
+def test_a_compacted_copy_is_made_without_one_task_sorting_a_whole_day(spark, lake, writing_steps):
+    source = Table(lake.path("appended"), schemas.PING)
+    append_table(ping_frame(spark, PINGS).repartition(6), source)
+    compaction.compact_pings(spark, source, lake.silver)
+
+    assert_written_without_sorting(writing_steps, 1)
+    assert_one_file_of_sorted_stretches(spark, lake.silver)
