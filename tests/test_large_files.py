@@ -73,3 +73,12 @@ def test_a_compacted_copy_is_made_without_one_task_sorting_a_whole_day(spark, la
 
     assert_written_without_sorting(writing_steps, 1)
     assert_one_file_of_sorted_stretches(spark, lake.silver)
+
+
+def test_responses_pass_through_bronze_and_silver_without_one_task_sorting_a_whole_file(spark, lake, writing_steps):
+    body = f'{{"result": [{", ".join(ping.payload() for ping in PINGS[:50])}]}}'
+    land_snapshots(frame(spark, "body string", [(body,)]), lake.path("landing"))
+    snapshots_to_gold(spark, lake.path("landing"), lake, REPORTING_DAY, CLOCK, database=scratch_database(spark))
+
+    assert_written_without_sorting(writing_steps, 2)
+    assert read_table(spark, lake.bronze).count() == read_table(spark, lake.silver).count() == 50
