@@ -9,18 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.counting import quantile_columns, quantiles
-from fleetwake.functions.geo import KMH_PER_METRE_SECOND, chord_between, space_point
+from fleetwake.functions.counting import bit, quantile_columns, quantiles
+from fleetwake.functions.geo import KMH_PER_METRE_SECOND, cell_number, chord_between, space_point
 from fleetwake.functions.times import MICROS_PER_SECOND, MINUTE, hour_of, seconds_between
 from fleetwake.operators.aggregate import STATS_KEY, with_cell_index, with_time_buckets
-from fleetwake.operators.joins import join_totals
+from fleetwake.operators.joins import join_lookup, join_totals
 from fleetwake.operators.movement import MAX_KMH, MAX_LEG_SECONDS, POSITION, driven_legs
 from fleetwake.operators.timeline import along_slice, linked_slices, with_previous
 from fleetwake.schemas import PING_KEY
+from fleetwake.sources.scratch import materialize
 
 _BRANCH = ("line_number", "branch")
 _PATCH = ("row", "column")
 
+# A square has 8 by 8 patches, one for each bit of a long.
+_SQUARE = ("square", "line_number")
+_SQUARE_SIDE = 8
+
 # A ping is on its route if it is at most this many patches of the map, about 45 m, from a waypoint.
 REACH_PATCHES = 2
 
@@ -71,6 +76,21 @@ def match_to_routes(pings: DataFrame, routes: DataFrame, reach: int = REACH_PATC
     )
 
 
+def _with_square(patches: DataFrame) -> DataFrame:
+    """Add the ``square`` that holds each patch, and the patch's ``spot`` in it."""
+    row, column = (F.floor(F.col(name) / _SQUARE_SIDE) for name in _PATCH)
+    north, east = (F.pmod(name, F.lit(_SQUARE_SIDE)) for name in _PATCH)
+    return patches.withColumns({"square": cell_number(row, column), "spot": north * _SQUARE_SIDE + east})
+
+
+def _route_squares(routes: DataFrame, reach: int) -> DataFrame:
+    """Per line and square, the patches at most ``reach`` patches from a waypoint, as the bits of ``spots``."""
+    patches, steps = _with_patch(routes), F.explode(F.lit(list(range(-reach, reach + 1))))
+    for name in _PATCH:
+        patches = patches.withColumn("step", steps).withColumn(name, F.col(name) + F.col("step"))
+    return _with_square(patches).groupBy(*_SQUARE).agg(F.bit_or(bit(F.col("spot"))).alias("spots"))
+
+
 def route_adherence(pings: DataFrame, routes: DataFrame, reach: int = REACH_PATCHES) -> DataFrame:
     """Per date, hour and line, the plausible pings and the driving that lie off the line's route.
 
@@ -81,9 +101,10 @@ def route_adherence(pings: DataFrame, routes: DataFrame, reach: int = REACH_PATC
     place, ping, km = ("signal_timestamp", "line_number", *POSITION), F.col("ping"), F.col("km")
     seen = pings.select(*place, F.lit(1).alias("ping"), F.lit(0.0).alias("km"))
     driven = driven_legs(pings).select(*place, F.lit(0).alias("ping"), (F.col("metres") / 1_000).alias("km"))
-    patches = _route_patches(routes, reach).select(*_PATCH, "line_number", F.lit(True).alias("on_route"))
-    placed = join_totals(_with_patch(seen.unionByName(driven)), patches, *_PATCH, "line_number", how="left")
-    off_route = F.col("on_route").isNull().cast("int")
+    squares = materialize(_route_squares(routes, reach), "route-squares")
+    located = _with_square(_with_patch(seen.unionByName(driven)))
+    placed = join_lookup(located, squares, _SQUARE, squares.count(), how="left", hashed=True)
+    off_route = (F.zeroifnull("spots").bitwiseAND(bit(F.col("spot"))) == 0).cast("int")
     return (
         with_time_buckets(placed)
         .groupBy(*STATS_KEY)

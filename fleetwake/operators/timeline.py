@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import HOUR, period_of, seconds_between
@@ -26,6 +26,28 @@ def along_slice(key: Sequence[str] = VEHICLE) -> WindowSpec:
     return Window.partitionBy(*key, "slice").orderBy("signal_timestamp")
 
 
+def _sliced(pings: DataFrame, key: Sequence[str], earlier: int, later: int) -> DataFrame:
+    """Each ping that has a key, in every ``slice`` from ``earlier`` seconds before it to ``later`` seconds after it."""
+    second = F.unix_seconds("signal_timestamp")
+    first, last = (F.floor((second + reach) / SLICE_SECONDS) for reach in (-earlier, later))
+    for name in key:
+        pings = pings.where(F.col(name).isNotNull())
+    return pings.withColumn("slice", F.explode(F.sequence(first, last)))
+
+
+def _is_borrowed() -> Column:
+    return F.col("slice") != period_of("signal_timestamp", SLICE_SECONDS)
+
+
+def _neighbour(columns: Sequence[str], key: Sequence[str], ahead: int) -> Column:
+    """The time and ``columns`` of the ping so many places ``ahead`` in the slice, or null if there is none.
+
+    The fields are fetched one by one. A struct of them would be built before the shuffle, and travel as a second copy.
+    """
+    fields = [F.lag(name, -ahead).over(along_slice(key)).alias(name) for name in ("signal_timestamp", *columns)]
+    return F.when(fields[0].isNotNull(), F.struct(*fields))
+
+
 def linked_slices(
     pings: DataFrame, columns: Sequence[str], within: int, key: Sequence[str] = VEHICLE, margin: int = 0
 ) -> DataFrame:
@@ -36,16 +58,11 @@ def linked_slices(
     repeated in it, with ``borrowed`` true. For rules that look both ways, a slice also borrows the pings of ``margin``
     seconds on either side.
     """
-    own = period_of("signal_timestamp", SLICE_SECONDS)
-    reaches = (-margin, max(within, margin))
-    first, last = (F.floor((F.unix_seconds("signal_timestamp") + reach) / SLICE_SECONDS) for reach in reaches)
     seconds = seconds_between("previous.signal_timestamp", "signal_timestamp")
-    for name in key:
-        pings = pings.where(F.col(name).isNotNull())
     return (
-        pings.withColumn("slice", F.explode(F.sequence(first, last)))
-        .withColumn("previous", F.lag(F.struct("signal_timestamp", *columns)).over(along_slice(key)))
-        .withColumns({"seconds": F.when(seconds <= within, seconds), "borrowed": F.col("slice") != own})
+        _sliced(pings, key, margin, max(within, margin))
+        .withColumn("previous", _neighbour(columns, key, -1))
+        .withColumns({"seconds": F.when(seconds <= within, seconds), "borrowed": _is_borrowed()})
     )
 
 

@@ -40,3 +40,22 @@ def test_runs_stay_in_their_task_while_their_zones_are_found(spark, monkeypatch,
     targets = [(7, 100, 1), (5, 600, 3), (5, 600, 3), (3, 100, 4), (9, 2_200, 7), (9, 2_200, 7), (9, 2_200, 7)]
     expected = [(60.0 * n, zone, radius, 60.0 * (reached - n)) for n, (zone, radius, reached) in enumerate(targets)]
     assert_rows(examples.select("run_seconds", "zone_id", "radius_m", "label"), expected)
+
+
+def route_across_the_equator(spark) -> DataFrame:
+    schema = "line_number string, branch int, point_order int, latitude double, longitude double, distance_m double"
+    waypoints = [("9", 0, n, (n - 5) * 0.0007, (n - 4.5) * 0.0005, n * 95.0, None) for n in range(10)]
+    return frame(spark, f"{schema}, loop_m double", waypoints)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000, 0])
+def test_the_surroundings_of_routes_are_broadcast_only_if_they_are_few(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    routes, draw = route_across_the_equator(spark), random.Random(4)
+    places = [(draw.uniform(-0.004, 0.004), draw.uniform(-0.003, 0.003)) for _ in range(3_000)]
+    pings = ping_frame(spark, [Ping(vehicle=str(n), lat=lat, lon=lon) for n, (lat, lon) in enumerate(places)])
+    adherence, on_route = route_adherence(pings, routes), match_to_routes(pings, routes).count()
+
+    assert ("Broadcast" in executed_plan(adherence)) == bool(broadcast_rows)
+    assert 300 < on_route < 1_000
+    assert_rows(adherence.select("pings", "off_route_pings"), [(len(places), len(places) - on_route)])
