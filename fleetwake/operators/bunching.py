@@ -1,17 +1,20 @@
-"""How often the vehicles of a line crowd together. Neighbours are found by an equi-join on cubes in space."""
+"""How often the vehicles of a line crowd together. Neighbours are found tile by tile."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import chord_between, chord_of, space_point
 from fleetwake.functions.times import MINUTE, period_start
 from fleetwake.operators.aggregate import STATS_KEY, plausible_pings, with_time_buckets
 from fleetwake.operators.cubes import MIN_SIDE_M, cube_of, with_cubes_near
-from fleetwake.sources.scratch import materialize
+
+# A tile is a cube this many distances wide, so most sightings are too far from its border to be needed in another.
+_TILE = ("line_number", "minute", "cube")
+_TILE_DISTANCES = 16
 
 
 def _sightings(pings: DataFrame) -> DataFrame:
@@ -29,30 +32,35 @@ def vehicle_bunching(pings: DataFrame, within_m: float = 200.0) -> DataFrame:
     """Per date, hour and line, the share of sightings with another vehicle of the line within ``within_m``.
 
     A crowd is never compared pair by pair. Vehicles that share a cube whose diagonal is the distance are
-    bunched at once. Only a vehicle alone in its cube searches its surroundings, and few of those fit into any
-    neighbourhood, so the comparisons grow in step with the sightings.
+    bunched at once. Only a vehicle alone in its cube searches its tile, which also sees the sightings just beyond its
+    border. A tile has room for only so many of those, so the comparisons grow in step with the sightings.
     """
     if within_m < 2 * MIN_SIDE_M:
         raise ValueError(f"within_m must be at least {math.ceil(2 * MIN_SIDE_M)} metres")
     reach = chord_of(F.lit(float(within_m)))
-    small_side, search_side = reach * 0.999 / math.sqrt(3), 2 * within_m
-    moment, point = ["line_number", "minute"], F.col("point")
-    sightings = materialize(_sightings(pings), "sightings").withColumn("point", space_point())
+    small_side, tile_side = reach * 0.999 / math.sqrt(3), _TILE_DISTANCES * within_m
+    point, is_own, is_alone = F.col("point"), F.col("is_own"), F.col("is_alone")
 
-    cubes = sightings.groupBy(*moment, cube_of(point, small_side).alias("home")).agg(
-        F.count("*").alias("sightings"), F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude")
-    )
-    alone = cubes.where(F.col("sightings") == 1).select(*moment, "home", space_point().alias("origin"))
-    probes = with_cubes_near(alone, F.col("origin"), within_m, search_side)
-    others = sightings.select(F.struct(cube_of(point, search_side).alias("cube"), *moment).alias("place"), point)
-    is_near = (cube_of(point, small_side) != F.col("home")) & (chord_between(F.col("origin"), point) <= reach)
-    met = probes.hint("merge").join(others, (F.struct("cube", *moment) == F.col("place")) & is_near, "left_semi")
-    found = met.select(*moment, "home").distinct()
+    def has_neighbour(origin: Column) -> Column:
+        return F.exists("points", lambda other: (chord_between(origin, other) <= reach) & (other != origin))
 
-    in_crowd = F.when(F.col("sightings") > 1, F.col("sightings")).otherwise(0)
-    tallies = cubes.select(*moment, "sightings", in_crowd.alias("bunched")).unionByName(
-        found.select(*moment, F.lit(0).alias("sightings"), F.lit(1).alias("bunched"))
+    tiles = (
+        with_cubes_near(_sightings(pings).withColumn("point", space_point()), point, within_m, tile_side)
+        .select(*_TILE, "latitude", "longitude")
+        .repartition(*_TILE)
+        .withColumn("point", space_point())
+        .withColumns({"is_own": F.col("cube") == cube_of(point, tile_side), "home": cube_of(point, small_side)})
+        .withColumn("is_alone", F.count("*").over(Window.partitionBy(*_TILE, "home")) == 1)
+        .groupBy(*_TILE)
+        .agg(
+            F.count_if(is_own).alias("sightings"),
+            F.collect_list(F.when(is_own & is_alone, point)).alias("alone"),
+            F.collect_set(point).alias("points"),
+        )
+        .where(F.col("sightings") > 0)
     )
+    apart = F.size(F.filter("alone", lambda origin: ~has_neighbour(origin)))
+    tallies = tiles.withColumn("bunched", F.col("sightings") - apart)
     return (
         with_time_buckets(tallies.withColumnRenamed("minute", "signal_timestamp"))
         .groupBy(*STATS_KEY)

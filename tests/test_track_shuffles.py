@@ -59,3 +59,16 @@ def test_the_surroundings_of_routes_are_broadcast_only_if_they_are_few(spark, mo
     assert ("Broadcast" in executed_plan(adherence)) == bool(broadcast_rows)
     assert 300 < on_route < 1_000
     assert_rows(adherence.select("pings", "off_route_pings"), [(len(places), len(places) - on_route)])
+
+
+def test_bunching_finds_neighbours_across_tiles_without_joining_sightings(spark, tmp_path):
+    draw = random.Random(5)
+    pings = [
+        Ping(vehicle=str(n), lat=43 + draw.uniform(0, 0.1), lon=61.3 + draw.uniform(0, 0.1), time=at(plus=60 * (n % 3)))
+        for n in range(1_800)
+    ]
+    data = write_data_set(tmp_path, {"ping_history": pings + [pings[0]._replace(vehicle="beside")]})
+    bunching = tracks.vehicle_bunching(spark, data)
+
+    assert "Join" not in executed_plan(bunching) and len(shuffled_columns(bunching)) == 3
+    assert_matches_sql(bunching, data, tracks.VEHICLE_BUNCHING_SQL)
