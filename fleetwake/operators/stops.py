@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.counting import bit, quantile_columns, quantiles
-from fleetwake.functions.geo import KMH_PER_METRE_SECOND, cell_number, chord_between, space_point
+from fleetwake.functions.geo import KMH_PER_METRE_SECOND, cell_number, chord_between, grid_index, space_point
 from fleetwake.functions.times import MICROS_PER_SECOND, MINUTE, hour_of, seconds_between
-from fleetwake.operators.aggregate import STATS_KEY, with_cell_index, with_time_buckets
-from fleetwake.operators.joins import join_lookup, join_totals
+from fleetwake.operators.aggregate import STATS_KEY, plausible_pings, with_time_buckets
+from fleetwake.operators.joins import join_lookup, join_totals, tasks_for
 from fleetwake.operators.movement import MAX_KMH, MAX_LEG_SECONDS, POSITION, driven_legs
-from fleetwake.operators.timeline import along_slice, linked_slices, with_previous
+from fleetwake.operators.timeline import along_slice, with_next, with_previous
 from fleetwake.schemas import PING_KEY
 from fleetwake.sources.scratch import materialize
 
@@ -29,13 +29,20 @@ _SQUARE_SIDE = 8
 # A ping is on its route if it is at most this many patches of the map, about 45 m, from a waypoint.
 REACH_PATCHES = 2
 
+# Every waypoint is offered to all patches around it, so a task takes few of them.
+_TASK_WAYPOINTS = 20_000
+
 # A leg finds the stops that it passed by the stretches of route, of this length, that it touches.
 _STRETCH_M = 500
 
 
+def _patch_of_position() -> dict[str, Column]:
+    return {name: F.shiftright(grid_index(degrees, decimals=4), 1) for name, degrees in zip(_PATCH, POSITION)}
+
+
 def _with_patch(places: DataFrame) -> DataFrame:
     """The plausible places with the ``row`` and ``column`` of their patch of the map, about 22 m tall."""
-    return with_cell_index(places, decimals=4).withColumns({name: F.shiftright(name, 1) for name in _PATCH})
+    return plausible_pings(places).withColumns(_patch_of_position())
 
 
 def _route_patches(routes: DataFrame, reach: int) -> DataFrame:
@@ -48,7 +55,7 @@ def _route_patches(routes: DataFrame, reach: int) -> DataFrame:
     steps = F.explode(F.lit(list(range(-reach, reach + 1))))
     offer = F.struct(north * north + east * east, "branch", "distance_m", "loop_m", place, "heading")
     return (
-        _with_patch(routes)
+        _with_patch(routes.repartition(tasks_for(routes, _TASK_WAYPOINTS), "line_number"))
         .withColumn("place", space_point())
         .withColumns({"behind": F.lag(place).over(along), "ahead": F.lead(place).over(along)})
         .withColumn("heading", heading)
@@ -68,8 +75,13 @@ def match_to_routes(pings: DataFrame, routes: DataFrame, reach: int = REACH_PATC
     """
     nearest = F.col("nearest")
     beyond = sum((F.col("point")[axis] - nearest["place"][axis]) * nearest["heading"][axis] for axis in "xyz")
+    # The planner takes the patches to be as small as the routes, and would broadcast a table of many times that size.
+    patches = _route_patches(routes, reach).withColumnRenamed("line_number", "line").hint("rebalance").hint("merge")
+    # A ping's patch is worked out in the condition, so that it does not travel beside the position.
+    in_patch = [index == F.col(name) for name, index in _patch_of_position().items()]
     return (
-        join_totals(_with_patch(pings), _route_patches(routes, reach), *_PATCH, "line_number")
+        plausible_pings(pings)
+        .join(patches, [*in_patch, F.col("line_number") == F.col("line")])
         .withColumn("point", space_point())
         .withColumn("along_m", nearest["distance_m"] + beyond)
         .select(*PING_KEY, "line_number", "nearest.branch", "along_m", "nearest.loop_m")
@@ -218,15 +230,14 @@ def travel_times(events: DataFrame, max_seconds: int = 30 * MINUTE) -> DataFrame
     section is. A vehicle that turned back, or was not seen to arrive within the limit, has no time and is counted
     among the ``unfinished_rides``.
     """
-    timed = linked_slices(events.withColumnRenamed("event_time", "signal_timestamp"), [], within=0, margin=max_seconds)
-    following = F.lead(F.struct(*_BRANCH, "stop_number", "event", "signal_timestamp")).over(along_slice())
-    after, to_stop = F.col("after"), F.col("next_stop")
+    timed = events.withColumns({"signal_timestamp": F.col("event_time"), "is_arrival": F.col("event") == "arrival"})
+    after, to_stop = F.col("next"), F.col("next_stop")
     seconds = seconds_between("signal_timestamp", after["signal_timestamp"])
-    arrives = (after["event"] == "arrival") & (after["stop_number"] == to_stop) & (seconds <= max_seconds)
+    arrives = after["is_arrival"] & (after["stop_number"] == to_stop) & (seconds <= max_seconds)
     ride = F.when(arrives & _is_same_branch(after), seconds)
     return (
-        timed.withColumn("after", following)
-        .where(~F.col("borrowed") & to_stop.isNotNull())
+        with_next(timed, [*_BRANCH, "stop_number", "is_arrival"], max_seconds)
+        .where(to_stop.isNotNull())
         .withColumns({"from_stop": F.col("stop_number"), "to_stop": to_stop})
         .groupBy(*_BRANCH, "from_stop", "to_stop", hour_of("signal_timestamp").alias("hour_of_day"))
         .agg(

@@ -71,6 +71,14 @@ def with_previous(pings: DataFrame, columns: Sequence[str], within: int, key: Se
     return linked_slices(pings, columns, within, key).where(~F.col("borrowed")).drop("borrowed")
 
 
+def with_next(pings: DataFrame, columns: Sequence[str], within: int, key: Sequence[str] = VEHICLE) -> DataFrame:
+    """Each ping that has a key, once, with the time and ``columns`` of the ping after it as the struct ``next``.
+
+    That may be null if the ping after it is more than ``within`` seconds later.
+    """
+    return _sliced(pings, key, within, 0).withColumn("next", _neighbour(columns, key, 1)).where(~_is_borrowed())
+
+
 def spells(
     pings: DataFrame, same: Sequence[str], max_gap: int, min_seconds: int = 0, distinct: str | None = None
 ) -> DataFrame:

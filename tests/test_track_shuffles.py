@@ -72,3 +72,24 @@ def test_bunching_finds_neighbours_across_tiles_without_joining_sightings(spark,
 
     assert "Join" not in executed_plan(bunching) and len(shuffled_columns(bunching)) == 3
     assert_matches_sql(bunching, data, tracks.VEHICLE_BUNCHING_SQL)
+
+
+def test_a_ping_travels_to_its_slice_without_a_copy_of_its_columns(spark):
+    (columns,) = shuffled_columns(line_legs(ping_frame(spark, [Ping()])).select("metres", "seconds"))
+    assert sorted(columns) == ["latitude", "line_number", "longitude", "signal_timestamp", "slice", "vehicle_id"]
+
+
+def test_pings_meet_their_route_in_one_narrow_shuffle_and_no_broadcast(spark):
+    matched = match_to_routes(ping_frame(spark, [Ping()]), route_across_the_equator(spark))
+    (columns,) = (columns for columns in shuffled_columns(matched) if "vehicle_id" in columns)
+    assert sorted(columns) == ["latitude", "line_number", "longitude", "signal_timestamp", "vehicle_id"]
+    assert "Broadcast" not in executed_plan(matched)
+
+
+def test_a_ride_that_ends_in_the_next_hour_is_timed_up_to_the_limit(spark):
+    rides = {"quick": 40.0, "at the limit": 1_800.0, "too slow": 1_800.25}
+    events = [(vehicle, at("08:59:59", plus=0.5), 1, "departure", 2) for vehicle in rides]
+    events += [(vehicle, at("08:59:59", plus=0.5 + taken), 2, "arrival", None) for vehicle, taken in rides.items()]
+    rows = frame(spark, "vehicle_id string, event_time timestamp, stop_number int, event string, next_stop int", events)
+    times = travel_times(rows.withColumns({"line_number": F.lit("9"), "branch": F.lit(0)}))
+    assert_rows(times.select("hour_of_day", "rides", "unfinished_rides", "max_seconds"), [(8, 2, 1, 1_800.0)])
