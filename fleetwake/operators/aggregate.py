@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from fleetwake.functions.counting import distinct_count
 from fleetwake.functions.geo import GRID_DECIMALS, cell_number, grid_index, is_plausible, snap
 from fleetwake.functions.times import UTC, date_of, hour_of, start_of
+from fleetwake.operators.joins import tasks_for
 
 HOUR_KEY = ("date", "hour_of_day")
 STATS_KEY = (*HOUR_KEY, "line_number")
 CELL = ("grid_lat", "grid_lon")
 HEATMAP_KEY = (*CELL, "hour_of_day")
 
+# A sketch takes over 400 bytes however few lines it has seen, and at worst every ping has a cell-hour of its own.
+_SKETCH_TASK_PINGS = 250_000
+
 
 def between_days(pings: DataFrame, first: date, last: date, zone: str = UTC) -> DataFrame:
     """Keep the pings signalled from ``first`` through ``last`` in ``zone``.
@@ -86,9 +90,20 @@ def grid_hour_density(
     by_date: bool = False,
     zone: str = UTC,
 ) -> DataFrame:
-    """Pings and distinct lines per map cell and hour, and per date too if ``by_date``."""
+    """Pings and distinct lines per map cell and hour, and per date too if ``by_date``.
+
+    To estimate the lines of a batch, its pings are counted at once, and the cell-hours are dealt over enough tasks
+    that none holds many sketches. Pings travel as counts per line, so a crowded cell does not overload its task.
+    """
     key = ("date", *HEATMAP_KEY) if by_date else HEATMAP_KEY
-    return with_grid_cell(with_time_buckets(pings, zone), decimals).groupBy(*key).agg(*density_measures(exact))
+    cells = with_grid_cell(with_time_buckets(pings, zone), decimals)
+    if exact or pings.isStreaming:
+        return cells.groupBy(*key).agg(*density_measures(exact))
+    lines = cells.groupBy(*key, "line_number").count().repartition(tasks_for(pings, _SKETCH_TASK_PINGS), *key)
+    return lines.groupBy(*key).agg(
+        F.zeroifnull(F.sum("count")).alias("traffic_density"),
+        distinct_count("line_number").alias("distinct_lines_count"),
+    )
 
 
 def density_measures(exact: bool) -> tuple[Column, Column]:

@@ -34,7 +34,7 @@ def build_spatial_heatmap(
 ) -> None:
     """Replace the table of pings and lines per map cell and hour by that of one day.
 
-    Lines are estimated unless ``exact``. That takes one shuffle instead of two, and the sketches compress well.
+    Lines are estimated unless ``exact``. A larger day gets more tasks for the sketches, not larger ones.
     """
     overwrite_table(grid_hour_density(for_day(pings, day, zone), exact=exact, zone=zone), target, verify=verify)
 

@@ -30,6 +30,9 @@ TARGET_FILE_ROWS = 5_000_000
 # Files are planned this full, so that the unevenness of a hash does not leave a few rows for one more.
 _FILL = 0.9
 
+# Readers split a file only between row groups, and by default one of those would hold all of it.
+_ROW_GROUP_ROWS = 100_000
+
 
 def _staging(table: Table) -> str:
     return f"{table.path}/_staged"
@@ -107,6 +110,8 @@ class AppendSink:
         wanted = {value: math.ceil(count / (_FILL * self.file_rows)) for value, count in counts}
         dealt = deal_into_files(rows, partition, wanted, rows.columns) if wanted else rows.limit(0)
         writer = dealt.write.format(table.format).option("maxRecordsPerFile", self.file_rows)
+        if table.format == "parquet":
+            writer = writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
         if table.format in FILE_FORMATS:
             with session_defaults(rows.sparkSession, UNSORTED_WRITE_DEFAULTS):
                 writer.save(_staging(table), None, "overwrite", table.partition_by, partitionOverwriteMode="static")
