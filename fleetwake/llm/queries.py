@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is a long string that occurs again, and a digest of what is left without it."""
+    """Whether every document holds long strings that occur again, how much they cover, and a digest of the rest."""
     cleaned = remove_repeated_substrings(load(spark, data_dir, "documents"), dataset.MIN_REPEAT_BYTES)
     return cleaned.select(
         "doc_id",
@@ -84,6 +84,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
     )
 
 

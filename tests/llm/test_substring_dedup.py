@@ -11,6 +11,7 @@ import pytest
 from pyarrow.fs import LocalFileSystem
 
 from fleetwake.llm.kernels.collection_bwt import NOWHERE, TERMINATOR, sorted_suffixes
+from fleetwake.llm.queries import repeated_substrings
 from fleetwake.llm.substring_dedup import remove_repeated_substrings
 from tests.llm import brute_force
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, edited, prose, with_clashing_columns
@@ -80,3 +81,24 @@ def test_a_window_of_a_prime_length_over_two_letters(spark):
 
 def test_no_documents_give_no_rows(no_docs):
     assert remove_repeated_substrings(no_docs).isEmpty()
+
+
+def test_the_report_flags_the_documents_that_lose_bytes_whatever_their_size(spark, tmp_path):
+    # Random letters, made up for the test.
+    letters = "".join(random.Random(4).choices("abcdefgh ", k=5_000))
+    shared, too_short, refrain, unique = letters[:400], letters[400:799], letters[800:1_200], letters[1_200:]
+    texts = [shared, f"1{shared}2", f"3{too_short}4", f"5{too_short}6", f"{refrain}|{refrain}", unique, "", None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+
+    report = repeated_substrings(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    assert [(row.n_bytes, row.n_removed, row.has_repeats) for row in sorted(report.collect())] == [
+        (400, 400, True),
+        (402, 400, True),
+        (401, 0, False),
+        (401, 0, False),
+        (801, 800, True),
+        (3_800, 0, False),
+        (0, 0, False),
+        (0, 0, False),
+    ]
