@@ -15,6 +15,7 @@ MIN_COSINE = 0.95
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 MIXING_TEMPERATURE = 2.0
 BLOCK_DOCS = 4
 SHARD_LAYOUT = even_layout(8)

@@ -1,4 +1,4 @@
-"""Windows of a fixed number of bytes: grouping them by their content, and finding the repeated ones."""
+"""Windows of a fixed number of bytes or words: grouping them by their content, and finding the repeated ones."""
 
 from __future__ import annotations
 
@@ -32,6 +32,14 @@ class Segments(NamedTuple):
     periodic: np.ndarray
 
 
+class Passages(NamedTuple):
+    """Windows of words in the order of the texts: the ``row`` of each one's text, its ``anchor`` and its own hash."""
+
+    row: np.ndarray
+    anchor: np.ndarray
+    digest: np.ndarray
+
+
 def _doubling(reached: int, target: int) -> Iterator[int]:
     """The shifts that grow a range from one length to another by joining it with a shifted copy of itself."""
     while reached < target:
@@ -74,6 +82,37 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor_byte
         yield Segments(base + first, last - first + 1, anchors[first], position[first] != position[last])
 
 
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and a hash of every word, which is a maximal run of one text's bytes without ASCII white space."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    border = np.ones(len(data) + 1, bool)
+    border[1:-1] = in_word[1:] != in_word[:-1]
+    border[offsets] = True
+    starts, ends = np.flatnonzero(border[:-1] & in_word), np.flatnonzero(border[1:] & in_word) + 1
+
+    word, part = ragged((ends - starts + 7) // 8)
+    at = starts[word] + 8 * part
+    left = (ends[word] - at).view(np.uint64)
+    # The shift drops what lies beyond the word, and the number of bytes left tells its parts apart.
+    parts = scramble(scramble(eight_bytes_at(data)[at] << 64 - 8 * np.minimum(left, 8)) + left)
+    row = ragged(np.diff(np.searchsorted(starts, offsets)))[0]
+    return row, np.add.reduceat(parts, np.flatnonzero(part == 0))
+
+
+def word_passages(data: np.ndarray, offsets: np.ndarray, length: int, anchor_words: int) -> Passages:
+    """Every ``length`` consecutive words of a text. The anchor is the lowest hash of ``anchor_words`` among them."""
+    row, hashes = _word_hashes(data, offsets)
+    for shift in _doubling(1, anchor_words):
+        hashes = scramble(hashes[:-shift]) + hashes[shift:]
+    anchors = hashes
+    for shift in _doubling(1, length - anchor_words + 1):
+        anchors = np.minimum(anchors[:-shift], anchors[shift:])
+    for shift in _doubling(anchor_words, length):
+        hashes = scramble(hashes[:-shift]) + hashes[shift:]
+    inside = np.flatnonzero(row[: len(hashes)] == row[length - 1 :])
+    return Passages(row[inside], anchors[inside].view(np.int64), hashes[inside].view(np.int64))
+
+
 def _gram_numbers(data: np.ndarray, length: int) -> np.ndarray:
     """For every offset with ``length`` bytes left, a small number that is equal exactly where those bytes are."""
     width = min(8, length)

@@ -76,8 +76,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every document holds long strings that occur again, how much they cover, and a digest of the rest."""
-    cleaned = remove_repeated_substrings(load(spark, data_dir, "documents"), dataset.MIN_REPEAT_BYTES)
+    """Whether every document holds long strings that occur again, how much they cover, and a digest of the rest.
+
+    ``shares_passage`` says whether over 50 consecutive words stand in another document too, however short they are.
+    """
+    docs = load(spark, data_dir, "documents")
+    cleaned = remove_repeated_substrings(docs, dataset.MIN_REPEAT_BYTES, passage_words=dataset.MIN_PASSAGE_WORDS)
     return cleaned.select(
         "doc_id",
         "n_bytes",
@@ -85,6 +89,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         (F.size("spans") > 0).alias("has_repeats"),
+        "shares_passage",
     )
 
 

@@ -28,6 +28,7 @@ from fleetwake.llm.common.columns import let, row_key, text_bytes
 from fleetwake.llm.common.execution import Batches, map_batches, open_location, store
 from fleetwake.llm.kernels.batches import bounded_ranges, flat_bytes, run_bounds, text_slices, whole_groups
 from fleetwake.llm.kernels.windows import MAX_WINDOW, PIECE_WINDOWS, cut_segments, repeated_windows
+from fleetwake.llm.shared_passages import keys_sharing_passages
 from fleetwake.operators.joins import join_totals, keep_parallel
 from fleetwake.sources import files
 from fleetwake.sources.scratch import scratch_folder
@@ -133,6 +134,7 @@ def remove_repeated_substrings(
     max_group: int = 1_024,
     collection_bytes: int = 2**18,
     work_dir: str | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` which also starts anywhere else in the corpus.
 
@@ -140,6 +142,9 @@ def remove_repeated_substrings(
     the input. Each input row gives ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs as UTF-8 offsets from
     ``start`` up to ``end``) and ``kept``. That is binary, because a span can end inside a character.
 
+    With ``passage_words``, ``shares_passage`` follows: whether another row holds so many consecutive words of this one,
+    whatever the white space between them. Such a passage may have too few bytes to be removed.
+
     The other settings change no result. An anchor with over ``max_group`` distinct segments is split, and small groups
     are put together into collections of about ``collection_bytes``. Each collection writes a few dozen work files to
     the existing folder ``work_dir``, or else to shared scratch space. Where making a file is slow, choose larger
@@ -150,6 +155,8 @@ def remove_repeated_substrings(
     """
     if not 1 <= min_bytes <= MAX_WINDOW or max_group < 1:
         raise ValueError(f"The minimum length must be from 1 to {MAX_WINDOW} bytes, and a group needs a segment")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("A passage needs a word")
     spark = docs.sparkSession
     folder = files.qualified(spark, work_dir or scratch_folder(spark, "transforms"))
     texts = docs.select(row_key().alias("key"), text_bytes())
@@ -159,9 +166,14 @@ def remove_repeated_substrings(
     runs = repeats.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
     removed = runs.select("key", _maximal(F.col("runs")).alias("spans"))
     text, spans = F.col("text"), F.col("spans")
-    return texts.join(removed, "key", "left").select(
+    rows, flags = texts.join(removed, "key", "left"), []
+    if passage_words:
+        sharing = keys_sharing_passages(texts, passage_words).withColumn("shared", F.lit(True))
+        rows, flags = rows.join(sharing, "key", "left"), [F.col("shared").isNotNull().alias("shares_passage")]
+    return rows.select(
         "key.doc_id",
         F.length(text).cast("long").alias("n_bytes"),
         F.coalesce(spans, F.array().cast(_SPANS)).alias("spans"),
         F.when(spans.isNull(), text).otherwise(let(text, lambda whole: _outside(whole, spans))).alias("kept"),
+        *flags,
     )

@@ -44,3 +44,11 @@ def without_repeats(texts: Sequence[str | None], window: int) -> list[tuple[list
         spans = [match.span() for match in re.finditer(b"\x01+", removed.tobytes())]
         results.append((spans, np.frombuffer(data, np.uint8)[~removed].tobytes()))
     return results
+
+
+def share_a_passage(texts: Sequence[str | None], length: int) -> list[bool]:
+    """For each text, whether another one holds some ``length`` consecutive words of it."""
+    words = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts]
+    passages = [set(zip(*(some[shift:] for shift in range(length)))) for some in words]
+    holders = Counter(each for some in passages for each in some)
+    return [any(holders[each] > 1 for each in some) for some in passages]

@@ -91,7 +91,7 @@ def test_the_report_flags_the_documents_that_lose_bytes_whatever_their_size(spar
     documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
 
     report = repeated_substrings(spark, str(tmp_path))
-    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    assert report.columns == "doc_id n_bytes n_removed n_spans kept_sha256 has_repeats shares_passage".split()
     assert [(row.n_bytes, row.n_removed, row.has_repeats) for row in sorted(report.collect())] == [
         (400, 400, True),
         (402, 400, True),
@@ -102,3 +102,41 @@ def test_the_report_flags_the_documents_that_lose_bytes_whatever_their_size(spar
         (0, 0, False),
         (0, 0, False),
     ]
+
+
+def test_the_report_flags_shared_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    # Numbered words, made up for the test.
+    shared, fifty, refrain = ([f"{letter}{n}" for n in range(count)] for letter, count in zip("abc", (51, 50, 51)))
+    words = [shared, ["before", *shared, "after"], ["1", *fifty, "2"], ["3", *fifty, "4"], refrain * 2]
+    documents(spark, list(enumerate(map(" ".join, words)))).write.parquet(str(tmp_path / "documents.parquet"))
+
+    report = sorted(repeated_substrings(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in report] == [0] * 5
+    assert [row.shares_passage for row in report] == [True, True, False, False, False]
+
+
+@pytest.mark.parametrize("length", [1, 8, 51])
+def test_shared_passages_are_those_of_brute_force(spark, length):
+    draw = random.Random(length)
+
+    # Numbered words of up to 30 bytes, made up for the test.
+    def words(count: int) -> list[str]:
+        return ["é" * draw.randrange(11) + str(draw.randrange(10**10)) for _ in range(count)]
+
+    texts = []
+    for shared in map(words, [length - 1, length, length + 1] * 15):
+        texts += [gap.join(words(draw.randrange(60)) + shared + words(draw.randrange(60))) for gap in (" ", "\t\r\n")]
+    # These two parts stand next to each other, but neither a word nor a passage may cross from one into the other.
+    whole = " ".join(words(length))
+    texts += [whole[:-4], whole[-4:], whole, " ".join(words(3) * 100)]
+    rows = ODD_ROWS + list(enumerate(texts, start=100))
+
+    cleaned = remove_repeated_substrings(with_clashing_columns(documents(spark, rows)), passage_words=length)
+    found = map(tuple, cleaned.select("doc_id", "n_bytes", "shares_passage").collect())
+    flags = brute_force.share_a_passage([text for _, text in rows], length)
+    expected = [(doc_id, len((text or "").encode()), flag) for (doc_id, text), flag in zip(rows, flags)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_no_documents_share_no_passages(no_docs):
+    assert remove_repeated_substrings(no_docs, passage_words=51).isEmpty()
