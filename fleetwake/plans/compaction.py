@@ -109,8 +109,19 @@ def compact_pings(
         _arranged(with_signal_date(pings), plans).write.format(target.format).partitionBy("date").save(target.path)
 
 
+def _list_files(spark: SparkSession, silver: Table) -> DataFrame:
+    """A row for each data file, with its ``date`` and ``_metadata``. No file is opened."""
+    listed = spark.read.format("binaryFile").load(silver.path)
+    # A table without files has no partition column either.
+    day = F.col("date") if "date" in listed.columns else F.lit(None)
+    return listed.select(day.cast("date").alias("date"))
+
+
 def unread_days(stored: DataFrame, followers: Sequence[str]) -> set[date]:
-    """The days of a stored table with files that the stream of one of these checkpoints has yet to read."""
+    """The days with files that the stream of one of these checkpoints has yet to read.
+
+    ``stored`` is the rows of a stored table, or just a listing of its files.
+    """
     if not followers:
         return set()
     stored_files = stored.select("date", "_metadata.file_name").distinct()
@@ -138,10 +149,12 @@ def compact_in_place(
     if silver.format not in FILE_FORMATS:
         raise ValueError(f"Compact a {silver.format} table with the commands of that format")
     finish_appends(spark, silver)
-    pings = read_table(spark, silver.with_columns(BACKFILLED)).where(F.col("date") < before)
-    busy = unread_days(pings, followers)
-    planned = _plan_files(pings, target_file_bytes)
-    plans = {day: plan for day, plan in planned.items() if plan.needed < plan.present and day not in busy}
+    listed = _list_files(spark, silver).where(F.col("date") < before)
+    # A day in one file cannot do with fewer, so its pings need not even be counted.
+    scattered = {day for day, files in listed.groupBy("date").count().collect() if files > 1}
+    days = sorted(scattered - unread_days(listed, followers))
+    pings = read_table(spark, silver.with_columns(BACKFILLED)).where(F.col("date").isin(days))
+    plans = {day: plan for day, plan in _plan_files(pings, target_file_bytes).items() if plan.needed < plan.present}
     if plans:
         rewritten = pings.where(F.col("date").isin(*plans)).withColumn("compaction", F.lit(time.time_ns()))
         with session_defaults(spark, UNSORTED_WRITE_DEFAULTS):

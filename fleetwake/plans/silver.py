@@ -27,6 +27,7 @@ from fleetwake.sources.scratch import materialize, scratch_folder
 from fleetwake.sources.tables import (
     Table,
     append_table,
+    lacks_column,
     overwrite_table,
     read_partitions,
     read_table,
@@ -86,20 +87,28 @@ def stream_pings(pings: DataFrame, silver: Table, checkpoint: str, interval: str
     return AppendSink(silver, checkpoint, prepare=unstored).run(with_signal_date(pings.select(*PING_COLUMNS)), interval)
 
 
+def _last_compaction(spark: SparkSession, stamped: Table) -> int:
+    """The stamp of silver's latest compaction, or 0 if there was none."""
+    if lacks_column(spark, stamped, "compaction"):
+        return 0
+    return read_table(spark, stamped).agg(F.max("compaction")).first()[0] or 0
+
+
 def follow_silver(spark: SparkSession, silver: Table, checkpoint: str, **options: str) -> DataFrame:
     """Every ping of silver once, as a stream for this checkpoint, also if silver is compacted between its runs.
 
     To a stream, compacted files look like new ones. But compaction rewrites only what every follower has read, so a
     follower skips the rows of all compactions that came after its first start.
     """
-    stamped, compaction = silver.with_columns(COMPACTION), F.zeroifnull("compaction")
+    stamped, compaction = silver.with_columns(COMPACTION), F.col("compaction")
     pings = read_table_stream(spark, stamped, **options)
     if "compaction" not in pings.columns:
         return pings
     note = f"{checkpoint}/compaction_at_start"
     if (known := files.read_note(spark, note)) is None:
-        known = files.settle_note(spark, note, str(read_table(spark, stamped).agg(F.max(compaction)).first()[0] or 0))
-    return pings.where(compaction <= int(known)).drop("compaction")
+        known = files.settle_note(spark, note, str(_last_compaction(spark, stamped)))
+    # Tests of the bare column reach the scan, which then skips compacted files by their statistics.
+    return pings.where(compaction.isNull() | (compaction <= int(known))).drop("compaction")
 
 
 def store_pings(pings: DataFrame, silver: Table, gather: bool = True) -> None:
