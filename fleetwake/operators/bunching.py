vehicle_bunching: shuffle each sighting once, in a narrower row

Symptom: The bunching report shuffled three times as much as it read.
Evidence: On 0.06 GB, finding each vehicle's latest ping shuffled 85 MB of nested rows with two timestamps. The sightings were then copied to neighbouring tiles before the next shuffle, which carried 3,317,036 rows and 97 MB.
Fix: Rank flat rows by minute number and second, still reduced before the shuffle. Send a sighting to the task of its line and five minutes, and copy it to tiles only there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 575 -> 564 s, shuffle 2.10 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2375 -> 2023 s, shuffle 13.76 -> 8.81 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 611 -> 515 s, shuffle 2.10 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,23 +8,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import chord_between, chord_of, space_point
-from fleetwake.functions.times import MINUTE, period_start
+from fleetwake.functions.times import MINUTE, period_of, period_start, seconds_between
 from fleetwake.operators.aggregate import STATS_KEY, plausible_pings, with_time_buckets
 from fleetwake.operators.cubes import MIN_SIDE_M, cube_of, with_cubes_near
 
+# A line's sightings share a task for a span of so many minutes, which holds at most as many of each vehicle.
+_SPAN_MINUTES = 5
+_LINE_MINUTE = ("line_number", "span", "minute")
+
 # A tile is a cube this many distances wide, so most sightings are too far from its border to be needed in another.
-_TILE = ("line_number", "minute", "cube")
+_TILE = (*_LINE_MINUTE, "cube")
 _TILE_DISTANCES = 16
 
 
 def _sightings(pings: DataFrame) -> DataFrame:
-    """The line and place of each vehicle's latest ping in every clock minute, timed at the minute's start."""
+    """The line and place of each vehicle's latest ping in every clock ``minute``, counted from the epoch."""
+    # A minute's number and the seconds into it compress far better in a shuffle than two timestamps.
+    minute = period_of("signal_timestamp", MINUTE).alias("minute")
+    second = seconds_between(period_start("signal_timestamp", MINUTE), "signal_timestamp").alias("second")
+    latest_first = map(F.desc, ("second", "line_number", "latitude", "longitude"))
     return (
         plausible_pings(pings)
         .dropna(subset=["vehicle_id", "line_number"])
-        .groupBy(period_start("signal_timestamp", MINUTE).alias("minute"), "vehicle_id")
-        .agg(F.max(F.struct("signal_timestamp", "line_number", "latitude", "longitude")).alias("latest"))
-        .select("minute", "vehicle_id", "latest.line_number", "latest.latitude", "latest.longitude")
+        .select("line_number", "vehicle_id", minute, second, "latitude", "longitude")
+        .withColumn("recency", F.row_number().over(Window.partitionBy("vehicle_id", "minute").orderBy(*latest_first)))
+        .where(F.col("recency") == 1)
+        .select("line_number", "minute", "latitude", "longitude")
     )
 
 
@@ -34,23 +43,29 @@ def vehicle_bunching(pings: DataFrame, within_m: float = 200.0) -> DataFrame:
     A crowd is never compared pair by pair. Vehicles that share a cube whose diagonal is the distance are
     bunched at once. Only a vehicle alone in its cube searches its tile, which also sees the sightings just beyond its
     border. A tile has room for only so many of those, so the comparisons grow in step with the sightings.
+
+    A sighting travels to its line's task once, and is only there copied to the tiles that need it.
     """
     if within_m < 2 * MIN_SIDE_M:
         raise ValueError(f"within_m must be at least {math.ceil(2 * MIN_SIDE_M)} metres")
     reach = chord_of(F.lit(float(within_m)))
     small_side, tile_side = reach * 0.999 / math.sqrt(3), _TILE_DISTANCES * within_m
-    point, is_own, is_alone = F.col("point"), F.col("is_own"), F.col("is_alone")
+    minute, point, is_own, is_alone = F.col("minute"), F.col("point"), F.col("is_own"), F.col("is_alone")
 
     def has_neighbour(origin: Column) -> Column:
         return F.exists("points", lambda other: (chord_between(origin, other) <= reach) & (other != origin))
 
+    # The copies make a task's work larger than its input suggests, so adaptive execution must not merge these tasks.
+    tasks, span = int(pings.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.floor(minute / _SPAN_MINUTES)
+    sightings = (
+        _sightings(pings)
+        .repartition(tasks, "line_number", span)
+        .withColumns({"span": span, "point": space_point()})
+        .withColumn("is_alone", F.count("*").over(Window.partitionBy(*_LINE_MINUTE, cube_of(point, small_side))) == 1)
+    )
     tiles = (
-        with_cubes_near(_sightings(pings).withColumn("point", space_point()), point, within_m, tile_side)
-        .select(*_TILE, "latitude", "longitude")
-        .repartition(*_TILE)
-        .withColumn("point", space_point())
-        .withColumns({"is_own": F.col("cube") == cube_of(point, tile_side), "home": cube_of(point, small_side)})
-        .withColumn("is_alone", F.count("*").over(Window.partitionBy(*_TILE, "home")) == 1)
+        with_cubes_near(sightings, point, within_m, tile_side)
+        .withColumn("is_own", F.col("cube") == cube_of(point, tile_side))
         .groupBy(*_TILE)
         .agg(
             F.count_if(is_own).alias("sightings"),
@@ -62,7 +77,7 @@ def vehicle_bunching(pings: DataFrame, within_m: float = 200.0) -> DataFrame:
     apart = F.size(F.filter("alone", lambda origin: ~has_neighbour(origin)))
     tallies = tiles.withColumn("bunched", F.col("sightings") - apart)
     return (
-        with_time_buckets(tallies.withColumnRenamed("minute", "signal_timestamp"))
+        with_time_buckets(tallies.withColumn("signal_timestamp", F.timestamp_seconds(minute * MINUTE)))
         .groupBy(*STATS_KEY)
         .agg(
             F.sum("sightings").alias("sightings"),

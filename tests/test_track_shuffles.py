@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetwake import schemas
 from fleetwake.ml.arrivals import arrival_examples
 from fleetwake.operators import joins
+from fleetwake.operators.bunching import vehicle_bunching
 from fleetwake.operators.movement import line_legs
 from fleetwake.operators.stops import match_to_routes, route_adherence, travel_times
 from fleetwake.queries import tracks
@@ -74,6 +75,27 @@ def test_bunching_finds_neighbours_across_tiles_without_joining_sightings(spark,
     assert_matches_sql(bunching, data, tracks.VEHICLE_BUNCHING_SQL)
 
 
+def test_a_sighting_is_chosen_before_the_first_shuffle_and_copied_to_tiles_after_the_second(spark):
+    bunching = vehicle_bunching(ping_frame(spark, [Ping(), Ping(time=at(plus=10))]))
+    _, to_its_line, _ = shuffled_columns(bunching)
+    assert sorted(to_its_line) == ["latitude", "line_number", "longitude", "minute"]
+    assert "row_number(), 1, Partial" in executed_plan(bunching)
+
+
+def test_a_vehicle_has_one_sighting_a_minute_despite_copies_ties_and_changes_of_line(spark):
+    day, long_ago = at().date(), at("23:59:00").replace(year=1969)
+    changed = [Ping("z", "1", time=at(plus=59.999998)), Ping("a", "1", time=at(plus=59.999999)), Ping("a", "2")]
+    tied = [Ping("b", "3"), Ping("c", "3"), Ping("c", "3", lat=44.0), Ping("c", "4")]
+    resent = [Ping("z", "5")] * 3 + [Ping("z", "6", time=at(plus=60))]
+    ignored = [Ping(None, "5", time=at(plus=9)), Ping("z", None), Ping("a", "2", lat=0.0, lon=0.0, time=at(plus=9))]
+    undated = [Ping("d", vehicle, time=None) for vehicle in "778"]
+    early = [Ping("f", "9", time=long_ago), Ping("e", "9", time=long_ago.replace(second=59, microsecond=1))]
+
+    expected = [(day, 8, "a", 2, 2, 1.0), (day, 8, "c", 2, 0, 0.0), (day, 8, "z", 2, 0, 0.0)]
+    expected += [(None, None, "d", 2, 2, 1.0), (long_ago.date(), 23, "e", 1, 0, 0.0)]
+    assert_rows(vehicle_bunching(ping_frame(spark, changed + tied + resent + ignored + undated + early)), expected)
+
+
 def test_a_ping_travels_to_its_slice_without_a_copy_of_its_columns(spark):
     (columns,) = shuffled_columns(line_legs(ping_frame(spark, [Ping()])).select("metres", "seconds"))
     assert sorted(columns) == ["latitude", "line_number", "longitude", "signal_timestamp", "slice", "vehicle_id"]
