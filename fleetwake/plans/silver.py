@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,13 @@ def _backfill_marker(silver: Table) -> str:
     return f"{silver.path}/_backfilled"
 
 
-def _unstored(offered: DataFrame, silver: Table, only_backfilled: bool = False) -> DataFrame:
-    """The dated pings whose key silver lacks. ``offered`` is read several times.
+def _unstored(offered: DataFrame, days: Collection[date], silver: Table, only_backfilled: bool = False) -> DataFrame:
+    """The dated pings whose key silver lacks. ``offered`` is read twice, and ``days`` are all of its dates.
 
     Only the keys of the offered days are read, and they are narrowed to the offered ones first, so a few pings
     shuffle nothing of silver.
     """
-    days = [tuple(row) for row in offered.select("date").distinct().collect()]
-    stored = read_partitions(offered.sparkSession, silver.with_columns(BACKFILLED), days)
+    stored = read_partitions(offered.sparkSession, silver.with_columns(BACKFILLED), [(day,) for day in days])
     known = with_keys(stored.where("backfilled") if only_backfilled else stored, offered, PING_KEY)
     return without_keys(offered, known, PING_KEY)
 
@@ -68,10 +68,10 @@ def stream_silver(
     run number, that mark the rows of this run.
     """
 
-    def without_backfilled(batch: DataFrame) -> DataFrame:
+    def without_backfilled(batch: DataFrame, days: Collection[date]) -> DataFrame:
         """The checkpoint knows nothing of the pings that a backfill has added."""
         was_backfilled = files.exists(batch.sparkSession, _backfill_marker(silver))
-        return _unstored(batch, silver, only_backfilled=True) if was_backfilled else batch
+        return _unstored(batch, days, silver, only_backfilled=True) if was_backfilled else batch
 
     pings = with_signal_date(clean_pings(bronze, freshness))
     tagged = pings.withColumns({name: F.lit(value) for name, value in (tags or {}).items()})
@@ -81,8 +81,8 @@ def stream_silver(
 def stream_pings(pings: DataFrame, silver: Table, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream of typed and checked pings, however old they are, skipping the keys that silver has."""
 
-    def unstored(batch: DataFrame) -> DataFrame:
-        return dedupe_pings(_unstored(batch, silver))
+    def unstored(batch: DataFrame, days: Collection[date]) -> DataFrame:
+        return dedupe_pings(_unstored(batch, days, silver))
 
     return AppendSink(silver, checkpoint, prepare=unstored).run(with_signal_date(pings.select(*PING_COLUMNS)), interval)
 
@@ -150,7 +150,7 @@ def merge_backfill(delivery: DataFrame, silver: Table, freshness: Freshness = Fr
     spark = delivery.sparkSession
     offered = materialize(with_signal_date(validate_pings(delivery.select(*PING_COLUMNS), freshness)), "delivery")
     finish_appends(spark, silver)
-    missing = _unstored(offered, silver)
+    missing = _unstored(offered, [day for (day,) in offered.select("date").distinct().collect()], silver)
     files.make_folder(spark, _backfill_marker(silver))
     append_table(missing.withColumn("backfilled", F.lit(True)), silver)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -60,13 +60,14 @@ class AppendSink:
     """Appends each micro-batch to ``table``, which has at most one partition column and one stream that writes it.
 
     A batch adds one file per partition, and more only to stay within ``file_rows``. Each file is written by a task of
-    its own, whatever the parallelism of the stream. ``prepare`` may change a batch before it is written.
+    its own, whatever the parallelism of the stream. ``prepare`` is given a batch and its partition values, and may drop
+    rows before they are written. Files are planned for the whole batch, so that leaves them less full.
     """
 
     table: Table
     checkpoint: str
     file_rows: int = TARGET_FILE_ROWS
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    prepare: Callable[[DataFrame, Collection], DataFrame] | None = None
 
     def run(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Feed a stream to the sink; ``interval`` is as in ``run_incremental``."""
@@ -93,21 +94,19 @@ class AppendSink:
         else:
             with ExitStack() as cached:
                 cached.callback(batch.persist().unpersist)
-                rows = self.prepare(batch) if self.prepare else batch
-                if rows is not batch:
-                    cached.callback(rows.persist().unpersist)
-                self._write(rows, batch_id)
+                self._write(batch, batch_id)
             files.make_folder(spark, marker)
         finish_appends(spark, self.table)
 
     def _stream_id(self, spark: SparkSession) -> str:
         return files.settle_note(spark, f"{self.checkpoint}/stream_id", uuid.uuid4().hex)
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table
         partition = F.col(table.partition_by) if table.partition_by else F.lit("whole table")
-        counts = rows.groupBy(partition).count().collect()
+        counts = batch.groupBy(partition).count().collect()
         wanted = {value: math.ceil(count / (_FILL * self.file_rows)) for value, count in counts}
+        rows = self.prepare(batch, wanted.keys()) if self.prepare else batch
         dealt = deal_into_files(rows, partition, wanted, rows.columns) if wanted else rows.limit(0)
         writer = dealt.write.format(table.format).option("maxRecordsPerFile", self.file_rows)
         if table.format == "parquet":

@@ -1,4 +1,4 @@
-"""Which of silver's rows compaction and its followers read, and that they miss none by reading less."""
+"""Which rows silver's appends, compaction and followers read, and that they miss none by reading less."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwake.operators.cleanse import with_signal_date
+from fleetwake.operators.cleanse import dedupe_pings, with_signal_date
 from fleetwake.plans import compaction, silver
 from fleetwake.queries.dataset import DAY_BEFORE, REPORTING_DAY
-from fleetwake.schemas import PING_COLUMNS
+from fleetwake.schemas import PING, PING_COLUMNS
 from fleetwake.sources import files
 from fleetwake.sources.lake import Lake
-from fleetwake.sources.tables import append_table, read_table
+from fleetwake.sources.tables import Table, append_table, read_table, read_table_stream
+from fleetwake.streaming.append import AppendSink
 from fleetwake.streaming.runner import run_incremental
 from tests.compare import assert_rows
 from tests.made_up import Ping, at, ping_frame
@@ -81,3 +82,34 @@ def test_compaction_counts_the_pings_of_only_the_days_that_it_may_rewrite(spark,
     assert compaction.compact_in_place(spark, lake.silver, [lake.checkpoint("follower")]) == [DAY_BEFORE]
     assert counted == [DAY_BEFORE]
     assert_rows(read_table(spark, lake.silver).select(*PING_COLUMNS), twice * 2 + once + unread)
+
+
+def test_a_batch_is_cached_and_counted_once_and_adds_no_file_if_all_its_keys_are_stored(spark, lake, monkeypatch):
+    inbox, pings = Table(lake.path("inbox"), PING), [Ping(), Ping(vehicle=None, time=at(day=19))]
+    frame_type, calls = type(spark.range(0)), []
+
+    def note_calls(name: str) -> None:
+        method = getattr(frame_type, name)
+        monkeypatch.setattr(frame_type, name, lambda rows: calls.append(name) or method(rows))
+
+    note_calls("persist")
+    note_calls("collect")
+    for delivery in ([*pings, *pings, Ping(time=None)], pings):
+        append_table(ping_frame(spark, delivery), inbox)
+        silver.stream_pings(read_table_stream(spark, inbox), lake.silver, lake.checkpoint("silver"))
+
+    assert calls == ["persist", "collect"] * 2
+    stored = read_table(spark, lake.silver)
+    assert_rows(stored.select(*PING_COLUMNS), [*pings, Ping(time=None)])
+    assert len(stored.inputFiles()) == 3
+
+
+def test_what_is_left_of_a_large_batch_is_stored_whole_and_within_the_file_limits(spark, lake):
+    pings = [Ping(vehicle=str(n)) for n in range(150)]
+    sink = AppendSink(lake.silver, lake.checkpoint("silver"), 100, lambda batch, *_: dedupe_pings(batch))
+    sink.write_batch(with_signal_date(ping_frame(spark, pings + pings[:1] * 50)), 0)
+
+    stored = read_table(spark, lake.silver)
+    assert_rows(stored.select(*PING_COLUMNS), pings)
+    sizes = [rows for _, rows in stored.groupBy("_metadata.file_name").count().collect()]
+    assert len(sizes) <= 3 and max(sizes) <= 100
